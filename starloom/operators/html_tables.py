@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_ATTRIBUTES = r"""(?:[^>=/]++|/(?!>)|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
       | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-      | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>
+      | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(/?)>
       | [a-z!?/][^>]*+>?
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -64,17 +64,9 @@ def find_table(html: str, css_class: str) -> Grid | None:
     table_depth = 0
 
     pieces = _MARKUP.split(html)
-    for closing, name, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5], strict=True):
+    for closing, name, attributes, self_closing, text in zip(*(pieces[at::6] for at in range(2, 7)), strict=True):
         name = name and name.lower()
-        if closing and name in names:
-            while names.pop() != name:
-                pass
-            while open_ranges and open_ranges[-1][0] > len(names):
-                _, bounds, items = open_ranges.pop()
-                bounds[1] = len(items)
-            if len(names) < table_depth:
-                break
-        elif name and not closing and name not in _VOID_ELEMENTS:
+        if name and not closing and name not in _VOID_ELEMENTS:
             names.append(name)
             if table_depth and name in collectors:
                 found, items = collectors[name]
@@ -82,6 +74,14 @@ def find_table(html: str, css_class: str) -> Grid | None:
                 open_ranges.append((len(names), found[-1], items))
             elif not table_depth and name == "table" and css_class in _classes(attributes):
                 table_depth = len(names)
+        if (closing or self_closing) and name in names:
+            while names.pop() != name:
+                pass
+            while open_ranges and open_ranges[-1][0] > len(names):
+                _, bounds, items = open_ranges.pop()
+                bounds[1] = len(items)
+            if len(names) < table_depth:
+                break
         if text and open_ranges:
             texts.append(unescape(text))
 

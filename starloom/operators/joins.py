@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from starloom.session import estimated_bytes, task_count
 
+# A key is hot if it fills more than one slice of the table.
 SLICES_PER_TASK = 4
+# Salts reach tasks by hash, so it takes many small ones for the collisions to even out.
+SALTS_PER_SLICE = 8
 
 
 def skew_join(
@@ -55,14 +58,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """Return the non-null keys that outgrow one slice of ``rows``, or None if there are none.
 
-    ``_salts`` is the number of slices that a key fills. There are fewer such keys than slices,
+    ``_salts`` is the number of parts to cut a key into. There are fewer such keys than slices,
     whatever the size of the table, so they can be fetched and broadcast.
     """
     spark = rows.sparkSession
     counts = rows.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_rows"))
     total = counts.agg(F.sum("_rows")).scalar()
-    salts = F.ceil(F.col("_rows") / total * _slice_count(rows)).cast("int")
-    hot = counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
+    slices = F.col("_rows") / total * _slice_count(rows)
+    hot = counts.where(slices > 1).select(*keys, F.ceil(slices * SALTS_PER_SLICE).cast("int").alias("_salts"))
     found = hot.toArrow()
     return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
@@ -80,7 +83,7 @@ def _with_salts(rows: DataFrame, hot: DataFrame | None, keys: list[str]) -> Data
 def _deal(rows: DataFrame, hot: DataFrame | None, keys: list[str], salt: str) -> DataFrame:
     """Give each row one of its key's salts."""
     keyless: Column = F.greatest(F.lit(False), *[F.col(key).isNull() for key in keys])
-    choices = F.when(keyless, _slice_count(rows)).otherwise(F.col("_salts"))
+    choices = F.when(keyless, _slice_count(rows) * SALTS_PER_SLICE).otherwise(F.col("_salts"))
     # The partition separates identical rows. Unlike a random salt, it is the same when a task is retried.
     choice = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), choices)
     return _with_salts(rows, hot, keys).withColumn(salt, choice).drop("_salts")

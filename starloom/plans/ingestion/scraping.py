@@ -43,8 +43,8 @@ def judge_population_rows(pages: DataFrame, css_class: str = TABLE_CLASS) -> Dat
         .when(F.size("headers") < 2, "too_few_headers")
     )
     usable_rows = F.posexplode_outer(F.when(page_fault.isNull(), F.col("rows"))).alias("row_index", "cells")
-    rows = page_tables(pages, css_class).select("*", usable_rows)
-    return rows.select(
+    tables = page_tables(pages, css_class).where(page_fault.isNotNull() | (F.size("rows") > 0))
+    return tables.select("*", usable_rows).select(
         *pages.drop("html").columns,
         "row_index",
         F.get("cells", 0).alias("country"),

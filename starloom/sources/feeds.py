@@ -1,6 +1,5 @@
 """The raw tables that jobs start from, read with declared schemas."""
 
-import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,6 +103,5 @@ class StreamingFeeds(Feeds):
 
     def read(self, name: str) -> DataFrame:
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-        folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.folder)
-        pattern = f"{folder}/{{{name}.parquet}}"
+        pattern = f"{self.folder}/{{{name}.parquet}}"
         return self.spark.readStream.schema(SCHEMAS[name]).options(**self.options).parquet(pattern)

@@ -14,7 +14,7 @@ class VersionLog:
     """The versions under ``path``. ``latest`` is the newest one when opened or published here, or None."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = path
+        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         folder = self._at("_versions")
@@ -31,7 +31,7 @@ class VersionLog:
             stream.close()
         self._files.mkdirs(final.getParent())
         if self._files.exists(final) or not self._files.rename(draft, final):
-            raise ConcurrentWrite(f"{self._path} was changed by another writer.")
+            raise ConcurrentWrite(f"{self.path} was changed by another writer.")
         self._count += 1
         self.latest = record
 
@@ -51,4 +51,4 @@ class VersionLog:
         return self._at(f"_versions/{number:010d}.json")
 
     def _at(self, name: str):
-        return self._hadoop_path(f"{self._path}/{name}")
+        return self._hadoop_path(f"{self.path}/{name}")
