@@ -53,7 +53,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_command(name: str, documented: Job, run) -> argparse.ArgumentParser:
         description = inspect.getdoc(documented)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--source", required=True, help="folder of the raw tables")
         command.add_argument("--output", help="new Parquet folder for the result (default: show its first rows)")
         command.set_defaults(run=run, job=documented)

@@ -1,4 +1,4 @@
-"""Areas of plane figures from their lengths ``a`` and ``b`` and their height ``h``."""
+"""Areas of plane figures from their lengths ``a`` and ``b`` and their height ``h``, and distances on the globe."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # Circles are measured with this two-place value of pi.
 PI = 3.14
+EARTH_RADIUS_KM = 6371.0
 
 
 class Figure(NamedTuple):
@@ -33,3 +34,10 @@ def area_by_kind(kind: Column, **lengths: Column) -> Column:
         for name, figure in FIGURES.items()
     ]
     return F.coalesce(*areas)
+
+
+def distance_km(here: Column, there: Column) -> Column:
+    """The great-circle distance between two structs with ``latitude`` and ``longitude`` in degrees."""
+    north, east = (F.sin(F.radians(there[name] - here[name]) / 2) for name in ("latitude", "longitude"))
+    haversine = north * north + east * east * F.cos(F.radians(here.latitude)) * F.cos(F.radians(there.latitude))
+    return F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine))) * 2 * EARTH_RADIUS_KM

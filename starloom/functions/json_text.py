@@ -8,13 +8,16 @@ whose first character tells its kind, and from which the other functions here ta
 elements, strings and numbers.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # The tokens of RFC 8259. Quantifiers are possessive, so matching takes linear time and no stack.
 _SPACE = r"[ \t\n\r]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_STRING = f'"{_CHARACTERS}"'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _SCALAR = f"{_STRING}|{_NUMBER}|true|false|null"
 
@@ -33,6 +36,9 @@ _SHALLOW_DOCUMENT = rf"\A{_SPACE}{_value_pattern(2)}{_SPACE}\z"
 _ONLY_TOKENS = rf"\A(?:[ \t\n\r{{}}\[\],:]++|{_SCALAR})*+\z"
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}{_SPACE}:)*+)({_STRING})'
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})'
+_NEXT_VALUE = rf'\G((?:[^"0-9-]++|{_STRING}{_SPACE}:)*+)(?:("){_CHARACTERS}"|{_NUMBER}(?![0-9.eE+-]))'
+# No document can foresee this text, so finding it right after a document shows where that one ended.
+_END_MARK = uuid.uuid4().hex
 
 
 def is_json(text: Column) -> Column:
@@ -59,6 +65,35 @@ def json_kind(text: Column) -> Column:
     )
 
 
+def skeleton(text: Column) -> Column:
+    """The text with each string value as ``"0"`` and each number as ``0``. It is JSON just if the text is.
+
+    Documents of the same layout have the same skeleton, so they can be counted before they are parsed.
+    """
+    return F.regexp_replace(text, _NEXT_VALUE, r"$1$2\0$2")
+
+
+def to_variant(text: Column) -> Column:
+    """A JSON document as a variant; null if it is not JSON, but also if it repeats a member name.
+
+    This takes one pass where nodes take several, so try it first on large volumes.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    position = F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, 0)
+    # Both uses of the pair are unconditional, which lets Spark parse it once.
+    return F.get(F.array(F.try_variant_get(pair, "$[0]", "variant")), position)
+
+
+def variant_string(value: Column) -> Column:
+    """The text of a variant that is a string; otherwise null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def variant_double(value: Column) -> Column:
+    """The value of a variant that is a number; otherwise null, also for a quoted number."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+
 def parse_document(text: Column) -> Column:
     """The root node of a JSON document, or null if the text is not JSON.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.functions.nulls import not_null
 from starloom.functions.numbers import assignment_cast
 
 
@@ -25,26 +26,35 @@ def primary_key_violations(rows: DataFrame, key: str) -> DataFrame:
     """Return ``key_value``, ``violation`` and ``row_count`` for null and for every repeated value of ``key``."""
     counts = rows.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
     violation = F.when(F.col("key_value").isNull(), "null").when(F.col("row_count") > 1, "repeated")
-    return counts.select("key_value", violation.alias("violation"), "row_count").dropna(subset=["violation"])
+    return counts.select("key_value", violation.alias("violation"), "row_count").where(not_null("violation"))
 
 
 def foreign_key_violations(children: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """Return ``key_value`` and ``row_count`` for every non-null ``key`` that no parent holds."""
-    counts = children.dropna(subset=[key]).groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
+    counts = children.where(not_null(key)).groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
     known = parents.select(F.col(parent_key).alias("key_value")).distinct()
     return counts.join(known, "key_value", "left_anti")
 
 
 def require_primary_key(rows: DataFrame, key: str) -> None:
-    """Raise :class:`ConstraintViolation` if ``key`` is null or repeated anywhere."""
-    if example := _first(primary_key_violations(rows, key)):
+    """Raise :class:`ConstraintViolation` if the integer column ``key`` is null or repeated anywhere.
+
+    Each key is one bit in a word of 64, so serial keys shuffle a 64th of their number. A word with
+    more rows than bits holds a repeat.
+    """
+    words = rows.groupBy(F.shiftright(key, 6)).agg(
+        F.count("*").alias("rows"), F.expr(f"bit_count(bit_or(shiftleft(1L, int(`{key}` & 63))))").alias("bits")
+    )
+    if words.where("bits IS NULL OR bits < rows").count():
+        example = primary_key_violations(rows, key).first()
         raise ConstraintViolation(f"Primary key {key} is {example.violation}: {example.key_value}.")
 
 
 def require_foreign_key(rows: DataFrame, key: str, parents: DataFrame, parent_key: str) -> None:
     """Raise :class:`ConstraintViolation` if a non-null ``key`` has no parent."""
-    if example := _first(foreign_key_violations(rows, key, parents, parent_key)):
-        raise ConstraintViolation(f"Foreign key {key} has no parent: {example.key_value}.")
+    (example,) = foreign_key_violations(rows, key, parents, parent_key).agg(F.min("key_value")).first()
+    if example is not None:
+        raise ConstraintViolation(f"Foreign key {key} has no parent: {example}.")
 
 
 def coerce_by_position(rows: DataFrame, schema: StructType, columns: Sequence[str]) -> Screened:
@@ -62,8 +72,3 @@ def coerce_by_position(rows: DataFrame, schema: StructType, columns: Sequence[st
     judged = named.withColumn("reason", F.coalesce(*faults))
     values = [typed.get(field.name, F.lit(None).cast(field.dataType)).alias(field.name) for field in schema]
     return Screened(judged.where("reason IS NULL").select(*values), judged.where("reason IS NOT NULL"))
-
-
-def _first(violations: DataFrame):
-    """One violation or None. Sorting makes this a single job, where a bare limit would probe in several."""
-    return violations.orderBy("key_value").first()

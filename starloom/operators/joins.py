@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import estimated_bytes, task_count
+from starloom.functions.nulls import not_null
+from starloom.session import fits_broadcast, task_count
 
-# A key is hot if it fills more than one slice of the table.
+# A key is hot if it makes more than one slice of a join's work.
 SLICES_PER_TASK = 4
-# Salts reach tasks by hash, so it takes many small ones for the collisions to even out.
-SALTS_PER_SLICE = 8
+# Cells reach tasks by hash, so it takes many small ones for the collisions to even out.
+CELLS_PER_SLICE = 8
+
+_SIDES = ("_left", "_right")
+_GRID = ("_left_salts", "_right_salts")
 
 
 def skew_join(
@@ -18,15 +22,15 @@ def skew_join(
 ) -> DataFrame:
     """Return ``left.join(right, on, how)`` for an ``inner``, ``left``, ``left_semi`` or ``left_anti`` join.
 
-    A ``right`` within the session's broadcast limit is broadcast. Otherwise the rows of each hot
-    key in ``left`` are dealt over several tasks, and only their partners are copied to each. Null
-    keys, which match nothing, are dealt over all tasks.
+    A ``right`` within the session's broadcast limit is broadcast. Otherwise each hot key is salted
+    into a grid of cells: a left row goes to one row of the grid and a right row to one column, so
+    every pair meets exactly once. Null keys, which match nothing, are dealt over all tasks.
 
-    Set ``right_repeats`` for an inner or left join in which ``right`` can have hot keys too.
+    Set ``right_repeats`` for an inner or left join in which ``right`` can have many rows per key.
 
     Finding hot keys reads the key columns once more, so stage a side that is costly to compute.
     Adaptive execution cannot take this over: it splits no partition whose partner comes straight
-    from an aggregation, and that is the usual case here.
+    from an aggregation, and it does not see a key whose rows multiply.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in (("inner", "left") if right_repeats else ("inner", "left", "left_semi", "left_anti")):
@@ -34,61 +38,55 @@ def skew_join(
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
 
-    hot_left = hot_keys(left, keys)
-    hot_right = hot_keys(right, keys) if right_repeats else None
-    left = _deal(left, hot_left, keys, "_left_salt")
-    right = _copy(right, hot_left, keys, "_left_salt").drop("_salts")
-    if hot_right is None:
-        return left.join(right, [*keys, "_left_salt"], how).drop("_left_salt")
-
-    right = _deal(right, hot_right, keys, "_right_salt").withColumn("_matched", F.lit(True))
-    left = _copy(left, hot_right, keys, "_right_salt")
-    joined = left.join(right, [*keys, "_left_salt", "_right_salt"], how)
-    # A copied row has partners somewhere, so a copy that met none must not come out as unmatched.
-    wanted = F.col("_matched").isNotNull() | (F.col("_salts") == 1)
-    return joined.where(wanted).drop("_left_salt", "_right_salt", "_salts", "_matched")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    grids = _hot_key_grids(left, right if right_repeats else None, keys)
+    salted_left = _salt(left, grids, keys, *_SIDES)
+    salted_right = _salt(right.where(not_null(*keys)), grids, keys, *reversed(_SIDES)).drop(*_GRID)
+    joined = salted_left.join(salted_right.withColumn("_matched", F.lit(True)), [*keys, *_SIDES], how)
+    if right_repeats:
+        # A copied row has partners somewhere, so a copy that met none must not come out as unmatched.
+        joined = joined.where("_matched OR _right_salts = 1")
+    return joined.drop(*_SIDES, *_GRID, "_matched")
 
 
-def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """Return the non-null keys that outgrow one slice of ``rows``, or None if there are none.
+def _hot_key_grids(left: DataFrame, right: DataFrame | None, keys: list[str]) -> DataFrame | None:
+    """Return the hot keys with the height and width of their grids, or None if there are none.
 
-    ``_salts`` is the number of parts to cut a key into. There are fewer such keys than slices,
-    whatever the size of the table, so they can be fetched and broadcast.
+    There are fewer hot keys than slices, whatever the size of the tables, so they can be fetched and
+    broadcast. A grid has the proportions of the key's two sides, which copies the fewest rows.
     """
-    spark = rows.sparkSession
-    counts = rows.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    slices = F.col("_rows") / total * _slice_count(rows)
-    hot = counts.where(slices > 1).select(*keys, F.ceil(slices * SALTS_PER_SLICE).cast("int").alias("_salts"))
-    found = hot.toArrow()
-    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
-
-def _slice_count(rows: DataFrame) -> int:
-    return SLICES_PER_TASK * task_count(rows.sparkSession)
-
-
-def _with_salts(rows: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
-    if hot is None:
-        return rows.withColumn("_salts", F.lit(1))
-    return rows.join(F.broadcast(hot), keys, "left").fillna(1, subset="_salts")
-
-
-def _deal(rows: DataFrame, hot: DataFrame | None, keys: list[str], salt: str) -> DataFrame:
-    """Give each row one of its key's salts."""
-    keyless: Column = F.greatest(F.lit(False), *[F.col(key).isNull() for key in keys])
-    choices = F.when(keyless, _slice_count(rows) * SALTS_PER_SLICE).otherwise(F.col("_salts"))
+    def counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(not_null(*keys)).groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+
+    if right is None:
+        sizes = counts(left, "_left").withColumn("_right", F.lit(1.0))
+    else:
+        sizes = counts(left, "_left").join(counts(right, "_right"), keys, "full").fillna(1.0, _SIDES)
+    work = F.expr("_left * _right")
+    slices = work / sizes.agg(F.sum(work)).scalar() * _slice_count(left)
+    grids = (
+        sizes.where(slices > 1)
+        .withColumn("_cells", slices * CELLS_PER_SLICE)
+        .withColumn("_left_salts", F.expr("int(ceil(least(sqrt(_cells * _left / _right), _cells, _left)))"))
+        .select(*keys, "_left_salts", F.expr("int(ceil(least(_cells / _left_salts, _right))) AS _right_salts"))
+    )
+    found = grids.toArrow()
+    return left.sparkSession.createDataFrame(found, grids.schema) if found.num_rows else None
+
+
+def _salt(rows: DataFrame, grids: DataFrame | None, keys: list[str], own: str, other: str) -> DataFrame:
+    """Give each row one salt of its ``own`` side, and repeat it with every salt of the ``other``."""
+    if grids is None:
+        sized = rows.withColumns(dict.fromkeys(_GRID, F.lit(1)))
+    else:
+        sized = rows.join(F.broadcast(grids), keys, "left").fillna(1, _GRID)
+    keyless = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    choices = F.when(keyless, _slice_count(rows) * CELLS_PER_SLICE).otherwise(F.col(f"{own}_salts"))
     # The partition separates identical rows. Unlike a random salt, it is the same when a task is retried.
     choice = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), choices)
-    return _with_salts(rows, hot, keys).withColumn(salt, choice).drop("_salts")
+    dealt = sized.withColumn(own, F.when(choices > 1, choice).otherwise(0))
+    return dealt.withColumn(other, F.expr(f"explode(sequence(0, {other}_salts - 1))"))
 
 
-def _copy(rows: DataFrame, hot: DataFrame | None, keys: list[str], salt: str) -> DataFrame:
-    """Repeat each row with every one of its key's salts."""
-    return _with_salts(rows, hot, keys).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+def _slice_count(rows: DataFrame) -> int:
+    return SLICES_PER_TASK * task_count(rows.sparkSession)

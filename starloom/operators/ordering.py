@@ -8,30 +8,38 @@ from pyspark.sql import functions as F
 
 from starloom.session import checkpoint, task_count
 
+COPIES_IN_PLACE = 32
 COPIES_PER_PIECE = 1_000
 # monotonically_increasing_id() keeps a row's position within its partition in the lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
 
-def with_serial(rows: DataFrame, name: str, order: Sequence[Column | str] = (), start: int = 1) -> DataFrame:
+def with_serial(rows: DataFrame, name: str, order: Sequence[str] = (), start: int = 1) -> DataFrame:
     """Put a column in front that numbers the rows from ``start`` without gaps.
 
-    The numbers follow ``order``; without one they cost no shuffle. Rows are checkpointed first, so a
-    retried task hands out the same numbers again.
+    The numbers follow the columns ``order``, ascending with nulls last; without any they cost no
+    shuffle. Rows are checkpointed first, so a retried task hands out the same numbers again.
     """
-    return _number(_sorted_checkpoint(rows, order) if order else checkpoint(rows), name, start)
+    fixed = _sorted_checkpoint(rows, [F.asc_nulls_last(column) for column in order]) if order else checkpoint(rows)
+    numbered, _ = _number(fixed, name, start)
+    return numbered
 
 
 def repeat_with_serial(rows: DataFrame, copies: str, name: str) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, at least once, and number the result from 1.
 
-    Only the compact rows are shuffled and checkpointed. Large counts are cut into pieces that go to
-    different tasks.
+    Only the compact rows are checkpointed, and only those with many copies are shuffled: their counts
+    are cut into pieces that go to different tasks.
     """
-    pieces = split_count(rows, copies, F.lit(COPIES_PER_PIECE))
-    spread = pieces.repartition(task_count(rows.sparkSession), F.hash(F.spark_partition_id(), *pieces.columns))
-    repeated = checkpoint(spread.drop("piece")).withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-    return _number(repeated.drop(copies), name, start=1)
+
+    def repeated(compact: DataFrame) -> DataFrame:
+        return compact.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+
+    fixed, few = checkpoint(rows), F.col(copies) <= COPIES_IN_PLACE
+    pieces = split_count(fixed.where(~few), copies, F.lit(COPIES_PER_PIECE)).drop("piece")
+    light, following = _number(repeated(fixed.where(few)), name, start=1)
+    heavy, _ = _number(repeated(checkpoint(pieces.repartition(task_count(rows.sparkSession)))), name, following)
+    return light.unionByName(heavy)
 
 
 def split_count(rows: DataFrame, count: str, limit: Column) -> DataFrame:
@@ -75,10 +83,13 @@ def _sorted_checkpoint(rows: DataFrame, order: Sequence[Column | str]) -> DataFr
     return checkpoint(tagged.orderBy(*order, "_origin").drop("_origin"))
 
 
-def _number(rows: DataFrame, name: str, start: int) -> DataFrame:
-    """Number rows whose partitions are fixed. Only one count per partition leaves the executors."""
+def _number(rows: DataFrame, name: str, start: int) -> tuple[DataFrame, int]:
+    """Number rows whose partitions are fixed, and return them with the next free number.
+
+    Only one count per partition leaves the executors.
+    """
     sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
     firsts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=start)
     first = F.get(F.expr(f"array({', '.join(f'{number}L' for number in firsts)})"), F.spark_partition_id())
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return rows.select((first + position).alias(name), "*")
+    return rows.select((first + position).alias(name), "*"), start + sum(sizes.values())

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.numbers import whole_quotient
 from starloom.operators.joins import skew_join
 from starloom.session import stage
@@ -21,7 +22,7 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent:
     distinct values of that band are sorted.
     """
     band = F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * BANDS_PER_LOG_UNIT)
-    banded = rows.dropna(subset=[value]).select(*keys, band.alias("_band"), value)
+    banded = rows.where(not_null(value)).select(*keys, band.alias("_band"), value)
 
     histogram = banded.groupBy(*keys, "_band").count()
     rank = whole_quotient(F.sum("count").over(Window.partitionBy(*keys)) * percent + 99, 100)

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.times import time_slot
 from starloom.operators.ordering import over_earlier_rows
 
@@ -43,7 +44,7 @@ def as_of_join(left: DataFrame, right: DataFrame, key: str, left_time: str, righ
     columns from left to right. Null keys and null times match nothing.
     """
     attached = [right_time, *(name for name in right.columns if name not in (key, right_time))]
-    offers = right.dropna(subset=[key, right_time]).select(
+    offers = right.where(not_null(key, right_time)).select(
         key, F.col(right_time).alias("_at"), F.lit(False).alias("_asks"), F.struct(*attached).alias("_offer")
     )
     asks = left.withColumns({"_at": F.col(left_time), "_asks": F.lit(True)})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.numbers import parse_count
 from starloom.operators.ordering import over_earlier_rows
 from starloom.operators.percentiles import exact_percentile
@@ -34,7 +35,7 @@ def compare_successive_pages(rows: DataFrame) -> DataFrame:
     Where a page lists a country twice, its first row counts.
     """
     pages = rows.select("url", "page_id", F.struct("fetched_at", "page_id").alias("fetch")).distinct()
-    steps = over_earlier_rows(pages, ["url"], ["fetch"], before=(F.max, "fetch")).dropna(subset=["before"])
+    steps = over_earlier_rows(pages, ["url"], ["fetch"], before=(F.max, "fetch")).where(not_null("before"))
     sides = steps.select(
         "url",
         "page_id",
@@ -59,7 +60,7 @@ def compare_successive_pages(rows: DataFrame) -> DataFrame:
         .when(~old.populations.eqNullSafe(new.populations), "changed")
     )
     described = {"change_type": change, "old_populations": old.populations, "new_populations": new.populations}
-    return compared.withColumns(described).drop("old", "new").dropna(subset=["change_type"])
+    return compared.withColumns(described).drop("old", "new").where(not_null("change_type"))
 
 
 def population_by_country(spark: SparkSession, source_dir: str, css_class: str = TABLE_CLASS) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.operators.constraints import Screened
 from starloom.operators.html_tables import extract_tables
 from starloom.session import fresh_folder, spread, stage
@@ -66,6 +67,12 @@ def html_find_table(spark: SparkSession, source_dir: str, css_class: str = TABLE
     return tables.select("page_id", "url", found.alias("found"), "headers", F.array_size("rows").alias("data_rows"))
 
 
+def html_table_headers(spark: SparkSession, source_dir: str, css_class: str = TABLE_CLASS) -> DataFrame:
+    """List the headers of each page's table by position, to see which column names are in use."""
+    tables = page_tables(Feeds(spark, source_dir).pages.select("page_id", "html"), css_class)
+    return tables.select("page_id", F.posexplode("headers").alias("position", "header"))
+
+
 def html_table_rows(spark: SparkSession, source_dir: str, css_class: str = TABLE_CLASS) -> DataFrame:
     """List the cell texts of every data row of each page's table."""
     tables = page_tables(Feeds(spark, source_dir).pages.select("page_id", "html"), css_class)
@@ -84,3 +91,9 @@ def population_table(
     rows, rejected = population_rows(Feeds(spark, source_dir).pages.drop("fetched_at"), css_class)
     REJECTED_ROWS.at(spark, target or fresh_folder(spark, "scrape")).append(rejected)
     return rows.drop("url")
+
+
+def scrape_rejects(spark: SparkSession, source_dir: str, css_class: str = TABLE_CLASS) -> DataFrame:
+    """List the pages and rows that the scrape would set aside, and why, without loading anything."""
+    judged = judge_population_rows(Feeds(spark, source_dir).pages.drop("fetched_at"), css_class)
+    return judged.where(not_null("reason")).select("page_id", "url", "row_index", "reason")

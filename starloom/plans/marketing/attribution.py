@@ -7,23 +7,27 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+from starloom.functions.nulls import not_null
+from starloom.functions.numbers import assignment_cast
 from starloom.functions.text import fold_ascii
 from starloom.functions.times import time_slot
 from starloom.operators.joins import skew_join
 from starloom.operators.temporal import as_of_join, merge_runs, sum_within_ranges
 from starloom.plans.vocabulary import ATTRIBUTION_WINDOW, CONVERSION, DEVICE_TYPES
+from starloom.plans.warehouse.inserts import conversion_values
 from starloom.session import side_by_side, stage
 from starloom.sources.feeds import Feeds
 
 
 def client_conversions(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Return ``(user_id, converted_at, deliveries, client_id)``, once for each time at which a known user converted."""
+    """Return ``(user_id, converted_at, client_id)``, once for each time at which a known user converted."""
     conversions = (
         events.where(F.col("event_type") == CONVERSION)
-        .dropna(subset=["user_id", "timestamp"])
-        .groupBy("user_id", F.col("timestamp").alias("converted_at"))
-        .agg(F.count("*").alias("deliveries"))
+        .where(not_null("user_id", "timestamp"))
+        .select("user_id", F.col("timestamp").alias("converted_at"))
+        .distinct()
     )
     return skew_join(conversions, users.select("user_id", "client_id"), "user_id")
 
@@ -33,16 +37,17 @@ def credit_last_touch(conversions: DataFrame, clicks: DataFrame, window: timedel
 
     Among simultaneous clicks the smallest platform and ad win.
     """
+    conversions = stage(conversions)
     winners = (
-        _touches(clicks)
+        _touches(clicks, conversions)
         .groupBy("client_id", "clicked_at")
         .agg(F.min(F.struct("platform", "ads_id")).alias("ad"))
         .select("client_id", "clicked_at", "ad.*")
     )
-    matched = as_of_join(conversions.drop("deliveries"), winners, "client_id", "converted_at", "clicked_at")
+    matched = as_of_join(conversions, winners, "client_id", "converted_at", "clicked_at")
     recent = F.col("clicked_at") >= F.col("converted_at") - window
     credited = [F.when(recent, F.col(name)).alias(name) for name in ("platform", "ads_id", "clicked_at")]
-    return matched.select("user_id", "converted_at", *credited)
+    return matched.select(*conversions.drop("client_id").columns, *credited)
 
 
 def credit_all_touches(conversions: DataFrame, clicks: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
@@ -52,10 +57,9 @@ def credit_all_touches(conversions: DataFrame, clicks: DataFrame, window: timede
     """
     spark, ad = clicks.sparkSession, ["platform", "ads_id"]
     at, clicked_at = F.col("at"), F.col("clicked_at")
-    per_moment = conversions.dropna(subset=["client_id"]).groupBy("client_id", F.col("converted_at").alias("at"))
-    touches, moments = side_by_side(
-        spark, lambda: stage(_touches(clicks).distinct()), lambda: stage(per_moment.agg(F.count("*").alias("won")))
-    )
+    per_moment = conversions.where(not_null("client_id")).groupBy("client_id", F.col("converted_at").alias("at"))
+    moments = stage(per_moment.agg(F.count("*").alias("won")))
+    touches = stage(_touches(clicks, moments).distinct())
 
     def credit() -> DataFrame:
         points = touches.withColumns({"at": clicked_at, "value": F.lit(1)})
@@ -78,7 +82,7 @@ def credit_all_touches(conversions: DataFrame, clicks: DataFrame, window: timede
 
 
 def rate_conversions(conversions: DataFrame, clicks: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
-    """Return each ad's clicks per device, second deliveries aside, and the share followed by a conversion in ``window``.
+    """Return each ad's distinct clicks per device, and the share followed by a conversion within ``window``.
 
     With time cut into slots as wide as the window, two values decide a click: the last conversion in
     its own slot and the first one in the next.
@@ -86,7 +90,7 @@ def rate_conversions(conversions: DataFrame, clicks: DataFrame, window: timedelt
     converted_at, clicked_at = F.col("converted_at"), F.col("timestamp")
     slot = time_slot(converted_at, window)
     nearby = (
-        conversions.dropna(subset=["client_id"])
+        conversions.where(not_null("client_id"))
         .withColumn("slot", F.explode(F.array(slot, slot - 1)))
         .groupBy("client_id", "slot")
         .agg(
@@ -97,7 +101,7 @@ def rate_conversions(conversions: DataFrame, clicks: DataFrame, window: timedelt
     spelled = fold_ascii(F.col("device_type"))
     device = F.when(spelled.isin([name.lower() for name in DEVICE_TYPES]), spelled).otherwise("other")
     distinct_clicks = (
-        clicks.dropna(subset=["ads_id", "timestamp"])
+        clicks.where(not_null("ads_id", "timestamp"))
         .drop("received_at")
         .distinct()
         .select("client_id", time_slot(clicked_at, window).alias("slot"), "ads_id", device.alias("device"), clicked_at)
@@ -111,6 +115,25 @@ def rate_conversions(conversions: DataFrame, clicks: DataFrame, window: timedelt
     )
 
 
+def credit_revenue(events: DataFrame, users: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Return the conversions and the order amounts that each ad wins as the last touch; a null ad holds the rest.
+
+    A conversion counts once, with the greatest amount among its deliveries that fits the amount column.
+    """
+    amount = assignment_cast(F.col("amount"), DecimalType(10, 2))
+    orders = (
+        conversion_values(events.where(not_null("user_id", "timestamp")))
+        .groupBy("user_id", F.col("timestamp").alias("converted_at"))
+        .agg(F.max(amount).alias("amount"))
+    )
+    credited = credit_last_touch(skew_join(orders, users.select("user_id", "client_id"), "user_id"), clicks)
+    return credited.groupBy("platform", "ads_id").agg(
+        F.count("*").alias("conversions"),
+        F.count("amount").alias("priced_conversions"),
+        F.sum("amount").alias("revenue"),
+    )
+
+
 def last_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credit each conversion to the last ad that its user clicked in the week before."""
     feeds = Feeds(spark, source_dir)
@@ -129,5 +152,14 @@ def ad_conversion_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return rate_conversions(client_conversions(feeds.events, feeds.users), feeds.clicks)
 
 
-def _touches(clicks: DataFrame) -> DataFrame:
-    return clicks.select("client_id", "platform", "ads_id", F.col("timestamp").alias("clicked_at")).dropna()
+def ad_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total the order amounts of conversions under the ad that was clicked last in the week before."""
+    feeds = Feeds(spark, source_dir)
+    return credit_revenue(feeds.events, feeds.users, feeds.clicks)
+
+
+def _touches(clicks: DataFrame, conversions: DataFrame) -> DataFrame:
+    """The complete clicks of clients who ever converted. They are a small part, and only they need sorting."""
+    touches = clicks.select("client_id", "platform", "ads_id", F.col("timestamp").alias("clicked_at"))
+    complete = touches.where(not_null(*touches.columns))
+    return skew_join(complete, conversions.select("client_id").distinct(), "client_id", "left_semi")

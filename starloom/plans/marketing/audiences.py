@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.times import year_difference
 from starloom.operators.components import connected_components
 from starloom.operators.joins import skew_join
@@ -29,7 +30,7 @@ def break_down_audiences(clicks: DataFrame, users: DataFrame) -> DataFrame:
 def measure_reach(clicks: DataFrame) -> DataFrame:
     """Return each ad's distinct clients, split by the platforms they clicked it on, and how often they came back."""
     per_client = (
-        clicks.dropna(subset=["client_id", "ads_id"])
+        clicks.where(not_null("client_id", "ads_id"))
         .groupBy("ads_id", "client_id")
         .agg(F.count("*").alias("clicks"), F.count_if(F.col("platform") == "facebook").alias("on_facebook"))
     )
@@ -59,9 +60,9 @@ def cluster_clients(clicks: DataFrame) -> DataFrame:
     Empty and all-zero device ids are placeholders and link nobody. A device links each of its clients
     to its smallest one, which connects them all with one edge each.
     """
-    real_device = F.when(F.col("device_id").rlike("[^0]"), F.col("device_id"))
-    sightings = stage(clicks.dropna(subset=["client_id"]).select("client_id", real_device.alias("device_id")).distinct())
-    on_devices = sightings.dropna()
+    real_device = F.when(F.col("device_id").rlike("[^0]"), F.col("device_id")).alias("device_id")
+    sightings = stage(clicks.where(not_null("client_id")).select("client_id", real_device).distinct())
+    on_devices = sightings.where(not_null("device_id"))
     shared = on_devices.groupBy("device_id").agg(F.min("client_id").alias("anchor"), F.count("*").alias("clients"))
     links = skew_join(on_devices, shared.where("clients > 1").drop("clients"), "device_id")
     linked = connected_components(links.select("client_id", "anchor")).toDF("client_id", "cluster_id", "cluster_size")
@@ -91,4 +92,4 @@ def client_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _audiences(clicks: DataFrame) -> DataFrame:
-    return clicks.select("ads_id", "client_id").dropna().distinct()
+    return clicks.where(not_null("ads_id", "client_id")).select("ads_id", "client_id").distinct()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.times import day_of
 from starloom.operators.joins import skew_join
 from starloom.plans.vocabulary import CONVERSION, LOGIN
@@ -30,7 +31,7 @@ def funnel_deadlines(events: DataFrame, transactions: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.max(time).alias("last"), F.max(F.when(F.col("day") <= F.col("paid_on"), time)).alias("last_paid"))
     )
-    logins = events.where(F.col("event_type") == LOGIN).select("user_id", time).dropna()
+    logins = events.where((F.col("event_type") == LOGIN) & not_null("user_id", "timestamp")).select("user_id", time)
     return (
         skew_join(logins, stage(last_conversions), "user_id", "left")
         .groupBy("user_id")
@@ -43,13 +44,13 @@ def funnel_deadlines(events: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def count_funnel_steps(users: DataFrame, events: DataFrame, transactions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Return, per ad, the users who clicked it and those who took each further step in order after their first click."""
+    """Return, per ad, the users who clicked it and those who then took each further step, in order."""
     first_clicks = (
-        clicks.dropna(subset=["client_id", "ads_id", "timestamp"])
+        clicks.where(not_null("client_id", "ads_id", "timestamp"))
         .groupBy("client_id", "ads_id")
         .agg(F.min("timestamp").alias("clicked_at"))
     )
-    deadlines = users.dropna(subset=["client_id"]).join(funnel_deadlines(events, transactions), "user_id", "left")
+    deadlines = users.where(not_null("client_id")).join(funnel_deadlines(events, transactions), "user_id", "left")
     alike = stage(deadlines.groupBy("client_id", *STEPS).agg(F.count("*").alias("users")))
     reached = [
         F.sum(F.when(F.col("clicked_at") <= F.col(step), F.col("users")).otherwise(0)).alias(f"{step}_users")

@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
+from starloom.operators.joins import skew_join
 from starloom.operators.ordering import over_earlier_rows
 from starloom.plans.vocabulary import CONVERSION, DEVICE_TYPES
 from starloom.sources.feeds import Feeds
@@ -25,11 +27,13 @@ def count_moves(users: DataFrame, events: DataFrame, clicks: DataFrame) -> DataF
     one timeline, on which journeys open and close, and a click counts once per journey still open.
     """
     known_device = F.when(F.col("device_type").isin(*DEVICE_TYPES), F.col("device_type")).otherwise("other")
-    steps = clicks.select("client_id", "timestamp", F.concat_ws(":", "platform", known_device).alias("state"))
-    steps = steps.dropna().distinct().withColumns({"phase": F.lit(_DURING), "step": F.struct("timestamp", "state")})
+    channel = F.concat_ws(":", "platform", known_device)
+    steps = clicks.where(not_null("client_id", "timestamp")).select("client_id", "timestamp", channel.alias("state"))
+    steps = skew_join(steps, users.select("client_id").distinct(), "client_id", "left_semi")
+    steps = steps.distinct().withColumns({"phase": F.lit(_DURING), "step": F.struct("timestamp", "state")})
 
     won = events.where(F.col("event_type") == CONVERSION).groupBy("user_id").agg(F.min("timestamp").alias("timestamp"))
-    journeys = users.dropna(subset=["client_id"]).join(won, "user_id", "left").groupBy("client_id", "timestamp").count()
+    journeys = users.where(not_null("client_id")).join(won, "user_id", "left").groupBy("client_id", "timestamp").count()
     is_won = F.col("timestamp").isNotNull()
     opening = (F.lit(_OPENING), F.lit(START), F.col("count"))
     closing = (F.when(is_won, _DURING).otherwise(_CLOSING), F.when(is_won, WON).otherwise(LOST), -F.col("count"))
@@ -67,11 +71,12 @@ def removal_effects(move_counts: DataFrame) -> DataFrame:
     """
     moves = {(origin, state): count for origin, state, count in move_counts.collect()}
     channels = sorted({origin for origin, _ in moves} - {START})
-    chances = [(channel, win_probability(moves), win_probability(moves, channel)) for channel in channels]
-    effects = move_counts.sparkSession.createDataFrame(
-        pd.DataFrame(chances, columns=["channel", "base_probability", "probability_without"]),
-        "channel string, base_probability double, probability_without double",
-    )
+    chances = {
+        "channel": pa.array(channels, pa.string()),
+        "base_probability": pa.array([win_probability(moves) for _ in channels], pa.float64()),
+        "probability_without": pa.array([win_probability(moves, channel) for channel in channels], pa.float64()),
+    }
+    effects = move_counts.sparkSession.createDataFrame(pa.table(chances))
     return effects.withColumn("removal_effect", 1 - F.try_divide("probability_without", "base_probability"))
 
 

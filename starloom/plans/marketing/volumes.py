@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.times import days_through, week_start
 from starloom.plans.vocabulary import DEVICE_TYPES
 from starloom.sources.feeds import Feeds
@@ -36,7 +37,7 @@ def cube_clicks(clicks: DataFrame) -> DataFrame:
 def rank_weekly_ads(clicks: DataFrame, top: int = 10) -> DataFrame:
     """Return the ``top`` ads of each platform and week, by distinct clients and then by clicks."""
     totals = (
-        _with_week(clicks.dropna(subset=["client_id", "ads_id", "timestamp"]))
+        _with_week(clicks.where(not_null("client_id", "ads_id", "timestamp")))
         .groupBy("platform", "week_start_date", "ads_id")
         .agg(F.count_distinct("client_id").alias("reach"), F.count("*").alias("total_clicks"))
     )
@@ -48,16 +49,17 @@ def rank_weekly_ads(clicks: DataFrame, top: int = 10) -> DataFrame:
 
 def follow_weekly_clicks(clicks: DataFrame) -> DataFrame:
     """Return each ad's clicks in every week from its first to its last, with change, moving mean and running total."""
-    counts = _with_week(clicks.dropna(subset=["ads_id", "timestamp"])).groupBy("ads_id", "week_start_date").count()
+    counts = _with_week(clicks.where(not_null("ads_id", "timestamp"))).groupBy("ads_id", "week_start_date").count()
     week, in_order = F.col("week_start_date"), Window.partitionBy("ads_id").orderBy("week_start_date")
     until_next = F.coalesce(F.date_sub(F.lead(week).over(in_order), 1), week)
     filled = counts.withColumn("until", until_next).select(
         "ads_id", "count", F.posexplode(days_through(week, F.col("until"), step=7)).alias("quiet", "week_start_date")
     )
     total = F.col("total_clicks")
-    weeks = filled.select("ads_id", week, F.when(F.col("quiet") == 0, F.col("count")).otherwise(0).alias("total_clicks"))
-    return weeks.select(
-        "*",
+    return filled.withColumn("total_clicks", F.when(F.col("quiet") == 0, F.col("count")).otherwise(0)).select(
+        "ads_id",
+        week,
+        total,
         (total - F.lag(total).over(in_order)).alias("click_change"),
         F.avg(total).over(in_order.rowsBetween(-3, 0)).alias("mean_4_weeks"),
         F.sum(total).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("running_clicks"),

@@ -3,11 +3,13 @@
 Events are counted per type and day first, so every window here holds at most one row per day.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.times import day_of, days_through
 from starloom.plans.models import DEFAULT_CUTOFF
 from starloom.session import checkpoint
@@ -21,7 +23,7 @@ PATTERN_PRIOR_EVENTS = 20_000
 
 def daily_counts(events: DataFrame) -> DataFrame:
     """Return the ``total_events`` of each type on each day that has any."""
-    typed = events.dropna(subset=["event_type", "timestamp"])
+    typed = events.where(not_null("event_type", "timestamp"))
     days = typed.groupBy("event_type", day_of(F.col("timestamp")).alias("event_date"))
     return checkpoint(days.agg(F.count("*").alias("total_events")))
 
@@ -31,9 +33,8 @@ def flag_unusual_days(counts: DataFrame, deviations: int = 3) -> DataFrame:
     filled = _with_zeros(counts, _extreme(counts, F.min), _extreme(counts, F.max))
     before = Window.partitionBy("event_type").orderBy("event_date").rowsBetween(-BASELINE_DAYS, -1)
     count = F.col("total_events").cast("decimal(18,0)")
-    sums = filled.withColumns(
-        {"days": F.count("*").over(before), "sum": F.sum(count).over(before), "squares": F.sum(count * count).over(before)}
-    )
+    moments = {"days": F.count("*"), "sum": F.sum(count), "squares": F.sum(count * count)}
+    sums = filled.withColumns({name: moment.over(before) for name, moment in moments.items()})
     # Scaled by the number of days, both are whole numbers, so a day right on the limit is judged exactly.
     excess = count * BASELINE_DAYS - F.col("sum")
     variance = F.col("squares") * BASELINE_DAYS - F.col("sum") * F.col("sum")
@@ -108,5 +109,5 @@ def _with_zeros(counts: DataFrame, first_day: Column, last_day: Column) -> DataF
     return calendar.join(counts, ["event_type", "event_date"], "left").fillna(0, "total_events")
 
 
-def _extreme(counts: DataFrame, function) -> Column:
+def _extreme(counts: DataFrame, function: Callable[[str], Column]) -> Column:
     return counts.agg(function("event_date")).scalar()

@@ -21,7 +21,7 @@ FEATURES = ("events", "recent_events", "logins", "conversions", "transactions",
 
 
 def snapshot(users: DataFrame, events: DataFrame, transactions: DataFrame, clicks: DataFrame, as_of: date) -> DataFrame:
-    """Return the users registered before ``as_of``, their :data:`FEATURES` then, and whether they next ``converted``."""
+    """Return the users registered before ``as_of``, their :data:`FEATURES` then, and if they next ``converted``."""
 
     def count_before(time: str, days: int, condition: Column | bool = True) -> Column:
         return F.count_if(F.datediff(F.lit(as_of), day_of(F.col(time))).between(1, days) & condition)
@@ -60,8 +60,8 @@ def fit_propensity(training: DataFrame) -> Column:
     labelled = training.withColumn("label", F.col("converted").cast("double"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
     model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-4).fit(vectors)
-    log_odds = sum((F.col(name) * float(w) for name, w in zip(FEATURES, model.coefficients, strict=True)), model.intercept)
-    return 1 / (1 + F.exp(-log_odds))
+    terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients, strict=True)]
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
 def conversion_propensity(spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

@@ -7,9 +7,10 @@ all ads, so the work grows only with the click history.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.times import midnight
 from starloom.operators.joins import skew_join
 from starloom.operators.ordering import with_serial
@@ -24,10 +25,11 @@ PRIOR_CLICKS = 10.0
 
 
 def fit_tastes(history: DataFrame, iterations: int = ITERATIONS) -> tuple[DataFrame, DataFrame]:
-    """From distinct ``(client_id, ads_id)`` pairs, return each client's share in each taste and each ad's chance in it."""
+    """Return each client's share and each ad's chance in every taste, from distinct client and ad pairs."""
     # Clients start in the taste of one of their ads, which already brings like-minded ones together.
     seed = F.min_by(F.pmod(F.xxhash64("ads_id"), F.lit(len(TASTES))), F.xxhash64("client_id", "ads_id"))
-    clients = history.groupBy("client_id").agg(*[(seed == n).cast("double").alias(t) for n, t in enumerate(TASTES)])
+    seeded = history.groupBy("client_id").agg(seed.alias("seed"))
+    clients = seeded.selectExpr("client_id", *[f"double(seed = {n}) AS {taste}" for n, taste in enumerate(TASTES)])
     for _ in range(iterations):
         ads = _ad_chances(history, clients)
         clients = _client_shares(history, ads)
@@ -42,7 +44,8 @@ def recommend(history: DataFrame, clients: DataFrame, ads: DataFrame, top: int =
     """
     ad_count = ads.count()
     scored = ads.select("ads_id", F.posexplode(F.array(*TASTES)).alias("taste", "score"))
-    ranking = with_serial(scored, "place", ["taste", F.desc("score"), "ads_id"], start=0).drop("taste")
+    ranked = with_serial(scored.withColumn("misfit", -F.col("score")), "place", ["taste", "misfit", "ads_id"], start=0)
+    ranking = ranked.select("place", "ads_id", "score")
 
     first_place = (F.array_position(F.array(*TASTES), F.greatest(*TASTES)) - 1) * ad_count
     places = F.sequence(first_place, first_place + F.least(F.col("ads_clicked") + top, F.lit(ad_count)) - 1)
@@ -55,25 +58,31 @@ def recommend(history: DataFrame, clients: DataFrame, ads: DataFrame, top: int =
 def ad_recommendations(spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the clicks before ``cutoff`` which five new ads suit each client best."""
     past = Feeds(spark, source_dir).clicks.where(F.col("timestamp") < midnight(cutoff))
-    history = stage(past.select("client_id", "ads_id").dropna().distinct())
+    history = stage(past.where(not_null("client_id", "ads_id")).select("client_id", "ads_id").distinct())
     return recommend(history, *fit_tastes(history))
 
 
 def _ad_chances(history: DataFrame, clients: DataFrame) -> DataFrame:
-    sums = [F.sum(taste).alias(taste) for taste in TASTES]
-    clicks = stage(skew_join(history, clients.select("client_id", *TASTES), "client_id").groupBy("ads_id").agg(*sums))
-    totals = clicks.agg(*sums).fillna(0.0).first()
-    prior = sum(F.col(taste) for taste in TASTES) * (PRIOR_CLICKS / max(sum(totals), 1.0))
-    return clicks.select("ads_id", *[((F.col(t) + prior) / (totals[t] + PRIOR_CLICKS)).alias(t) for t in TASTES])
+    shared = skew_join(history, clients.select("client_id", *TASTES), "client_id")
+    clicks = stage(shared.groupBy("ads_id").agg(F.count("*").alias("reach"), *_per_taste("sum({})")))
+    all_reach, *totals = clicks.agg(F.sum("reach"), *_per_taste("sum({})")).fillna(1).first()
+    primed = clicks.withColumn("prior", F.col("reach") * (PRIOR_CLICKS / all_reach))
+    chances = [f"({t} + prior) / {total + PRIOR_CLICKS}D AS {t}" for t, total in zip(TASTES, totals, strict=True)]
+    return primed.selectExpr("ads_id", *chances)
 
 
 def _client_shares(history: DataFrame, ads: DataFrame) -> DataFrame:
-    fits = (
+    return (
         skew_join(history, ads, "ads_id")
         .groupBy("client_id")
-        .agg(F.count("*").alias("ads_clicked"), *[F.sum(F.log(taste)).alias(taste) for taste in TASTES])
+        .agg(F.count("*").alias("ads_clicked"), *_per_taste("sum(ln({}))"))
         .withColumn("best", F.greatest(*TASTES))
+        .select("client_id", "ads_clicked", *_per_taste("exp({} - best)"))
+        .withColumn("total", F.expr(" + ".join(TASTES)))
+        .select("client_id", "ads_clicked", *_per_taste("{} / total"))
     )
-    odds = fits.withColumns({taste: F.exp(F.col(taste) - F.col("best")) for taste in TASTES})
-    summed = odds.withColumn("total", sum(F.col(taste) for taste in TASTES))
-    return summed.select("client_id", "ads_clicked", *[(F.col(t) / F.col("total")).alias(t) for t in TASTES])
+
+
+def _per_taste(formula: str) -> list[Column]:
+    """One column per taste, from a SQL formula in which ``{}`` stands for that taste's column."""
+    return [F.expr(f"{formula.format(taste)} AS {taste}") for taste in TASTES]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.operators.constraints import foreign_key_violations, primary_key_violations
 from starloom.operators.stacking import stack
 from starloom.sources.feeds import Feeds
@@ -24,7 +25,7 @@ def heavy_keys(rows: DataFrame, key: str, one_in: int = 100) -> DataFrame:
     shuffles more than a few hundred numbers per task. The sketch never keeps more than ``2 * one_in``
     values, which bounds the broadcast.
     """
-    keys = rows.select(F.col(key).alias("key_value")).dropna()
+    keys = rows.where(not_null(key)).select(F.col(key).alias("key_value"))
     sketch = keys.freqItems(["key_value"], support=1 / (2 * one_in))
     candidates = sketch.select(F.explode("key_value_freqItems").alias("candidate"))
     counts = (
@@ -33,7 +34,7 @@ def heavy_keys(rows: DataFrame, key: str, one_in: int = 100) -> DataFrame:
         .agg(F.count("*").alias("estimated_rows"))
     )
     summary = counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("estimated_rows").alias("keyed_rows"))
-    listed = summary.select(F.inline("counts"), "keyed_rows").dropna(subset=["key_value"])
+    listed = summary.select(F.inline("counts"), "keyed_rows").where(not_null("key_value"))
     return listed.where(F.col("estimated_rows") * one_in >= F.col("keyed_rows"))
 
 

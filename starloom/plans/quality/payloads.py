@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.json_text import all_members, json_kind, last_of_each_name, node_kind, parse_document
+from starloom.functions.json_text import all_members, json_kind, last_of_each_name, node_kind, parse_document, skeleton
 from starloom.plans.warehouse.dimensions import invalid_payloads
 from starloom.plans.warehouse.schema import REJECTED_PAYLOADS
 from starloom.session import fresh_folder
@@ -18,14 +18,19 @@ def count_payload_kinds(events: DataFrame) -> DataFrame:
 
 
 def profile_payload_keys(events: DataFrame) -> DataFrame:
-    """Return how often, and from when to when, each event type carried each top-level member with each kind of value."""
-    documents = events.select("event_type", "timestamp", parse_document(F.col("event_data")).alias("document"))
-    objects = documents.withColumn("members", all_members(F.col("document")))
-    fields = objects.select("event_type", "timestamp", F.inline(last_of_each_name(F.col("members"))))
-    return fields.groupBy(
-        "event_type", F.col("key").alias("payload_key"), node_kind(F.col("value")).alias("value_kind")
-    ).agg(
-        F.count("*").alias("event_count"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    """Return how often, and over which period, each event type had each top-level member with each kind of value."""
+    period = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    layouts = (
+        events.withColumns({"first_seen": F.col("timestamp"), "last_seen": F.col("timestamp")})
+        .groupBy("event_type", skeleton(F.col("event_data")).alias("layout"))
+        .agg(F.count("*").alias("event_count"), *period)
+    )
+    return (
+        layouts.withColumn("document", parse_document(F.col("layout")))
+        .withColumn("members", all_members(F.col("document")))
+        .select("*", F.inline(last_of_each_name(F.col("members"))))
+        .groupBy("event_type", F.col("key").alias("payload_key"), node_kind(F.col("value")).alias("value_kind"))
+        .agg(F.sum("event_count").alias("event_count"), *period)
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.times import day_of, micros_between
@@ -19,14 +19,14 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     All columns share one scan and one shuffle. Values keep their type: a cell has one slot per type.
     """
-    types = sorted({data_type for _, data_type in rows.dtypes})
-    cells = [
-        F.struct(
-            *[(F.col(name) if own == slot else F.lit(None)).cast(slot).alias(f"slot_{n}") for n, slot in enumerate(types)]
+    slots = {f"slot_{n}": data_type for n, data_type in enumerate(sorted({data_type for _, data_type in rows.dtypes}))}
+
+    def cell(name: str, own_type: str) -> Column:
+        return F.struct(
+            *[(F.col(name) if own_type == kind else F.lit(None).cast(kind)).alias(slot) for slot, kind in slots.items()]
         )
-        for name, own in rows.dtypes
-    ]
-    slots = [f"slot_{n}" for n in range(len(types))]
+
+    cells = [cell(name, own_type) for name, own_type in rows.dtypes]
     values = rows.select(F.posexplode(F.array(*cells))).select("pos", "col.*").groupBy("pos", *slots).count()
     # A zero for every column keeps the columns of an empty table in the result.
     zeros = rows.sparkSession.range(len(cells), numPartitions=1).select(F.col("id").cast("int").alias("pos"))

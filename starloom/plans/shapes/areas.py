@@ -45,6 +45,13 @@ def rank_areas(areas: DataFrame) -> DataFrame:
     return ranked.select(*areas.columns, "position", ranked.agg(F.sum("area")).scalar().alias("total_area"))
 
 
+def total_areas(areas: DataFrame) -> DataFrame:
+    """Return the number and total area of the shapes of each kind, and of all under a null kind, even if zero."""
+    kinds = areas.rollup("kind").agg(F.count("*").alias("shape_count"), F.sum("area").alias("total_area"))
+    zero = areas.sparkSession.sql("SELECT string(NULL) AS kind, 0L AS shape_count, 0D AS total_area")
+    return kinds.union(zero).groupBy("kind").agg(*[F.sum(name).alias(name) for name in ("shape_count", "total_area")])
+
+
 def shape_area_report(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Compute, sort and total the areas of all valid shapes, and set the others aside."""
     areas, rejected = measure_shapes(Feeds(spark, source_dir).read("shapes"))
@@ -52,6 +59,11 @@ def shape_area_report(spark: SparkSession, source_dir: str, target: str | None =
     return rank_areas(areas)
 
 
+def shape_area_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total the areas by kind of shape and overall, without the cost of sorting them."""
+    return total_areas(measure_shapes(Feeds(spark, source_dir).read("shapes")).accepted)
+
+
 def shape_input_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the shapes that have no area, with the field at fault and the reason."""
     return measure_shapes(Feeds(spark, source_dir).read("shapes")).rejected

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.text import fold_ascii, full_name
 from starloom.functions.times import completed_years
 from starloom.operators.joins import skew_join
@@ -16,12 +17,12 @@ def profile_users(users: DataFrame, events: DataFrame, clicks: DataFrame) -> Dat
     Among simultaneous clicks the smallest platform and ad win, and among events the greatest type.
     """
     first_clicks = (
-        clicks.dropna(subset=["ads_id", "timestamp"])
+        clicks.where(not_null("ads_id", "timestamp"))
         .groupBy("client_id")
         .agg(F.min(F.struct("timestamp", "platform", "ads_id")).alias("click"))
     )
     last_events = (
-        events.dropna(subset=["event_type", "timestamp"])
+        events.where(not_null("event_type", "timestamp"))
         .groupBy("user_id")
         .agg(F.max(F.struct("timestamp", "event_type")).alias("event"))
     )

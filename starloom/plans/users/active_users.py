@@ -1,8 +1,9 @@
 """How many distinct users were active over days, weeks and months."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.times import day_of, days_through, month_start, week_start
 from starloom.operators.stacking import stack
 from starloom.session import checkpoint, fresh_folder
@@ -21,7 +22,7 @@ def count_rolling_users(events: DataFrame, window_days: tuple[int, ...] = WINDOW
     A day of activity stands for its user until their next one, so nobody is counted twice and plain
     sums replace distinct counts. Those stretches are totalled before they are spread over the days.
     """
-    timed = events.dropna(subset=["user_id", "timestamp"])
+    timed = events.where(not_null("user_id", "timestamp"))
     visits = timed.select("user_id", day_of(F.col("timestamp")).alias("day")).distinct()
     in_order = Window.partitionBy("user_id").orderBy("day")
     lasts = F.least(F.datediff(F.lead("day").over(in_order), "day"), F.lit(max(window_days)))
@@ -31,7 +32,7 @@ def count_rolling_users(events: DataFrame, window_days: tuple[int, ...] = WINDOW
         .agg(F.count("*").alias("users"), F.count_if("is_new").alias("new_users"))
     )
 
-    def total(column: str, days: int):
+    def total(column: str, days: int) -> Column:
         return F.sum(F.when(F.col("age") < days, F.col(column)))
 
     counts = (
@@ -46,7 +47,7 @@ def count_rolling_users(events: DataFrame, window_days: tuple[int, ...] = WINDOW
 def sketch_days(events: DataFrame) -> DataFrame:
     """Return each day's number of events and a theta sketch of its users, which no row order can change."""
     return (
-        events.dropna(subset=["user_id", "timestamp"])
+        events.where(not_null("user_id", "timestamp"))
         .groupBy(day_of(F.col("timestamp")).alias("event_date"))
         .agg(F.count("*").alias("total_events"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("users"))
     )

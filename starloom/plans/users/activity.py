@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.numbers import engagement_score, whole_quotient
 from starloom.functions.times import midnight
 from starloom.operators.joins import skew_join
@@ -51,7 +52,7 @@ def stack_activity(users: DataFrame, events: DataFrame, transactions: DataFrame,
         return rows.select(key, detail.cast("string").alias("detail"), midnight(at).alias("activity_at"))
 
     nothing, time = F.lit(None), F.col("timestamp")
-    registered = entries(users.dropna(subset=["register_date"]), "user_id", nothing, F.col("register_date"))
+    registered = entries(users.where(not_null("register_date")), "user_id", nothing, F.col("register_date"))
     by_user = {
         "transaction": entries(transactions, "user_id", nothing, F.col("transaction_date")),
         "event": entries(events, "user_id", F.col("event_type"), time),

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.numbers import whole_quotient
 from starloom.functions.times import week_start
 from starloom.operators.temporal import merge_runs
@@ -17,7 +18,7 @@ SESSION_GAP = timedelta(minutes=30)
 
 def cut_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Return each user's numbered visits, a visit ending at any pause longer than ``gap``."""
-    moments = events.dropna(subset=["user_id", "timestamp"]).select(
+    moments = events.where(not_null("user_id", "timestamp")).select(
         "user_id",
         F.col("timestamp").alias("started_at"),
         F.col("timestamp").alias("ended_at"),
@@ -30,7 +31,7 @@ def cut_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 def measure_retention(users: DataFrame, events: DataFrame, transactions: DataFrame) -> DataFrame:
     """Return, per week of registration, the share of its users with an event or a transaction in each week since."""
-    members = users.dropna(subset=["register_date"]).withColumn("cohort_week", week_start(F.col("register_date")))
+    members = users.where(not_null("register_date")).withColumn("cohort_week", week_start(F.col("register_date")))
     sizes = members.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
     active_weeks = (
         events.select("user_id", week_start(F.col("timestamp")).alias("week"))
@@ -50,7 +51,7 @@ def measure_retention(users: DataFrame, events: DataFrame, transactions: DataFra
 
 def measure_purchase_rhythm(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Return how often, how recently and how regularly each known user paid. Recency counts from the latest payment."""
-    days = transactions.dropna(subset=["user_id", "transaction_date"]).groupBy("user_id", "transaction_date").count()
+    days = transactions.where(not_null("user_id", "transaction_date")).groupBy("user_id", "transaction_date").count()
     previous = F.lag("transaction_date").over(Window.partitionBy("user_id").orderBy("transaction_date"))
     payers = stage(
         days.withColumn("gap", F.datediff("transaction_date", previous))

@@ -1,4 +1,4 @@
--- Every column but the serial ad_id. Compares a full build of the first batch with one of everything.
+-- Compares a full build of the first batch with one of everything.
 WITH clicks AS (
     SELECT 'facebook' AS platform, * FROM facebook_ads
     UNION ALL
@@ -20,6 +20,7 @@ everything AS (
     GROUP BY ALL
 )
 SELECT
+    row_number() OVER (ORDER BY f.total IS NULL, e.week_start_date, e.ads_id, e.device_type) AS ad_id,
     e.week_start_date,
     e.ads_id,
     e.device_type,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.json_text import members, number_text, parse_document
@@ -33,7 +33,7 @@ def next_key(table: Table) -> int:
     return (greatest or 0) + 1
 
 
-def append_with_serial(table: Table, rows: DataFrame, order: Sequence[Column | str] = (), batch: Batch = None) -> Table:
+def append_with_serial(table: Table, rows: DataFrame, order: Sequence[str] = (), batch: Batch = None) -> Table:
     """Append ``rows``, filling the table's primary key with the next numbers in ``order``."""
     if table.holds(batch):
         return table
@@ -53,9 +53,8 @@ def surrogate_key_append(spark: SparkSession, source_dir: str, target: str | Non
     """Store the Facebook clicks and then the Instagram clicks under one gap-free key, each in arrival order."""
     table = CLICKS.at(spark, target or fresh_folder(spark, "clicks"))
     clicks = Feeds(spark, source_dir).clicks
-    order = [F.asc_nulls_last(name) for name in ARRIVAL_ORDER]
     for platform in ("facebook", "instagram"):
-        append_with_serial(table, clicks.where(F.col("platform") == platform), order)
+        append_with_serial(table, clicks.where(F.col("platform") == platform), ARRIVAL_ORDER)
     return table.read()
 
 

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import is_one_of, not_null
 from starloom.functions.times import day_of, midnight
 from starloom.operators.joins import skew_join
 from starloom.operators.ordering import with_serial
@@ -45,7 +46,7 @@ EVENT_LEDGER = TableSpec("event_ledger", "user_id bigint, events bigint, convers
 def daily_user_events(events: DataFrame, users: DataFrame) -> DataFrame:
     """Count known users' events that have a type and a payload, per user, day and type, with the latest time."""
     counts = (
-        events.dropna(subset=["user_id", "event_type", "event_data"])
+        events.where(not_null("user_id", "event_type", "event_data"))
         .groupBy("user_id", day_of(F.col("timestamp")).alias("event_date"), "event_type")
         .agg(F.count("*").alias("events"), F.max("timestamp").alias("last_event_at"))
     )
@@ -64,7 +65,7 @@ def refresh_daily_events(events: DataFrame, users: DataFrame, target: str, load_
     ledger.append(batch.sortWithinPartitions("event_date"), load_number)
     counts = (
         ledger.read()
-        .where(_is_one_of(F.col("event_date"), days))
+        .where(is_one_of(F.col("event_date"), days))
         .groupBy("event_date", "event_type")
         .agg(F.sum("events").alias("total_events"), F.count_distinct("user_id").alias("active_users"))
     )
@@ -98,7 +99,7 @@ def merge_weekly_ads(clicks: DataFrame, events: DataFrame, users: DataFrame, tar
     # Nulls inside a struct are equal to each other, so keys with a null part find their stored row.
     matched = current.withColumn("key", F.struct(*WEEKLY_KEY)).join(stored, "key", "left")
     compared = stage(matched.select("ad_id", *current.columns, change.alias("change_type")))
-    inserted = with_serial(compared.where("ad_id IS NULL").drop("ad_id"), "ad_id", start=next_key(fact))
+    inserted = with_serial(compared.where("ad_id IS NULL").drop("ad_id"), "ad_id", WEEKLY_KEY, next_key(fact))
     return fact.overwrite(compared.where("ad_id IS NOT NULL").unionByName(inserted), load_number)
 
 
@@ -125,8 +126,3 @@ def fact_weekly_ads_merge(
 def _arrival_batches(cutoff: date) -> dict[int, Column]:
     early = F.col("received_at") < midnight(cutoff)
     return {1: early, 2: ~early}
-
-
-def _is_one_of(column: Column, values: list) -> Column:
-    listed = column.isin([value for value in values if value is not None])
-    return listed | column.isNull() if None in values else listed

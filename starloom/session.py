@@ -63,18 +63,23 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input, which may be a single row group, over all cores ahead of costly work on each row.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= limit
 
-    An input of any real size has enough partitions already, and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALL_PARTITION_BYTES else rows
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are too few to fill a partition on every core."""
+    return _estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * SMALL_PARTITION_BYTES
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Return the size that Spark's optimizer expects of ``rows``, without running anything."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal a small input, which may be a single row group, over all cores ahead of costly work.
+
+    A large input has enough partitions already, and is not shuffled.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by) if is_small(rows) else rows
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
@@ -85,3 +90,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects, from file sizes and without running anything."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,11 +1,12 @@
 """The raw tables that jobs start from, read with declared schemas."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.operators.stacking import stack
+from starloom.session import side_by_side
 
 _AD_FEED = (
     "id bigint, ads_id string, device_type string, device_id string, timestamp timestamp_ntz, received_at timestamp_ntz"
@@ -78,12 +79,14 @@ class Feeds:
     @cached_property
     def clicks(self) -> DataFrame:
         """Both ad feeds, as :func:`combine_ad_feeds` gives them."""
-        return combine_ad_feeds(self.read("facebook_ads"), self.read("instagram_ads"))
+        feeds = side_by_side(self.spark, lambda: self.read("facebook_ads"), lambda: self.read("instagram_ads"))
+        return combine_ad_feeds(*feeds)
 
     @cached_property
-    def user_tables(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    def user_tables(self) -> list[DataFrame]:
         """Users, events, transactions and clicks: all that is known about users."""
-        return self.users, self.events, self.transactions, self.clicks
+        names = ("users", "events", "transactions", "clicks")
+        return side_by_side(self.spark, *[partial(getattr, self, name) for name in names])
 
     @cached_property
     def pages(self) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.constraints import require_primary_key
+from starloom.session import is_small, spread
 from starloom.sources.versions import VersionLog
 
 Partition = date | int | None
-Batch = str | int | None
+Batch = int | None
 Audit = Callable[[DataFrame], None] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -30,7 +31,7 @@ class TableExists(RuntimeError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, its key, and the date or integer column that partitions it."""
+    """A table's name, its columns as DDL, its integer key, and the date or integer column that partitions it."""
 
     name: str
     columns: str
@@ -45,7 +46,7 @@ class TableSpec:
 class Table:
     """A stored table, as it stood when it was opened plus the loads made through this object.
 
-    A load may carry a ``batch`` label, which is published together with its rows. A load whose label
+    A load may carry a ``batch`` number, which is published together with its rows. A load whose number
     the table already holds is skipped, which makes repeating it after a stop harmless. An ``audit``
     sees the table as it would be after the load, and refuses the load by raising.
     """
@@ -61,8 +62,8 @@ class Table:
         return self._log.latest is not None
 
     def holds(self, batch: Batch) -> bool:
-        """Whether a load with this label has been published."""
-        return batch in self._listed("batches")
+        """Whether a load with this number has been published."""
+        return batch is not None and any(first <= batch <= last for first, last in self._listed("batches"))
 
     def require_absent(self) -> None:
         if self.exists():
@@ -94,6 +95,10 @@ class Table:
         replaced = set(self._folders_of(partitions))
         return self._load(rows, [folder for folder in self._listed("folders") if folder not in replaced], batch, None)
 
+    def compact(self) -> "Table":
+        """Rewrite the many small loads that a stream leaves as one. The batches stay on record."""
+        return self.overwrite(self.read())
+
     def unused_folders(self) -> list[str]:
         """Return the superseded, refused and stopped loads, which may be removed while no job uses the table."""
         used = {"/".join(folder.split("/")[:2]) for folder in self._listed("folders")}
@@ -107,10 +112,18 @@ class Table:
             require_primary_key(self._scan(folders), self.spec.primary_key)
         if audit:
             audit(self._scan(folders))
-        batches = self._listed("batches") + ([] if batch is None else [batch])
-        self._log.publish({"folders": folders, "batches": batches})
+        self._log.publish({"folders": folders, "batches": self._batches_with(batch)})
         return self
 
+    def _batches_with(self, batch: Batch) -> list[list[int]]:
+        """The published batch numbers and this one, as ranges, so that a stream's record stays short."""
+        ranges = self._listed("batches")
+        if batch is None:
+            return ranges
+        if ranges and ranges[-1][1] == batch - 1:
+            return [*ranges[:-1], [ranges[-1][0], batch]]
+        return [*ranges, [batch, batch]]
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"data/load_id=x{uuid.uuid4().hex}"
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
@@ -118,8 +131,9 @@ class Table:
             typed.write.parquet(f"{self.path}/{folder}")
             return [folder]
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = typed.hint("rebalance", self.spec.partition_by)
-        balanced.write.partitionBy(self.spec.partition_by).parquet(f"{self.path}/{folder}")
+        column = self.spec.partition_by
+        balanced = spread(typed, column) if is_small(typed) else typed.hint("rebalance", column)
+        balanced.write.partitionBy(column).parquet(f"{self.path}/{folder}")
         return self._log.subfolders(folder)
 
     def _scan(self, folders: list[str]) -> DataFrame:

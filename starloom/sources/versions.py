@@ -11,19 +11,19 @@ class ConcurrentWrite(RuntimeError):
 
 
 class VersionLog:
-    """The versions under ``path``. ``latest`` is the newest one when opened or published here, or None."""
+    """The versions under ``path``: their ``count``, and the ``latest`` one or None."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         folder = self._at("_versions")
-        self._count = len(self._files.listStatus(folder)) if self._files.exists(folder) else 0
-        self.latest: dict | None = self._read(self._count) if self._count else None
+        self.count = len(self._files.listStatus(folder)) if self._files.exists(folder) else 0
+        self.latest: dict | None = self._read(self.count) if self.count else None
 
     def publish(self, record: dict) -> None:
         """Add the next version by renaming a finished file into place."""
-        draft, final = self._at(f"_draft-{uuid.uuid4().hex}.json"), self._version(self._count + 1)
+        draft, final = self._at(f"_draft-{uuid.uuid4().hex}.json"), self._version(self.count + 1)
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(record).encode())
@@ -32,7 +32,7 @@ class VersionLog:
         self._files.mkdirs(final.getParent())
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise ConcurrentWrite(f"{self.path} was changed by another writer.")
-        self._count += 1
+        self.count += 1
         self.latest = record
 
     def subfolders(self, folder: str) -> list[str]:

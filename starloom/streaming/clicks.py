@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starloom.functions.nulls import not_null
 from starloom.functions.times import week_start
 from starloom.operators.temporal import merge_runs
 from starloom.plans.warehouse.ad_facts import (
@@ -65,7 +66,7 @@ def click_runs_writer(clicks: DataFrame, target: str, gap: timedelta = BURST_GAP
     the week of their end, so a batch rewrites the weeks from its earliest click on and no others.
     """
     table = CLICK_RUNS.at(clicks.sparkSession, target)
-    moments = clicks.dropna(subset=["client_id", "timestamp"]).select(
+    moments = clicks.where(not_null("client_id", "timestamp")).select(
         "client_id",
         F.col("timestamp").alias("started_at"),
         F.col("timestamp").alias("ended_at"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starloom.functions.nulls import not_null
 from starloom.functions.times import time_slot
 from starloom.operators.joins import skew_join
 from starloom.plans.vocabulary import CONVERSION
@@ -36,12 +37,13 @@ def click_conversions_writer(clicks: DataFrame, events: DataFrame, users: DataFr
     next to its own.
     """
     pairs, history = (spec.at(clicks.sparkSession, target) for spec in (CLICK_CONVERSIONS, TOUCH_HISTORY))
-    conversions = events.where(F.col("event_type") == CONVERSION).select("user_id", "timestamp").dropna()
-    timed_clicks = clicks.dropna(subset=["client_id", "timestamp"]).select("client_id", "timestamp", "platform", "ads_id")
-    clients = users.select("user_id", "client_id").dropna()
+    conversions = events.where((F.col("event_type") == CONVERSION) & not_null("user_id")).select("user_id", "timestamp")
+    keyed_clicks = clicks.where(not_null("client_id")).select("client_id", "timestamp", "platform", "ads_id")
+    arrivals = keyed_clicks.unionByName(conversions, allowMissingColumns=True).where(not_null("timestamp"))
+    clients = users.where(not_null("client_id")).select("user_id", "client_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        converted = skew_join(batch.select("user_id", "timestamp").dropna(), clients, "user_id")
+        converted = skew_join(batch.where(not_null("user_id")).select("user_id", "timestamp"), clients, "user_id")
         touches = batch.where("user_id IS NULL").unionByName(converted, allowMissingColumns=True)
         placed = touches.withColumns({"batch_id": F.lit(batch_id), "slot": time_slot(F.col("timestamp"), FOLLOW_UP)})
         seen = history.append(placed.sortWithinPartitions("slot"), batch_id).read()
@@ -49,7 +51,7 @@ def click_conversions_writer(clicks: DataFrame, events: DataFrame, users: DataFr
         nearby = seen.where(F.col("slot").isin({slot + step for (slot,) in slots for step in (-1, 0, 1)}))
         pairs.append(_pairs_completed_by(nearby, batch_id), batch_id)
 
-    return batch_writer(timed_clicks.unionByName(conversions, allowMissingColumns=True), pairs, apply)
+    return batch_writer(arrivals, pairs, apply)
 
 
 def stream_click_conversions(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

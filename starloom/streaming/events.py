@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starloom.functions.nulls import not_null
 from starloom.functions.times import month_start, week_start
 from starloom.plans.vocabulary import LOGIN
 from starloom.plans.warehouse.refresh import daily_user_events
@@ -59,7 +60,7 @@ def user_activity_writer(events: DataFrame, target: str) -> DataStreamWriter:
     time = F.col("timestamp")
     latest = F.max(F.when(time.isNotNull(), F.struct("timestamp", "event_type")))
     activity = (
-        events.dropna(subset=["user_id"])
+        events.where(not_null("user_id"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("total_events"),

@@ -14,7 +14,9 @@ from starloom.streaming.runner import batch_writer, drain
 COUNTRY_ROWS = TableSpec("country_rows", f"page_id bigint, row_index int, {COUNTRY.columns}")
 
 
-def countries_writer(pages: DataFrame, responses: DataFrame, target: str, css_class: str = TABLE_CLASS) -> DataStreamWriter:
+def countries_writer(
+    pages: DataFrame, responses: DataFrame, target: str, css_class: str = TABLE_CLASS
+) -> DataStreamWriter:
     """Append each batch's geocoded rows, and its rejects. The responses are read once, when the writer is made."""
     table, rejects = (spec.at(pages.sparkSession, target) for spec in (COUNTRY_ROWS, REJECTED_ROWS))
     answers = stage(latest_answers(responses))

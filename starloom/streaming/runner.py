@@ -12,8 +12,8 @@ from starloom.sources.tables import Table
 def batch_writer(stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """Return a writer that calls ``apply(rows, batch_id)`` for each batch that ``table`` does not hold yet.
 
-    Spark replays the last batch after a stop. ``apply`` must end with a load of ``table`` labelled
-    ``batch_id``, and label its other loads likewise; each batch then takes effect exactly once.
+    Spark replays the last batch after a stop. ``apply`` must end with a load of ``table`` numbered
+    ``batch_id``, and number its other loads likewise; each batch then takes effect exactly once.
     """
 
     def apply_once(rows: DataFrame, batch_id: int) -> None:
@@ -27,7 +27,9 @@ def batch_writer(stream: DataFrame, table: Table, apply: Callable[[DataFrame, in
     return writer.option("checkpointLocation", f"{table.path}/_checkpoint")
 
 
-def merge_partitions(table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+def merge_partitions(
+    table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
+) -> None:
     """Replace the partitions that ``changes`` touch by ``combine`` of their stored rows and the changes together."""
     changes = stage(changes)
     touched = table.partitions_of(changes)

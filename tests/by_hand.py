@@ -2,7 +2,7 @@
 
 import json
 from dataclasses import dataclass, field
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 from html.parser import HTMLParser
 
 from tests import datasets
@@ -92,6 +92,12 @@ def kind_of(value) -> str:
     return kinds.get(type(value), "invalid")
 
 
+def rounded_member(text: str | None, name: str, unit: Decimal) -> Decimal | None:
+    """A top-level number of a JSON object, rounded to a multiple of ``unit``."""
+    number = _member(load_json(text or ""), name, Decimal)
+    return None if number is None else number.quantize(unit, ROUND_HALF_UP, Context(prec=2_000)) + 0
+
+
 def first_result(body: str | None) -> tuple:
     """A response's status, result count, country code, latitude and longitude."""
     if body is None:

@@ -54,6 +54,9 @@ BODIES = [
     '{"results": [{"components": {"country_code": "xa", "country_code": "x\\"b"}, "geometry": {"lat": 1, "lng": 2}}]}',
     ' {"results": [{"geometry": {"lng": -0.1, "lat": 1.2345678901234567e1}, "components": {"country_code": "1"}}, 4]} ',
 ]
+BODIES += ['{"results": [{"components": {"country_code": {}}, "geometry": {"lat": true, "lng": [1]}}]}']
+# The same bodies once more, each with a repeated name that has no bearing on its result.
+BODIES += [body.replace("{", '{"x": 1, "x": 2, ', 1) for body in BODIES if body]
 PLACES = ["Arvon", "arvon", "Côte d'Orvu", "Belm &amp; Tesk", "<b>Dorn</b>ia", "&nbsp;Esk ", "ヌゾペ", "", "Fen"]
 FIGURES = ["1,200", "1200", "0", "007", "12,00", "1.2 million", "n/a", "", "9" * 18, "9" * 19, "-5", "999,999,999"]
 LENGTHS = [None, "", "0", "3", "-4", "+5", " 7\t", "007", "4.0", "1e3", "1_0", "٣", "12 cm", str(2**63), str(-(2**63))]
@@ -146,7 +149,7 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
         "instagram_ads": clicks(70),
         "page_urls": [(url,) for url in [*urls, None, "", " ", "https://site.test/gone"]],
         "html_pages": [(n, rng.choice(urls), maybe(_page(rng), 0.2), rng.choice(anchors)) for n in range(60)],
-        "geocode_responses": [(n, rng.choice(queries), body) for n, body in enumerate(rng.sample(BODIES * 3, 45))],
+        "geocode_responses": [(n, rng.choice(queries), body) for n, body in enumerate(rng.sample(BODIES, len(BODIES)))],
         "shapes": [(n, maybe(rng.choice(shapes)), *rng.choices(LENGTHS, k=3)) for n in range(300)],
     }
 

@@ -42,14 +42,32 @@ def json_samples(count: int) -> list[str]:
         changed = written[:at] + rng.choice(["", *"{}[],:\"'\\0.e- \t\x01\xa0"]) + written[at + rng.randint(0, 1) :]
         return rng.choice([written, changed])
 
-    return [sample() for _ in range(count)] + [payload for payload in datasets.PAYLOADS if payload is not None]
+    faults = [*"NaN 01 1. +1 1.5.3 1e1e1 1,2 [1,] /**/1 truefalse 1]]]],[[[[2 1]".split(), '{"a":1,}', "1 2", "\ufeff1"]
+    fixed = [*faults, *(f"[[[[{fault}]]]]" for fault in faults), "[[[[1]]]]] [[2]", ""]
+    return [sample() for _ in range(count)] + fixed + list(filter(None, datasets.PAYLOADS))
 
 
-def test_json_kind_agrees_with_a_strict_parser(spark):
-    faults = ["NaN", "01", "1.", "+1", "1 2", "1,2", "[1,]", '{"a":1,}', "/**/1", "truefalse", "1]]]],[[[[2", "\ufeff1"]
-    samples = json_samples(6_000) + faults + [f"[[[[{fault}]]]]" for fault in faults] + ["[[[[1]]]]] [[2]"]
+def test_json_kind_agrees_with_a_strict_parser_also_on_skeletons(spark):
+    samples = json_samples(6_000)
     expected = [by_hand.kind_of(by_hand.load_json(sample)) for sample in samples]
     assert evaluate(spark, json_text.json_kind, *samples, None) == [*expected, "missing"]
+    skeletons = evaluate(spark, json_text.skeleton, *samples)
+    assert [by_hand.kind_of(by_hand.load_json(skeleton)) for skeleton in skeletons] == expected
+
+
+def test_a_skeleton_keeps_names_and_kinds(spark):
+    document = '{"a1" : "x\\"", "b": [-2.5e3, true]}'
+    assert evaluate(spark, json_text.skeleton, document) == ['{"a1" : "0", "b": [0, true]}']
+
+
+def test_only_json_becomes_a_variant(spark):
+    samples = json_samples(6_000)
+    written = evaluate(spark, lambda column: F.to_json(json_text.to_variant(column)), *samples)
+    parsed = [(sample, again) for sample, again in zip(samples, written, strict=True) if again is not None]
+    assert len(parsed) > len(samples) / 2
+    for sample, again in parsed:
+        assert by_hand.load_json(sample) is not by_hand.INVALID
+        assert json.loads(again) == json.loads(sample) or "Infinity" in again
 
 
 def test_long_documents_do_not_exhaust_the_stack(spark):
@@ -86,7 +104,8 @@ def test_members_keep_their_kind_and_exact_value(spark):
         (numbers.parse_integer, {" +7\t": 7, "-007": -7, str(-(2**63)): -(2**63), "0" * 30 + "1": 1}),
         (numbers.parse_integer, dict.fromkeys(["", "4.0", "1e3", "1_0", "٣", "\xa01", "- 1", str(2**63), None])),
         (numbers.parse_count, {"1200": 1200, "1,200": 1200, "012": 12, ",".join(["999"] * 6): 10**18 - 1}),
-        (numbers.parse_count, dict.fromkeys(["", "12,00", "1200,000", ",200", "-5", "9" * 19, "1" + ",000" * 6, "1\n"])),
+        (numbers.parse_count, dict.fromkeys(["", "12,00", "1200,000", ",200", "-5"])),
+        (numbers.parse_count, dict.fromkeys(["9" * 19, "1" + ",000" * 6, "1\n"])),
         (text.fold_ascii, {" A@É.x ": "a@É.x", "\tB": "\tb", None: None}),
         (text.full_name, {("Bo", None): "Bo ", (None, None): " ", (" A", "B "): " A B "}),
     ],

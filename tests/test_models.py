@@ -40,7 +40,8 @@ def clicked_ads(source_dir: str, past: bool) -> dict[int, set[str]]:
 def test_later_and_undated_rows_change_no_prediction(spark, sample_dir, tmp_path, job, outcome):
     dated = ("user_events", "user_transactions", "facebook_ads", "instagram_ads")
     past = {name: [tuple(row.values()) for row in datasets.read(sample_dir, name) if is_past(row)] for name in dated}
-    past_dir = datasets.write(tmp_path, users=[tuple(row.values()) for row in datasets.read(sample_dir, "users")], **past)
+    users = [tuple(row.values()) for row in datasets.read(sample_dir, "users")]
+    past_dir = datasets.write(tmp_path, users=users, **past)
     assert_same_rows(job(spark, sample_dir).drop(outcome), rows_of(job(spark, past_dir).drop(outcome)))
 
 
@@ -135,7 +136,10 @@ def test_forecast_from_a_single_day(spark):
     assert [row.forecast for row in forecast_volumes(counts, DEFAULT_CUTOFF).collect()] == pytest.approx([4] * 28)
 
 
-@pytest.mark.parametrize(("baseline", "today", "anomaly"), [((9, 11), 13, "none"), ((9, 11), 14, "high"), ((5, 5), 4, "low")])
+@pytest.mark.parametrize(
+    ("baseline", "today", "anomaly"), [((9, 11), 13, "none"), ((9, 11), 14, "high"), ((5, 5), 4, "low")]
+)
 def test_a_day_exactly_on_the_limit_is_not_unusual(spark, baseline, today, anomaly):
     counts = [("view", date(2025, 1, 1 + n), count) for n, count in enumerate([*baseline * 14, today])]
-    assert [row.anomaly for row in flag_unusual_days(spark.createDataFrame(counts, DAILY_COUNTS)).collect()] == [anomaly]
+    (day,) = flag_unusual_days(spark.createDataFrame(counts, DAILY_COUNTS)).collect()
+    assert day.anomaly == anomaly

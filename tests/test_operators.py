@@ -62,7 +62,7 @@ def test_skew_join_refuses_join_types_that_salting_would_change(spark):
 
 
 def test_serial_numbers_follow_the_order_across_partitions(spark):
-    numbered = with_serial(keyed(spark, 5_000, "3", "x").select("key"), "n", [F.asc_nulls_last("key")], start=10)
+    numbered = with_serial(keyed(spark, 5_000, "3", "x").select("key"), "n", ["key"], start=10)
     rows = sorted(rows_of(numbered))
     assert [n for n, _ in rows] == list(range(10, 5_010))
     assert [key for _, key in rows] == sorted((key for _, key in rows), key=lambda key: (key is None, key))
@@ -133,7 +133,7 @@ def test_components_of_chains_stars_and_loops(spark, finishing_edges):
 @pytest.mark.parametrize("block_size", [3, 256])
 def test_overlapping_sets_with_members_that_are_everywhere(spark, block_size):
     rng = random.Random(5)
-    sets = {n: {rng.randrange(40) for _ in range(rng.randint(0, 4))} | {-1, rng.choice([-1, -2, -3])} for n in range(50)}
+    sets = {n: {-1, rng.choice([-1, -2, -3]), *rng.choices(range(40), k=rng.randint(0, 4))} for n in range(50)}
     memberships = spark.createDataFrame([(n, member) for n in sets for member in sets[n]], "s int, m int")
     pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a]), len(sets[b])) for a in sets for b in sets if a < b]
     assert_same_rows(overlapping_sets(memberships, "s", "m", block_size), [pair for pair in pairs if pair[2] > 1])

@@ -29,10 +29,13 @@ def test_create_fails_on_an_existing_table_even_an_empty_one(spark, tmp_path):
         KEYED.at(spark, tmp_path).create(spark.range(2))
 
 
-def test_a_labelled_load_takes_effect_once(spark, tmp_path):
-    for batch in (0, 0, 1, 0):
+def test_a_numbered_load_takes_effect_once_also_after_compaction(spark, tmp_path):
+    for batch in (0, 0, 1, 0, 3, 2, 3):
         KEYED.at(spark, tmp_path).append(spark.range(batch, batch + 1), batch)
-    assert stored_ids(spark, tmp_path) == [0, 1]
+    assert stored_ids(spark, tmp_path) == [0, 1, 2, 3]
+    table = KEYED.at(spark, tmp_path).compact().append(spark.range(9, 10), batch=1)
+    assert stored_ids(spark, tmp_path) == [0, 1, 2, 3]
+    assert len(table.unused_folders()) == 4
 
 
 @pytest.mark.parametrize("key", ["1", "NULL"])

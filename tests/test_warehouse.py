@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from datetime import date, datetime
-from decimal import ROUND_HALF_UP, Context, Decimal
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,7 +62,9 @@ def test_worked_example(spark, example_dir, tmp_path):
 
     assert_same_rows(
         stored(schema.DIM_USER).select("user_id", "name", "age", "ads_source"),
-        [(1, "Ana Lee", 24, "F1I1")] * 6 + [(2, "Bo ", 34, "F1")] * 2 + [(3, "Cy Ng", None, ""), (4, "Di Oz", None, "I1")],
+        [(1, "Ana Lee", 24, "F1I1")] * 6
+        + [(2, "Bo ", 34, "F1")] * 2
+        + [(3, "Cy Ng", None, ""), (4, "Di Oz", None, "I1")],
     )
     assert_same_rows(
         stored(schema.FACT_USER),
@@ -152,7 +154,8 @@ def test_an_oversized_daily_array_continues_in_further_rows(spark, awkward_dir):
 def test_a_refresh_rewrites_only_the_days_it_touches_and_survives_a_stop(spark, example_dir, tmp_path):
     feeds = Feeds(spark, example_dir)
     late = feeds.events.where("user_id = 1 AND event_type = 'login'")
-    untouched = refresh.refresh_daily_events(feeds.events, feeds.users, tmp_path, 1).read([date(2024, 1, 4)]).inputFiles()
+    first = refresh.refresh_daily_events(feeds.events, feeds.users, tmp_path, 1)
+    untouched = first.read([date(2024, 1, 4)]).inputFiles()
     with stop_before_publishing(refresh.DAILY_EVENTS), pytest.raises(Stop):
         refresh.refresh_daily_events(late, feeds.users, tmp_path, 2)
     for _ in range(2):
@@ -180,15 +183,11 @@ def test_a_merge_keeps_keys_survives_a_stop_and_can_be_repeated(spark, awkward_d
 
 
 def test_typed_insert_rounds_and_rejects_like_decimal_arithmetic(spark, source_dir, tmp_path):
-    def rounded(payload, name, unit):
-        value = payload.get(name) if isinstance(payload, dict) else None
-        return value.quantize(unit, ROUND_HALF_UP, Context(prec=2_000)) + 0 if isinstance(value, Decimal) else None
-
     accepted, overflows = [], 0
     for event in datasets.read(source_dir, "user_events"):
         if event["event_type"] == "conversion":
-            payload = by_hand.load_json(event["event_data"] or "")
-            amount, quantity = rounded(payload, "amount", Decimal("0.01")), rounded(payload, "qty", Decimal(1))
+            amount = by_hand.rounded_member(event["event_data"], "amount", Decimal("0.01"))
+            quantity = by_hand.rounded_member(event["event_data"], "qty", Decimal(1))
             if abs(amount or 0) >= 10**8 or not -(2**31) <= (quantity or 0) < 2**31:
                 overflows += 1
             else:
