@@ -18,6 +18,7 @@ from starloom.plans.ingestion.fetching import Geocoder, scrape_into_database
 from starloom.plans.ingestion.scraping import TABLE_CLASS
 from starloom.plans.warehouse.build import WRITE_MODES
 from starloom.plans.warehouse.extract import extract_source
+from starloom.plans.warehouse.schema import register_views
 from starloom.session import get_session
 from starloom.sources.database import Database
 from starloom.sources.feeds import SCHEMAS, Feeds, SchemaMismatch
@@ -51,11 +52,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description="Run a warehouse, ingestion or analytics job.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add_command(name: str, documented: Job, run) -> argparse.ArgumentParser:
+    def add_command(name: str, documented: Job, run: Job, reads_source: bool = True) -> argparse.ArgumentParser:
         description = inspect.getdoc(documented)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--source", required=True, help="folder of the raw tables")
+        if reads_source:
+            command.add_argument("--source", required=True, help="folder of the raw tables")
         command.add_argument("--output", help="new Parquet folder for the result (default: show its first rows)")
         command.set_defaults(run=run, job=documented)
         return command
@@ -80,6 +82,10 @@ def _parser() -> argparse.ArgumentParser:
     scrape.add_argument("--key-variable", dest="key", required=True, type=_secret, help="variable holding its API key")
     scrape.add_argument("--concurrency", type=int, default=Transport.concurrency, help="most requests open at once")
     _add_database_options(scrape)
+
+    query = add_command("sql", _query, _query, reads_source=False)
+    query.add_argument("--target", required=True, help="folder of the warehouse")
+    query.add_argument("statement")
     return parser
 
 
@@ -114,3 +120,9 @@ def _scrape(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     geocoder = Geocoder(options.endpoint, options.key, transport)
     urls = Feeds(spark, options.source).read("page_urls")
     return scrape_into_database(urls, options.target, transport, geocoder, _database(options), options.css_class)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL query over the tables of a stored warehouse."""
+    register_views(spark, options.target)
+    return spark.sql(options.statement)

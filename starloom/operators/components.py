@@ -20,6 +20,7 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
     The graph is contracted in passes (Bögeholz, Brand and Todor, 2020): each node joins the neighbour
     that comes first in a fresh pseudo-random order, which shrinks even a long chain by a constant
     factor. Every pass is staged, so lineage stays short and a lost executor costs one pass at most.
+    ``edges`` is read more than once.
     """
     edges = edges.toDF("a", "b")
     levels = []
@@ -49,7 +50,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Return the distinct edges between different leaders."""
     for end in "ab":
-        edges = skew_join(edges, leaders.toDF(end, f"leader_{end}"), end)
+        edges = skew_join(edges, leaders.toDF(end, f"leader_{end}"), end, costly_left=end == "b")
     between = edges.where("leader_a != leader_b")
     return between.select(F.least("leader_a", "leader_b"), F.greatest("leader_a", "leader_b")).toDF("a", "b").distinct()
 

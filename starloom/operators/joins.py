@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.nulls import not_null
-from starloom.session import fits_broadcast, task_count
+from starloom.session import fits_broadcast, stage, task_count
 
 # A key is hot if it makes more than one slice of a join's work.
 SLICES_PER_TASK = 4
@@ -18,7 +18,12 @@ _GRID = ("_left_salts", "_right_salts")
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", right_repeats: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    right_repeats: bool = False,
+    costly_left: bool = False,
 ) -> DataFrame:
     """Return ``left.join(right, on, how)`` for an ``inner``, ``left``, ``left_semi`` or ``left_anti`` join.
 
@@ -28,7 +33,9 @@ def skew_join(
 
     Set ``right_repeats`` for an inner or left join in which ``right`` can have many rows per key.
 
-    Finding hot keys reads the key columns once more, so stage a side that is costly to compute.
+    Finding hot keys reads the key columns once more. With ``costly_left``, a ``left`` that would be
+    read twice is staged first.
+
     Adaptive execution cannot take this over: it splits no partition whose partner comes straight
     from an aggregation, and it does not see a key whose rows multiply.
     """
@@ -38,6 +45,7 @@ def skew_join(
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
 
+    left = stage(left) if costly_left else left
     grids = _hot_key_grids(left, right if right_repeats else None, keys)
     salted_left = _salt(left, grids, keys, *_SIDES)
     salted_right = _salt(right.where(not_null(*keys)), grids, keys, *reversed(_SIDES)).drop(*_GRID)

@@ -20,23 +20,23 @@ def overlapping_sets(memberships: DataFrame, set_id: str, member: str, block_siz
     Held-back members add at most one to a pair's count, and that is looked up afterwards.
     """
     sets = stage(memberships.select(F.col(set_id).alias("set"), F.col(member).alias("member")))
-    weighed = skew_join(sets, sets.groupBy("member").agg(F.count("*").alias("degree")), "member")
+    weighed = stage(skew_join(sets, sets.groupBy("member").agg(F.count("*").alias("degree")), "member"))
     summaries = stage(
         weighed.groupBy("set").agg(F.count("*").alias("size"), F.max(F.struct("degree", "member")).alias("busiest"))
     )
     held_back = summaries.select("set", F.col("busiest.member").alias("held_back"))
     prefixes = skew_join(weighed.where("degree > 1"), held_back, "set").where("member != held_back")
-    candidates = _count_meetings(prefixes.select("set", "member", "degree"), block_size)
 
-    pairs = stage(candidates)
+    pairs = _count_meetings(prefixes.select("set", "member", "degree"), block_size)
     for side in "ab":
-        pairs = skew_join(pairs, summaries.toDF(f"set_{side}", f"size_{side}", f"busiest_{side}"), f"set_{side}")
+        summary = summaries.toDF(f"set_{side}", f"size_{side}", f"busiest_{side}")
+        pairs = skew_join(pairs, summary, f"set_{side}", costly_left=True)
     # A set holds nobody busier than its own busiest member, so only the less busy of the two can be in both.
     probe = F.when(
         F.col("busiest_a") <= F.col("busiest_b"), F.struct(F.col("set_b").alias("set"), "busiest_a.member")
     ).otherwise(F.struct(F.col("set_a").alias("set"), "busiest_b.member"))
     probes = pairs.withColumn("probe", probe).select("set_a", "set_b", "meetings", "size_a", "size_b", "probe.*")
-    probed = skew_join(probes, sets.withColumn("also_shared", F.lit(1)), ["set", "member"], "left")
+    probed = skew_join(probes, sets.withColumn("also_shared", F.lit(1)), ["set", "member"], "left", costly_left=True)
     shared = F.col("meetings") + F.coalesce("also_shared", F.lit(0))
     return probed.select("set_a", "set_b", shared.alias("shared"), "size_a", "size_b").where("shared > 1")
 

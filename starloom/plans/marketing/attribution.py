@@ -29,7 +29,7 @@ def client_conversions(events: DataFrame, users: DataFrame) -> DataFrame:
         .select("user_id", F.col("timestamp").alias("converted_at"))
         .distinct()
     )
-    return skew_join(conversions, users.select("user_id", "client_id"), "user_id")
+    return _with_client(conversions, users)
 
 
 def credit_last_touch(conversions: DataFrame, clicks: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
@@ -108,7 +108,7 @@ def rate_conversions(conversions: DataFrame, clicks: DataFrame, window: timedelt
     )
     converts = (F.col("last_here") >= clicked_at) | (F.col("first_next") <= clicked_at + window)
     return (
-        skew_join(distinct_clicks, stage(nearby), ["client_id", "slot"], "left")
+        skew_join(distinct_clicks, stage(nearby), ["client_id", "slot"], "left", costly_left=True)
         .groupBy("ads_id", "device")
         .agg(F.count("*").alias("total_clicks"), F.count_if(converts).alias("converted_clicks"))
         .withColumn("conversion_rate", F.col("converted_clicks") / F.col("total_clicks"))
@@ -126,7 +126,7 @@ def credit_revenue(events: DataFrame, users: DataFrame, clicks: DataFrame) -> Da
         .groupBy("user_id", F.col("timestamp").alias("converted_at"))
         .agg(F.max(amount).alias("amount"))
     )
-    credited = credit_last_touch(skew_join(orders, users.select("user_id", "client_id"), "user_id"), clicks)
+    credited = credit_last_touch(_with_client(orders, users), clicks)
     return credited.groupBy("platform", "ads_id").agg(
         F.count("*").alias("conversions"),
         F.count("amount").alias("priced_conversions"),
@@ -158,6 +158,10 @@ def ad_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return credit_revenue(feeds.events, feeds.users, feeds.clicks)
 
 
+def _with_client(conversions: DataFrame, users: DataFrame) -> DataFrame:
+    return skew_join(conversions, users.select("user_id", "client_id"), "user_id", costly_left=True)
+
+
 def _touches(clicks: DataFrame, conversions: DataFrame) -> DataFrame:
     """The complete clicks of clients who ever converted. They are a small part, and only they need sorting."""
     touches = clicks.select("client_id", "platform", "ads_id", F.col("timestamp").alias("clicked_at"))

@@ -19,7 +19,7 @@ def break_down_audiences(clicks: DataFrame, users: DataFrame) -> DataFrame:
     # A user has one client, so counts per client add up without counting anyone twice.
     households = users.groupBy("client_id", "gender", age_band.alias("age_band")).count()
     groups = (
-        skew_join(_audiences(clicks), households, "client_id", right_repeats=True)
+        skew_join(_audiences(clicks), households, "client_id", right_repeats=True, costly_left=True)
         .groupBy("ads_id", "gender", "age_band")
         .agg(F.sum("count").alias("user_count"))
     )
@@ -64,8 +64,9 @@ def cluster_clients(clicks: DataFrame) -> DataFrame:
     sightings = stage(clicks.where(not_null("client_id")).select("client_id", real_device).distinct())
     on_devices = sightings.where(not_null("device_id"))
     shared = on_devices.groupBy("device_id").agg(F.min("client_id").alias("anchor"), F.count("*").alias("clients"))
-    links = skew_join(on_devices, shared.where("clients > 1").drop("clients"), "device_id")
-    linked = connected_components(links.select("client_id", "anchor")).toDF("client_id", "cluster_id", "cluster_size")
+    anchored = skew_join(on_devices, shared.where("clients > 1").drop("clients"), "device_id")
+    links = stage(anchored.where("client_id != anchor").select("client_id", "anchor"))
+    linked = connected_components(links).toDF("client_id", "cluster_id", "cluster_size")
     clients = sightings.select("client_id").distinct().join(linked, "client_id", "left")
     return clients.withColumn("cluster_id", F.coalesce("cluster_id", "client_id")).fillna(1, "cluster_size")
 

@@ -56,7 +56,7 @@ def count_funnel_steps(users: DataFrame, events: DataFrame, transactions: DataFr
         F.sum(F.when(F.col("clicked_at") <= F.col(step), F.col("users")).otherwise(0)).alias(f"{step}_users")
         for step in STEPS
     ]
-    entries = skew_join(first_clicks, alike, "client_id", right_repeats=True)
+    entries = skew_join(first_clicks, alike, "client_id", right_repeats=True, costly_left=True)
     return entries.groupBy("ads_id").agg(F.sum("users").alias("clicked_users"), *reached)
 
 

@@ -49,8 +49,8 @@ def recommend(history: DataFrame, clients: DataFrame, ads: DataFrame, top: int =
 
     first_place = (F.array_position(F.array(*TASTES), F.greatest(*TASTES)) - 1) * ad_count
     places = F.sequence(first_place, first_place + F.least(F.col("ads_clicked") + top, F.lit(ad_count)) - 1)
-    wanted = stage(clients.select("client_id", F.explode(places).alias("place")))
-    unseen = skew_join(wanted, ranking, "place").join(history, ["client_id", "ads_id"], "left_anti")
+    wanted = clients.select("client_id", F.explode(places).alias("place"))
+    unseen = skew_join(wanted, ranking, "place", costly_left=True).join(history, ["client_id", "ads_id"], "left_anti")
     position = F.row_number().over(Window.partitionBy("client_id").orderBy("place"))
     return unseen.select("client_id", position.alias("position"), "ads_id", "score").where(F.col("position") <= top)
 

@@ -12,15 +12,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.nulls import is_one_of, not_null
 from starloom.functions.times import day_of, midnight
-from starloom.operators.joins import skew_join
 from starloom.operators.ordering import with_serial
-from starloom.plans.warehouse.ad_facts import (
-    WEEKLY_KEY,
-    client_weights,
-    event_counts,
-    weekly_ad_fact,
-    weekly_click_counts,
-)
+from starloom.plans.warehouse.ad_facts import WEEKLY_KEY, client_weights, event_counts, weekly_ad_fact, weekly_clicks
 from starloom.plans.warehouse.inserts import next_key
 from starloom.plans.warehouse.schema import FACT_WEEKLY_ADS
 from starloom.session import fresh_folder, side_by_side, stage
@@ -44,13 +37,16 @@ EVENT_LEDGER = TableSpec("event_ledger", "user_id bigint, events bigint, convers
 
 
 def daily_user_events(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Count known users' events that have a type and a payload, per user, day and type, with the latest time."""
+    """Count known users' events that have a type and a payload, per user, day and type, with the latest time.
+
+    Counting comes first, so even the busiest user brings only a row per day and type to the join.
+    """
     counts = (
         events.where(not_null("user_id", "event_type", "event_data"))
         .groupBy("user_id", day_of(F.col("timestamp")).alias("event_date"), "event_type")
         .agg(F.count("*").alias("events"), F.max("timestamp").alias("last_event_at"))
     )
-    return skew_join(counts, users.select("user_id"), "user_id", "left_semi")
+    return counts.join(users.select("user_id"), "user_id", "left_semi")
 
 
 def refresh_daily_events(events: DataFrame, users: DataFrame, target: str, load_number: int) -> Table:
@@ -82,9 +78,10 @@ def merge_weekly_ads(clicks: DataFrame, events: DataFrame, users: DataFrame, tar
     fact = MERGED_WEEKLY_ADS.at(spark, target)
     if fact.holds(load_number):
         return fact
+    click_counts = weekly_clicks(clicks).groupBy("client_id", *WEEKLY_KEY).agg(F.sum("clicks").alias("clicks"))
     all_clicks, all_events = side_by_side(
         spark,
-        lambda: CLICK_LEDGER.at(spark, target).append(weekly_click_counts(clicks), load_number).read(),
+        lambda: CLICK_LEDGER.at(spark, target).append(click_counts, load_number).read(),
         lambda: EVENT_LEDGER.at(spark, target).append(event_counts(events), load_number).read(),
     )
     per_user = all_events.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in ("events", "conversions")])

@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SMALL_PARTITION_BYTES = 32 * 1024 * 1024
+LIGHT_TASK_BYTES = 32 * 1024 * 1024
 
 
 def get_session(app_name: str = "starloom") -> SparkSession:
@@ -69,17 +69,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= limit
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are too few to fill a partition on every core."""
-    return _estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * SMALL_PARTITION_BYTES
+def fits_tasks(rows: DataFrame, tasks: int) -> bool:
+    """Whether Spark sizes ``rows`` as a light load for that many tasks."""
+    return _estimated_bytes(rows) < tasks * LIGHT_TASK_BYTES
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input, which may be a single row group, over all cores ahead of costly work.
 
     A large input has enough partitions already, and is not shuffled.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by) if is_small(rows) else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if fits_tasks(rows, cores) else rows
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:

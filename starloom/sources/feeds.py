@@ -60,8 +60,9 @@ class Feeds:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """Read a table. Its stored schema is checked, since Spark would fill a missing column with nulls."""
-        return conform(self.spark.read.parquet(self.path(name)), name)
+        """Read a table. Its stored schema is checked first, since Spark would fill a missing column with nulls."""
+        conform(self.spark.read.parquet(self.path(name)), name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     @cached_property
     def users(self) -> DataFrame:

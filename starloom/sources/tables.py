@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.constraints import require_primary_key
-from starloom.session import is_small, spread
+from starloom.session import fits_tasks
 from starloom.sources.versions import VersionLog
 
 Partition = date | int | None
@@ -23,6 +23,12 @@ Batch = int | None
 Audit = Callable[[DataFrame], None] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Parquet normally buffers at least 100 rows before it looks at their size, and Spark reads up to 4,096 at once.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 
 
 class TableExists(RuntimeError):
@@ -31,12 +37,16 @@ class TableExists(RuntimeError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, its integer key, and the date or integer column that partitions it."""
+    """A table's name, its columns as DDL, its integer key, and the date or integer column that partitions it.
+
+    ``large_rows`` marks a table whose single rows can take megabytes.
+    """
 
     name: str
     columns: str
     primary_key: str | None = None
     partition_by: str | None = None
+    large_rows: bool = False
 
     def at(self, spark: SparkSession, folder: str) -> "Table":
         """Open the table inside ``folder``, whether or not it exists yet."""
@@ -127,14 +137,17 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"data/load_id=x{uuid.uuid4().hex}"
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        if not self.spec.partition_by:
-            typed.write.parquet(f"{self.path}/{folder}")
-            return [folder]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         column = self.spec.partition_by
-        balanced = spread(typed, column) if is_small(typed) else typed.hint("rebalance", column)
-        balanced.write.partitionBy(column).parquet(f"{self.path}/{folder}")
-        return self._log.subfolders(folder)
+        writer = self._by_partition(typed).write.partitionBy(column) if column else typed.write
+        writer.options(**(_SMALL_ROW_GROUPS if self.spec.large_rows else {})).parquet(f"{self.path}/{folder}")
+        return self._log.subfolders(folder) if column else [folder]
+
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that a small partition gets one file and a large one many tasks."""
+        if fits_tasks(rows, 1):
+            # The time of a small load goes into opening files, so all cores share that.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.spec.partition_by)
+        return rows.hint("rebalance", self.spec.partition_by)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:

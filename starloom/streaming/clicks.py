@@ -9,13 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.functions.nulls import not_null
 from starloom.functions.times import week_start
 from starloom.operators.temporal import merge_runs
-from starloom.plans.warehouse.ad_facts import (
-    WEEKLY_KEY,
-    client_weights,
-    event_counts,
-    weekly_ad_fact,
-    weekly_click_counts,
-)
+from starloom.plans.warehouse.ad_facts import WEEKLY_KEY, client_weights, event_counts, weekly_ad_fact, weekly_clicks
 from starloom.plans.warehouse.dimensions import ad_dimension
 from starloom.plans.warehouse.schema import DIM_ADS
 from starloom.session import fresh_folder
@@ -54,7 +48,7 @@ def weekly_ads_writer(clicks: DataFrame, users: DataFrame, events: DataFrame, ta
         return totals.groupBy(*WEEKLY_KEY).agg(*[F.sum(n).alias(n) for n in ("total_clicks", "total_impressions")])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(table, weekly_ad_fact(weekly_click_counts(batch), weights), add_up, batch_id)
+        merge_partitions(table, weekly_ad_fact(weekly_clicks(batch), weights), add_up, batch_id)
 
     return batch_writer(clicks.select("client_id", "ads_id", "device_type", "timestamp"), table, apply)
 

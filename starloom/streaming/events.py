@@ -14,8 +14,7 @@ from starloom.sources.tables import TableSpec
 from starloom.streaming.runner import batch_writer, drain, merge_partitions
 
 EVENT_IDENTITY = ("user_id", "event_type", "timestamp", "event_data")
-# Part of the stored layout: an existing table has to be rebuilt if this changes.
-USER_BUCKETS = 32
+BATCHES_PER_REWRITE = 50
 
 DAILY_EVENT_COUNTS = TableSpec(
     "daily_event_counts",
@@ -25,8 +24,7 @@ DAILY_EVENT_COUNTS = TableSpec(
 USER_ACTIVITY = TableSpec(
     "user_activity",
     "user_id bigint, total_events bigint, last_login timestamp_ntz, last_event_at timestamp_ntz, "
-    "last_event_type string, bucket int",
-    partition_by="bucket",
+    "last_event_type string",
 )
 UNIQUE_EVENTS = TableSpec(
     "unique_events",
@@ -51,9 +49,15 @@ def daily_events_writer(events: DataFrame, users: DataFrame, target: str) -> Dat
     return batch_writer(events, table, apply)
 
 
-def user_activity_writer(events: DataFrame, target: str) -> DataStreamWriter:
+def user_activity_writer(
+    events: DataFrame, target: str, batches_per_rewrite: int = BATCHES_PER_REWRITE
+) -> DataStreamWriter:
     """Aggregate the stream per user, and upsert the users that each batch changes.
 
+    Any batch has users all over the table, so replacing their rows in place would rewrite all of it.
+    Instead their new rows are appended, :func:`current_activity` picks each user's newest, and every
+    so often the superseded ones are left behind in one rewrite.
+
     The state is one small row per user. With very many users, choose the RocksDB state store.
     """
     table = USER_ACTIVITY.at(events.sparkSession, target)
@@ -68,13 +72,20 @@ def user_activity_writer(events: DataFrame, target: str) -> DataStreamWriter:
             latest["timestamp"].alias("last_event_at"),
             latest["event_type"].alias("last_event_type"),
         )
-        .withColumn("bucket", F.pmod(F.hash("user_id"), F.lit(USER_BUCKETS)))
     )
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id").agg(F.max_by(F.struct("*"), "total_events").alias("row")).select("row.*")
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if (batch_id + 1) % batches_per_rewrite:
+            table.append(changed, batch_id)
+        else:
+            table.overwrite(current_activity(table.read().unionByName(changed)), batch_id)
+
+    return batch_writer(activity, table, upsert)
+
 
-    return batch_writer(activity, table, lambda changed, batch_id: merge_partitions(table, changed, newest, batch_id))
+def current_activity(stored: DataFrame) -> DataFrame:
+    """Return each user's newest row of the activity table, which is the one with the most events."""
+    return stored.groupBy("user_id").agg(F.max_by(F.struct("*"), "total_events").alias("row")).select("row.*")
 
 
 def unique_events_writer(events: DataFrame, target: str) -> DataStreamWriter:
@@ -103,7 +114,7 @@ def stream_user_activity(spark: SparkSession, source_dir: str, target: str | Non
     """Keep each user's event count, last login and latest event current."""
     target = target or fresh_folder(spark, "stream")
     drain(user_activity_writer(StreamingFeeds(spark, source_dir).events, target))
-    return USER_ACTIVITY.at(spark, target).read().drop("bucket")
+    return current_activity(USER_ACTIVITY.at(spark, target).read())
 
 
 def stream_event_dedup(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from tests import datasets
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
         # A zone with daylight saving time shows up any arithmetic that depends on the session's zone.

@@ -30,6 +30,12 @@ def test_a_refused_load_ends_with_a_message(spark, awkward_dir, tmp_path, capsys
     main([*command, "--mode", "overwrite"])
 
 
+def test_sql_over_a_stored_warehouse(spark, awkward_dir, tmp_path, capsys):
+    main(["dim_ads", "--source", awkward_dir, "--target", str(tmp_path)])
+    main(["sql", "--target", str(tmp_path), "SELECT count(*) || ' clicks' FROM dim_ads"])
+    assert f"{Feeds(spark, awkward_dir).clicks.count()} clicks" in capsys.readouterr().out
+
+
 def test_extract(spark, awkward_dir, tmp_path):
     database, transactions = embedded_database(spark), Feeds(spark, awkward_dir).transactions
     append_table(transactions, database, "user.payments")

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,6 +77,16 @@ def test_serial_numbers_skip_empty_partitions_and_survive_later_filters(spark):
     assert_same_rows(numbered.where("id % 2 = 1"), [row for row in everything if row[1] % 2])
 
 
+def test_a_retried_task_hands_out_the_same_serial_numbers(spark):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    numbered = with_serial(spark.range(500).repartition(3).sortWithinPartitions(F.rand()), "n")
+    assert_same_rows(numbered.mapInArrow(fail_first_attempt, numbered.schema), rows_of(numbered))
+
+
 def test_a_much_repeated_row_is_spread_and_numbered(spark):
     compact = spark.createDataFrame([("a", 100_001), ("b", 1), (None, 2)], "x string, copies bigint")
     repeated = repeat_with_serial(compact, "copies", "n")

@@ -70,3 +70,9 @@ def test_several_batches_in_one_run(spark, awkward_dir, tmp_path):
     bursts = clicks.stream_click_bursts(spark, awkward_dir, tmp_path)
     assert not bursts.isEmpty()
     assert_matches_definition(bursts, clicks.stream_click_bursts, awkward_dir)
+
+
+def test_a_rewrite_leaves_one_stored_row_per_user(spark, awkward_dir, tmp_path):
+    stream = StreamingFeeds(spark, awkward_dir, files_per_batch=1).events
+    drain(events.user_activity_writer(stream, tmp_path, batches_per_rewrite=3))
+    assert_matches_definition(events.USER_ACTIVITY.at(spark, tmp_path).read(), events.stream_user_activity, awkward_dir)
