@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.nulls import not_null
@@ -10,31 +10,43 @@ from starloom.functions.numbers import whole_quotient
 from starloom.operators.joins import skew_join
 from starloom.session import stage
 
-# Each band spans a thousandth of its values' size, so all 64-bit numbers need under 90,000 bands.
-BANDS_PER_LOG_UNIT = 1_000
+# The first histogram is logarithmic and covers all 64-bit numbers with 1,400 bands. Later ones are linear.
+BANDS_PER_LOG_UNIT = 16
+BANDS_PER_RANGE = 1_024
+SORTABLE_ROWS = 1_000_000
 
 
-def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int, name: str) -> DataFrame:
-    """Return, per group, the smallest ``value`` that at least ``percent`` of the values do not exceed.
+def exact_percentile(
+    rows: DataFrame, keys: Sequence[str], value: str, percent: int, name: str, sortable_rows: int = SORTABLE_ROWS
+) -> DataFrame:
+    """Return, per group, the smallest integer ``value`` that at least ``percent`` of the values do not exceed.
 
     Null values are left out, and keys must not be null. Spark's ``percentile`` holds a whole group
-    in memory. Here a histogram finds the narrow band that holds the wanted rank, and only the
-    distinct values of that band are sorted.
+    in memory. Here histograms narrow down the range that holds the wanted rank, and its values are
+    sorted only once it has no more than ``sortable_rows`` rows.
     """
-    band = F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * BANDS_PER_LOG_UNIT)
-    banded = rows.where(not_null(value)).select(*keys, band.alias("_band"), value)
-
-    histogram = banded.groupBy(*keys, "_band").count()
-    rank = whole_quotient(F.sum("count").over(Window.partitionBy(*keys)) * percent + 99, 100)
-    wanted_band = _holding_rank(histogram.withColumn("_rank", F.greatest(rank, F.lit(1))), keys, "_band")
-
-    candidates = skew_join(banded, stage(wanted_band), [*keys, "_band"]).groupBy(*keys, "_rank", value).count()
-    return _holding_rank(candidates, keys, value).select(*keys, F.col(value).alias(name))
-
-
-def _holding_rank(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Keep each group's row in which ``_rank`` falls, and restate the rank from that row's start."""
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    inner_rank = F.col("_rank") - (F.sum("count").over(so_far) - F.col("count"))
-    ranked = counts.withColumn("_rank", inner_rank)
-    return ranked.where(F.col("_rank").between(1, F.col("count"))).select(*keys, order, "_rank")
+    number, low, high = F.col(value), F.col("_low"), F.col("_high")
+    values = rows.where(not_null(value)).select(*keys, value)
+    magnitude = F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * BANDS_PER_LOG_UNIT)
+    rank = whole_quotient(F.sum("_rows").over(Window.partitionBy(*keys)) * percent + 99, 100)
+    bands = _histogram(values, keys, number, magnitude).withColumn("_rank", F.greatest(rank, F.lit(1)))
+    while True:
+        ranges = stage(_band_of_rank(bands, keys))
+        inside = skew_join(values, ranges, keys).where(number.between(low, high))
+        if ranges.where((F.col("_rows") > sortable_rows) & (low < high)).isEmpty():
+            break
+        width = whole_quotient(high - low, BANDS_PER_RANGE) + 1
+        bands = _histogram(inside, [*keys, "_rank"], number, whole_quotient(number - low, width))
+    return _band_of_rank(_histogram(inside, [*keys, "_rank"], number, number), keys).select(*keys, low.alias(name))
+
+
+def _histogram(values: DataFrame, keys: Sequence[str], number: Column, band: Column) -> DataFrame:
+    grouped = values.groupBy(*keys, band.alias("_band"))
+    return grouped.agg(F.count("*").alias("_rows"), F.min(number).alias("_low"), F.max(number).alias("_high"))
+
+
+def _band_of_rank(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep each group's band in which ``_rank`` falls, and restate the rank from that band's start."""
+    so_far = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = bands.withColumn("_rank", F.col("_rank") - (F.sum("_rows").over(so_far) - F.col("_rows")))
+    return ranked.where("_rank BETWEEN 1 AND _rows").drop("_band")

@@ -27,7 +27,9 @@ DAILY_EVENTS = TableSpec(
     "event_date date, event_type string, total_events bigint, active_users bigint, load_number int",
     partition_by="event_date",
 )
-DAILY_USER_LEDGER = TableSpec("daily_user_ledger", "event_date date, event_type string, user_id bigint, events bigint")
+DAILY_USER_LEDGER = TableSpec(
+    "daily_user_ledger", "event_date date, event_type string, user_id bigint, events bigint, load_number int"
+)
 
 MERGED_WEEKLY_ADS = TableSpec("merged_weekly_ads", f"{FACT_WEEKLY_ADS.columns}, change_type string", "ad_id")
 CLICK_LEDGER = TableSpec(
@@ -55,10 +57,10 @@ def refresh_daily_events(events: DataFrame, users: DataFrame, target: str, load_
     summary, ledger = DAILY_EVENTS.at(spark, target), DAILY_USER_LEDGER.at(spark, target)
     if summary.holds(load_number):
         return summary
-    batch = stage(daily_user_events(events, users).drop("last_event_at"))
-    days = summary.partitions_of(batch)
+    batch = daily_user_events(events, users).withColumn("load_number", F.lit(load_number))
     # Sorted files let Parquet's statistics skip the days that later batches do not touch.
     ledger.append(batch.sortWithinPartitions("event_date"), load_number)
+    days = summary.partitions_of(ledger.read().where(F.col("load_number") == load_number))
     counts = (
         ledger.read()
         .where(is_one_of(F.col("event_date"), days))

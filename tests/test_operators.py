@@ -116,16 +116,18 @@ def test_runs_bridge_a_pause_of_exactly_the_gap_and_swallow_inner_spans(spark):
     assert_same_rows(runs, rows_of(timed(expected, *runs.columns)))
 
 
-@pytest.mark.parametrize("percent", [0, 50, 99, 100])
-def test_exact_percentile(spark, percent):
+@pytest.mark.parametrize(("percent", "sortable"), [(0, 999), (50, 999), (99, 999), (100, 999), (50, 1), (99, 20)])
+def test_exact_percentile(spark, percent, sortable):
     rng = random.Random(percent)
     groups = {
         "wide": [rng.choice([-1, 1]) * rng.getrandbits(rng.randint(0, 63)) for _ in range(700)] + [-(2**63)],
         "narrow": [10**17 + rng.randint(0, 50) for _ in range(200)],
+        "clustered": [10**17 + 10 ** rng.choice([1, 6, 11, 14]) + rng.randint(0, 9) for _ in range(200)],
         "single": [0],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("nulls", None)]
-    found = exact_percentile(spark.createDataFrame(rows, "name string, v bigint"), ["name"], "v", percent, "p")
+    table = spark.createDataFrame(rows, "name string, v bigint")
+    found = exact_percentile(table, ["name"], "v", percent, "p", sortable)
     assert dict(rows_of(found)) == {
         name: min(v for v in values if 100 * sum(other <= v for other in values) >= percent * len(values))
         for name, values in groups.items()
