@@ -6,6 +6,7 @@ appear in a process list or a shell history.
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Sequence
 from datetime import date
@@ -38,6 +39,8 @@ JOB_OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)
     try:
         result = options.run(get_session(f"starloom {options.command}"), options)
     except (ConcurrentWrite, ConstraintViolation, SchemaMismatch, TableExists) as refusal:
@@ -68,6 +71,8 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.name in JOB_OPTIONS:
                 flag = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(flag, default=parameter.default, **JOB_OPTIONS[parameter.name])
+            elif parameter.name == "database":
+                _add_database_options(command, required=False)
 
     extract = add_command("extract", extract_source, _extract)
     extract.add_argument("--table", required=True, help="the database table, as schema.name")
@@ -89,8 +94,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_database_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--jdbc-url", required=True)
+def _add_database_options(command: argparse.ArgumentParser, required: bool = True) -> None:
+    command.add_argument("--jdbc-url", required=required)
     command.add_argument("--user")
     command.add_argument("--password-variable", dest="password", type=_secret, help="variable holding the password")
     command.add_argument("--connections", type=int, default=Database.connections, help="most connections at once")
@@ -108,7 +113,10 @@ def _database(options: argparse.Namespace) -> Database:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return options.job(spark, options.source, **{k: v for k, v in vars(options).items() if k in JOB_OPTIONS})
+    arguments = {name: value for name, value in vars(options).items() if name in JOB_OPTIONS}
+    if getattr(options, "jdbc_url", None):
+        arguments["database"] = _database(options)
+    return options.job(spark, options.source, **arguments)
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -34,6 +34,7 @@ def _value_pattern(depth: int) -> str:
 
 _SHALLOW_DOCUMENT = rf"\A{_SPACE}{_value_pattern(2)}{_SPACE}\z"
 _ONLY_TOKENS = rf"\A(?:[ \t\n\r{{}}\[\],:]++|{_SCALAR})*+\z"
+# Each of these goes on from the previous match: its first group is the text skipped, names and strings whole.
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}{_SPACE}:)*+)({_STRING})'
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})'
 _NEXT_VALUE = rf'\G((?:[^"0-9-]++|{_STRING}{_SPACE}:)*+)(?:("){_CHARACTERS}"|{_NUMBER}(?![0-9.eE+-]))'

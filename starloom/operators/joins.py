@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when a few keys hold much of a table."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from starloom.functions.nulls import not_null
 from starloom.session import fits_broadcast, stage, task_count
 
+logger = logging.getLogger(__name__)
+
 # A key is hot if it makes more than one slice of a join's work.
 SLICES_PER_TASK = 4
 # Cells reach tasks by hash, so it takes many small ones for the collisions to even out.
@@ -79,6 +82,7 @@ def _hot_key_grids(left: DataFrame, right: DataFrame | None, keys: list[str]) ->
         .select(*keys, "_left_salts", F.expr("int(ceil(least(_cells / _left_salts, _right))) AS _right_salts"))
     )
     found = grids.toArrow()
+    logger.info("Join on %s has %d hot keys", ", ".join(keys), found.num_rows)
     return left.sparkSession.createDataFrame(found, grids.schema) if found.num_rows else None
 
 

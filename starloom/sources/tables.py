@@ -5,6 +5,7 @@ table's folder list. Readers never see a stopped or refused load, and no file is
 or removed. A table takes one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from starloom.operators.constraints import require_primary_key
 from starloom.session import fits_tasks
 from starloom.sources.versions import VersionLog
 
+logger = logging.getLogger(__name__)
+
 Partition = date | int | None
 Batch = int | None
 Audit = Callable[[DataFrame], None] | None
@@ -66,10 +69,10 @@ class Table:
         self.path = path
         self.spec = spec
         self.schema: StructType = StructType.fromDDL(spec.columns)
-        self._log = VersionLog(spark, path)
+        self._versions = VersionLog(spark, path)
 
     def exists(self) -> bool:
-        return self._log.latest is not None
+        return self._versions.latest is not None
 
     def holds(self, batch: Batch) -> bool:
         """Whether a load with this number has been published."""
@@ -112,17 +115,19 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Return the superseded, refused and stopped loads, which may be removed while no job uses the table."""
         used = {"/".join(folder.split("/")[:2]) for folder in self._listed("folders")}
-        return sorted(f"{self.path}/{folder}" for folder in self._log.subfolders("data") if folder not in used)
+        return sorted(f"{self.path}/{folder}" for folder in self._versions.subfolders("data") if folder not in used)
 
     def _load(self, rows: DataFrame, kept: list[str], batch: Batch, audit: Audit) -> "Table":
         if self.holds(batch):
+            logger.info("%s already holds batch %s", self.path, batch)
             return self
         folders = kept + self._write(rows)
         if self.spec.primary_key:
             require_primary_key(self._scan(folders), self.spec.primary_key)
         if audit:
             audit(self._scan(folders))
-        self._log.publish({"folders": folders, "batches": self._batches_with(batch)})
+        self._versions.publish({"folders": folders, "batches": self._batches_with(batch)})
+        logger.info("Published version %d of %s", self._versions.count, self.path)
         return self
 
     def _batches_with(self, batch: Batch) -> list[list[int]]:
@@ -140,7 +145,7 @@ class Table:
         column = self.spec.partition_by
         writer = self._by_partition(typed).write.partitionBy(column) if column else typed.write
         writer.options(**(_SMALL_ROW_GROUPS if self.spec.large_rows else {})).parquet(f"{self.path}/{folder}")
-        return self._log.subfolders(folder) if column else [folder]
+        return self._versions.subfolders(folder) if column else [folder]
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that a small partition gets one file and a large one many tasks."""
@@ -161,4 +166,4 @@ class Table:
         return [folder for folder in self._listed("folders") if folder.rpartition("/")[2] in names]
 
     def _listed(self, field: str) -> list:
-        return self._log.latest[field] if self._log.latest else []
+        return self._versions.latest[field] if self._versions.latest else []

@@ -104,6 +104,12 @@ def test_a_new_run_fails_on_existing_tables_before_it_writes(spark, example_dir,
     assert not schema.DIM_USER.at(spark, tmp_path).exists()
 
 
+def test_a_run_cannot_be_resumed_from_other_sources(spark, example_dir, awkward_dir, tmp_path):
+    build.dim_ads(spark, example_dir, tmp_path)
+    with pytest.raises(ValueError, match="to resume reads"):
+        build.warehouse_build(spark, awkward_dir, tmp_path, "resume")
+
+
 def test_a_mistyped_source_fails_the_run_before_it_writes(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/users.parquet")
     with pytest.raises(SchemaMismatch):
