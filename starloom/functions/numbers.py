@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-_INTEGER = r"\A\s*+([+-]?[0-9]++)\s*+\z"
+_INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
 _COUNT = r"\A(?:[0-9]{1,18}|[0-9]{1,3}(?:,[0-9]{3}){1,5})\z"
 _WIDEST_DECIMAL = 38
 
@@ -16,7 +16,7 @@ def is_integer(text: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """The value of a whole number that fits 64 bits. ``4.0`` and ``1e3`` are not whole numbers."""
-    return F.when(is_integer(text), F.regexp_extract(text, _INTEGER, 1).try_cast("bigint"))
+    return F.when(is_integer(text), text.try_cast("bigint"))
 
 
 def parse_count(text: Column) -> Column:

@@ -25,20 +25,19 @@ def with_serial(rows: DataFrame, name: str, order: Sequence[str] = (), start: in
     return numbered
 
 
-def repeat_with_serial(rows: DataFrame, copies: str, name: str) -> DataFrame:
-    """Repeat each row as often as its column ``copies`` says, at least once, and number the result from 1.
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Repeat each row as often as its positive column ``copies`` says. Large counts are shared among tasks."""
+    return _repeat(_spread_pieces(rows, copies), copies)
 
-    Only the compact rows are checkpointed, and only those with many copies are shuffled: their counts
-    are cut into pieces that go to different tasks.
-    """
 
-    def repeated(compact: DataFrame) -> DataFrame:
-        return compact.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+def repeat_with_serial(rows: DataFrame, copies: str, name: str) -> DataFrame:
+    """Like :func:`repeat_rows`, with a column in front that numbers the result from 1 without gaps.
 
+    Only the compact rows are checkpointed, and only those with many copies are shuffled.
+    """
     fixed, few = checkpoint(rows), F.col(copies) <= COPIES_IN_PLACE
-    pieces = split_count(fixed.where(~few), copies, F.lit(COPIES_PER_PIECE)).drop("piece")
-    light, following = _number(repeated(fixed.where(few)), name, start=1)
-    heavy, _ = _number(repeated(checkpoint(pieces.repartition(task_count(rows.sparkSession)))), name, following)
+    light, following = _number(_repeat(fixed.where(few), copies), name, start=1)
+    heavy, _ = _number(_repeat(checkpoint(_spread_pieces(fixed.where(~few), copies)), copies), name, following)
     return light.unionByName(heavy)
 
 
@@ -77,6 +76,14 @@ def over_earlier_rows(
     return result.where("_real").drop("_block", "_real")
 
 
+def _spread_pieces(rows: DataFrame, copies: str) -> DataFrame:
+    return split_count(rows, copies, F.lit(COPIES_PER_PIECE)).drop("piece").repartition(task_count(rows.sparkSession))
+
+
+def _repeat(rows: DataFrame, copies: str) -> DataFrame:
+    return rows.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+
+
 def _sorted_checkpoint(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort across partitions. Ties are broken by origin, so a mass of equal rows is split too."""
     tagged = rows.withColumn("_origin", F.spark_partition_id())

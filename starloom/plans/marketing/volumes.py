@@ -16,17 +16,25 @@ SKETCH_BITS = 13
 def cube_clicks(clicks: DataFrame) -> DataFrame:
     """Return clicks, distinct clients and distinct ads for every subset of :data:`CUBE_DIMENSIONS`.
 
-    ``total_level`` has a bit for each dimension that is totalled over: 4, 2 and 1 in that order. Rows
-    are reduced before the cube copies them; two distinct counts in one cube would copy each 24 times.
+    ``total_level`` has a bit for each dimension that is totalled over: 4, 2 and 1 in that order.
+
+    ``DataFrame.cube`` with two distinct counts would shuffle 24 copies of every row. Here the distinct
+    cells of a client, or of an ad, are brought together first, and are copied only inside that task.
     """
     weekly = _with_week(clicks)
+    level = F.col("total_level")
+    bits = dict(zip(CUBE_DIMENSIONS, (4, 2, 1), strict=True))
+    totalled = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
 
     def cube(counted: str, name: str) -> DataFrame:
-        cells = weekly.groupBy(*CUBE_DIMENSIONS, counted).count()
-        return cells.cube(*CUBE_DIMENSIONS).agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            F.sum("count").alias("total_clicks"),
-            F.count_distinct(counted).alias(name),
+        cells = weekly.groupBy(counted, *CUBE_DIMENSIONS).count().repartition(counted)
+        return (
+            cells.withColumn("total_level", F.explode(F.lit(list(range(8)))))
+            .withColumns(totalled)
+            .groupBy(counted, level, *CUBE_DIMENSIONS)
+            .agg(F.sum("count").alias("count"))
+            .groupBy(level, *CUBE_DIMENSIONS)
+            .agg(F.sum("count").alias("total_clicks"), F.count(counted).alias(name))
         )
 
     halves = cube("client_id", "client_count").unionByName(cube("ads_id", "ad_count"), allowMissingColumns=True)

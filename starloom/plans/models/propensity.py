@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.times import day_of
+from starloom.functions.times import day_of, midnight
 from starloom.operators.joins import skew_join
 from starloom.plans.models import DEFAULT_CUTOFF
 from starloom.plans.vocabulary import CONVERSION, LOGIN
@@ -23,30 +23,32 @@ FEATURES = ("events", "recent_events", "logins", "conversions", "transactions",
 def snapshot(users: DataFrame, events: DataFrame, transactions: DataFrame, clicks: DataFrame, as_of: date) -> DataFrame:
     """Return the users registered before ``as_of``, their :data:`FEATURES` then, and if they next ``converted``."""
 
-    def count_before(time: str, days: int, condition: Column | bool = True) -> Column:
-        return F.count_if(F.datediff(F.lit(as_of), day_of(F.col(time))).between(1, days) & condition)
+    def around(rows: DataFrame, time: str, days_ahead: int = 0) -> DataFrame:
+        start, end = (midnight(as_of + timedelta(days)) for days in (-LOOKBACK_DAYS, days_ahead))
+        inside = rows.where((F.col(time) >= start) & (F.col(time) < end))
+        return inside.withColumn("days_ago", F.datediff(F.lit(as_of), day_of(F.col(time))))
 
+    past, recent = F.col("days_ago") > 0, F.col("days_ago").between(1, HORIZON_DAYS)
     is_conversion = F.col("event_type") == CONVERSION
-    in_horizon = F.datediff(day_of(F.col("timestamp")), F.lit(as_of)).between(0, HORIZON_DAYS - 1)
-    from_events = events.groupBy("user_id").agg(
-        count_before("timestamp", LOOKBACK_DAYS).alias("events"),
-        count_before("timestamp", HORIZON_DAYS).alias("recent_events"),
-        count_before("timestamp", LOOKBACK_DAYS, F.col("event_type") == LOGIN).alias("logins"),
-        count_before("timestamp", LOOKBACK_DAYS, is_conversion).alias("conversions"),
-        F.bool_or(is_conversion & in_horizon).alias("converted"),
-    )
-    from_transactions = transactions.groupBy("user_id").agg(
-        count_before("transaction_date", LOOKBACK_DAYS).alias("transactions")
-    )
-    from_clicks = clicks.groupBy("client_id").agg(
-        count_before("timestamp", LOOKBACK_DAYS).alias("clicks"),
-        count_before("timestamp", HORIZON_DAYS).alias("recent_clicks"),
+    from_events = (
+        around(events, "timestamp", HORIZON_DAYS)
+        .groupBy("user_id")
+        .agg(
+            F.count_if(past).alias("events"),
+            F.count_if(recent).alias("recent_events"),
+            F.count_if(past & (F.col("event_type") == LOGIN)).alias("logins"),
+            F.count_if(past & is_conversion).alias("conversions"),
+            F.bool_or(~past & is_conversion).alias("converted"),
+        )
     )
+    paid = around(transactions, "transaction_date").groupBy("user_id").agg(F.count("*").alias("transactions"))
+    clicked = around(clicks, "timestamp").groupBy("client_id")
+    from_clicks = clicked.agg(F.count("*").alias("clicks"), F.count_if(recent).alias("recent_clicks"))
     registered = users.where(F.col("register_date") < F.lit(as_of)).select("user_id", "client_id")
     return (
         skew_join(registered, from_clicks, "client_id", "left")
         .join(from_events, "user_id", "left")
-        .join(from_transactions, "user_id", "left")
+        .join(paid, "user_id", "left")
         .fillna(dict.fromkeys(FEATURES, 0) | {"converted": False})
         .select("user_id", *[F.log1p(name).alias(name) for name in FEATURES], "converted")
     )

@@ -22,6 +22,8 @@ TASTES = tuple(f"taste_{number}" for number in range(16))
 ITERATIONS = 3
 # Each taste starts from this many imagined clicks, shared by overall popularity, so no ad has chance zero.
 PRIOR_CLICKS = 10.0
+# Terms are summed as whole millionths. The order of a sum of doubles could tip a tie from one run to the next.
+_STABLE_SUM = "sum(floor({} * 1e6)) / 1e6"
 
 
 def fit_tastes(history: DataFrame, iterations: int = ITERATIONS) -> tuple[DataFrame, DataFrame]:
@@ -64,8 +66,8 @@ def ad_recommendations(spark: SparkSession, source_dir: str, cutoff: date = DEFA
 
 def _ad_chances(history: DataFrame, clients: DataFrame) -> DataFrame:
     shared = skew_join(history, clients.select("client_id", *TASTES), "client_id")
-    clicks = stage(shared.groupBy("ads_id").agg(F.count("*").alias("reach"), *_per_taste("sum({})")))
-    all_reach, *totals = clicks.agg(F.sum("reach"), *_per_taste("sum({})")).fillna(1).first()
+    clicks = stage(shared.groupBy("ads_id").agg(F.count("*").alias("reach"), *_per_taste(_STABLE_SUM)))
+    all_reach, *totals = clicks.agg(F.sum("reach"), *_per_taste(_STABLE_SUM)).fillna(1).first()
     primed = clicks.withColumn("prior", F.col("reach") * (PRIOR_CLICKS / all_reach))
     chances = [f"({t} + prior) / {total + PRIOR_CLICKS}D AS {t}" for t, total in zip(TASTES, totals, strict=True)]
     return primed.selectExpr("ads_id", *chances)
@@ -75,7 +77,7 @@ def _client_shares(history: DataFrame, ads: DataFrame) -> DataFrame:
     return (
         skew_join(history, ads, "ads_id")
         .groupBy("client_id")
-        .agg(F.count("*").alias("ads_clicked"), *_per_taste("sum(ln({}))"))
+        .agg(F.count("*").alias("ads_clicked"), *_per_taste(_STABLE_SUM.format("ln({})")))
         .withColumn("best", F.greatest(*TASTES))
         .select("client_id", "ads_clicked", *_per_taste("exp({} - best)"))
         .withColumn("total", F.expr(" + ".join(TASTES)))

@@ -4,17 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.json_text import all_members, json_kind, last_of_each_name, node_kind, parse_document, skeleton
-from starloom.plans.warehouse.dimensions import invalid_payloads
-from starloom.plans.warehouse.schema import REJECTED_PAYLOADS
-from starloom.session import fresh_folder
+from starloom.functions.nulls import not_null
+from starloom.operators.ordering import repeat_rows
+from starloom.plans.warehouse.schema import INVALID_JSON, REJECTED_PAYLOADS
+from starloom.session import fresh_folder, stage
 from starloom.sources.feeds import Feeds
 
 
-def count_payload_kinds(events: DataFrame) -> DataFrame:
-    """Return the number of events and the longest payload per event type and kind of payload."""
-    return events.groupBy("event_type", json_kind(F.col("event_data")).alias("json_kind")).agg(
-        F.count("*").alias("row_count"), F.max(F.length("event_data")).alias("max_length")
+def check_payloads(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the events and the longest payload per event type and kind of payload, and the invalid events.
+
+    One scan gives both: invalid events join the grouping key, and so come through the count whole.
+    """
+    judged = events.withColumn("json_kind", json_kind(F.col("event_data")))
+    kept = F.when(F.col("json_kind") == "invalid", F.struct(*events.columns))
+    groups = stage(
+        judged.groupBy("event_type", "json_kind", kept.alias("event")).agg(
+            F.count("*").alias("row_count"), F.max(F.length("event_data")).alias("max_length")
+        )
+    )
+    counts = groups.groupBy("event_type", "json_kind").agg(
+        F.sum("row_count").alias("row_count"), F.max("max_length").alias("max_length")
     )
+    return counts, repeat_rows(groups.where(not_null("event")).select("event.*", "row_count"), "row_count")
 
 
 def profile_payload_keys(events: DataFrame) -> DataFrame:
@@ -36,9 +48,10 @@ def profile_payload_keys(events: DataFrame) -> DataFrame:
 
 def json_column_check(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the events whose payload is not JSON, and count all events by kind of payload."""
-    events = Feeds(spark, source_dir).events
-    REJECTED_PAYLOADS.at(spark, target or fresh_folder(spark, "quarantine")).overwrite(invalid_payloads(events))
-    return count_payload_kinds(events)
+    counts, invalid = check_payloads(Feeds(spark, source_dir).events)
+    quarantine = REJECTED_PAYLOADS.at(spark, target or fresh_folder(spark, "quarantine"))
+    quarantine.overwrite(invalid.withColumn("reason", F.lit(INVALID_JSON)))
+    return counts
 
 
 def payload_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:

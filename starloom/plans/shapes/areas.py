@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.geometry import FIGURES, area_by_kind
+from starloom.functions.nulls import not_null
 from starloom.functions.numbers import is_integer, parse_integer
-from starloom.operators.constraints import Screened
 from starloom.operators.ordering import with_serial
-from starloom.session import fresh_folder
+from starloom.session import checkpoint, fresh_folder, spread
 from starloom.sources.feeds import Feeds
 from starloom.sources.tables import TableSpec
 
@@ -15,28 +15,28 @@ LENGTHS = ("a", "b", "h")
 REJECTED_SHAPES = TableSpec("rejected_shapes", "shape_id bigint, field string, raw_value string, reason string")
 
 
-def measure_shapes(shapes: DataFrame) -> Screened:
-    """Split shapes into those with an ``area`` and those with a fault, of which the first is named.
+def measure_shapes(shapes: DataFrame) -> DataFrame:
+    """Return the shapes that have an ``area``: those of a known kind whose needed lengths are 64-bit integers."""
+    area = area_by_kind(F.col("kind"), **{length: F.col(length) for length in LENGTHS})
+    parsed = spread(shapes).withColumns({length: parse_integer(F.col(length)) for length in LENGTHS})
+    # Exploding keeps the filter from being pushed below the parsing, where it would parse everything again.
+    return parsed.select("shape_id", "kind", F.explode_outer(F.array(area)).alias("area")).where(not_null("area"))
+
+
+def find_faults(shapes: DataFrame) -> DataFrame:
+    """Return all other shapes, each with its first fault.
 
     The kind is checked first, and then the lengths that it needs. Other lengths are ignored.
     """
     kind = F.col("kind")
-    faults = [_fault("kind", F.when(kind.isNull(), "missing").when(~kind.isin(*FIGURES), "unknown_kind"))]
+    kind_reason = F.when(kind.isNull(), "missing").otherwise("unknown_kind")
+    fault = F.when(kind.isNull() | ~kind.isin(*FIGURES), _fault("kind", kind_reason))
     for length in LENGTHS:
         text = F.col(length)
         needed = kind.isin([name for name, figure in FIGURES.items() if length in figure.lengths])
-        reason = (
-            F.when(text.isNull(), "missing")
-            .when(~is_integer(text), "not_integer")
-            .when(parse_integer(text).isNull(), "out_of_range")
-        )
-        faults.append(F.when(needed, _fault(length, reason)))
-
-    area = area_by_kind(kind, **{length: parse_integer(F.col(length)) for length in LENGTHS})
-    measured = shapes.select("shape_id", "kind", area.alias("area"), F.coalesce(*faults).alias("fault"))
-    return Screened(
-        measured.where("area IS NOT NULL").drop("fault"), measured.where("area IS NULL").select("shape_id", "fault.*")
-    )
+        reason = F.when(text.isNull(), "missing").when(is_integer(text), "out_of_range").otherwise("not_integer")
+        fault = fault.when(needed & parse_integer(text).isNull(), _fault(length, reason))
+    return shapes.select("shape_id", F.inline_outer(F.array(fault))).where(not_null("reason"))
 
 
 def rank_areas(areas: DataFrame) -> DataFrame:
@@ -54,21 +54,21 @@ def total_areas(areas: DataFrame) -> DataFrame:
 
 def shape_area_report(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Compute, sort and total the areas of all valid shapes, and set the others aside."""
-    areas, rejected = measure_shapes(Feeds(spark, source_dir).read("shapes"))
-    REJECTED_SHAPES.at(spark, target or fresh_folder(spark, "shapes")).overwrite(rejected)
-    return rank_areas(areas)
+    shapes = Feeds(spark, source_dir).read("shapes")
+    REJECTED_SHAPES.at(spark, target or fresh_folder(spark, "shapes")).overwrite(find_faults(shapes))
+    # A sort reads its input twice, once to sample it.
+    return rank_areas(checkpoint(measure_shapes(shapes)))
 
 
 def shape_area_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total the areas by kind of shape and overall, without the cost of sorting them."""
-    return total_areas(measure_shapes(Feeds(spark, source_dir).read("shapes")).accepted)
+    return total_areas(measure_shapes(Feeds(spark, source_dir).read("shapes")))
 
 
 def shape_input_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the shapes that have no area, with the field at fault and the reason."""
-    return measure_shapes(Feeds(spark, source_dir).read("shapes")).rejected
+    return find_faults(Feeds(spark, source_dir).read("shapes"))
 
 
 def _fault(field: str, reason: Column) -> Column:
-    described = F.struct(F.lit(field).alias("field"), F.col(field).alias("raw_value"), reason.alias("reason"))
-    return F.when(reason.isNotNull(), described)
+    return F.struct(F.lit(field).alias("field"), F.col(field).alias("raw_value"), reason.alias("reason"))

@@ -7,7 +7,7 @@ WITH marked AS (
     WHERE user_id IS NOT NULL AND timestamp IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY timestamp) AS session_number FROM marked
+    SELECT *, (sum(opens::INTEGER) OVER (PARTITION BY user_id ORDER BY timestamp))::BIGINT AS session_number FROM marked
 )
 SELECT
     user_id,

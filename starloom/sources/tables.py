@@ -157,7 +157,7 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.range(1).where(F.lit(False)).select(*nulls)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*self.schema.names)
 

@@ -9,7 +9,7 @@ marked AS (
     WHERE id IS NOT NULL AND timestamp IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY id ORDER BY timestamp) AS run FROM marked
+    SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY id ORDER BY timestamp) AS run FROM marked
 )
 SELECT
     id AS client_id,

@@ -101,7 +101,7 @@ def test_members_keep_their_kind_and_exact_value(spark):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (numbers.parse_integer, {" +7\t": 7, "-007": -7, str(-(2**63)): -(2**63), "0" * 30 + "1": 1}),
+        (numbers.parse_integer, {" \v+7\t\n\f\r": 7, "-007": -7, str(-(2**63)): -(2**63), "0" * 30 + "1": 1}),
         (numbers.parse_integer, dict.fromkeys(["", "4.0", "1e3", "1_0", "٣", "\xa01", "- 1", str(2**63), None])),
         (numbers.parse_count, {"1200": 1200, "1,200": 1200, "012": 12, ",".join(["999"] * 6): 10**18 - 1}),
         (numbers.parse_count, dict.fromkeys(["", "12,00", "1200,000", ",200", "-5"])),
