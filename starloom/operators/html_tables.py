@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 _ATTRIBUTES = r"""(?:[^>=/]++|/(?!>)|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
+# In turn: a comment, a script or style, a tag, a tag that the page's end cuts off, and a declaration.
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
       | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
       | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(/?)>
-      | [a-z!?/][^>]*+>?
+      | [a-z].*
+      | [!?/][^>]*+>?
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -26,13 +28,16 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # The HTML elements that have neither content nor an end tag.
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-Grid = tuple[list[str], list[list[str]]]
+Grid = tuple[list[str], list[list[str] | None]]
 
 
-def extract_tables(pages: DataFrame, css_class: str) -> DataFrame:
+def extract_tables(pages: DataFrame, css_class: str, wide_rows: bool = True) -> DataFrame:
     """Replace each page's ``html`` by the ``headers`` and ``rows`` of its first table of ``css_class``.
 
     Both are null for a page without such a table. Other columns pass through.
+
+    Without ``wide_rows``, a row with more cells than there are headers is null. On a page that omits
+    its end tags every row contains all later ones, and writing those out could take gigabytes.
     """
     kept = pages.drop("html").schema
     texts = ArrayType(StringType())
@@ -40,7 +45,7 @@ def extract_tables(pages: DataFrame, css_class: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grids = [find_table(html.as_py() or "", css_class) or (None, None) for html in batch["html"]]
+            grids = [find_table(html.as_py() or "", css_class, wide_rows) or (None, None) for html in batch["html"]]
             headers = pa.array([grid[0] for grid in grids], pa.list_(pa.string()))
             rows = pa.array([grid[1] for grid in grids], pa.list_(pa.list_(pa.string())))
             yield batch.drop_columns("html").append_column("headers", headers).append_column("rows", rows)
@@ -48,7 +53,7 @@ def extract_tables(pages: DataFrame, css_class: str) -> DataFrame:
     return pages.mapInArrow(run, schema)
 
 
-def find_table(html: str, css_class: str) -> Grid | None:
+def find_table(html: str, css_class: str, wide_rows: bool = True) -> Grid | None:
     """Return the header texts and the rows of cell texts of the first table that has ``css_class``.
 
     Nothing is repaired: an element runs until it or an ancestor is closed, or the page ends. Headers,
@@ -63,8 +68,7 @@ def find_table(html: str, css_class: str) -> Grid | None:
     open_ranges: list[tuple[int, list, list]] = []
     table_depth = 0
 
-    pieces = _MARKUP.split(html)
-    for closing, name, attributes, self_closing, text in zip(*(pieces[at::6] for at in range(2, 7)), strict=True):
+    for _, closing, name, attributes, self_closing, text in _markup_and_text(html):
         name = name and name.lower()
         if name and not closing and name not in _VOID_ELEMENTS:
             names.append(name)
@@ -83,16 +87,33 @@ def find_table(html: str, css_class: str) -> Grid | None:
             if len(names) < table_depth:
                 break
         if text and open_ranges:
-            texts.append(unescape(text))
-
+            texts.append(_decoded(text))
     if not table_depth:
         return None
-    header_texts, cell_texts = (["".join(texts[a:b]).strip() for a, b in found] for found in (headers, cells))
-    return header_texts, [row for start, end in rows if (row := cell_texts[start:end])]
+
+    def read(ranges: list[list]) -> list[str]:
+        return ["".join(texts[start:end]).strip() for start, end in ranges]
+
+    filled = filter(None, (cells[start:end] for start, end in rows))
+    return read(headers), [read(row) if wide_rows or len(row) <= len(headers) else None for row in filled]
+
+
+def _markup_and_text(html: str) -> Iterator[tuple[str | None, ...]]:
+    """The groups of each piece of markup, followed by the text up to the next one."""
+    pieces, stride = _MARKUP.split(html)[1:], _MARKUP.groups + 1
+    return zip(*(pieces[at::stride] for at in range(stride)), strict=True)
+
+
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A character number of thousands of digits is more than Python will convert.
+        return text
 
 
 def _classes(attributes: str) -> list[str]:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         if name.lower() == "class":
-            return unescape("".join(spellings)).split()
+            return _decoded("".join(spellings)).split()
     return []

@@ -16,9 +16,12 @@ REJECTED_ROWS = TableSpec(
 )
 
 
-def page_tables(pages: DataFrame, css_class: str = TABLE_CLASS) -> DataFrame:
-    """Return the pages with ``has_html``, ``headers`` and ``rows`` in the place of ``html``."""
-    return extract_tables(spread(pages).withColumn("has_html", F.col("html").isNotNull()), css_class)
+def page_tables(pages: DataFrame, css_class: str = TABLE_CLASS, wide_rows: bool = False) -> DataFrame:
+    """Return the pages with ``has_html``, ``headers`` and ``rows`` in the place of ``html``.
+
+    A row wider than the headers is null, unless ``wide_rows`` is set.
+    """
+    return extract_tables(spread(pages).withColumn("has_html", F.col("html").isNotNull()), css_class, wide_rows)
 
 
 def table_rows(tables: DataFrame) -> DataFrame:
@@ -28,7 +31,7 @@ def table_rows(tables: DataFrame) -> DataFrame:
 
 def name_cells(tables: DataFrame) -> DataFrame:
     """Return each cell under its header. Short rows are padded with nulls; rows wider than the headers are left out."""
-    fitting = table_rows(tables).where(F.size("cells") <= F.size("headers"))
+    fitting = table_rows(tables).where(not_null("cells"))
     named = fitting.select("page_id", "row_index", "cells", F.posexplode("headers").alias("position", "header"))
     return named.withColumn("value", F.get("cells", "position")).drop("cells")
 
@@ -50,7 +53,7 @@ def judge_population_rows(pages: DataFrame, css_class: str = TABLE_CLASS) -> Dat
         "row_index",
         F.get("cells", 0).alias("country"),
         F.get("cells", 1).alias("populations"),
-        F.coalesce(page_fault, F.when(F.size("cells") > F.size("headers"), "too_many_cells")).alias("reason"),
+        F.coalesce(page_fault, F.when(F.col("cells").isNull(), "too_many_cells")).alias("reason"),
     )
 
 
@@ -75,7 +78,7 @@ def html_table_headers(spark: SparkSession, source_dir: str, css_class: str = TA
 
 def html_table_rows(spark: SparkSession, source_dir: str, css_class: str = TABLE_CLASS) -> DataFrame:
     """List the cell texts of every data row of each page's table."""
-    tables = page_tables(Feeds(spark, source_dir).pages.select("page_id", "html"), css_class)
+    tables = page_tables(Feeds(spark, source_dir).pages.select("page_id", "html"), css_class, wide_rows=True)
     return table_rows(tables).select("page_id", "row_index", "cells")
 
 

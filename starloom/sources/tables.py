@@ -114,8 +114,10 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Return the superseded, refused and stopped loads, which may be removed while no job uses the table."""
-        used = {"/".join(folder.split("/")[:2]) for folder in self._listed("folders")}
-        return sorted(f"{self.path}/{folder}" for folder in self._versions.subfolders("data") if folder not in used)
+        written = self._versions.subfolders("data")
+        if self.spec.partition_by:
+            written = [partition for load in written for partition in self._versions.subfolders(load)]
+        return [f"{self.path}/{folder}" for folder in sorted(set(written) - set(self._listed("folders")))]
 
     def _load(self, rows: DataFrame, kept: list[str], batch: Batch, audit: Audit) -> "Table":
         if self.holds(batch):

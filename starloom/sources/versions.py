@@ -17,8 +17,7 @@ class VersionLog:
         self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        folder = self._at("_versions")
-        self.count = len(self._files.listStatus(folder)) if self._files.exists(folder) else 0
+        self.count = len(self._files.globStatus(self._at("_versions/*.json")))
         self.latest: dict | None = self._read(self.count) if self.count else None
 
     def publish(self, record: dict) -> None:
@@ -37,7 +36,7 @@ class VersionLog:
 
     def subfolders(self, folder: str) -> list[str]:
         """Return the folders directly inside ``folder``. All names are relative to ``path``."""
-        entries = self._files.listStatus(self._at(folder))
+        entries = self._files.globStatus(self._at(f"{folder}/*"))
         return [f"{folder}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory()]
 
     def _read(self, number: int) -> dict:

@@ -53,6 +53,19 @@ def test_near_misses_are_not_the_table(html):
     assert find_table(html, "cats") is None
 
 
+def test_a_large_table_without_end_tags_stays_small_when_wide_rows_are_left_out():
+    html = "<table class=cats><tr><th>A</th><th>B</th></tr>" + "<tr><td>a<td>b" * 5_000
+    assert find_table(html, "cats", wide_rows=False) == (["A", "B"], [None] * 4_999 + [["ab", "b"]])
+
+
+def test_a_tag_that_never_ends_takes_the_rest_of_the_page():
+    assert find_table("<table class=cats><tr><td>a" + '<a title=">" ' * 100_000, "cats") == ([], [["a"]])
+
+
+def test_an_absurd_character_number_does_not_raise():
+    assert find_table(f"<table class=cats><tr><td>&#{'9' * 5_000};</td><td>b", "cats")[1][0][1] == "b"
+
+
 @settings(max_examples=3_000, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=4), st.lists(st.sampled_from(FRAGMENTS), min_size=8, max_size=40))
 def test_tag_soup_is_read_as_a_tree_builder_reads_it(before, after):

@@ -78,6 +78,7 @@ def test_only_the_named_partitions_are_replaced(spark, tmp_path):
     table.overwrite_partitions(spark.createDataFrame([(None, 4)], DAILY.columns), [None, TUESDAY])
     assert_same_rows(DAILY.at(spark, tmp_path).read(), [(MONDAY, 1), (None, 4)])
     assert table.read([MONDAY]).inputFiles() == untouched
+    assert len(table.unused_folders()) == 2
 
 
 @pytest.mark.parametrize("columns", [["id AS user_id"], ["id AS user_id", "'2025-01-01' AS transaction_date"]])
