@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
     levels = []
     while not levels or edges.count() > finishing_edges:
         levels.append(stage(_choose_leaders(edges, seed=len(levels))))
-        edges = stage(_contract(edges, levels[-1]))
+        edges = stage(_collapse(edges, levels[-1]))
 
     roots = stage(edges.repartition(1).mapInArrow(_finish, "node bigint, leader bigint"))
     for level in reversed(levels):
@@ -47,7 +47,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", "place").alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Return the distinct edges between different leaders."""
     for end in "ab":
         edges = skew_join(edges, leaders.toDF(end, f"leader_{end}"), end, costly_left=end == "b")

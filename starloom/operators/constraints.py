@@ -69,6 +69,6 @@ def coerce_by_position(rows: DataFrame, schema: StructType, columns: Sequence[st
         F.when(F.col(name).isNotNull() & value.isNull(), f"{name} does not fit {schema[name].dataType.simpleString()}")
         for name, value in typed.items()
     ]
-    judged = named.withColumn("reason", F.coalesce(*faults))
+    classified = named.withColumn("reason", F.coalesce(*faults))
     values = [typed.get(field.name, F.lit(None).cast(field.dataType)).alias(field.name) for field in schema]
-    return Screened(judged.where("reason IS NULL").select(*values), judged.where("reason IS NOT NULL"))
+    return Screened(classified.where("reason IS NULL").select(*values), classified.where("reason IS NOT NULL"))

@@ -36,7 +36,7 @@ def name_cells(tables: DataFrame) -> DataFrame:
     return named.withColumn("value", F.get("cells", "position")).drop("cells")
 
 
-def judge_population_rows(pages: DataFrame, css_class: str = TABLE_CLASS) -> DataFrame:
+def classify_population_rows(pages: DataFrame, css_class: str = TABLE_CLASS) -> DataFrame:
     """Return each table row's first two cells as ``country`` and ``populations``, beside its page's columns.
 
     ``reason`` is null for a good row. A page without a usable table gives a single row with a reason.
@@ -59,8 +59,8 @@ def judge_population_rows(pages: DataFrame, css_class: str = TABLE_CLASS) -> Dat
 
 def population_rows(pages: DataFrame, css_class: str = TABLE_CLASS) -> Screened:
     """Scrape the pages once, and return the good rows and the rejected pages and rows."""
-    judged = stage(judge_population_rows(pages, css_class))
-    return Screened(judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL"))
+    classified = stage(classify_population_rows(pages, css_class))
+    return Screened(classified.where("reason IS NULL").drop("reason"), classified.where("reason IS NOT NULL"))
 
 
 def html_find_table(spark: SparkSession, source_dir: str, css_class: str = TABLE_CLASS) -> DataFrame:
@@ -98,5 +98,5 @@ def population_table(
 
 def scrape_rejects(spark: SparkSession, source_dir: str, css_class: str = TABLE_CLASS) -> DataFrame:
     """List the pages and rows that the scrape would set aside, and why, without loading anything."""
-    judged = judge_population_rows(Feeds(spark, source_dir).pages.drop("fetched_at"), css_class)
-    return judged.where(not_null("reason")).select("page_id", "url", "row_index", "reason")
+    classified = classify_population_rows(Feeds(spark, source_dir).pages.drop("fetched_at"), css_class)
+    return classified.where(not_null("reason")).select("page_id", "url", "row_index", "reason")

@@ -9,7 +9,7 @@ conversions AS (
     JOIN users u ON u.id = e.user_id
     WHERE e.event_type = 'conversion' AND e.timestamp IS NOT NULL
 ),
-judged AS (
+classified AS (
     SELECT
         ads_id,
         translate(trim(device_type, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS spelled,
@@ -26,5 +26,5 @@ SELECT
     count(*) AS total_clicks,
     count(*) FILTER (converts) AS converted_clicks,
     converted_clicks / total_clicks AS conversion_rate
-FROM judged
+FROM classified
 GROUP BY 1, 2

@@ -35,7 +35,7 @@ def flag_unusual_days(counts: DataFrame, deviations: int = 3) -> DataFrame:
     count = F.col("total_events").cast("decimal(18,0)")
     moments = {"days": F.count("*"), "sum": F.sum(count), "squares": F.sum(count * count)}
     sums = filled.withColumns({name: moment.over(before) for name, moment in moments.items()})
-    # Scaled by the number of days, both are whole numbers, so a day right on the limit is judged exactly.
+    # Scaled by the number of days, both are whole numbers, so a day right on the limit is decided exactly.
     excess = count * BASELINE_DAYS - F.col("sum")
     variance = F.col("squares") * BASELINE_DAYS - F.col("sum") * F.col("sum")
     anomaly = F.when(excess * excess <= variance * deviations**2, "none").when(excess > 0, "high").otherwise("low")

@@ -6,7 +6,7 @@ WITH accounts AS (
             * greatest(1, (SELECT count(*) FROM instagram_ads i WHERE i.id = u.client_id)) AS copies
     FROM users u
 ),
-judged AS (
+classified AS (
     SELECT
         *,
         CASE
@@ -29,5 +29,5 @@ SELECT
     count(*) FILTER (fate = 'invalid_payload') AS invalid_payload,
     count(*) FILTER (fate = 'loaded') AS loaded_events,
     sum(if(fate = 'loaded', copies, 0))::BIGINT AS fact_events
-FROM judged
+FROM classified
 GROUP BY 1, 2

@@ -16,10 +16,10 @@ def check_payloads(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     One scan gives both: invalid events join the grouping key, and so come through the count whole.
     """
-    judged = events.withColumn("json_kind", json_kind(F.col("event_data")))
+    classified = events.withColumn("json_kind", json_kind(F.col("event_data")))
     kept = F.when(F.col("json_kind") == "invalid", F.struct(*events.columns))
     groups = stage(
-        judged.groupBy("event_type", "json_kind", kept.alias("event")).agg(
+        classified.groupBy("event_type", "json_kind", kept.alias("event")).agg(
             F.count("*").alias("row_count"), F.max(F.length("event_data")).alias("max_length")
         )
     )

@@ -7,7 +7,7 @@ WITH fields (shape_id, turn, field, raw_value) AS (
     UNION ALL
     SELECT shape_id, 3, 'h', h FROM shapes WHERE kind IN ('triangle', 'trapezoid')
 ),
-judged AS (
+classified AS (
     SELECT
         *,
         CASE
@@ -20,6 +20,6 @@ judged AS (
     FROM fields
 )
 SELECT shape_id, field, raw_value, reason
-FROM judged
+FROM classified
 WHERE reason IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY shape_id ORDER BY turn) = 1

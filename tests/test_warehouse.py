@@ -104,6 +104,13 @@ def test_a_new_run_fails_on_existing_tables_before_it_writes(spark, example_dir,
     assert not schema.DIM_USER.at(spark, tmp_path).exists()
 
 
+def test_the_daily_fact_is_built_from_the_tables_already_stored(spark, example_dir, empty_dir, tmp_path):
+    build.dim_user(spark, example_dir, tmp_path)
+    build.fact_user_performance(spark, example_dir, tmp_path)
+    daily = build.fact_daily_event_performance(spark, empty_dir, tmp_path)
+    assert_matches_definition(daily, build.fact_daily_event_performance, example_dir)
+
+
 def test_a_run_cannot_be_resumed_from_other_sources(spark, example_dir, awkward_dir, tmp_path):
     build.dim_ads(spark, example_dir, tmp_path)
     with pytest.raises(ValueError, match="to resume reads"):
