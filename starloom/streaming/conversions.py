@@ -10,7 +10,7 @@ from starloom.functions.nulls import not_null
 from starloom.functions.times import time_slot
 from starloom.operators.joins import skew_join
 from starloom.plans.vocabulary import CONVERSION
-from starloom.session import fresh_folder
+from starloom.session import fresh_folder, stage
 from starloom.sources.feeds import Feeds, StreamingFeeds
 from starloom.sources.tables import TableSpec
 from starloom.streaming.runner import batch_writer, drain
@@ -46,10 +46,13 @@ def click_conversions_writer(clicks: DataFrame, events: DataFrame, users: DataFr
         converted = skew_join(batch.where(not_null("user_id")).select("user_id", "timestamp"), clients, "user_id")
         touches = batch.where("user_id IS NULL").unionByName(converted, allowMissingColumns=True)
         placed = touches.withColumns({"batch_id": F.lit(batch_id), "slot": time_slot(F.col("timestamp"), FOLLOW_UP)})
-        seen = history.append(placed.sortWithinPartitions("slot"), batch_id).read()
-        slots = seen.where(F.col("batch_id") == batch_id).select("slot").distinct().collect()
-        nearby = seen.where(F.col("slot").isin({slot + step for (slot,) in slots for step in (-1, 0, 1)}))
-        pairs.append(_pairs_completed_by(nearby, batch_id), batch_id)
+        arrived = stage(placed.sortWithinPartitions("slot"))
+        slots = {slot + step for (slot,) in arrived.select("slot").distinct().collect() for step in (-1, 0, 1)}
+        earlier = history.read().where((F.col("batch_id") < batch_id) & F.col("slot").isin(slots))
+        history.append(arrived, batch_id)
+        by_new_click = _pair(_conversions(earlier.unionByName(arrived)), _clicks(arrived))
+        by_new_conversion = _pair(_clicks(earlier), _conversions(arrived))
+        pairs.append(by_new_click.unionByName(by_new_conversion), batch_id)
 
     return batch_writer(arrivals, pairs, apply)
 
@@ -61,16 +64,19 @@ def stream_click_conversions(spark: SparkSession, source_dir: str, target: str |
     return CLICK_CONVERSIONS.at(spark, target).read()
 
 
-def _pairs_completed_by(history: DataFrame, batch_id: int) -> DataFrame:
-    """The pairs whose later half came with this batch. A click lies in its conversion's slot or the one before."""
-    clicks = history.where("user_id IS NULL").drop("user_id").withColumnRenamed("timestamp", "clicked_at")
-    conversions = history.where("user_id IS NOT NULL").select(
-        "client_id",
-        F.explode(F.array("slot", F.col("slot") - 1)).alias("slot"),
-        "user_id",
-        F.col("timestamp").alias("converted_at"),
-        F.col("batch_id").alias("conversion_batch_id"),
-    )
+def _clicks(touches: DataFrame) -> DataFrame:
+    clicked_at = F.col("timestamp").alias("clicked_at")
+    return touches.where("user_id IS NULL").select("client_id", "slot", "platform", "ads_id", clicked_at)
+
+
+def _conversions(touches: DataFrame) -> DataFrame:
+    """Each conversion under the two slots in which its clicks can lie: its own and the one before."""
+    slots = F.explode(F.array("slot", F.col("slot") - 1)).alias("slot")
+    converted_at = F.col("timestamp").alias("converted_at")
+    return touches.where(not_null("user_id")).select("client_id", slots, "user_id", converted_at)
+
+
+def _pair(seen: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Match clicks with conversions, in either order. The newly arrived side is the one to broadcast, if small."""
     follows = F.col("converted_at").between(F.col("clicked_at"), F.col("clicked_at") + FOLLOW_UP)
-    candidates = skew_join(clicks, conversions, ["client_id", "slot"], right_repeats=True)
-    return candidates.where(follows & (F.greatest("batch_id", "conversion_batch_id") == batch_id))
+    return skew_join(seen, arrived, ["client_id", "slot"], right_repeats=True).where(follows)

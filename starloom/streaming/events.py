@@ -95,9 +95,11 @@ def unique_events_writer(events: DataFrame, target: str) -> DataStreamWriter:
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct()
         if table.exists():
-            fresh = stage(fresh)
-            stored = table.read(table.partitions_of(fresh))
-            fresh = fresh.join(stored, [fresh[name].eqNullSafe(stored[name]) for name in EVENT_IDENTITY], "left_anti")
+            fresh = stage(fresh).withColumn("event", F.struct(*EVENT_IDENTITY))
+            stored = table.read(table.partitions_of(fresh)).select(F.struct(*EVENT_IDENTITY).alias("event"))
+            # Picking out the repeats first lets a small batch be broadcast, so that stored weeks are only scanned.
+            repeats = stored.join(fresh.select("event"), "event", "left_semi")
+            fresh = fresh.join(repeats, "event", "left_anti")
         table.append(fresh, batch_id)
 
     return batch_writer(events.select(*EVENT_IDENTITY, week_start(F.col("timestamp")).alias("week")), table, apply)
