@@ -20,8 +20,8 @@ from starloom.plans.ingestion.scraping import TABLE_CLASS
 from starloom.plans.warehouse.build import WRITE_MODES
 from starloom.plans.warehouse.extract import extract_source
 from starloom.plans.warehouse.schema import register_views
-from starloom.session import get_session
-from starloom.sources.database import Database
+from starloom.session import get_session, stage
+from starloom.sources.database import Database, append_table
 from starloom.sources.feeds import SCHEMAS, Feeds, SchemaMismatch
 from starloom.sources.tables import TableExists
 from starloom.sources.versions import ConcurrentWrite
@@ -39,6 +39,8 @@ JOB_OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    if getattr(options, "into", None) and not options.jdbc_url:
+        parser.error("--into needs --jdbc-url")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
@@ -90,7 +92,9 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add_command("sql", _query, _query, reads_source=False)
     query.add_argument("--target", required=True, help="folder of the warehouse")
+    query.add_argument("--into", help="database table, as schema.name, to append the result to")
     query.add_argument("statement")
+    _add_database_options(query, required=False)
     return parser
 
 
@@ -133,4 +137,8 @@ def _scrape(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL query over the tables of a stored warehouse."""
     register_views(spark, options.target)
-    return spark.sql(options.statement)
+    result = spark.sql(options.statement)
+    if options.into:
+        result = stage(result)
+        append_table(result, _database(options), options.into)
+    return result

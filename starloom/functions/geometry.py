@@ -36,6 +36,16 @@ def area_by_kind(kind: Column, **lengths: Column) -> Column:
     return F.coalesce(*areas)
 
 
+def area_sum(area: Column) -> Column:
+    """The total of areas, 0 for none, and the same in whatever order they are added.
+
+    Areas of whole lengths have at most two decimal places, so all but absurdly large ones are summed exactly.
+    """
+    fits = F.abs(area) < 1e24
+    exact, rest = F.sum(F.when(fits, area.cast("decimal(26,2)"))), F.sum(F.when(~fits, area))
+    return F.zeroifnull(exact).cast("double") + F.zeroifnull(rest)
+
+
 def distance_km(here: Column, there: Column) -> Column:
     """The great-circle distance between two structs with ``latitude`` and ``longitude`` in degrees."""
     north, east = (F.sin(F.radians(there[name] - here[name]) / 2) for name in ("latitude", "longitude"))

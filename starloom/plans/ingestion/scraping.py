@@ -10,6 +10,7 @@ from starloom.session import fresh_folder, spread, stage
 from starloom.sources.feeds import Feeds
 from starloom.sources.tables import TableSpec
 
+# The CSS class that marks the table of cat populations.
 TABLE_CLASS = "cats"
 REJECTED_ROWS = TableSpec(
     "rejected_rows", "page_id bigint, url string, row_index int, country string, populations string, reason string"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.geometry import FIGURES, area_by_kind
+from starloom.functions.geometry import FIGURES, area_by_kind, area_sum
 from starloom.functions.nulls import not_null
 from starloom.functions.numbers import is_integer, parse_integer
 from starloom.operators.ordering import with_serial
@@ -42,14 +42,18 @@ def find_faults(shapes: DataFrame) -> DataFrame:
 def rank_areas(areas: DataFrame) -> DataFrame:
     """Add each shape's ``position`` by ascending area and the ``total_area`` of all shapes."""
     ranked = with_serial(areas, "position", ["area", "shape_id"])
-    return ranked.select(*areas.columns, "position", ranked.agg(F.sum("area")).scalar().alias("total_area"))
+    total = ranked.agg(area_sum(F.col("area"))).scalar()
+    return ranked.select(*areas.columns, "position", total.alias("total_area"))
 
 
 def total_areas(areas: DataFrame) -> DataFrame:
     """Return the number and total area of the shapes of each kind, and of all under a null kind, even if zero."""
-    kinds = areas.rollup("kind").agg(F.count("*").alias("shape_count"), F.sum("area").alias("total_area"))
-    zero = areas.sparkSession.sql("SELECT string(NULL) AS kind, 0L AS shape_count, 0D AS total_area")
-    return kinds.union(zero).groupBy("kind").agg(*[F.sum(name).alias(name) for name in ("shape_count", "total_area")])
+    # A rollup of no rows is empty, so one row without a kind or an area is added to carry the grand total.
+    padded = areas.select("kind", "area").union(areas.sparkSession.sql("SELECT string(NULL), double(NULL)"))
+    totals = padded.rollup("kind").agg(
+        F.count("area").alias("shape_count"), area_sum(F.col("area")).alias("total_area"), F.grouping_id().alias("all")
+    )
+    return totals.where("kind IS NOT NULL OR all = 1").drop("all")
 
 
 def shape_area_report(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

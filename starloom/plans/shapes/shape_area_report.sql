@@ -18,6 +18,6 @@ areas AS (
         END AS area
     FROM lengths
 )
-SELECT *, row_number() OVER (ORDER BY area, shape_id) AS position, sum(area) OVER () AS total_area
+SELECT *, row_number() OVER (ORDER BY area, shape_id) AS position, round(kahan_sum(area) OVER (), 2) AS total_area
 FROM areas
 WHERE area IS NOT NULL

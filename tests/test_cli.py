@@ -4,9 +4,12 @@ import pytest
 
 from starloom.catalog import all_jobs
 from starloom.cli import main
+from starloom.plans.ingestion.scraping import REJECTED_ROWS
 from starloom.plans.users.habits import user_sessions
-from starloom.sources.database import append_table, embedded_database
+from starloom.plans.warehouse.build import fact_user_performance
+from starloom.sources.database import append_table, embedded_database, read_table
 from starloom.sources.feeds import Feeds
+from tests import datasets
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 
 
@@ -36,6 +39,23 @@ def test_sql_over_a_stored_warehouse(spark, awkward_dir, tmp_path, capsys):
     assert f"{Feeds(spark, awkward_dir).clicks.count()} clicks" in capsys.readouterr().out
 
 
+def test_a_warehouse_table_can_be_sent_to_a_database(spark, awkward_dir, tmp_path):
+    database, stored = embedded_database(spark), fact_user_performance(spark, awkward_dir, tmp_path)
+    into = ["--jdbc-url", database.url, "--into", "public.users"]
+    main(["sql", "--target", str(tmp_path), *into, "SELECT * FROM fact_user_performance"])
+    assert_same_rows(read_table(spark, database, "public.users"), rows_of(stored))
+
+
+def test_scrape_takes_its_key_from_the_environment_and_records_failed_fetches(spark, tmp_path, monkeypatch):
+    # The key and the address are made up, and an address without a scheme is refused before any request.
+    monkeypatch.setenv("GEOCODER_KEY", "made-up-key")
+    source_dir = datasets.write(tmp_path / "raw", page_urls=[("site.invalid/cats",)])
+    service = ["--endpoint", "https://geocoder.invalid", "--key-variable", "GEOCODER_KEY"]
+    folders = ["--source", source_dir, "--target", str(tmp_path)]
+    main(["scrape", *folders, *service, "--jdbc-url", embedded_database(spark).url])
+    assert [row.reason for row in REJECTED_ROWS.at(spark, tmp_path).read().collect()] == ["fetch_failed"]
+
+
 def test_extract(spark, awkward_dir, tmp_path):
     database, transactions = embedded_database(spark), Feeds(spark, awkward_dir).transactions
     append_table(transactions, database, "user.payments")
