@@ -37,6 +37,7 @@ JOB_OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A load that is refused ends the process with a message and status 1."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if getattr(options, "into", None) and not options.jdbc_url:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.nulls import not_null
-from starloom.session import fits_broadcast, stage, task_count
+from starloom.session import fits_broadcast, spread, stage, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -46,7 +46,8 @@ def skew_join(
     if how not in (("inner", "left") if right_repeats else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"Cannot salt a join of type {how!r}.")
     if fits_broadcast(right):
-        return left.join(F.broadcast(right), keys, how)
+        # Few rows can have many partners, so even a small left side should use every core.
+        return (spread(left) if right_repeats else left).join(F.broadcast(right), keys, how)
 
     left = stage(left) if costly_left else left
     grids = _hot_key_grids(left, right if right_repeats else None, keys)

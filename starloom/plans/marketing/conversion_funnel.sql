@@ -13,19 +13,22 @@ entered AS (
 ),
 logged_in AS (
     SELECT *, (
-        SELECT min(timestamp) FROM user_events WHERE user_id = id AND event_type = 'login' AND timestamp >= clicked_at
+        SELECT min(timestamp) FROM user_events
+        WHERE user_id = id AND event_type = 'login' AND timestamp >= clicked_at
     ) AS login_at
     FROM entered
 ),
 converted AS (
     SELECT *, (
-        SELECT min(timestamp) FROM user_events WHERE user_id = id AND event_type = 'conversion' AND timestamp >= login_at
+        SELECT min(timestamp) FROM user_events
+        WHERE user_id = id AND event_type = 'conversion' AND timestamp >= login_at
     ) AS converted_at
     FROM logged_in
 ),
 paid AS (
     SELECT *, (
-        SELECT min(transaction_date) FROM user_transactions WHERE user_id = id AND transaction_date >= converted_at::DATE
+        SELECT min(transaction_date) FROM user_transactions
+        WHERE user_id = id AND transaction_date >= converted_at::DATE
     ) AS paid_on
     FROM converted
 )

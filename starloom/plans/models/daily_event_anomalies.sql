@@ -5,7 +5,9 @@ WITH counts AS (
     GROUP BY ALL
 ),
 calendar (event_type, event_date) AS (
-    SELECT event_type, unnest((SELECT generate_series(min(event_date), max(event_date), INTERVAL 1 DAY) FROM counts))::DATE
+    SELECT
+        event_type,
+        unnest((SELECT generate_series(min(event_date), max(event_date), INTERVAL 1 DAY) FROM counts))::DATE
     FROM (SELECT DISTINCT event_type FROM counts)
 ),
 baselines AS (
