@@ -55,16 +55,19 @@ def _collapse(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return between.select(F.least("leader_a", "leader_b"), F.greatest("leader_a", "leader_b")).toDF("a", "b").distinct()
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def smallest_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Label the nodes of a small graph by hooking each tree under its smallest neighbour until none is left."""
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not ends:
-        return
-    nodes, positions = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    a, b = positions.reshape(2, -1)
-    root = np.arange(len(nodes))
+    root = np.arange(nodes)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch([nodes, nodes[root]], names=["node", "leader"])
+    return root
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if ends:
+        nodes, positions = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+        leaders = nodes[smallest_reachable(len(nodes), *positions.reshape(2, -1))]
+        yield pa.record_batch([nodes, leaders], names=["node", "leader"])

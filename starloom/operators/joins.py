@@ -63,7 +63,7 @@ def skew_join(
 def _hot_key_grids(left: DataFrame, right: DataFrame | None, keys: list[str]) -> DataFrame | None:
     """Return the hot keys with the height and width of their grids, or None if there are none.
 
-    There are fewer hot keys than slices, whatever the size of the tables, so they can be fetched and
+    There are fewer hot keys than slices, whatever the size of the tables, so they can be
     broadcast. A grid has the proportions of the key's two sides, which copies the fewest rows.
     """
 
@@ -76,15 +76,15 @@ def _hot_key_grids(left: DataFrame, right: DataFrame | None, keys: list[str]) ->
         sizes = counts(left, "_left").join(counts(right, "_right"), keys, "full").fillna(1.0, _SIDES)
     work = F.expr("_left * _right")
     slices = work / sizes.agg(F.sum(work)).scalar() * _slice_count(left)
-    grids = (
+    grids = stage(
         sizes.where(slices > 1)
         .withColumn("_cells", slices * CELLS_PER_SLICE)
         .withColumn("_left_salts", F.expr("int(ceil(least(sqrt(_cells * _left / _right), _cells, _left)))"))
         .select(*keys, "_left_salts", F.expr("int(ceil(least(_cells / _left_salts, _right))) AS _right_salts"))
     )
-    found = grids.toArrow()
-    logger.info("Join on %s has %d hot keys", ", ".join(keys), found.num_rows)
-    return left.sparkSession.createDataFrame(found, grids.schema) if found.num_rows else None
+    found = grids.count()
+    logger.info("Join on %s has %d hot keys", ", ".join(keys), found)
+    return grids if found else None
 
 
 def _salt(rows: DataFrame, grids: DataFrame | None, keys: list[str], own: str, other: str) -> DataFrame:
