@@ -131,24 +131,14 @@ class JaccardJoin:
         visits = skew_join(seats, hosts, "bucket", right_repeats=True).select("node", "host").distinct()
         itinerary = stage(visits.join(seated.drop("buckets"), "node"))
         travellers = docs.select(document_key(), "text").dropDuplicates(["key"]).join(itinerary, "key").drop("key")
+        length, threshold = self.ngram, self.threshold
 
         def compare(tile: pa.Table) -> pa.Table:
-            return report(tile, *self._links(tile))
+            return report(tile, *_links(tile, length, threshold))
 
         tiles = travellers.withColumns({"low": F.least("block", "host"), "high": F.greatest("block", "host")})
         return stage(tiles.groupBy("low", "high").applyInArrow(compare, schema))
 
-    def _links(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return the two row numbers and the similarity of each link between two blocks, or within one."""
-        block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        texts = tile["text"].combine_chunks()
-        ngrams = Lists.stack([word_ngrams(texts[part], self.ngram) for part in text_slices(texts)])
-        similarity = jaccard_matrix(ngrams, left, right)
-        close = similarity >= self.threshold
-        rows, columns = np.nonzero(np.triu(close, 1) if low[0] == high[0] else close)
-        return left[rows], right[columns], similarity[rows, columns]
-
     def _classify(self, docs: DataFrame) -> DataFrame:
         """Return ``(key, leader, n_links, class_size)`` per document, ``leader`` being the first key of its class."""
         signed, texts = self._distinct_texts(docs)
@@ -186,6 +176,18 @@ def _sign(length: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> I
             )
 
 
+def _links(tile: pa.Table, length: int, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the two row numbers and the similarity of each link between two blocks, or within one."""
+    block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    texts = tile["text"].combine_chunks()
+    ngrams = Lists.stack([word_ngrams(texts[part], length) for part in text_slices(texts)])
+    similarity = jaccard_matrix(ngrams, left, right)
+    close = similarity >= threshold
+    rows, columns = np.nonzero(np.triu(close, 1) if low[0] == high[0] else close)
+    return left[rows], right[columns], similarity[rows, columns]
+
+
 def _list_links(tile: pa.Table, a: np.ndarray, b: np.ndarray, similarity: np.ndarray) -> pa.Table:
     return pa.table({"a": tile["node"].take(a), "b": tile["node"].take(b), "jaccard": similarity})
 

@@ -32,14 +32,15 @@ class Packer:
 
     ``tokenizer_file`` is read where the job is submitted, and defaults to ``DEFAULT_TOKENIZER`` in the
     folder that the environment variable ``TOKENIZER_DIR`` names. A task packs about ``group_size``
-    pieces at a time, and looks at up to ``steps_per_piece`` fillings per piece to improve on best fit.
+    pieces at a time, and looks at up to ``max_steps`` fillings to improve on best fit. That limit only
+    decides how good the packing is; every piece is placed in any case.
     """
 
     capacity: int = 1024
     end_id: int = 2
     tokenizer_file: str | None = None
     group_size: int = 16_000
-    steps_per_piece: int = 2
+    max_steps: int = 32_000
 
     def pack(self, docs: DataFrame) -> DataFrame:
         """Return ``(doc_id, piece, start, length, ids, sequence_id, offset)`` for each piece of ``docs(doc_id, text)``.
@@ -60,54 +61,26 @@ class Packer:
         groups = max(math.ceil(partial.count() / self.group_size), 1)
         partition = F.shiftright("sequence_id", 33)
         dealt = partial.withColumn("group", F.pmod(F.col("sequence_id") + F.hash(partition), F.lit(groups)))
+        capacity, max_steps = self.capacity, self.max_steps
 
         def pack_group(group: pa.Table) -> pa.Table:
-            return self._place(group.drop_columns("group"))
+            return _place(group.drop_columns("group"), capacity, max_steps)
 
         return full.unionByName(dealt.groupBy("group").applyInArrow(pack_group, pieces.schema))
 
     def _pieces(self, docs: DataFrame) -> DataFrame:
         path = Path(self.tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-        definition = path.read_text(encoding="utf-8")
+        definition, capacity, end_id = path.read_text(encoding="utf-8"), self.capacity, self.end_id
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = WordCachingEncoder(definition)
             for batch in batches:
                 for part in text_slices(batch["text"]):
-                    yield self._cut(batch["doc_id"][part], encoder.encode(batch["text"][part]))
+                    yield _cut(batch["doc_id"][part], encoder.encode(batch["text"][part]), capacity, end_id)
 
         texts = spread_small(docs).select(F.col("doc_id").cast("bigint"), "text")
         return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
-    def _cut(self, doc_ids: pa.Array, tokens: Lists) -> pa.RecordBatch:
-        sizes = tokens.sizes + 1
-        counts = -(-sizes // self.capacity)
-        document = np.repeat(np.arange(len(sizes)), counts)
-        piece = np.arange(len(document)) - (np.cumsum(counts) - counts)[document]
-        end = sizes[document] - (counts[document] - 1 - piece) * self.capacity
-        length = np.minimum(end, self.capacity)
-
-        ids = Lists.of_sizes(np.insert(tokens.values, tokens.offsets[1:], self.end_id), length)
-        buffers = [None, pa.py_buffer((4 * ids.offsets).astype(np.int32)), pa.py_buffer(ids.values)]
-        columns = [doc_ids.take(document), piece.astype(np.int32), end - length, length]
-        columns.append(pa.Array.from_buffers(pa.binary(), len(ids), buffers))
-        return pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
-
-    def _place(self, group: pa.Table) -> pa.Table:
-        """Merge pieces that each come in a sequence of their own. A sequence keeps the id of its first piece."""
-        lengths, own_ids = group["length"].to_numpy().tolist(), group["sequence_id"].to_numpy()
-        waiting = defaultdict(list)
-        for row in np.argsort(own_ids).tolist():
-            waiting[lengths[row]].append(row)
-        sequence_ids, offsets = own_ids.copy(), np.zeros_like(own_ids)
-        for sizes in complete_bins(lengths, self.capacity, self.steps_per_piece * max(len(lengths), self.group_size)):
-            sequence_id, offset = own_ids[waiting[sizes[0]][-1]], 0
-            for size in sizes:
-                row = waiting[size].pop()
-                sequence_ids[row], offsets[row], offset = sequence_id, offset, offset + size
-        placed = group.drop_columns(["sequence_id", "offset"])
-        return placed.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
-
 
 def join_sequences(pieces: DataFrame) -> DataFrame:
     """Return ``(sequence_id, ids, doc_ids, offsets)``: the tokens of each sequence, and where its pieces begin."""
@@ -119,3 +92,34 @@ def join_sequences(pieces: DataFrame) -> DataFrame:
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
     )
+
+
+def _cut(doc_ids: pa.Array, tokens: Lists, capacity: int, end_id: int) -> pa.RecordBatch:
+    sizes = tokens.sizes + 1
+    counts = -(-sizes // capacity)
+    document = np.repeat(np.arange(len(sizes)), counts)
+    piece = np.arange(len(document)) - (np.cumsum(counts) - counts)[document]
+    end = sizes[document] - (counts[document] - 1 - piece) * capacity
+    length = np.minimum(end, capacity)
+
+    ids = Lists.of_sizes(np.insert(tokens.values, tokens.offsets[1:], end_id), length)
+    buffers = [None, pa.py_buffer((4 * ids.offsets).astype(np.int32)), pa.py_buffer(ids.values)]
+    columns = [doc_ids.take(document), piece.astype(np.int32), end - length, length]
+    columns.append(pa.Array.from_buffers(pa.binary(), len(ids), buffers))
+    return pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
+
+
+def _place(group: pa.Table, capacity: int, max_steps: int) -> pa.Table:
+    """Merge pieces that each come in a sequence of their own. A sequence keeps the id of its first piece."""
+    lengths, own_ids = group["length"].to_numpy().tolist(), group["sequence_id"].to_numpy()
+    waiting = defaultdict(list)
+    for row in np.argsort(own_ids).tolist():
+        waiting[lengths[row]].append(row)
+    sequence_ids, offsets = own_ids.copy(), np.zeros_like(own_ids)
+    for sizes in complete_bins(lengths, capacity, max_steps):
+        sequence_id, offset = own_ids[waiting[sizes[0]][-1]], 0
+        for size in sizes:
+            row = waiting[size].pop()
+            sequence_ids[row], offsets[row], offset = sequence_id, offset, offset + size
+    placed = group.drop_columns(["sequence_id", "offset"])
+    return placed.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))

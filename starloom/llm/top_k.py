@@ -71,24 +71,24 @@ class TopKSearch:
         self, queries: DataFrame, blocks: int, vectors: DataFrame, wave: range, best: DataFrame | None
     ) -> DataFrame:
         """Search the shards ``wave``, and rank their hits together with the ``best`` of earlier waves."""
-        query = ["query_id", "vector_hash"]
+        k, query = self.k, ["query_id", "vector_hash"]
         if best is None:
             asking = queries.withColumn("floor", F.lit(None).cast("bigint"))
         else:
-            kth = best.where(F.col("rank") == self.k).select(*query, F.col("score").alias("floor"))
+            kth = best.where(F.col("rank") == k).select(*query, F.col("score").alias("floor"))
             asking = queries.join(kth, query, "left")
         asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1]))))
         offered = vectors.where(F.col("shard").between(wave[0], wave[-1]))
         offered = offered.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return _search_shard(block, shard, self.k)
+            return _search_shard(block, shard, k)
 
         cells = asking.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
         hits = cells.applyInArrow(search_shard, ", ".join(f"{name} bigint" for name in _HIT_COLUMNS))
         hits = hits if best is None else hits.unionByName(best.drop("rank"))
         rank = F.row_number().over(Window.partitionBy(*query).orderBy(F.desc("score"), "vec_id"))
-        return hits.withColumn("rank", rank).where(F.col("rank") <= self.k)
+        return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
