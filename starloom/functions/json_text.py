@@ -1,13 +1,15 @@
 """JSON kept as text and read strictly by RFC 8259.
 
 Spark's own JSON functions each depart from the standard: they accept single quotes or trailing
-text, refuse repeated names, or cannot tell ``5`` from ``"5"``. These expressions close the gaps.
+text, refuse repeated names, cannot tell ``5`` from ``"5"``, or give up on deep nesting and on long
+numbers and names. These expressions close the gaps, all inside the JVM.
 
 To look inside a document, pass it through :func:`parse_document` once. That gives a *node*: text
 whose first character tells its kind, and from which the other functions here take members,
 elements, strings and numbers.
 """
 
+import json
 import uuid
 
 from pyspark.sql import Column
@@ -41,20 +43,35 @@ _NEXT_VALUE = rf'\G((?:[^"0-9-]++|{_STRING}{_SPACE}:)*+)(?:("){_CHARACTERS}"|{_N
 # No document can foresee this text, so finding it right after a document shows where that one ended.
 _END_MARK = uuid.uuid4().hex
 
+# Spark's parser refuses more than 1,000 levels or digits, and names of more than 50,000 bytes.
+_SAFE_LENGTH, _SAFE_DEPTH, _SAFE_NAME = 1_000, 500, 10_000
+_ANY_STRING = {"maxStringLen": str(2**31 - 1)}
+_CHARACTER = r'(?:[^"\\]|\\.)'
+_NEXT_LONG_NAME = rf'\G((?:[^"]++|"{_CHARACTER}{{0,{_SAFE_NAME}}}+"|{_STRING}(?!{_SPACE}:))*+)({_STRING})'
+_BRACKET_OR_REST = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++'
+_LONG_NAME, _ITS_VALUE = f"name-{_END_MARK}", f"value-{_END_MARK}"
+
+# JSON's grammar as a stack machine: the top of the stack and the next token give what replaces that top.
+# The tokens are the brackets, comma and colon, s for a string and v for any other scalar. On the stack,
+# D awaits the document and E its end; A an array's first element, B a later one, and a what follows one;
+# O an object's first name, K a later one, k the colon, V the value, and o what follows a member.
+_AFTER_VALUE = {"D": "E", "A": "a", "B": "a", "V": "o"}
+_OPENED_BY = {"s": "", "v": "", "[": "A", "{": "O"}
+_GRAMMAR = {top + token: opened + then for top, then in _AFTER_VALUE.items() for token, opened in _OPENED_BY.items()}
+_GRAMMAR |= {"A]": "", "a]": "", "a,": "B", "O}": "", "o}": "", "o,": "K", "Os": "k", "Ks": "k", "k:": "V"}
+
 
 def is_json(text: Column) -> Column:
-    """Whether text is exactly one JSON value; null for null. Repeated member names are allowed.
+    """Whether text is exactly one JSON value, of any depth and length; null for null. Names may repeat.
 
     One pattern settles shallow documents, which are most. For deeper ones a pattern checks the
     tokens and Spark's parser the nesting: only a single, balanced value makes ``[text]`` an array
-    of one and ``[text,0]`` an array of two. As the standard allows, nesting may be 1,000 deep at most.
+    of one and ``[text,0]`` an array of two. A text that the parser refuses, and that is long enough
+    to have met one of its limits, is then checked token by token.
     """
-
-    def length_when_closed_by(ending: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
-
-    balanced = length_when_closed_by("]").eqNullSafe(1) & length_when_closed_by(",0]").eqNullSafe(2)
-    return text.rlike(_SHALLOW_DOCUMENT) | (text.rlike(_ONLY_TOKENS) & balanced)
+    balanced = _elements_when_closed(text, "]").eqNullSafe(1) & _elements_when_closed(text, ",0]").eqNullSafe(2)
+    beyond_the_parser = (F.length(text) > _SAFE_LENGTH) & _follows_grammar(text)
+    return text.rlike(_SHALLOW_DOCUMENT) | (text.rlike(_ONLY_TOKENS) & (balanced | beyond_the_parser))
 
 
 def json_kind(text: Column) -> Column:
@@ -100,9 +117,13 @@ def parse_document(text: Column) -> Column:
 
     Every string value gets a quote put in front of it, which survives decoding and so tells it from
     other values. Numbers are then quoted, so that they keep their digits instead of becoming doubles.
+    A name too long for Spark's parser becomes the value of an extra member, just before its own.
     """
     strings_marked = F.regexp_replace(_without_outer_space(text), _NEXT_STRING_VALUE, r'$1"\\$2')
-    return F.when(is_json(text), F.regexp_replace(strings_marked, _NEXT_NUMBER, '$1"$2"'))
+    quoted = F.regexp_replace(strings_marked, _NEXT_NUMBER, '$1"$2"')
+    names_moved = F.regexp_replace(quoted, _NEXT_LONG_NAME, f'$1"{_LONG_NAME}":$2,"{_ITS_VALUE}"')
+    node = F.when(F.length(text) <= _SAFE_LENGTH, quoted).otherwise(F.transform(F.array(names_moved), _hollowed)[0])
+    return F.when(is_json(text), node)
 
 
 def node_kind(node: Column) -> Column:
@@ -121,12 +142,21 @@ def node_kind(node: Column) -> Column:
 def members(node: Column, *names: str) -> Column:
     """A struct of the named members' nodes; null unless ``node`` is an object. Of a repeated name, the last counts."""
     schema = StructType([StructField(name, StringType()) for name in names])
-    return F.from_json(F.when(node.startswith("{"), node), schema)
+    return F.from_json(F.when(node.startswith("{"), node), schema, _ANY_STRING)
 
 
 def all_members(node: Column) -> Column:
     """An object's members as an array of ``(key, value)`` in document order, repeated names included."""
-    return F.map_entries(F.from_json(F.when(node.startswith("{"), node), "map<string,string>"))
+
+    def with_long_names(entries: Column) -> Column:
+        def named(entry: Column, at: Column) -> Column:
+            name = F.when(entry["key"] == _ITS_VALUE, F.get(entries, at - 1)["value"]).otherwise(entry["key"])
+            return entry.withField("key", name)
+
+        return F.filter(F.transform(entries, named), lambda entry: entry["key"] != _LONG_NAME)
+
+    parsed = F.map_entries(F.from_json(F.when(node.startswith("{"), node), "map<string,string>", _ANY_STRING))
+    return F.transform(F.array(parsed), with_long_names)[0]
 
 
 def last_of_each_name(entries: Column) -> Column:
@@ -138,7 +168,7 @@ def last_of_each_name(entries: Column) -> Column:
 
 def elements(node: Column) -> Column:
     """The nodes of an array's elements; null unless ``node`` is an array."""
-    return F.from_json(F.when(node.startswith("["), node), "array<string>")
+    return F.from_json(F.when(node.startswith("["), node), "array<string>", _ANY_STRING)
 
 
 def string_value(node: Column) -> Column:
@@ -153,3 +183,35 @@ def number_text(node: Column) -> Column:
 
 def _without_outer_space(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\n\r"))
+
+
+def _elements_when_closed(text: Column, ending: str) -> Column:
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+
+
+def _follows_grammar(text: Column) -> Column:
+    """Whether a text of sound tokens is one value."""
+    tokens = F.regexp_replace(F.regexp_replace(text, _STRING, '"'), f"{_NUMBER}|true|false|null", "v")
+    grammar = F.from_json(F.lit(json.dumps(_GRAMMAR)), "map<string,string>")
+
+    def step(stack: Column, token: Column) -> Column:
+        return F.concat(F.try_element_at(grammar, F.concat(F.left(stack, F.lit(1)), token)), F.substr(stack, F.lit(2)))
+
+    return F.aggregate(F.split(F.translate(tokens, '" \t\n\r', "s"), ""), F.lit("D"), step).eqNullSafe("E")
+
+
+def _hollowed(node: Column) -> Column:
+    """A node that is too deep for Spark's parser, without the content of containers below ``_SAFE_DEPTH``.
+
+    Getting at that content would take as many nested calls of :func:`members`, so no reader misses it.
+    """
+
+    def step(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int")
+        shown = F.least(depth, state["depth"]) < _SAFE_DEPTH
+        text = F.when(shown, F.concat(state["text"], piece)).otherwise(state["text"])
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    hollow = F.aggregate(F.regexp_extract_all(node, F.lit(_BRACKET_OR_REST), 0), start, step)["text"]
+    return F.when(_elements_when_closed(node, "]").isNotNull(), node).otherwise(hollow)

@@ -55,6 +55,12 @@ def test_json_kind_agrees_with_a_strict_parser_also_on_skeletons(spark):
     assert [by_hand.kind_of(by_hand.load_json(skeleton)) for skeleton in skeletons] == expected
 
 
+def test_validity_does_not_depend_on_depth(spark):
+    samples = json_samples(1_500)
+    expected = [by_hand.load_json(f"[[[[[[[{sample}]]]]]]]") is not by_hand.INVALID for sample in samples]
+    assert evaluate(spark, json_text.is_json, *["[" * 1_001 + sample + "]" * 1_001 for sample in samples]) == expected
+
+
 def test_a_skeleton_keeps_names_and_kinds(spark):
     document = '{"a1" : "x\\"", "b": [-2.5e3, true]}'
     assert evaluate(spark, json_text.skeleton, document) == ['{"a1" : "0", "b": [0, true]}']
