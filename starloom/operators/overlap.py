@@ -27,7 +27,8 @@ def overlapping_sets(memberships: DataFrame, set_id: str, member: str, block_siz
     held_back = summaries.select("set", F.col("busiest.member").alias("held_back"))
     prefixes = skew_join(weighed.where("degree > 1"), held_back, "set").where("member != held_back")
 
-    pairs = _count_meetings(prefixes.select("set", "member", "degree"), block_size)
+    meetings = _meetings(prefixes.select("set", "member", "degree"), block_size)
+    pairs = meetings.groupBy("set_a", "set_b").agg(F.count("*").alias("meetings"))
     for side in "ab":
         summary = summaries.toDF(f"set_{side}", f"size_{side}", f"busiest_{side}")
         pairs = skew_join(pairs, summary, f"set_{side}", costly_left=True)
@@ -41,24 +42,27 @@ def overlapping_sets(memberships: DataFrame, set_id: str, member: str, block_siz
     return probed.select("set_a", "set_b", shared.alias("shared"), "size_a", "size_b").where("shared > 1")
 
 
-def _count_meetings(prefixes: DataFrame, block_size: int) -> DataFrame:
-    """Count the members through which two sets meet.
+def _meetings(prefixes: DataFrame, block_size: int) -> DataFrame:
+    """Return two sets once for each member through which they meet.
 
     A member's sets are cut into blocks of about ``block_size``, and every two blocks are compared as a
-    unit of their own, so no member's work lands in a single task.
+    unit of their own. Blocks find their partners by number, so no step gathers a member in one task.
     """
-    block = F.pmod(F.xxhash64("set"), F.ceil(F.col("degree") / block_size))
-    blocks = stage(prefixes.groupBy("member", block.alias("block")).agg(F.collect_list("set").alias("sets")))
+    tasks = task_count(prefixes.sparkSession)
+    cut = prefixes.withColumn("blocks", F.ceil(F.col("degree") / block_size))
+    grouped = cut.groupBy("member", F.pmod(F.xxhash64("set"), "blocks").alias("block"), "blocks")
+    blocks = stage(grouped.agg(F.collect_list("set").alias("sets")))
+    partners = F.explode(F.sequence("block_x", F.col("blocks") - 1))
     units = (
-        blocks.toDF("member", "block_x", "sets_x")
-        .join(blocks.toDF("member", "block_y", "sets_y"), "member")
-        .where("block_x <= block_y")
-        .repartition(task_count(prefixes.sparkSession), "member", "block_x", "block_y")
+        blocks.toDF("member", "block_x", "blocks", "sets_x")
+        .repartition(tasks, "member", "block_x")
+        .withColumn("block_y", partners)
+        .join(blocks.drop("blocks").toDF("member", "block_y", "sets_y"), ["member", "block_y"])
+        .repartition(tasks, "member", "block_x", "block_y")
     )
     return (
         units.select((F.col("block_x") < F.col("block_y")).alias("apart"), F.explode("sets_x").alias("x"), "sets_y")
         .select("apart", "x", F.explode("sets_y").alias("y"))
         .where("apart OR x < y")
-        .groupBy(F.least("x", "y").alias("set_a"), F.greatest("x", "y").alias("set_b"))
-        .agg(F.count("*").alias("meetings"))
+        .select(F.least("x", "y").alias("set_a"), F.greatest("x", "y").alias("set_b"))
     )

@@ -16,9 +16,8 @@ from starloom.session import checkpoint
 from starloom.sources.feeds import Feeds
 
 BASELINE_DAYS = 28
-WEEKDAY_PATTERN_DAYS = 112
-# A type's own weekday pattern outweighs the common one once the type has this many events.
-PATTERN_PRIOR_EVENTS = 20_000
+# A type's own weekday pattern outweighs the common one once the type has this many events a day.
+PATTERN_PRIOR_EVENTS = 180
 
 
 def daily_counts(events: DataFrame) -> DataFrame:
@@ -54,12 +53,13 @@ def forecast_volumes(counts: DataFrame, cutoff: date, horizon_days: int = 28) ->
     past values, so campaign peaks and outages do not carry into the future.
     """
     history = counts.where(F.col("event_date") < F.lit(cutoff))
-    first_day = F.greatest(_extreme(history, F.min), F.lit(cutoff - timedelta(WEEKDAY_PATTERN_DAYS)))
-    past = _with_zeros(history, first_day, F.lit(cutoff - timedelta(1))).withColumn("weekday", F.weekday("event_date"))
-    factors = _weekday_factors(past)
+    past = _with_zeros(history, _extreme(history, F.min), F.lit(cutoff - timedelta(1)))
+    past = past.withColumn("weekday", F.weekday("event_date"))
+    # All history shapes the weekdays, except days without any event, which a single stray date would add by the year.
+    factors = _weekday_factors(past.join(history, "event_date", "left_semi"))
 
     recent = past.where(F.col("event_date") >= F.lit(cutoff - timedelta(BASELINE_DAYS)))
-    adjusted = recent.join(factors, ["event_type", "weekday"]).groupBy("event_type")
+    adjusted = recent.join(factors, ["event_type", "weekday"], "left").fillna(1.0, "factor").groupBy("event_type")
     levels = adjusted.agg(_midmean(F.try_divide("total_events", "factor")).alias("level"))
 
     horizon = days_through(F.lit(cutoff), F.lit(cutoff + timedelta(horizon_days - 1)))
@@ -88,9 +88,8 @@ def _weekday_factors(past: DataFrame) -> DataFrame:
     typical = past.groupBy("event_type", "weekday").agg(_midmean(F.col("total_events")).alias("own"))
     both = typical.join(typical.groupBy("weekday").agg(F.sum("own").alias("common")), "weekday")
     week = Window.partitionBy("event_type")
-    prior = PATTERN_PRIOR_EVENTS / WEEKDAY_PATTERN_DAYS
     common_factor = F.coalesce(F.try_divide("common", F.avg("common").over(week)), F.lit(1.0))
-    factor = (F.col("own") + prior * common_factor) / (F.avg("own").over(week) + prior)
+    factor = (F.col("own") + PATTERN_PRIOR_EVENTS * common_factor) / (F.avg("own").over(week) + PATTERN_PRIOR_EVENTS)
     return both.select("event_type", "weekday", factor.alias("factor"))
 
 

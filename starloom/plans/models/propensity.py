@@ -15,35 +15,38 @@ from starloom.session import side_by_side, stage
 from starloom.sources.feeds import Feeds
 
 HORIZON_DAYS = 28
-# Counting over a fixed span keeps the features of the training date and of the scoring date comparable.
-LOOKBACK_DAYS = 112
+# All history counts, but fades, which keeps the features of the training date and of the scoring date comparable.
+HALF_LIFE_DAYS = 90
 FEATURES = ("events", "recent_events", "logins", "conversions", "transactions", "clicks", "recent_clicks")
 
 
 def snapshot(users: DataFrame, events: DataFrame, transactions: DataFrame, clicks: DataFrame, as_of: date) -> DataFrame:
     """Return the users registered before ``as_of``, their :data:`FEATURES` then, and if they next ``converted``."""
 
-    def around(rows: DataFrame, time: str, days_ahead: int = 0) -> DataFrame:
-        start, end = (midnight(as_of + timedelta(days)) for days in (-LOOKBACK_DAYS, days_ahead))
-        inside = rows.where((F.col(time) >= start) & (F.col(time) < end))
-        return inside.withColumn("days_ago", F.datediff(F.lit(as_of), day_of(F.col(time))))
+    def until(rows: DataFrame, time: str, days_ahead: int = 0) -> DataFrame:
+        known = rows.where(F.col(time) < midnight(as_of + timedelta(days_ahead)))
+        return known.withColumn("days_ago", F.datediff(F.lit(as_of), day_of(F.col(time))))
+
+    def faded_count(condition: Column) -> Column:
+        weight = F.pow(0.5, F.col("days_ago") / HALF_LIFE_DAYS).cast("decimal(16,15)")
+        return F.sum(F.when(condition, weight)).cast("double")
 
     past, recent = F.col("days_ago") > 0, F.col("days_ago").between(1, HORIZON_DAYS)
     is_conversion = F.col("event_type") == CONVERSION
     from_events = (
-        around(events, "timestamp", HORIZON_DAYS)
+        until(events, "timestamp", HORIZON_DAYS)
         .groupBy("user_id")
         .agg(
-            F.count_if(past).alias("events"),
+            faded_count(past).alias("events"),
             F.count_if(recent).alias("recent_events"),
-            F.count_if(past & (F.col("event_type") == LOGIN)).alias("logins"),
-            F.count_if(past & is_conversion).alias("conversions"),
+            faded_count(past & (F.col("event_type") == LOGIN)).alias("logins"),
+            faded_count(past & is_conversion).alias("conversions"),
             F.bool_or(~past & is_conversion).alias("converted"),
         )
     )
-    paid = around(transactions, "transaction_date").groupBy("user_id").agg(F.count("*").alias("transactions"))
-    clicked = around(clicks, "timestamp").groupBy("client_id")
-    from_clicks = clicked.agg(F.count("*").alias("clicks"), F.count_if(recent).alias("recent_clicks"))
+    paid = until(transactions, "transaction_date").groupBy("user_id").agg(faded_count(past).alias("transactions"))
+    clicked = until(clicks, "timestamp").groupBy("client_id")
+    from_clicks = clicked.agg(faded_count(past).alias("clicks"), F.count_if(recent).alias("recent_clicks"))
     registered = users.where(F.col("register_date") < F.lit(as_of)).select("user_id", "client_id")
     return (
         skew_join(registered, from_clicks, "client_id", "left")

@@ -5,6 +5,7 @@ expectation-maximisation. Ads are then ranked once per taste, and no client is e
 all ads, so the work grows only with the click history.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,28 +14,33 @@ from pyspark.sql import functions as F
 from starloom.functions.nulls import not_null
 from starloom.functions.times import midnight
 from starloom.operators.joins import skew_join
-from starloom.operators.ordering import with_serial
+from starloom.operators.ordering import split_count, with_serial
 from starloom.plans.models import DEFAULT_CUTOFF
-from starloom.session import stage
+from starloom.session import stage, task_count
 from starloom.sources.feeds import Feeds
 
 TASTES = tuple(f"taste_{number}" for number in range(16))
-ITERATIONS = 3
+# The fit ends with the first pass that gains less log-likelihood per click than this.
+TOLERANCE = 0.01
+PLACES_PER_PIECE = 256
 # Each taste starts from this many imagined clicks, shared by overall popularity, so no ad has chance zero.
 PRIOR_CLICKS = 10.0
 # Terms are summed as whole millionths. The order of a sum of doubles could tip a tie from one run to the next.
 _STABLE_SUM = "sum(floor({} * 1e6)) / 1e6"
 
 
-def fit_tastes(history: DataFrame, iterations: int = ITERATIONS) -> tuple[DataFrame, DataFrame]:
+def fit_tastes(history: DataFrame, tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
     """Return each client's share and each ad's chance in every taste, from distinct client and ad pairs."""
     # Clients start in the taste of one of their ads, which already brings like-minded ones together.
     seed = F.min_by(F.pmod(F.xxhash64("ads_id"), F.lit(len(TASTES))), F.xxhash64("client_id", "ads_id"))
     seeded = history.groupBy("client_id").agg(seed.alias("seed"))
     clients = seeded.selectExpr("client_id", *[f"double(seed = {n}) AS {taste}" for n, taste in enumerate(TASTES)])
-    for _ in range(iterations):
+    gain, likelihood = math.inf, -math.inf
+    while gain > tolerance:
         ads = _ad_chances(history, clients)
-        clients = _client_shares(history, ads)
+        clients = stage(_client_shares(history, ads))
+        (reached,) = clients.agg(F.expr(f"coalesce({_STABLE_SUM.format('likelihood')} / sum(ads_clicked), 0)")).first()
+        gain, likelihood = reached - likelihood, reached
     return clients, ads
 
 
@@ -42,7 +48,7 @@ def recommend(history: DataFrame, clients: DataFrame, ads: DataFrame, top: int =
     """Return the ``top`` ads of each client's main taste that the client has not clicked.
 
     A client who has clicked ``n`` ads finds them among the taste's first ``n + top``, so that is all
-    that is looked up.
+    that is looked up. A long stretch is cut into pieces that different tasks look up.
     """
     ad_count = ads.count()
     scored = ads.select("ads_id", F.posexplode(F.array(*TASTES)).alias("taste", "score"))
@@ -50,9 +56,10 @@ def recommend(history: DataFrame, clients: DataFrame, ads: DataFrame, top: int =
     ranking = ranked.select("place", "ads_id", "score")
 
     first_place = (F.array_position(F.array(*TASTES), F.greatest(*TASTES)) - 1) * ad_count
-    places = F.sequence(first_place, first_place + F.least(F.col("ads_clicked") + top, F.lit(ad_count)) - 1)
-    wanted = clients.select("client_id", F.explode(places).alias("place"))
+    places = F.least(F.col("ads_clicked") + top, F.lit(ad_count))
+    wanted = _wanted_places(clients.select("client_id", first_place.alias("first"), places.alias("places")))
     unseen = skew_join(wanted, ranking, "place", costly_left=True).join(history, ["client_id", "ads_id"], "left_anti")
+    # Spark cuts each task's rows to the top ones before this window's shuffle.
     position = F.row_number().over(Window.partitionBy("client_id").orderBy("place"))
     return unseen.select("client_id", position.alias("position"), "ads_id", "score").where(F.col("position") <= top)
 
@@ -64,6 +71,14 @@ def ad_recommendations(spark: SparkSession, source_dir: str, cutoff: date = DEFA
     return recommend(history, *fit_tastes(history))
 
 
+def _wanted_places(stretches: DataFrame) -> DataFrame:
+    """Return a row for each of the ``places`` from ``first`` on."""
+    pieces = split_count(stretches, "places", F.lit(PLACES_PER_PIECE))
+    dealt = pieces.repartition(task_count(stretches.sparkSession), "client_id", "piece")
+    start = F.col("first") + F.col("piece").cast("bigint") * PLACES_PER_PIECE
+    return dealt.select("client_id", F.explode(F.sequence(start, start + F.col("places") - 1)).alias("place"))
+
+
 def _ad_chances(history: DataFrame, clients: DataFrame) -> DataFrame:
     shared = skew_join(history, clients.select("client_id", *TASTES), "client_id")
     clicks = stage(shared.groupBy("ads_id").agg(F.count("*").alias("reach"), *_per_taste(_STABLE_SUM)))
@@ -79,9 +94,9 @@ def _client_shares(history: DataFrame, ads: DataFrame) -> DataFrame:
         .groupBy("client_id")
         .agg(F.count("*").alias("ads_clicked"), *_per_taste(_STABLE_SUM.format("ln({})")))
         .withColumn("best", F.greatest(*TASTES))
-        .select("client_id", "ads_clicked", *_per_taste("exp({} - best)"))
+        .select("client_id", "ads_clicked", "best", *_per_taste("exp({} - best)"))
         .withColumn("total", F.expr(" + ".join(TASTES)))
-        .select("client_id", "ads_clicked", *_per_taste("{} / total"))
+        .select("client_id", "ads_clicked", F.expr("best + ln(total) AS likelihood"), *_per_taste("{} / total"))
     )
 
 

@@ -1,16 +1,18 @@
 """Learned models: accuracy on held-out data, and blindness to everything from the cutoff on."""
 
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.plans.models import DEFAULT_CUTOFF
 from starloom.plans.models.event_volume import daily_event_forecast, flag_unusual_days, forecast_volumes
-from starloom.plans.models.propensity import FEATURES, conversion_propensity, fit_propensity
-from starloom.plans.models.recommendations import ad_recommendations
+from starloom.plans.models.propensity import FEATURES, conversion_propensity, fit_propensity, snapshot
+from starloom.plans.models.recommendations import _wanted_places, ad_recommendations
 from starloom.plans.models.segments import COUNTS, segment_users, user_segments
+from starloom.sources.feeds import Feeds
 from tests import datasets
 from tests.compare import assert_same_rows, rows_of
 
@@ -45,6 +47,29 @@ def test_later_and_undated_rows_change_no_prediction(spark, sample_dir, tmp_path
     assert_same_rows(job(spark, sample_dir).drop(outcome), rows_of(job(spark, past_dir).drop(outcome)))
 
 
+def test_outcomes_are_those_of_the_raw_events(spark, source_dir):
+    days = [DEFAULT_CUTOFF + timedelta(ahead) for ahead in range(28)]
+    later = [event for event in datasets.read(source_dir, "user_events") if day_of(event) in days]
+    converters = {event["user_id"] for event in later if event["event_type"] == "conversion"}
+    volumes = Counter((event["event_type"], day_of(event)) for event in later)
+    scores, forecasts = (rows_of(job(spark, source_dir)) for job in (conversion_propensity, daily_event_forecast))
+    assert {(user in converters, converted) for user, _, converted in scores} == {(True, True), (False, False)}
+    assert forecasts and all(actual == volumes[kind, day] for kind, day, _, actual in forecasts)
+
+
+def test_old_rows_count_in_the_features(spark, tmp_path):
+    long_ago = datetime(2023, 3, 1)
+    source_dir = datasets.write(
+        tmp_path,
+        users=[(1, 5, None, None, None, None, None, date(2020, 1, 1))],
+        user_events=[(1, kind, long_ago, None, long_ago) for kind in ("login", "conversion")],
+        user_transactions=[(1, long_ago.date())],
+        facebook_ads=[(5, "A", None, None, long_ago, long_ago)],
+    )
+    features = snapshot(*Feeds(spark, source_dir).user_tables, DEFAULT_CUTOFF).first()
+    assert [name for name in FEATURES if not features[name]] == ["recent_events", "recent_clicks"]
+
+
 def test_propensity_ranks_converters_first_and_is_calibrated(spark, sample_dir):
     scores = conversion_propensity(spark, sample_dir).toPandas()
     won, lost = (scores.probability[scores.converted == outcome].to_numpy() for outcome in (True, False))
@@ -110,6 +135,29 @@ def test_recommendations_beat_popularity_on_later_clicks(spark, sample_dir):
     assert len(hits) >= 1.3 * baseline
 
 
+def test_clients_who_clicked_thousands_of_ads_get_the_rest_from_several_tasks(spark, tmp_path):
+    clicked = [(client, ad) for client, ads in {1: range(2_997), 2: range(2, 3_000)}.items() for ad in ads]
+    time = datetime(2025, 1, 1)
+    source_dir = datasets.write(tmp_path, facebook_ads=[(c, str(ad), None, None, time, time) for c, ad in clicked])
+    found = ad_recommendations(spark, source_dir).select("client_id", "ads_id")
+    assert_same_rows(found, [(1, "2997"), (1, "2998"), (1, "2999"), (2, "0"), (2, "1")])
+
+    places = _wanted_places(spark.sql("SELECT 1 AS client_id, 7 AS first, 9000 AS places"))
+    rows = rows_of(places.select("place", F.spark_partition_id()))
+    assert sorted(place for place, _ in rows) == list(range(7, 9_007))
+    assert max(Counter(task for _, task in rows).values()) < 4_500
+
+
+def test_old_days_shape_the_weekdays_of_the_forecast(spark):
+    def volume(day: date) -> int:
+        return 9_000 if day.weekday() == 6 and day < date(2024, 9, 1) else 3_000
+
+    counts = [("view", day, volume(day)) for day in (DEFAULT_CUTOFF - timedelta(back) for back in range(1, 600))]
+    rows = rows_of(forecast_volumes(spark.createDataFrame(counts, DAILY_COUNTS), DEFAULT_CUTOFF))
+    by_weekday = {day.weekday(): forecast for _, day, forecast, _ in rows}
+    assert by_weekday[6] > 2 * by_weekday[0]
+
+
 def test_forecast_beats_the_recent_mean(spark, data_dir):
     source_dir = f"{data_dir}/sf0.1"
     events = [event for event in datasets.read(source_dir, "user_events") if is_past(event)]
