@@ -14,7 +14,7 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Return, by name, every public function of ``plans`` and ``streaming`` that takes ``(spark, source_dir)``."""
+    """Return, by name, every public function of ``plans`` and ``streaming`` that needs ``(spark, source_dir)``."""
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming)
@@ -24,11 +24,16 @@ def all_jobs() -> dict[str, Job]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
+        if not name.startswith("_") and _required_parameters(function) == ["spark", "source_dir"]
     }
 
 
 def sql_definition(job: Job) -> str | None:
     """Return the plain SQL, in DuckDB's dialect, that states a job's result, or None if it has none."""
-    definition = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    definition = resources.files(job.__module__.rpartition(".")[0] or __package__) / f"{job.__name__}.sql"
     return definition.read_text(encoding="utf-8") if definition.is_file() else None
+
+
+def _required_parameters(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

@@ -60,6 +60,12 @@ def skew_join(
     return joined.drop(*_SIDES, *_GRID, "_matched")
 
 
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Keep, or with ``left_anti`` drop, the rows that equal a row of ``keys`` in its columns. Null equals null."""
+    key = F.struct(*keys.columns).alias("_key")
+    return skew_join(rows.select("*", key), keys.select(key), "_key", how).drop("_key")
+
+
 def _hot_key_grids(left: DataFrame, right: DataFrame | None, keys: list[str]) -> DataFrame | None:
     """Return the hot keys with the height and width of their grids, or None if there are none.
 

@@ -21,8 +21,8 @@ def with_serial(rows: DataFrame, name: str, order: Sequence[str] = (), start: in
     shuffle. Rows are checkpointed first, so a retried task hands out the same numbers again.
     """
     fixed = _sorted_checkpoint(rows, [F.asc_nulls_last(column) for column in order]) if order else checkpoint(rows)
-    numbered, _ = _number(fixed, name, start)
-    return numbered
+    (sizes,) = _partition_sums(fixed, F.lit(1))
+    return _number(fixed, name, sizes, start)
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
@@ -33,12 +33,16 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 def repeat_with_serial(rows: DataFrame, copies: str, name: str) -> DataFrame:
     """Like :func:`repeat_rows`, with a column in front that numbers the result from 1 without gaps.
 
-    Only the compact rows are checkpointed, and only those with many copies are shuffled.
+    Only the compact rows are checkpointed and counted, and only those with many copies are shuffled.
     """
     fixed, few = checkpoint(rows), F.col(copies) <= COPIES_IN_PLACE
-    light, following = _number(_repeat(fixed.where(few), copies), name, start=1)
-    heavy, _ = _number(_repeat(checkpoint(_spread_pieces(fixed.where(~few), copies)), copies), name, following)
-    return light.unionByName(heavy)
+    light_sizes, heavy_sizes = _partition_sums(fixed, F.when(few, F.col(copies)), F.when(~few, F.col(copies)))
+    light = _number(_repeat(fixed.where(few), copies), name, light_sizes, start=1)
+    if not any(heavy_sizes):
+        return light
+    pieces = checkpoint(_spread_pieces(fixed.where(~few), copies))
+    (sizes,) = _partition_sums(pieces, F.col(copies))
+    return light.unionByName(_number(_repeat(pieces, copies), name, sizes, start=sum(light_sizes) + 1))
 
 
 def split_count(rows: DataFrame, count: str, limit: Column) -> DataFrame:
@@ -90,13 +94,16 @@ def _sorted_checkpoint(rows: DataFrame, order: Sequence[Column | str]) -> DataFr
     return checkpoint(tagged.orderBy(*order, "_origin").drop("_origin"))
 
 
-def _number(rows: DataFrame, name: str, start: int) -> tuple[DataFrame, int]:
-    """Number rows whose partitions are fixed, and return them with the next free number.
+def _partition_sums(rows: DataFrame, *values: Column) -> list[list[int]]:
+    """Return each value's sum in every partition. Only those sums leave the executors."""
+    sums = {place: own for place, *own in rows.groupBy(F.spark_partition_id()).agg(*map(F.sum, values)).collect()}
+    partitions = range(max(sums, default=-1) + 1)
+    return [[sums[place][n] or 0 if place in sums else 0 for place in partitions] for n in range(len(values))]
 
-    Only one count per partition leaves the executors.
-    """
-    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-    firsts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=start)
+
+def _number(rows: DataFrame, name: str, sizes: list[int], start: int) -> DataFrame:
+    """Number rows whose partitions are fixed and have the given sizes."""
+    firsts = accumulate(sizes, initial=start)
     first = F.get(F.expr(f"array({', '.join(f'{number}L' for number in firsts)})"), F.spark_partition_id())
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return rows.select((first + position).alias(name), "*"), start + sum(sizes.values())
+    return rows.select((first + position).alias(name), "*")

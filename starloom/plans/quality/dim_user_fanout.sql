@@ -9,7 +9,7 @@ WITH sizes AS (
 )
 SELECT
     *,
-    greatest(event_rows, 1) * greatest(transaction_rows, 1)
-        * greatest(facebook_rows, 1) * greatest(instagram_rows, 1) AS dim_rows,
+    (greatest(event_rows, 1)::HUGEINT * greatest(transaction_rows, 1)
+        * greatest(facebook_rows, 1) * greatest(instagram_rows, 1))::DECIMAL(38, 0) AS dim_rows,
     dim_rows / sum(dim_rows) OVER () AS dim_share
 FROM sizes

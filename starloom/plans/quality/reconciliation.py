@@ -1,5 +1,8 @@
 """How the warehouse's row counts follow from its sources, worked out without loading it."""
 
+from functools import reduce
+from operator import mul
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,12 @@ FATES = ("unknown_user", "no_type", "no_payload", "invalid_payload", "loaded_eve
 
 def predict_fanout(summary: DataFrame) -> DataFrame:
     """Return the rows and the share that each user of an ``activity_summary`` takes in the user dimension."""
-    dim_rows = F.greatest("event_rows", F.lit(1)) * _copies_per_event()
     counts = ["event_rows", "transaction_rows", "facebook_rows", "instagram_rows"]
+    # One busy user's product can pass 64 bits.
+    dim_rows = reduce(mul, [F.greatest(name, F.lit(1)).cast("decimal(38,0)") for name in counts])
     sizes = stage(summary.select("user_id", *counts, dim_rows.alias("dim_rows")))
-    return sizes.withColumn("dim_share", F.col("dim_rows") / sizes.agg(F.sum("dim_rows")).scalar())
+    total = sizes.agg(F.sum("dim_rows").cast("double")).scalar()
+    return sizes.withColumn("dim_share", F.col("dim_rows").cast("double") / total)
 
 
 def reconcile_daily_events(events: DataFrame, summary: DataFrame) -> DataFrame:

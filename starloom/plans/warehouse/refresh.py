@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.nulls import is_one_of, not_null
 from starloom.functions.times import day_of, midnight
+from starloom.operators.joins import skew_join
 from starloom.operators.ordering import with_serial
 from starloom.plans.warehouse.ad_facts import WEEKLY_KEY, client_weights, event_counts, weekly_ad_fact, weekly_clicks
 from starloom.plans.warehouse.inserts import next_key
 from starloom.plans.warehouse.schema import FACT_WEEKLY_ADS
-from starloom.session import fresh_folder, side_by_side, stage
+from starloom.session import fresh_folder, scratch, side_by_side, stage
 from starloom.sources.feeds import Feeds
 from starloom.sources.tables import Table, TableSpec
 
@@ -31,11 +32,17 @@ DAILY_USER_LEDGER = TableSpec(
     "daily_user_ledger", "event_date date, event_type string, user_id bigint, events bigint, load_number int"
 )
 
-MERGED_WEEKLY_ADS = TableSpec("merged_weekly_ads", f"{FACT_WEEKLY_ADS.columns}, change_type string", "ad_id")
+MERGED_WEEKLY_ADS = TableSpec(
+    "merged_weekly_ads",
+    f"{FACT_WEEKLY_ADS.columns}, first_load int, last_load int",
+    primary_key="ad_id",
+    partition_by="week_start_date",
+)
 CLICK_LEDGER = TableSpec(
-    "click_ledger", "client_id bigint, week_start_date date, ads_id string, device_type string, clicks bigint"
+    "click_ledger",
+    "client_id bigint, week_start_date date, ads_id string, device_type string, clicks bigint, load_number int",
 )
-EVENT_LEDGER = TableSpec("event_ledger", "user_id bigint, events bigint, conversions bigint")
+EVENT_LEDGER = TableSpec("event_ledger", "user_id bigint, events bigint, conversions bigint, load_number int")
 
 
 def daily_user_events(events: DataFrame, users: DataFrame) -> DataFrame:
@@ -73,33 +80,38 @@ def refresh_daily_events(events: DataFrame, users: DataFrame, target: str, load_
 def merge_weekly_ads(clicks: DataFrame, events: DataFrame, users: DataFrame, target: str, load_number: int) -> Table:
     """Merge a batch of clicks and events into the weekly ad fact under ``target``.
 
-    New events raise the weight of old clicks, so any week can change. Stored rows keep their
-    ``ad_id``, new ones continue the sequence, and ``change_type`` tells what this batch did to each.
+    Only the batch's gains are computed, and only the weeks that gain are rewritten. Stored rows keep
+    their ``ad_id`` and new ones continue the sequence. ``first_load`` and ``last_load`` tell which
+    batches inserted and last changed a row.
     """
     spark = clicks.sparkSession
     fact = MERGED_WEEKLY_ADS.at(spark, target)
     if fact.holds(load_number):
         return fact
+
+    def enter(ledger: TableSpec, counts: DataFrame) -> DataFrame:
+        return ledger.at(spark, target).append(counts.withColumn("load_number", F.lit(load_number)), load_number).read()
+
     click_counts = weekly_clicks(clicks).groupBy("client_id", *WEEKLY_KEY).agg(F.sum("clicks").alias("clicks"))
-    all_clicks, all_events = side_by_side(
-        spark,
-        lambda: CLICK_LEDGER.at(spark, target).append(click_counts, load_number).read(),
-        lambda: EVENT_LEDGER.at(spark, target).append(event_counts(events), load_number).read(),
+    ledgers = side_by_side(
+        spark, lambda: enter(CLICK_LEDGER, click_counts), lambda: enter(EVENT_LEDGER, event_counts(events))
     )
-    per_user = all_events.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in ("events", "conversions")])
-    current = weekly_ad_fact(all_clicks, client_weights(users, per_user))
-
-    stored = fact.read().select(F.struct(*WEEKLY_KEY).alias("key"), "ad_id", F.col("total_clicks").alias("before"))
-    change = (
-        F.when(F.col("ad_id").isNull(), "inserted")
-        .when(F.col("before") == F.col("total_clicks"), "unchanged")
-        .otherwise("updated")
-    )
-    # Nulls inside a struct are equal to each other, so keys with a null part find their stored row.
-    matched = current.withColumn("key", F.struct(*WEEKLY_KEY)).join(stored, "key", "left")
-    compared = stage(matched.select("ad_id", *current.columns, change.alias("change_type")))
-    inserted = with_serial(compared.where("ad_id IS NULL").drop("ad_id"), "ad_id", WEEKLY_KEY, next_key(fact))
-    return fact.overwrite(compared.where("ad_id IS NOT NULL").unionByName(inserted), load_number)
+    with scratch(spark):
+        gains = stage(_weekly_gains(*ledgers, users, F.col("load_number") == load_number))
+        weeks = fact.partitions_of(gains)
+        dated = gains.withColumns(dict.fromkeys(("first_load", "last_load"), F.lit(load_number)))
+        merged = stage(
+            fact.read(weeks)
+            .unionByName(dated, allowMissingColumns=True)
+            .groupBy(*WEEKLY_KEY)
+            .agg(
+                *[F.sum(name).alias(name) for name in ("total_clicks", "total_impressions")],
+                *[F.min(name).alias(name) for name in ("ad_id", "first_load")],
+                F.max("last_load").alias("last_load"),
+            )
+        )
+        inserted = with_serial(merged.where("ad_id IS NULL").drop("ad_id"), "ad_id", WEEKLY_KEY, next_key(fact))
+        return fact.overwrite_partitions(merged.where("ad_id IS NOT NULL").unionByName(inserted), weeks, load_number)
 
 
 def daily_events_refresh(
@@ -119,7 +131,29 @@ def fact_weekly_ads_merge(
     feeds, target = Feeds(spark, source_dir), target or fresh_folder(spark, "weekly-ads")
     for load_number, in_batch in _arrival_batches(cutoff).items():
         merge_weekly_ads(feeds.clicks.where(in_batch), feeds.events.where(in_batch), feeds.users, target, load_number)
-    return MERGED_WEEKLY_ADS.at(spark, target).read()
+    change = F.when(F.col("first_load") == load_number, "inserted").when(F.col("last_load") == load_number, "updated")
+    fact = MERGED_WEEKLY_ADS.at(spark, target).read()
+    return fact.withColumn("change_type", change.otherwise("unchanged")).drop("first_load", "last_load")
+
+
+def _weekly_gains(clicks: DataFrame, events: DataFrame, users: DataFrame, in_batch: Column) -> DataFrame:
+    """What a batch in the two ledgers adds: its clicks at today's weight, and older clicks by their gain in weight."""
+    active = users.join(events.where(in_batch), "user_id", "left_semi")
+    clients = stage(clicks.where(in_batch).select("client_id").union(active.select("client_id")).distinct())
+    owners = stage(skew_join(users.select("user_id", "client_id"), clients, "client_id", "left_semi"))
+    their_events = stage(events.join(owners, "user_id", "left_semi"))
+
+    def weights(counts: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in ("events", "conversions")]
+        return client_weights(owners, counts.groupBy("user_id").agg(*totals))
+
+    now, before = side_by_side(
+        users.sparkSession, lambda: weights(their_events), lambda: weights(their_events.where(~in_batch))
+    )
+    compared = now.join(before.select("client_id", F.col("impressions").alias("before")), "client_id")
+    rise = stage(compared.withColumn("impressions", F.expr("impressions - before")).where("impressions > 0"))
+    reweighed = skew_join(clicks.where(~in_batch), rise, "client_id", "left_semi")
+    return weekly_ad_fact(clicks.where(in_batch), now).unionByName(weekly_ad_fact(reweighed, rise))
 
 
 def _arrival_batches(cutoff: date) -> dict[int, Column]:

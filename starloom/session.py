@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LIGHT_TASK_BYTES = 32 * 1024 * 1024
 
+# The folders that stage() and checkpoint() have made within the innermost scratch() block.
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def get_session(app_name: str = "starloom") -> SparkSession:
     """Return the running session, or start one from the settings given to ``spark-submit``."""
@@ -40,21 +45,40 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the stages and checkpoints that are made inside the block when it ends, and nothing else.
+
+    Put it around work whose result is stored in a table; a DataFrame that reads a stage dies with it.
+    """
+    folders: list[str] = []
+    outer = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, folders):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, fixing their partitions and their order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    fixed = rows.checkpoint()
+    _scratch_folders.get([]).append(fixed._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return fixed
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder as Parquet.
+def stage(rows: DataFrame, options: Mapping[str, Any] | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder as Parquet, written with ``options``.
 
     Unlike a checkpoint, the result has a measured size, which decides whether it is broadcast, and
     its readers pay only for the columns they use.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "stage")
-    rows.write.parquet(path)
+    _scratch_folders.get([]).append(path)
+    rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -89,7 +113,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     Returns their results in order. If one fails, the others still finish before its error is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

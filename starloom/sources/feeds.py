@@ -1,8 +1,10 @@
 """The raw tables that jobs start from, read with declared schemas."""
 
+from collections.abc import Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.stacking import stack
@@ -24,6 +26,13 @@ SCHEMAS = {
     "geocode_responses": "response_id bigint, query string, body string",
     "shapes": "shape_id bigint, kind string, a string, b string, h string",
 }
+# Values that no source holds, which a stream is given in place of a column that a file lacks.
+_ABSENT = {
+    "bigint": "-9223372036854775601L",
+    "string": "'absent 5f0c2b7e-91d4-4a63-b8ce-27d1a9e4f350'",
+    "date": "DATE '9999-11-23'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-11-23 07:13:19.000029'",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -98,6 +107,17 @@ class Feeds:
         return self.read("geocode_responses")
 
 
+class GivenFeeds(Feeds):
+    """The same tables from DataFrames, by name."""
+
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        super().__init__(next(iter(tables.values())).sparkSession, "")
+        self.tables = tables
+
+    def read(self, name: str) -> DataFrame:
+        return conform(self.tables[name], name)
+
+
 class StreamingFeeds(Feeds):
     """The same tables as streams of the files that arrive in them."""
 
@@ -106,6 +126,18 @@ class StreamingFeeds(Feeds):
         self.options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
     def read(self, name: str) -> DataFrame:
+        """Follow a table. A file that lacks a column fails its batch, so the stream stops without consuming it.
+
+        Spark fills a missing column with the default that the schema declares for it. Declaring a
+        value that no source holds tells such a column from one of nulls, file by file.
+        """
+        schema, faults = StructType.fromDDL(SCHEMAS[name]), []
+        for field in schema:
+            field.metadata = {"EXISTS_DEFAULT": (absent := _ABSENT[field.dataType.simpleString()])}
+            faults.append(F.when(F.col(field.name) == F.expr(absent), f"{name}: {field.name} is missing in "))
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**self.options).parquet(pattern)
+        rows = self.spark.readStream.schema(schema).options(**self.options).parquet(pattern)
+        fault = F.concat(F.coalesce(*faults), F.col("_metadata.file_path"))
+        checked = rows.where(F.assert_true(fault.isNull(), fault).isNull())
+        return checked.select(*[F.col(column).alias(column, metadata={"checked": True}) for column in schema.names])

@@ -1,12 +1,15 @@
-"""Typed Parquet tables that are loaded by write, audit, publish.
+"""Ordinary Parquet tables that are loaded by write, audit, publish.
 
-Every load goes to a new folder, is checked there, and only then is named in a new version of the
-table's folder list. Readers never see a stopped or refused load, and no file is ever overwritten
-or removed. A table takes one writer at a time.
+A table's folder holds just its published rows, so any Parquet reader can open it, and each load
+registers it in Spark's catalog. A load is written and checked under ``_state`` beside that folder,
+and only then renamed into it. What it replaces is kept under ``_state`` too. One job at a time may
+use a table while it is being loaded.
 """
 
 import logging
+import re
 import uuid
+import zlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.constraints import require_primary_key
+from starloom.operators.joins import matching
 from starloom.session import fits_tasks
 from starloom.sources.versions import VersionLog
 
@@ -38,11 +42,17 @@ class TableExists(RuntimeError):
     """A table that was to be created is already there."""
 
 
+def database_of(folder: str) -> str:
+    """Return the catalog database of the tables in ``folder``: its last name, and a checksum of its path."""
+    path = str(folder).rstrip("/")
+    return f"{re.sub('[^a-z0-9]+', '_', path.rpartition('/')[2].lower())}_{zlib.crc32(path.encode()):08x}"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, its columns as DDL, its integer key, and the date or integer column that partitions it.
 
-    ``large_rows`` marks a table whose single rows can take megabytes.
+    ``large_rows`` marks a table whose single rows can take megabytes. ``suffix`` ends its folder's name.
     """
 
     name: str
@@ -50,33 +60,44 @@ class TableSpec:
     primary_key: str | None = None
     partition_by: str | None = None
     large_rows: bool = False
+    suffix: str = ""
 
     def at(self, spark: SparkSession, folder: str) -> "Table":
         """Open the table inside ``folder``, whether or not it exists yet."""
-        return Table(spark, f"{folder}/{self.name}", self)
+        return Table(spark, str(folder).rstrip("/"), self)
+
+
+@dataclass(frozen=True)
+class Load:
+    """Rows that are written but not yet published, and the files or partitions that they replace (None: all)."""
+
+    folder: str
+    replaced: list[str] | None
 
 
 class Table:
-    """A stored table, as it stood when it was opened plus the loads made through this object.
+    """A stored table at ``path``, which the catalog knows as ``name``.
 
     A load may carry a ``batch`` number, which is published together with its rows. A load whose number
     the table already holds is skipped, which makes repeating it after a stop harmless. An ``audit``
     sees the table as it would be after the load, and refuses the load by raising.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark = spark
-        self.path = path
-        self.spec = spec
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
+        self.spark, self.spec = spark, spec
         self.schema: StructType = StructType.fromDDL(spec.columns)
-        self._versions = VersionLog(spark, path)
+        self._root, self._own = folder, f"{spec.name}{spec.suffix}"
+        self._log = VersionLog(spark, folder, spec.name)
+        self.name = f"{database_of(folder)}.{spec.name}"
+        self.path, self.state_path = f"{folder}/{self._own}", f"{folder}/{self._log.folder}"
+        self.write_options = _SMALL_ROW_GROUPS if spec.large_rows else {}
 
     def exists(self) -> bool:
-        return self._versions.latest is not None
+        return self._log.exists(self._own)
 
     def holds(self, batch: Batch) -> bool:
         """Whether a load with this number has been published."""
-        return batch is not None and any(first <= batch <= last for first, last in self._listed("batches"))
+        return batch is not None and any(first <= batch <= last for first, last in self._batches())
 
     def require_absent(self) -> None:
         if self.exists():
@@ -84,7 +105,9 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Return the published rows, or those of some partitions. A table not yet created has none."""
-        return self._scan(self._listed("folders") if partitions is None else self._folders_of(partitions))
+        if partitions is None:
+            return self._scan(self._own, [""] if self.exists() else [])
+        return self._scan(self._own, self._folders_of(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """Return the partitions that ``rows`` fall in."""
@@ -97,57 +120,86 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch = None, audit: Audit = None) -> "Table":
         """Add ``rows``, creating the table if it is absent."""
-        return self._load(rows, self._listed("folders"), batch, audit)
+        return self._load(rows, [], batch, audit)
 
     def overwrite(self, rows: DataFrame, batch: Batch = None, audit: Audit = None) -> "Table":
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._load(rows, [], batch, audit)
+        return self._load(rows, None, batch, audit)
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Iterable[Partition], batch: Batch = None) -> "Table":
         """Put ``rows`` in the place of the given partitions, leaving the files of all others as they are."""
-        replaced = set(self._folders_of(partitions))
-        return self._load(rows, [folder for folder in self._listed("folders") if folder not in replaced], batch, None)
+        return self._load(rows, self._folders_of(partitions), batch, None)
 
     def compact(self) -> "Table":
         """Rewrite the many small loads that a stream leaves as one. The batches stay on record."""
         return self.overwrite(self.read())
 
-    def unused_folders(self) -> list[str]:
-        """Return the superseded, refused and stopped loads, which may be removed while no job uses the table."""
-        written = self._versions.subfolders("data")
-        if self.spec.partition_by:
-            written = [partition for load in written for partition in self._versions.subfolders(load)]
-        return [f"{self.path}/{folder}" for folder in sorted(set(written) - set(self._listed("folders")))]
+    def prepare_replacement(self, keys: DataFrame, rows: DataFrame | None = None) -> Load:
+        """Prepare to remove the rows that match ``keys`` from a table without partitions, and to add ``rows``.
 
-    def _load(self, rows: DataFrame, kept: list[str], batch: Batch, audit: Audit) -> "Table":
-        if self.holds(batch):
-            logger.info("%s already holds batch %s", self.path, batch)
-            return self
-        folders = kept + self._write(rows)
+        Only the files that hold a match are rewritten.
+        """
+        located = self.read().select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
+        files = [name for (name,) in matching(located, keys).select("_file").distinct().collect()]
+        neighbours = matching(self._scan(self._own, files), keys, "left_anti")
+        return self.prepare(neighbours if rows is None else neighbours.unionByName(rows), files)
+
+    def prepare(self, rows: DataFrame, replaced: list[str] | None, audit: Audit = None) -> Load:
+        """Write and check a load. Preparing several before publishing any lets one refusal block them all."""
+        load = Load(self._write(rows), replaced if self.exists() else None)
         if self.spec.primary_key:
-            require_primary_key(self._scan(folders), self.spec.primary_key)
+            require_primary_key(self.preview(load), self.spec.primary_key)
         if audit:
-            audit(self._scan(folders))
-        self._versions.publish({"folders": folders, "batches": self._batches_with(batch)})
-        logger.info("Published version %d of %s", self._versions.count, self.path)
+            audit(self.preview(load))
+        return load
+
+    def preview(self, load: Load) -> DataFrame:
+        """Return the table as it will be once ``load`` is published."""
+        kept = [] if load.replaced is None else sorted(set(self._log.entries(self._own)) - set(load.replaced))
+        written = self._scan(load.folder, [""])
+        return self._scan(self._own, kept).union(written) if kept else written
+
+    def publish(self, load: Load, batch: Batch = None) -> "Table":
+        superseded = f"{load.folder}-replaced"
+        if load.replaced is None:
+            moves = [(self._own, superseded)] * self.exists() + [(load.folder, self._own)]
+        else:
+            moves = [(f"{self._own}/{part}", f"{superseded}/{part}") for part in load.replaced]
+            moves += [(f"{load.folder}/{part}", f"{self._own}/{part}") for part in self._new_parts(load)]
+        self._log.publish({"batches": self._batches_with(batch)}, moves)
+        self.register()
+        logger.info("Published version %d of %s as %s", self._log.number, self.path, self.name)
         return self
 
-    def _batches_with(self, batch: Batch) -> list[list[int]]:
-        """The published batch numbers and this one, as ranges, so that a stream's record stays short."""
-        ranges = self._listed("batches")
-        if batch is None:
-            return ranges
-        if ranges and ranges[-1][1] == batch - 1:
-            return [*ranges[:-1], [ranges[-1][0], batch]]
-        return [*ranges, [batch, batch]]
+    def register(self) -> None:
+        """Enter the table in Spark's catalog as an external table, or bring its entry up to date."""
+        spark, catalog = self.spark, self.spark.catalog
+        if catalog.tableExists(self.name) and set(spark.table(self.name).columns) != set(self.schema.names):
+            spark.sql(f"DROP TABLE {self.name}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database_of(self._root)} LOCATION {self._log.location('')!r}")
+        partitioned = f"PARTITIONED BY ({self.spec.partition_by})" if self.spec.partition_by else ""
+        layout = f"({self.spec.columns}) USING parquet {partitioned} LOCATION {self._log.location(self._own)!r}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {layout}")
+        spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS" if partitioned else f"REFRESH TABLE {self.name}")
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"data/load_id=x{uuid.uuid4().hex}"
+    def unused_folders(self) -> list[str]:
+        """Return the replaced, refused and stopped loads, which may be removed while no job uses the table."""
+        loads = (f"{self._log.folder}/loads/{name}" for name in self._log.entries(f"{self._log.folder}/loads"))
+        return sorted(f"{self._root}/{load}" for load in loads if self._log.entries(load))
+
+    def _load(self, rows: DataFrame, replaced: list[str] | None, batch: Batch, audit: Audit) -> "Table":
+        if self.holds(batch):
+            logger.info("%s already holds batch %s", self.path, batch)
+            return self
+        return self.publish(self.prepare(rows, replaced, audit), batch)
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"{self._log.folder}/loads/{uuid.uuid4().hex}"
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         column = self.spec.partition_by
         writer = self._by_partition(typed).write.partitionBy(column) if column else typed.write
-        writer.options(**(_SMALL_ROW_GROUPS if self.spec.large_rows else {})).parquet(f"{self.path}/{folder}")
-        return self._versions.subfolders(folder) if column else [folder]
+        writer.options(**self.write_options).parquet(f"{self._root}/{folder}")
+        return folder
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that a small partition gets one file and a large one many tasks."""
@@ -156,16 +208,33 @@ class Table:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, self.spec.partition_by)
         return rows.hint("rebalance", self.spec.partition_by)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _new_parts(self, load: Load) -> Iterable[str]:
+        """The load's files and partitions. A partition that the table keeps gets its new files one by one."""
+        for part in self._log.entries(load.folder):
+            if part in load.replaced or not self._log.exists(f"{self._own}/{part}"):
+                yield part
+            else:
+                yield from (f"{part}/{name}" for name in self._log.entries(f"{load.folder}/{part}"))
+
+    def _scan(self, folder: str, parts: list[str]) -> DataFrame:
+        if not parts:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).where(F.lit(False)).select(*nulls)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self._root}/{folder}")
+        return reader.parquet(*[f"{self._root}/{folder}/{part}" for part in parts]).select(*self.schema.names)
 
     def _folders_of(self, partitions: Iterable[Partition]) -> list[str]:
         names = {f"{self.spec.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return [folder for folder in self._listed("folders") if folder.rpartition("/")[2] in names]
+        return sorted(name for name in names if self._log.exists(f"{self._own}/{name}"))
 
-    def _listed(self, field: str) -> list:
-        return self._versions.latest[field] if self._versions.latest else []
+    def _batches(self) -> list[list[int]]:
+        return self._log.latest["batches"] if self._log.latest else []
+
+    def _batches_with(self, batch: Batch) -> list[list[int]]:
+        """The published batch numbers and this one, as ranges, so that a stream's record stays short."""
+        ranges = self._batches()
+        if batch is None:
+            return ranges
+        if ranges and ranges[-1][1] == batch - 1:
+            return [*ranges[:-1], [ranges[-1][0], batch]]
+        return [*ranges, [batch, batch]]

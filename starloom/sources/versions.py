@@ -1,53 +1,82 @@
-"""Numbered JSON records in a folder of any Hadoop file system, each appearing whole or not at all."""
+"""The publish step: a numbered record, and the renames that it stands for, on any Hadoop file system."""
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+Move = tuple[str, str]
+
 
 class ConcurrentWrite(RuntimeError):
     """Someone else published a version since this writer looked."""
 
 
 class VersionLog:
-    """The versions under ``path``: their ``count``, and the ``latest`` one or None."""
+    """The records of ``name`` under ``root``: the ``number`` of the newest, and that ``latest`` record or None.
+
+    A record is stored before its renames are made, and marked as done after them. Opening the log
+    finishes the renames of a job that stopped in between. All other paths are relative to ``root``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.root, self.folder = root, f"_state/{name}"
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.count = len(self._files.globStatus(self._at("_versions/*.json")))
-        self.latest: dict | None = self._read(self.count) if self.count else None
-
-    def publish(self, record: dict) -> None:
-        """Add the next version by renaming a finished file into place."""
-        draft, final = self._at(f"_draft-{uuid.uuid4().hex}.json"), self._version(self.count + 1)
-        stream = self._files.create(draft, False)
+        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        newest = max(self.entries(f"{self.folder}/versions"), default=None)
+        self.number = int(newest.partition(".")[0]) if newest else 0
+        self.latest: dict | None = self._read(f"{self.folder}/versions/{newest}") if newest else None
+        if newest and newest.endswith(".pending"):
+            self._finish()
+
+    def publish(self, record: dict, moves: Sequence[Move] = ()) -> None:
+        """Add the next record, and then rename each source to its destination."""
+        record, draft = record | {"moves": moves}, f"{self.folder}/draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        self._files.mkdirs(final.getParent())
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise ConcurrentWrite(f"{self.path} was changed by another writer.")
-        self.count += 1
-        self.latest = record
-
-    def subfolders(self, folder: str) -> list[str]:
-        """Return the folders directly inside ``folder``. All names are relative to ``path``."""
-        entries = self._files.globStatus(self._at(f"{folder}/*"))
-        return [f"{folder}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory()]
-
-    def _read(self, number: int) -> dict:
-        stream = self._files.open(self._version(number))
+        following = self._record(self.number + 1)
+        if self.exists(f"{following}.json") or not self._move(draft, f"{following}.pending"):
+            raise ConcurrentWrite(f"{self.root}/{self.folder} was changed by another writer.")
+        self.number, self.latest = self.number + 1, record
+        self._finish()
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._at(path))
+
+    def location(self, path: str) -> str:
+        """Return the absolute address of ``path``."""
+        return self._files.makeQualified(self._at(path)).toString()
+
+    def entries(self, folder: str) -> list[str]:
+        """Return the names in ``folder`` that Spark would not hide."""
+        found = self._files.listStatus(self._at(folder)) if self.exists(folder) else []
+        return [name for name in (entry.getPath().getName() for entry in found) if not name.startswith(("_", "."))]
+
+    def _finish(self) -> None:
+        for source, destination in self.latest["moves"]:
+            if not self._move(source, destination) and not self.exists(destination):
+                raise OSError(f"Cannot move {source} to {destination} in {self.root}.")
+        self._move(f"{self._record(self.number)}.pending", f"{self._record(self.number)}.json")
+
+    def _move(self, source: str, destination: str) -> bool:
+        """Rename, unless the destination exists."""
+        place = self._at(destination)
+        self._files.mkdirs(place.getParent())
+        return not self._files.exists(place) and self._files.rename(self._at(source), place)
+
+    def _read(self, path: str) -> dict:
+        stream = self._files.open(self._at(path))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def _version(self, number: int):
-        return self._at(f"_versions/{number:010d}.json")
+    def _record(self, number: int) -> str:
+        return f"{self.folder}/versions/{number:010d}"
 
-    def _at(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    def _at(self, path: str):
+        return self._hadoop_path(f"{self.root}/{path}")

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.nulls import not_null
-from starloom.functions.times import week_start
+from starloom.functions.times import day_of, days_through
+from starloom.operators.joins import skew_join
 from starloom.operators.temporal import merge_runs
 from starloom.plans.warehouse.ad_facts import WEEKLY_KEY, client_weights, event_counts, weekly_ad_fact, weekly_clicks
 from starloom.plans.warehouse.dimensions import ad_dimension
 from starloom.plans.warehouse.schema import DIM_ADS
-from starloom.session import fresh_folder
+from starloom.session import fresh_folder, scratch, stage
 from starloom.sources.feeds import Feeds, StreamingFeeds
 from starloom.sources.tables import TableSpec
 from starloom.streaming.runner import batch_writer, drain, merge_partitions
@@ -25,18 +26,20 @@ WEEKLY_AD_TOTALS = TableSpec(
     "week_start_date date, ads_id string, device_type string, total_clicks bigint, total_impressions bigint",
     partition_by="week_start_date",
 )
+# A run lies in the partition of its day. The few that pass midnight have no day.
 CLICK_RUNS = TableSpec(
     "click_runs",
     "client_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, total_clicks bigint, "
-    "facebook_clicks bigint, end_week date",
-    partition_by="end_week",
+    "facebook_clicks bigint, day date",
+    partition_by="day",
 )
 
 
 def ad_dimension_writer(clicks: DataFrame, target: str) -> DataStreamWriter:
     """Append clicks to ``dim_ads`` through Spark's file sink, whose own log makes each batch count once."""
+    table = DIM_ADS.at(clicks.sparkSession, target)
     writer = ad_dimension(clicks).writeStream.format("parquet")
-    return writer.options(path=f"{target}/{DIM_ADS.name}", checkpointLocation=f"{target}/{DIM_ADS.name}/_checkpoint")
+    return writer.options(path=table.path, checkpointLocation=f"{table.state_path}/checkpoint")
 
 
 def weekly_ads_writer(clicks: DataFrame, users: DataFrame, events: DataFrame, target: str) -> DataStreamWriter:
@@ -56,8 +59,8 @@ def weekly_ads_writer(clicks: DataFrame, users: DataFrame, events: DataFrame, ta
 def click_runs_writer(clicks: DataFrame, target: str, gap: timedelta = BURST_GAP) -> DataStreamWriter:
     """Keep each client's runs of clicks with pauses of at most ``gap``. Short runs are kept too, as they may grow.
 
-    A click can only extend or unite runs that end no more than ``gap`` before it. Runs are stored by
-    the week of their end, so a batch rewrites the weeks from its earliest click on and no others.
+    A batch is merged with just its own clients' runs, from the days within ``gap`` of its clicks.
+    Only the days on which a run really changes are rewritten.
     """
     table = CLICK_RUNS.at(clicks.sparkSession, target)
     moments = clicks.where(not_null("client_id", "timestamp")).select(
@@ -68,15 +71,25 @@ def click_runs_writer(clicks: DataFrame, target: str, gap: timedelta = BURST_GAP
         (F.col("platform") == "facebook").cast("int").alias("facebook_clicks"),
     )
 
+    def merged(spans: DataFrame) -> DataFrame:
+        first_day, last_day = (day_of(F.col(bound)) for bound in ("started_at", "ended_at"))
+        runs = merge_runs(spans, ["client_id"], gap, ["total_clicks", "facebook_clicks"]).drop("run_number")
+        return runs.withColumn("day", F.when(first_day == last_day, first_day))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        reachable, weeks = table.read(), []
-        if table.exists():
-            first_week = batch.agg(week_start(F.min("started_at") - gap)).first()[0]
-            reachable = reachable.where(F.col("end_week") >= F.lit(first_week))
-            weeks = table.partitions_of(reachable)
-        spans = batch.unionByName(reachable.drop("end_week"))
-        runs = merge_runs(spans, ["client_id"], gap, ["total_clicks", "facebook_clicks"])
-        table.overwrite_partitions(runs.withColumn("end_week", week_start(F.col("ended_at"))), weeks, batch_id)
+        if not table.exists():
+            table.append(merged(batch), batch_id)
+            return
+        batch = stage(batch)
+        near = days_through(day_of(F.col("started_at") - gap), day_of(F.col("started_at") + gap))
+        nearby = table.read([None, *table.partitions_of(batch.select(F.explode(near).alias("day")))])
+        before = stage(skew_join(nearby, stage(batch.select("client_id").distinct()), "client_id", "left_semi"))
+        after = stage(merged(batch.unionByName(before.drop("day"))))
+        # A run that a batch touches gains clicks, so these columns tell whether it is still the same.
+        run = ["client_id", "started_at", "total_clicks"]
+        gone, new = before.join(after, run, "left_anti"), after.join(before, run, "left_anti")
+        days = table.partitions_of(gone)
+        table.overwrite_partitions(table.read(days).join(gone, run, "left_anti").unionByName(new), days, batch_id)
 
     return batch_writer(moments, table, apply)
 
@@ -91,7 +104,8 @@ def stream_dim_ads(spark: SparkSession, source_dir: str, target: str | None = No
 def stream_weekly_ads(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Keep the weekly ad fact current from the click streams."""
     feeds, target = Feeds(spark, source_dir), target or fresh_folder(spark, "stream")
-    drain(weekly_ads_writer(StreamingFeeds(spark, source_dir).clicks, feeds.users, feeds.events, target))
+    with scratch(spark):
+        drain(weekly_ads_writer(StreamingFeeds(spark, source_dir).clicks, feeds.users, feeds.events, target))
     return WEEKLY_AD_TOTALS.at(spark, target).read()
 
 
@@ -99,4 +113,4 @@ def stream_click_bursts(spark: SparkSession, source_dir: str, target: str | None
     """Spot likely robots: runs of five or more clicks by one client, each within a minute of the last."""
     target = target or fresh_folder(spark, "stream")
     drain(click_runs_writer(StreamingFeeds(spark, source_dir).clicks, target))
-    return CLICK_RUNS.at(spark, target).read().where(F.col("total_clicks") >= BURST_CLICKS).drop("end_week")
+    return CLICK_RUNS.at(spark, target).read().where(F.col("total_clicks") >= BURST_CLICKS).drop("day")

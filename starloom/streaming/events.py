@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.nulls import not_null
-from starloom.functions.times import month_start, week_start
+from starloom.functions.times import day_of, month_start
 from starloom.plans.vocabulary import LOGIN
 from starloom.plans.warehouse.refresh import daily_user_events
 from starloom.session import fresh_folder, stage
@@ -14,7 +14,7 @@ from starloom.sources.tables import TableSpec
 from starloom.streaming.runner import batch_writer, drain, merge_partitions
 
 EVENT_IDENTITY = ("user_id", "event_type", "timestamp", "event_data")
-BATCHES_PER_REWRITE = 50
+USER_BUCKETS = 16
 
 DAILY_EVENT_COUNTS = TableSpec(
     "daily_event_counts",
@@ -24,12 +24,13 @@ DAILY_EVENT_COUNTS = TableSpec(
 USER_ACTIVITY = TableSpec(
     "user_activity",
     "user_id bigint, total_events bigint, last_login timestamp_ntz, last_event_at timestamp_ntz, "
-    "last_event_type string",
+    "last_event_type string, bucket int",
+    partition_by="bucket",
 )
 UNIQUE_EVENTS = TableSpec(
     "unique_events",
-    "user_id bigint, event_type string, timestamp timestamp_ntz, event_data string, week date",
-    partition_by="week",
+    "user_id bigint, event_type string, timestamp timestamp_ntz, event_data string, event_hash bigint, day date",
+    partition_by="day",
 )
 
 
@@ -49,60 +50,58 @@ def daily_events_writer(events: DataFrame, users: DataFrame, target: str) -> Dat
     return batch_writer(events, table, apply)
 
 
-def user_activity_writer(
-    events: DataFrame, target: str, batches_per_rewrite: int = BATCHES_PER_REWRITE
-) -> DataStreamWriter:
-    """Aggregate the stream per user, and upsert the users that each batch changes.
+def user_activity_writer(events: DataFrame, target: str, buckets: int = USER_BUCKETS) -> DataStreamWriter:
+    """Upsert each batch's users into a table that always holds one row per user.
 
-    Any batch has users all over the table, so replacing their rows in place would rewrite all of it.
-    Instead their new rows are appended, :func:`current_activity` picks each user's newest, and every
-    so often the superseded ones are left behind in one rewrite.
-
-    The state is one small row per user. With very many users, choose the RocksDB state store.
+    Users are hashed into ``buckets`` partitions, a number that must stay the same for a table. A batch
+    rewrites the buckets of its own users.
     """
     table = USER_ACTIVITY.at(events.sparkSession, target)
     time = F.col("timestamp")
-    latest = F.max(F.when(time.isNotNull(), F.struct("timestamp", "event_type")))
-    activity = (
-        events.where(not_null("user_id"))
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("total_events"),
-            F.max(F.when(F.col("event_type") == LOGIN, time)).alias("last_login"),
-            latest["timestamp"].alias("last_event_at"),
-            latest["event_type"].alias("last_event_type"),
-        )
+    activity = events.where(not_null("user_id")).select(
+        "user_id",
+        F.lit(1).alias("total_events"),
+        F.when(F.col("event_type") == LOGIN, time).alias("last_login"),
+        time.alias("last_event_at"),
+        F.when(time.isNotNull(), F.col("event_type")).alias("last_event_type"),
+        F.pmod(F.hash("user_id"), F.lit(buckets)).alias("bucket"),
     )
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if (batch_id + 1) % batches_per_rewrite:
-            table.append(changed, batch_id)
-        else:
-            table.overwrite(current_activity(table.read().unionByName(changed)), batch_id)
-
-    return batch_writer(activity, table, upsert)
+    def combine(rows: DataFrame) -> DataFrame:
+        combined = rows.groupBy("user_id", "bucket").agg(
+            F.sum("total_events").alias("total_events"),
+            F.max("last_login").alias("last_login"),
+            F.max(F.struct("last_event_at", "last_event_type")).alias("latest"),
+        )
+        return combined.select("*", "latest.*").drop("latest")
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_partitions(table, combine(batch), combine, batch_id)
 
-def current_activity(stored: DataFrame) -> DataFrame:
-    """Return each user's newest row of the activity table, which is the one with the most events."""
-    return stored.groupBy("user_id").agg(F.max_by(F.struct("*"), "total_events").alias("row")).select("row.*")
+    return batch_writer(activity, table, upsert)
 
 
 def unique_events_writer(events: DataFrame, target: str) -> DataStreamWriter:
-    """Append the events that are not stored yet. A repeat has the same time, so only its week is searched."""
+    """Append the events that are not stored yet.
+
+    A repeat has the same time, so only its day is searched, and at first only in a column of hashes.
+    Stored payloads are read, and compared exactly, just on the days where a hash is found.
+    """
     table = UNIQUE_EVENTS.at(events.sparkSession, target)
+    event = F.struct(*EVENT_IDENTITY).alias("event")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct()
         if table.exists():
-            fresh = stage(fresh).withColumn("event", F.struct(*EVENT_IDENTITY))
-            stored = table.read(table.partitions_of(fresh)).select(F.struct(*EVENT_IDENTITY).alias("event"))
-            # Picking out the repeats first lets a small batch be broadcast, so that stored weeks are only scanned.
-            repeats = stored.join(fresh.select("event"), "event", "left_semi")
-            fresh = fresh.join(repeats, "event", "left_anti")
+            fresh = stage(fresh)
+            stored = table.read(table.partitions_of(fresh)).select("event_hash", "day")
+            hits = stage(stored.join(fresh.select("event_hash"), "event_hash", "left_semi"))
+            suspects = table.read(table.partitions_of(hits)).join(hits, "event_hash", "left_semi")
+            fresh = fresh.select("*", event).join(suspects.select(event), "event", "left_anti")
         table.append(fresh, batch_id)
 
-    return batch_writer(events.select(*EVENT_IDENTITY, week_start(F.col("timestamp")).alias("week")), table, apply)
+    placed = {"event_hash": F.xxhash64(*EVENT_IDENTITY), "day": day_of(F.col("timestamp"))}
+    return batch_writer(events.select(*EVENT_IDENTITY).withColumns(placed), table, apply)
 
 
 def stream_daily_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -116,11 +115,11 @@ def stream_user_activity(spark: SparkSession, source_dir: str, target: str | Non
     """Keep each user's event count, last login and latest event current."""
     target = target or fresh_folder(spark, "stream")
     drain(user_activity_writer(StreamingFeeds(spark, source_dir).events, target))
-    return current_activity(USER_ACTIVITY.at(spark, target).read())
+    return USER_ACTIVITY.at(spark, target).read().drop("bucket")
 
 
 def stream_event_dedup(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store each event once, however long after the first delivery a second one comes."""
     target = target or fresh_folder(spark, "stream")
     drain(unique_events_writer(StreamingFeeds(spark, source_dir).events, target))
-    return UNIQUE_EVENTS.at(spark, target).read().drop("week")
+    return UNIQUE_EVENTS.at(spark, target).read().drop("event_hash", "day")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.plans.ingestion.countries import COUNTRY, append_countries
 from starloom.plans.ingestion.geocoding import latest_answers
 from starloom.plans.ingestion.scraping import REJECTED_ROWS, TABLE_CLASS, population_rows
-from starloom.session import fresh_folder, stage
+from starloom.session import fresh_folder, scratch, stage
 from starloom.sources.feeds import Feeds, StreamingFeeds
 from starloom.sources.tables import TableSpec
 from starloom.streaming.runner import batch_writer, drain
@@ -33,5 +33,6 @@ def stream_country_ingest(
     """Scrape and geocode each arriving page, storing each of its rows exactly once."""
     target = target or fresh_folder(spark, "stream")
     pages, responses = StreamingFeeds(spark, source_dir).pages, Feeds(spark, source_dir).responses
-    drain(countries_writer(pages, responses, target, css_class))
+    with scratch(spark):
+        drain(countries_writer(pages, responses, target, css_class))
     return COUNTRY_ROWS.at(spark, target).read()

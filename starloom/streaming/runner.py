@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.session import stage
+from starloom.session import scratch, stage
 from starloom.sources.tables import Table
 
 
@@ -14,17 +14,15 @@ def batch_writer(stream: DataFrame, table: Table, apply: Callable[[DataFrame, in
 
     Spark replays the last batch after a stop. ``apply`` must end with a load of ``table`` numbered
     ``batch_id``, and number its other loads likewise; each batch then takes effect exactly once.
+    Whatever it stages is removed when the batch ends.
     """
 
     def apply_once(rows: DataFrame, batch_id: int) -> None:
-        if table.holds(batch_id):
-            # Stateful operators commit only if their batch is read to the end.
-            rows.write.format("noop").mode("append").save()
-        else:
-            apply(rows, batch_id)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
-    return writer.option("checkpointLocation", f"{table.path}/_checkpoint")
+        if not table.holds(batch_id):
+            with scratch(table.spark):
+                apply(rows, batch_id)
+
+    return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{table.state_path}/checkpoint")
 
 
 def merge_partitions(

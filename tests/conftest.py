@@ -1,6 +1,7 @@
 """The Spark session and the data sets that all tests share."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -37,8 +38,18 @@ def cluster_plans(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def new_scratch(spark):
+    """A function that lists the files which the shared folder has gained since the test began."""
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(folder.rglob("*"))
+    return lambda: [path for path in folder.rglob("*") if path not in earlier and path.is_file()]
+
+
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -15,10 +15,10 @@ class Stop(Exception):
 def stop_before_publishing(spec: TableSpec):
     publish = VersionLog.publish
 
-    def publish_unless_stopped(log: VersionLog, record: dict) -> None:
-        if log.path.endswith(f"/{spec.name}"):
+    def publish_unless_stopped(log: VersionLog, *arguments) -> None:
+        if log.folder.endswith(f"/{spec.name}"):
             raise Stop("stopped by the test")
-        publish(log, record)
+        publish(log, *arguments)
 
     with mock.patch.object(VersionLog, "publish", publish_unless_stopped):
         yield

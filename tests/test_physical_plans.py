@@ -4,11 +4,11 @@ import re
 
 import pytest
 
+from starloom.functions.json_text import is_json
 from starloom.operators.joins import skew_join
 from starloom.plans.marketing.attribution import client_conversions
 from starloom.plans.marketing.volumes import top_ads_per_week
 from starloom.plans.users.activity import user_engagement
-from starloom.plans.warehouse.dimensions import invalid_payloads
 from starloom.sources.feeds import Feeds
 
 
@@ -33,7 +33,8 @@ def test_unused_columns_are_not_read(spark, sample_dir, plan_of):
 
 
 def test_payloads_are_validated_without_python(spark, sample_dir, plan_of):
-    assert not re.search("Python|Arrow", plan_of(invalid_payloads(Feeds(spark, sample_dir).events)))
+    events = Feeds(spark, sample_dir).events
+    assert not re.search("Python|Arrow", plan_of(events.where(is_json(events.event_data))))
 
 
 def test_a_top_list_is_cut_before_the_shuffle(spark, sample_dir, plan_of):

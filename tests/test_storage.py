@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starloom.operators.constraints import ConstraintViolation
-from starloom.session import fresh_folder, shared_folder, side_by_side
+from starloom.session import checkpoint, fresh_folder, scratch, shared_folder, side_by_side, stage
 from starloom.sources.feeds import Feeds, SchemaMismatch
 from starloom.sources.tables import TableExists, TableSpec
-from starloom.sources.versions import ConcurrentWrite
+from starloom.sources.versions import ConcurrentWrite, VersionLog
 from tests.compare import assert_same_rows
+from tests.stops import Stop
 
 KEYED = TableSpec("keyed", "id bigint", primary_key="id")
 DAILY = TableSpec("daily", "day date, n bigint", partition_by="day")
@@ -20,7 +21,11 @@ MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 
 
 def stored_ids(spark, folder) -> list[int]:
-    return sorted(row.id for row in KEYED.at(spark, folder).read().collect())
+    """The table's ids, on which the library, the catalog and a plain read of its folder have to agree."""
+    table = KEYED.at(spark, folder)
+    readings = (table.read(), spark.table(table.name), spark.read.parquet(f"{folder}/keyed"))
+    (ids,) = {tuple(sorted(row.id for row in rows.collect())) for rows in readings}
+    return list(ids)
 
 
 def test_create_fails_on_an_existing_table_even_an_empty_one(spark, tmp_path):
@@ -55,12 +60,43 @@ def test_a_failed_overwrite_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_a_table_can_be_rewritten_from_itself_and_keeps_its_old_files(spark, tmp_path):
     table = KEYED.at(spark, tmp_path).create(spark.range(2))
-    earlier = table.read()
-    table.overwrite(earlier.selectExpr("id + 10 AS id"))
+    assert stored_ids(spark, tmp_path) == [0, 1]
+    table.overwrite(table.read().selectExpr("id + 10 AS id"))
     assert stored_ids(spark, tmp_path) == [10, 11]
-    assert earlier.count() == 2
     (unused,) = table.unused_folders()
-    assert all(unused in file for file in earlier.inputFiles())
+    assert_same_rows(spark.read.parquet(unused), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_a_stop_between_the_renames_of_a_publish_gives_the_old_or_the_new_table(spark, tmp_path, monkeypatch, renames):
+    table, rename, allowed = KEYED.at(spark, tmp_path).create(spark.range(2)), VersionLog._move, iter(range(renames))
+
+    def rename_until_stopped(*arguments):
+        if next(allowed, None) is None:
+            raise Stop("stopped by the test")
+        return rename(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(VersionLog, "_move", rename_until_stopped)
+        table.overwrite(spark.range(5, 6), batch=7)
+    assert stored_ids(spark, tmp_path) == ([5] if renames else [0, 1])
+    assert KEYED.at(spark, tmp_path).holds(7) == (renames > 0)
+
+
+def test_the_newest_record_counts_when_an_old_one_has_expired(spark, tmp_path):
+    for batch in range(3):
+        KEYED.at(spark, tmp_path).append(spark.range(batch, batch + 1), batch)
+    min(tmp_path.glob("_state/keyed/versions/*.json")).unlink()
+    KEYED.at(spark, tmp_path).append(spark.range(9, 10), batch=2).append(spark.range(3, 4), batch=3)
+    assert stored_ids(spark, tmp_path) == [0, 1, 2, 3]
+
+
+def test_replacing_rows_leaves_the_other_files_alone(spark, tmp_path):
+    table = KEYED.at(spark, tmp_path).create(spark.range(6, numPartitions=3))
+    files = set(table.read().inputFiles())
+    table.publish(table.prepare_replacement(spark.range(2, 3), spark.range(9, 10)))
+    assert stored_ids(spark, tmp_path) == [0, 1, 3, 4, 5, 9]
+    assert len(files & set(table.read().inputFiles())) == 2
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
@@ -78,7 +114,9 @@ def test_only_the_named_partitions_are_replaced(spark, tmp_path):
     table.overwrite_partitions(spark.createDataFrame([(None, 4)], DAILY.columns), [None, TUESDAY])
     assert_same_rows(DAILY.at(spark, tmp_path).read(), [(MONDAY, 1), (None, 4)])
     assert table.read([MONDAY]).inputFiles() == untouched
-    assert len(table.unused_folders()) == 2
+    table.append(spark.createDataFrame([(MONDAY, 5)], DAILY.columns))
+    assert_same_rows(spark.table(table.name).select("day", "n"), [(MONDAY, 1), (MONDAY, 5), (None, 4)])
+    assert_same_rows(spark.read.parquet(*table.unused_folders()).select("day", "n"), [(TUESDAY, 2), (None, 3)])
 
 
 @pytest.mark.parametrize("columns", [["id AS user_id"], ["id AS user_id", "'2025-01-01' AS transaction_date"]])
@@ -93,6 +131,15 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert Path(fresh_folder(spark, "x")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scratch_block_removes_its_own_stages_and_no_others(spark, new_scratch):
+    kept = stage(spark.range(3))
+    files = new_scratch()
+    with scratch(spark):
+        side_by_side(spark, lambda: stage(spark.range(3)), lambda: checkpoint(spark.range(3)))
+        assert len(new_scratch()) > len(files)
+    assert new_scratch() == files and kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,8 +1,10 @@
 """Streams end with the same table however their input is ordered, cut into batches and interrupted."""
 
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -28,7 +30,7 @@ STREAMS = [
 
 def forget_last_commit(target: Path) -> None:
     """Leave the checkpoint as a stop would that came just after a batch was stored, so that Spark replays it."""
-    last = max(target.glob("*/_checkpoint/commits/[0-9]*"), key=lambda commit: int(commit.name))
+    last = max(target.glob("_state/*/checkpoint/commits/[0-9]*"), key=lambda commit: int(commit.name))
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
     last.unlink()
 
@@ -51,8 +53,9 @@ def run_with_interruptions(spark, job, spec, streamed, folder: Path):
 
 @pytest.mark.usefixtures("cluster_plans")
 @pytest.mark.parametrize(("job", "spec", "streamed"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_interrupted_stream_matches_its_definition(spark, awkward_dir, tmp_path, job, spec, streamed):
+def test_interrupted_stream_matches_its_definition(spark, awkward_dir, tmp_path, new_scratch, job, spec, streamed):
     assert_matches_definition(run_with_interruptions(spark, job, spec, streamed, tmp_path), job, awkward_dir)
+    assert new_scratch() == []
 
 
 def test_interrupted_page_stream_stores_each_row_and_each_reject_once(spark, awkward_dir, tmp_path):
@@ -72,7 +75,57 @@ def test_several_batches_in_one_run(spark, awkward_dir, tmp_path):
     assert_matches_definition(bursts, clicks.stream_click_bursts, awkward_dir)
 
 
-def test_a_rewrite_leaves_one_stored_row_per_user(spark, awkward_dir, tmp_path):
-    stream = StreamingFeeds(spark, awkward_dir, files_per_batch=1).events
-    drain(events.user_activity_writer(stream, tmp_path, batches_per_rewrite=3))
-    assert_matches_definition(events.USER_ACTIVITY.at(spark, tmp_path).read(), events.stream_user_activity, awkward_dir)
+def test_the_stored_activity_has_one_row_per_user_after_every_batch(spark, tmp_path):
+    source_dir = datasets.write(tmp_path / "raw")
+    for part in range(3):
+        datasets.add_file(source_dir, "user_events", datasets.awkward()["user_events"][part::3])
+        events.stream_user_activity(spark, source_dir, tmp_path)
+        stored = spark.read.parquet(f"{tmp_path}/user_activity").drop("bucket")
+        assert_matches_definition(stored, events.stream_user_activity, source_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "column"),
+    [
+        (events.stream_daily_events, "user_events", "event_data"),
+        (events.stream_user_activity, "user_events", "timestamp"),
+        (clicks.stream_dim_ads, "instagram_ads", "id"),
+    ],
+)
+def test_a_file_that_lacks_a_column_stops_the_stream_until_it_is_mended(spark, tmp_path, job, name, column):
+    source_dir = datasets.write(tmp_path / "raw", **datasets.awkward())
+    file = datasets.files(source_dir, name)[1]
+    whole = pq.read_table(file)
+    pq.write_table(whole.drop_columns(column), file)
+    with pytest.raises(StreamingQueryException, match=f"{name}: {column} is missing in .*{Path(file).name}"):
+        job(spark, source_dir, tmp_path)
+    pq.write_table(whole, file)
+    assert_matches_definition(job(spark, source_dir, tmp_path), job, source_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "spec"),
+    [(clicks.stream_click_bursts, clicks.CLICK_RUNS), (events.stream_event_dedup, events.UNIQUE_EVENTS)],
+)
+def test_a_small_late_batch_neither_reads_nor_rewrites_other_days(spark, tmp_path, job, spec):
+    def deliver(times: list[datetime]) -> None:
+        datasets.add_file(source_dir, "facebook_ads", [(7, "A", "TV", "d", time, time) for time in times])
+        datasets.add_file(source_dir, "user_events", [(7, "login", time, "{}", time) for time in times])
+
+    source_dir, noon = datasets.write(tmp_path / "raw"), datetime(2025, 1, 1, 12)
+    deliver([noon + timedelta(day, seconds) for day in range(30) for seconds in (0, 10, 100, 110)])
+    job(spark, source_dir, tmp_path)
+    files = tmp_path.glob(f"{spec.name}/*/*.parquet")
+    others = {file: file.read_bytes() for file in files if file.parent.name != "day=2025-01-03"}
+    for file in others:
+        # Corrupted on purpose for the length of the batch, so that reading it would fail.
+        file.write_bytes(b"unreadable")
+    deliver([noon + timedelta(2, seconds) for seconds in (10, 55)])
+    job(spark, source_dir, tmp_path)
+
+    assert len(others) == 29 and all(file.exists() for file in others)
+    for file, content in others.items():
+        file.write_bytes(content)
+    result = job(spark, source_dir, tmp_path)
+    assert not result.isEmpty()
+    assert_matches_definition(result, job, source_dir)

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import ConstraintViolation
-from starloom.plans.warehouse import build, inserts, refresh, schema
-from starloom.plans.warehouse.daily_fact import daily_event_fact
+from starloom.plans.quality.reconciliation import predict_fanout
+from starloom.plans.warehouse import build, daily_fact, inserts, refresh, schema
 from starloom.plans.warehouse.user_fact import user_fact
 from starloom.sources.feeds import Feeds, SchemaMismatch
 from starloom.sources.tables import TableExists
@@ -147,21 +147,39 @@ def test_a_key_violation_blocks_that_table_and_those_built_on_it(spark, example_
 
 
 @pytest.mark.usefixtures("cluster_plans")
-def test_an_oversized_daily_array_continues_in_further_rows(spark, awkward_dir):
-    dimension = build.dim_user(spark, awkward_dir)
-    some_users = Feeds(spark, awkward_dir).users.where("user_id != 2")
-    limit = 4_000
-    rows = sorted(rows_of(daily_event_fact(dimension, some_users, max_array_bytes=limit)))
-
-    assert [row[0] for row in rows] == list(range(1, len(rows) + 1))
-    assert [row[1] for row in rows] == sorted((row[1] for row in rows), key=lambda day: day or date.max)
-    assert len(rows) > len({row[1:3] for row in rows})
-    assert all(len(json.loads(array)) == count and len(array.encode()) <= limit * 1.2 for *_, count, array in rows)
-    assert Counter((day, kind, repr(item)) for _, day, kind, _, array in rows for item in json.loads(array)) == Counter(
-        (time and time.date(), kind, repr(json.loads(payload)))
-        for user, kind, time, payload in rows_of(dimension.select("user_id", "event_type", "timestamp", "event_data"))
-        if user != 2 and kind is not None and payload is not None
+def test_both_layouts_of_the_daily_fact_have_a_unique_key_and_the_same_payloads(spark, awkward_dir, tmp_path):
+    build.warehouse_build(spark, awkward_dir, tmp_path, payloads="table")
+    counts, children = (rows_of(spec.at(spark, tmp_path).read()) for spec in reversed(build.PAYLOAD_LAYOUTS["table"]))
+    arrays = rows_of(build.fact_daily_event_performance(spark, awkward_dir, tmp_path, "overwrite"))
+
+    assert_same_rows([row[:4] for row in arrays], counts)
+    assert len({row[1:3] for row in counts}) == len(counts)
+    assert all(total == sum(row[3] for row in children if row[:2] == (day, kind)) for _, day, kind, total in counts)
+    assert Counter((*row[1:3], repr(item)) for row in arrays for item in json.loads(row[4])) == Counter(
+        (day, kind, repr(json.loads(payload))) for day, kind, payload, copies in children for _ in range(copies)
     )
+    assert "event_data" in spark.table(schema.FACT_DAILY_EVENTS.at(spark, tmp_path).name).columns
+
+
+def test_daily_payloads_leave_out_users_that_the_user_fact_lacks(spark, example_dir):
+    some_users = Feeds(spark, example_dir).users.where("user_id != 1")
+    payloads = daily_fact.daily_payloads(build.dim_user(spark, example_dir), some_users)
+    assert_same_rows(payloads, [(date(2024, 1, 3), "login", '{"k": 3}', 1)])
+
+
+def test_an_array_that_cannot_be_held_fails_with_its_key(spark, example_dir, tmp_path, monkeypatch, new_scratch):
+    monkeypatch.setattr(daily_fact, "MAX_ARRAY_BYTES", 35)
+    with pytest.raises(ConstraintViolation, match="'login' on 2024-01-03 take 40 bytes"):
+        build.fact_daily_event_performance(spark, example_dir, tmp_path)
+    assert build.daily_event_payloads(spark, example_dir, tmp_path).count() == 3
+    assert new_scratch() == []
+
+
+def test_the_predicted_fanout_is_exact_beyond_64_bits(spark):
+    columns = ["user_id", "event_rows", "transaction_rows", "facebook_rows", "instagram_rows"]
+    summary = spark.createDataFrame([(1, *[10**7 + 1] * 4), (2, 0, 0, 0, 0)], columns)
+    expected = [(Decimal((10**7 + 1) ** 4), 1.0), (Decimal(1), 0.0)]
+    assert_same_rows(predict_fanout(summary).select("dim_rows", "dim_share"), expected)
 
 
 def test_a_refresh_rewrites_only_the_days_it_touches_and_survives_a_stop(spark, example_dir, tmp_path):
@@ -195,6 +213,17 @@ def test_a_merge_keeps_keys_survives_a_stop_and_can_be_repeated(spark, awkward_d
     assert_same_rows(refresh.fact_weekly_ads_merge(spark, awkward_dir, tmp_path), rows_of(merged))
 
 
+def test_a_small_late_batch_changes_only_the_weeks_of_its_clients(spark, example_dir, tmp_path):
+    feeds = Feeds(spark, example_dir)
+    first = refresh.merge_weekly_ads(feeds.clicks, feeds.events, feeds.users, tmp_path, 1)
+    untouched = first.read([date(2024, 1, 8)]).inputFiles()
+    late = feeds.events.where("user_id = 2")
+    merged = refresh.merge_weekly_ads(feeds.clicks.limit(0), late, feeds.users, tmp_path, 2)
+    assert merged.read([date(2024, 1, 8)]).inputFiles() == untouched
+    totals = merged.read().select("ad_id", "total_clicks", "last_load")
+    assert_same_rows(totals, [(1, 6, 2), (2, 1, 1), (3, 1, 1), (4, 2, 1)])
+
+
 def test_typed_insert_rounds_and_rejects_like_decimal_arithmetic(spark, source_dir, tmp_path):
     accepted, overflows = [], 0
     for event in datasets.read(source_dir, "user_events"):
