@@ -5,6 +5,7 @@ per-row step that runs in Python; everything after it works on its arrays inside
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -25,6 +26,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# Eight digits already name no character, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 # The HTML elements that have neither content nor an end tag.
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -61,6 +64,7 @@ def find_table(html: str, css_class: str, wide_rows: bool = True) -> Grid | None
     surrounds it. Rows without a data cell are left out. Comments, scripts and styles hold no text.
     """
     names: list[str] = []
+    open_names: Counter[str] = Counter()
     texts: list[str] = []
     headers, cells, rows = [], [], []
     # A header or cell is a range of ``texts``, and a row is a range of ``cells``.
@@ -72,48 +76,50 @@ def find_table(html: str, css_class: str, wide_rows: bool = True) -> Grid | None
         name = name and name.lower()
         if name and not closing and name not in _VOID_ELEMENTS:
             names.append(name)
+            open_names[name] += 1
             if table_depth and name in collectors:
                 found, items = collectors[name]
                 found.append([len(items), None])
                 open_ranges.append((len(names), found[-1], items))
-            elif not table_depth and name == "table" and css_class in _classes(attributes):
+            elif name == "table" and not table_depth and css_class in _classes(attributes):
                 table_depth = len(names)
-        if (closing or self_closing) and name in names:
-            while names.pop() != name:
-                pass
+        if (closing or self_closing) and open_names[name]:
+            closed = None
+            while closed != name:
+                open_names[closed := names.pop()] -= 1
             while open_ranges and open_ranges[-1][0] > len(names):
                 _, bounds, items = open_ranges.pop()
                 bounds[1] = len(items)
             if len(names) < table_depth:
                 break
         if text and open_ranges:
-            texts.append(_decoded(text))
+            texts.append(decode_references(text))
     if not table_depth:
         return None
 
     def read(ranges: list[list]) -> list[str]:
         return ["".join(texts[start:end]).strip() for start, end in ranges]
 
-    filled = filter(None, (cells[start:end] for start, end in rows))
-    return read(headers), [read(row) if wide_rows or len(row) <= len(headers) else None for row in filled]
+    filled = filter(None, (range(len(cells))[start:end] for start, end in rows))
+    fitting = (row if wide_rows or len(row) <= len(headers) else None for row in filled)
+    return read(headers), [row and read(cells[row.start : row.stop]) for row in fitting]
 
 
-def _markup_and_text(html: str) -> Iterator[tuple[str | None, ...]]:
-    """The groups of each piece of markup, followed by the text up to the next one."""
-    pieces, stride = _MARKUP.split(html)[1:], _MARKUP.groups + 1
-    return zip(*(pieces[at::stride] for at in range(stride)), strict=True)
+def decode_references(text: str) -> str:
+    """Decode the character references in text. A number that names no character gives U+FFFD."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _decoded(text: str) -> str:
-    try:
-        return unescape(text)
-    except ValueError:
-        # A character number of thousands of digits is more than Python will convert.
-        return text
+def attributes_of(text: str) -> dict[str, str]:
+    """Return the decoded attributes in a tag's text, by their names in lower case. Of repeats, the first counts."""
+    return {name.lower(): decode_references("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(text))}
 
 
 def _classes(attributes: str) -> list[str]:
-    for name, *spellings in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "class":
-            return _decoded("".join(spellings)).split()
-    return []
+    return attributes_of(attributes).get("class", "").split()
+
+
+def _markup_and_text(html: str) -> Iterator[tuple[str | None, ...]]:
+    """The groups of each piece of markup, followed by the text up to the next one."""
+    pieces, stride = _MARKUP.split(html)[1:], _MARKUP.groups + 1
+    return zip(*(pieces[at::stride] for at in range(stride)), strict=True)

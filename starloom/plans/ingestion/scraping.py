@@ -1,5 +1,7 @@
 """Turning the tables of stored web pages into rows."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from starloom.sources.tables import TableSpec
 
 # The CSS class that marks the table of cat populations.
 TABLE_CLASS = "cats"
+# The further headers that become columns of the wide table, and the names of those columns.
+WIDE_COLUMNS = {"Year": "year", "Note": "note"}
 REJECTED_ROWS = TableSpec(
     "rejected_rows", "page_id bigint, url string, row_index int, country string, populations string, reason string"
 )
@@ -37,10 +41,11 @@ def name_cells(tables: DataFrame) -> DataFrame:
     return named.withColumn("value", F.get("cells", "position")).drop("cells")
 
 
-def classify_population_rows(pages: DataFrame, css_class: str = TABLE_CLASS) -> DataFrame:
+def classify_population_rows(pages: DataFrame, css_class: str = TABLE_CLASS, all_cells: bool = False) -> DataFrame:
     """Return each table row's first two cells as ``country`` and ``populations``, beside its page's columns.
 
     ``reason`` is null for a good row. A page without a usable table gives a single row with a reason.
+    With ``all_cells``, the arrays ``headers`` and ``cells`` are kept too.
     """
     page_fault = (
         F.when(~F.col("has_html"), "no_html")
@@ -55,12 +60,32 @@ def classify_population_rows(pages: DataFrame, css_class: str = TABLE_CLASS) ->
         F.get("cells", 0).alias("country"),
         F.get("cells", 1).alias("populations"),
         F.coalesce(page_fault, F.when(F.col("cells").isNull(), "too_many_cells")).alias("reason"),
+        *["headers", "cells"] * all_cells,
+    )
+
+
+def widen_rows(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Replace ``headers`` and ``cells``, from the third on, by a column for each header that ``columns`` names.
+
+    A column takes the cell under the first header of exactly that text. All remaining headers and their
+    cells go, in order, to ``other_headers`` and ``other_values``. A cell that a short row lacks is null.
+    """
+    further = F.slice("headers", 3, F.size("headers"))
+    # Positions count from 1 among the further headers, and 0 means that there is no such header.
+    positions = {name: F.array_position(further, header).cast("int") for header, name in columns.items()}
+    taken = F.array(F.lit(0), *positions.values())
+    others = F.array_except(F.sequence(F.lit(0), F.size(further)), taken)
+    return rows.select(
+        *rows.drop("headers", "cells").columns,
+        *[F.when(position > 0, F.get("cells", position + 1)).alias(name) for name, position in positions.items()],
+        F.transform(others, lambda position: F.get("headers", position + 1)).alias("other_headers"),
+        F.transform(others, lambda position: F.get("cells", position + 1)).alias("other_values"),
     )
 
 
-def population_rows(pages: DataFrame, css_class: str = TABLE_CLASS) -> Screened:
+def population_rows(pages: DataFrame, css_class: str = TABLE_CLASS, all_cells: bool = False) -> Screened:
     """Scrape the pages once, and return the good rows and the rejected pages and rows."""
-    classified = stage(classify_population_rows(pages, css_class))
+    classified = stage(classify_population_rows(pages, css_class, all_cells))
     return Screened(classified.where("reason IS NULL").drop("reason"), classified.where("reason IS NOT NULL"))
 
 
@@ -97,6 +122,19 @@ def population_table(
     return rows.drop("url")
 
 
+def population_wide_table(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    css_class: str = TABLE_CLASS,
+    columns: Mapping[str, str] = WIDE_COLUMNS,
+) -> DataFrame:
+    """Scrape the population tables with all their columns, setting unusable pages and rows aside."""
+    rows, rejected = population_rows(Feeds(spark, source_dir).pages.drop("fetched_at"), css_class, all_cells=True)
+    REJECTED_ROWS.at(spark, target or fresh_folder(spark, "scrape")).append(rejected)
+    return widen_rows(rows.drop("url"), columns)
+
+
 def scrape_rejects(spark: SparkSession, source_dir: str, css_class: str = TABLE_CLASS) -> DataFrame:
     """List the pages and rows that the scrape would set aside, and why, without loading anything."""
     classified = classify_population_rows(Feeds(spark, source_dir).pages.drop("fetched_at"), css_class)

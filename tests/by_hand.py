@@ -3,6 +3,7 @@
 import json
 from dataclasses import dataclass, field
 from decimal import ROUND_HALF_UP, Context, Decimal
+from functools import cache
 from html.parser import HTMLParser
 
 from tests import datasets
@@ -49,6 +50,7 @@ class TreeBuilder(HTMLParser):
         self.path[-1].children.append(data)
 
 
+@cache
 def grid(html: str | None, css_class: str = "cats"):
     """The headers and rows of a page's table, or None."""
     builder = TreeBuilder()
@@ -123,6 +125,15 @@ def answers(source_dir: str) -> dict[str, tuple]:
     return {name: result[2:] for name, result in results if result[0] == "ok"}
 
 
+def edits_up_to(limit: int, a: str, b: str) -> int:
+    """The edit distance of two texts, or some greater number if it passes ``limit``."""
+    while a and b and a[0] == b[0]:
+        a, b = a[1:], b[1:]
+    if not (a and b and limit):
+        return len(a) + len(b)
+    return 1 + min(edits_up_to(limit - 1, *rest) for rest in ((a[1:], b), (a, b[1:]), (a[1:], b[1:])))
+
+
 def _member(value, name: str, kind: type):
     member = value.get(name) if isinstance(value, dict) else None
     return member if isinstance(member, kind) else None

@@ -1,5 +1,8 @@
 """Reading a table out of one page. All pages here are made up, and most are broken on purpose."""
 
+import time
+import timeit
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -62,8 +65,18 @@ def test_a_tag_that_never_ends_takes_the_rest_of_the_page():
     assert find_table("<table class=cats><tr><td>a" + '<a title=">" ' * 100_000, "cats") == ([], [["a"]])
 
 
-def test_an_absurd_character_number_does_not_raise():
-    assert find_table(f"<table class=cats><tr><td>&#{'9' * 5_000};</td><td>b", "cats")[1][0][1] == "b"
+def test_an_absurd_character_number_leaves_its_neighbours_decoded():
+    cell = f"&amp;&#{'9' * 5_000};&#{'0' * 5_000}241;"
+    assert find_table(f"<table class=cats><tr><td>{cell}</td><td>b", "cats")[1] == [["&\ufffdñ", "b"]]
+
+
+@pytest.mark.parametrize("piece", ["<b></i>", "<tr><td><td></i>"])
+def test_a_large_page_of_unclosed_and_stray_tags_takes_linear_time(piece):
+    def seconds(size: int) -> float:
+        html = "<table class=cats>" + piece * (size // len(piece))
+        return min(timeit.repeat(lambda: find_table(html, "cats", wide_rows=False), timer=time.process_time, number=1))
+
+    assert seconds(400_000) < 30 * seconds(40_000)
 
 
 @settings(max_examples=3_000, deadline=None, derandomize=True, database=None)

@@ -12,11 +12,13 @@ from pyspark.sql.types import StructType
 
 from starloom.operators.components import connected_components
 from starloom.operators.constraints import coerce_by_position, foreign_key_violations, primary_key_violations
+from starloom.operators.edit_distance import similar_texts
 from starloom.operators.joins import skew_join
 from starloom.operators.ordering import over_earlier_rows, repeat_with_serial, with_serial
-from starloom.operators.overlap import overlapping_sets
+from starloom.operators.overlap import _meetings, overlapping_sets
 from starloom.operators.percentiles import exact_percentile
 from starloom.operators.temporal import merge_runs
+from tests import by_hand
 from tests.compare import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("cluster_plans")
@@ -152,6 +154,24 @@ def test_overlapping_sets_with_members_that_are_everywhere(spark, block_size):
     assert_same_rows(overlapping_sets(memberships, "s", "m", block_size), [pair for pair in pairs if pair[2] > 1])
 
 
+def test_two_members_of_thousands_of_sets_give_all_pairs_over_several_tasks(spark):
+    memberships = spark.range(4_000).selectExpr("id div 2 AS set", "id % 2 AS member")
+    pairs = overlapping_sets(memberships, "set", "member").where("set_a < set_b AND shared = 2")
+    assert pairs.count() == 2_000 * 1_999 // 2
+    meetings = _meetings(memberships.where("member = 0").withColumn("degree", F.lit(2_000)), block_size=100)
+    per_task = [count for _, count in rows_of(meetings.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2_000 * 1_999 // 2 and max(per_task) < 0.4 * sum(per_task)
+
+
+@pytest.mark.parametrize("limit", [0, 1, 2])
+def test_similar_texts_are_all_pairs_within_the_edit_distance(spark, limit):
+    rng = random.Random(limit)
+    left, right = ({"".join(rng.choices("ab🙂", k=rng.randint(0, longest))) for _ in range(150)} for longest in (9, 6))
+    distances = [(a, b, by_hand.edits_up_to(limit, a, b)) for a in left for b in right]
+    tables = [spark.createDataFrame([(text,) for text in side], "text string") for side in (left, right)]
+    assert_same_rows(similar_texts(*tables, limit), [pair for pair in distances if pair[2] <= limit])
+
+
 def test_key_violations(spark):
     keys = spark.createDataFrame([(1,), (1,), (2,), (99,), (None,)], "id bigint")
     parents = spark.createDataFrame([(1,), (2,), (2,), (None,)], "parent bigint")
