@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalog import Job, all_jobs
 from starloom.operators.constraints import ConstraintViolation
+from starloom.plans.ingestion.countries import append_places
 from starloom.plans.ingestion.fetching import Geocoder, scrape_into_database
 from starloom.plans.ingestion.scraping import TABLE_CLASS
-from starloom.plans.warehouse.build import WRITE_MODES
-from starloom.plans.warehouse.extract import extract_source
+from starloom.plans.warehouse.build import PAYLOAD_LAYOUTS, WRITE_MODES
+from starloom.plans.warehouse.extract import SOURCE_TABLES, build_from_database, extract_source
 from starloom.plans.warehouse.schema import register_views
+from starloom.plans.warehouse.upkeep import erase_users, refresh_warehouse
 from starloom.session import get_session, stage
 from starloom.sources.database import Database, append_table
 from starloom.sources.feeds import SCHEMAS, Feeds, SchemaMismatch
@@ -32,6 +34,8 @@ JOB_OPTIONS = {
     "target": {"help": "folder for the tables that the job stores (default: a new one in the shared folder)"},
     "mode": {"choices": WRITE_MODES, "help": "what to do about tables that exist (default: %(default)s)"},
     "cutoff": {"type": date.fromisoformat, "help": "the date that splits the input (default: %(default)s)"},
+    "payloads": {"choices": PAYLOAD_LAYOUTS, "help": "where the daily fact keeps its payloads (default: %(default)s)"},
+    "max_distance": {"type": int, "help": "most edits between two names that match (default: %(default)s)"},
     "css_class": {"help": "class of the table to scrape (default: %(default)s)"},
 }
 
@@ -74,8 +78,6 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.name in JOB_OPTIONS:
                 flag = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(flag, default=parameter.default, **JOB_OPTIONS[parameter.name])
-            elif parameter.name == "database":
-                _add_database_options(command, required=False)
 
     extract = add_command("extract", extract_source, _extract)
     extract.add_argument("--table", required=True, help="the database table, as schema.name")
@@ -83,6 +85,24 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--split-by", help="column whose range is shared among the connections")
     _add_database_options(extract)
 
+    build = add_command("database_build", build_from_database, _database_build, reads_source=False)
+    build.add_argument("--target", required=True, help="folder for the extracts and the warehouse")
+    build.add_argument("--mode", default="error", **JOB_OPTIONS["mode"])
+    build.add_argument("--payloads", default="array", **JOB_OPTIONS["payloads"])
+    for source, table_name in SOURCE_TABLES.items():
+        build.add_argument(f"--{source.replace('_', '-')}", default=table_name, help="default: %(default)s")
+    _add_database_options(build)
+
+    refresh = add_command("refresh", refresh_warehouse, _refresh)
+    refresh.add_argument("--target", required=True, help="folder of the warehouse and its source copies")
+    refresh.add_argument("--load-number", required=True, type=int, help="the batch's own positive number")
+
+    erase = add_command("erase", erase_users, _erase, reads_source=False)
+    erase.add_argument("--target", required=True, help="folder of the warehouse and its source copies")
+    erase.add_argument("--users", required=True, help="Parquet table with the column user_id")
+
+    _add_database_options(add_command("append_places", append_places, _append_places))
+
     scrape = add_command("scrape", scrape_into_database, _scrape)
     scrape.add_argument("--target", required=True, help="folder for fetched pages, answers and rejects")
     scrape.add_argument("--css-class", default=TABLE_CLASS, **JOB_OPTIONS["css_class"])
@@ -119,8 +139,6 @@ def _database(options: argparse.Namespace) -> Database:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     arguments = {name: value for name, value in vars(options).items() if name in JOB_OPTIONS}
-    if getattr(options, "jdbc_url", None):
-        arguments["database"] = _database(options)
     return options.job(spark, options.source, **arguments)
 
 
@@ -128,6 +146,23 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return extract_source(spark, _database(options), options.table, options.name, options.source, options.split_by)
 
 
+def _database_build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    table_names = {source: getattr(options, source) for source in SOURCE_TABLES}
+    return build_from_database(spark, _database(options), options.target, table_names, options.mode, options.payloads)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return refresh_warehouse(Feeds(spark, options.source), options.target, options.load_number)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return erase_users(spark.read.parquet(options.users), options.target)
+
+
+def _append_places(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return append_places(Feeds(spark, options.source).responses, _database(options))
+
+
 def _scrape(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     transport = Transport(concurrency=options.concurrency)
     geocoder = Geocoder(options.endpoint, options.key, transport)

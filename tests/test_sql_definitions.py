@@ -16,5 +16,5 @@ def test_job_matches_its_definition(spark, source_dir, name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    rows_of_zeros = {"warehouse_build": 6, "source_profile": 27, "shape_area_totals": 1}
+    rows_of_zeros = {"warehouse_build": 6, "warehouse_refresh": 6, "source_profile": 27, "shape_area_totals": 1}
     assert JOBS[name](spark, empty_dir).count() == rows_of_zeros.get(name, 0)
