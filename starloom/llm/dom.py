@@ -5,11 +5,12 @@ The standard library's parser takes several times as long per tag, and implies n
 
 import re
 from collections import Counter
-from html import unescape
 from typing import NamedTuple
 
 import xxhash
 
+from starloom.operators.html_tables import attributes_of, decode_references
+
 # What an element says about itself: that it is the article, that it is not, or that it is running text.
 ARTICLE, FURNITURE, PROSE, HEADLINE, CONTAINER = "article", "furniture", "prose", "headline", "container"
 
@@ -23,8 +24,6 @@ _MARKUP = re.compile(
     |\A)((?:[^<]++|<(?![a-z!?/]))*+)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_OVERLONG_REFERENCE = re.compile(r"&#(?:0*([0-9]{1,8}))[0-9]*")
 
 _PROSE_TAGS = {*"p h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd figure figcaption caption address summary".split()}
 _TABLE_TAGS = {*"table thead tbody tfoot tr td th".split()}
@@ -42,6 +41,8 @@ _FURNITURE_WORDS = {
     contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice pager
     pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget""".split()
 }
+# Classes such as "has-sidebar" or "tag-social" describe a page, and do not name the element.
+_STATE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*")
 # Containers without a class or id are told apart by their position, up to this one.
 _LAST_POSITION = 8
 
@@ -93,7 +94,7 @@ class PageReader:
             elif tag and tag not in _VOID_TAGS:
                 self._start(tag, attributes)
             if text and not self._unread_depth:
-                text = _decode(text) if "&" in text else text
+                text = decode_references(text)
                 self._parts.append(text)
                 self._linked += len(text) * self._in_link
         self._end_block()
@@ -157,14 +158,9 @@ def signed_hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
 
 
-def _decode(text: str) -> str:
-    """Decode character references. Eight digits already name no character, and thousands would be refused."""
-    return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
-
-
 def _element(tag: str, attributes: str) -> Element:
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    values = attributes_of(attributes)
+    names = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)]
     hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")) is not None
 

@@ -8,21 +8,19 @@ from starloom.llm.dom import ARTICLE, FURNITURE, HEADLINE, PROSE
 
 # How much of a branch's importance comes from its content, and not from its own presentation.
 _ATTENUATION = 0.9
-# Text keeps this much weight however often it is repeated, so that a site of copies still has a main branch.
+# Text keeps this much weight however often it is repeated, so that a site of copies still has an article.
 _LEAST_NOVELTY = 0.05
-# What a branch weighs once it calls itself furniture. It still wins if it wraps the whole page, as a form may.
-_FURNITURE_DISCOUNT = 0.01
-# The share of its parent's informative text with which a branch counts as the way to the article.
-_DOMINANT_SHARE = 0.6
+# Shares of informative text: the least that an article has among its siblings, and one that is enough by itself.
+_FAIR_SHARE, _DOMINANT_SHARE = 0.2, 0.6
 
 
 @dataclass
 class Branch:
     """A node of the site style tree, with what all pages of the site say about it.
 
-    ``pages`` have the node. ``chars`` and ``linked`` count its own text on them, all of it and in links.
-    The two ``repeats`` sum the logarithm of the number of pages that show the same thing, over the
-    node's pages (the same styles of children) and over its characters (the same block of text).
+    ``pages`` have the node. ``blocks``, ``chars`` and ``linked`` count its own text on them, the last
+    only in links. The two ``repeats`` sum the logarithm of the number of pages that show the same thing,
+    over the node's pages (the same styles of children) and over its characters (the same block).
     """
 
     parent: int
@@ -30,15 +28,17 @@ class Branch:
     role: str
     pages: int
     style_repeats: float
+    blocks: int
     chars: int
     linked: int
     text_repeats: float
 
     children: list["Branch"] = field(default_factory=list)
-    # For the whole branch, per page: its characters, those in links, and those that are news.
+    # Characters of the whole branch per page: all, in links, informative, and informative in runs of paragraphs.
     size: float = 0.0
     link_size: float = 0.0
     mass: float = 0.0
+    body: float = 0.0
     importance: float = 0.0
     # The greatest importance of the branch or any part of it.
     peak: float = 0.0
@@ -56,71 +56,67 @@ def choose_nodes(branches: Sequence[Branch], threshold: float) -> list[bool]:
     for branch in branches[1:]:
         branches[branch.parent].children.append(branch)
     for branch in reversed(branches):
-        _weigh(branch, math.log(branches[0].pages + 1))
+        branch.children = _without_furniture(branch.children)
+        _weigh(branch, most_entropy=math.log(branches[0].pages + 1))
 
     main, beside = branches[0], []
     while main.role != ARTICLE and (leader := _way_to_article(main)):
         beside += [child for child in main.children if child is not leader and _accompanies(child, leader)]
         main = leader
 
-    main.keep, floor = True, threshold * main.importance
-    waiting = [*main.children, *[branch for branch in beside if branch.peak >= floor]]
+    main.keep, floor = main.mass > 0, threshold * main.importance
+    waiting = [*main.children, *[branch for branch in beside if branch.peak >= floor]] * main.keep
     while waiting:
         branch = waiting.pop()
-        running_text = branch.role in (PROSE, HEADLINE) and (2 * branch.link_size <= branch.size or not branch.children)
-        if branch.role != FURNITURE and (running_text or branch.peak >= floor):
+        list_of_links = branch.children and 2 * branch.link_size > branch.size
+        if branch.peak >= floor or (branch.role in (PROSE, HEADLINE) and not list_of_links):
             branch.keep = True
             waiting += branch.children
     return [branch.keep for branch in branches]
 
 
+def _without_furniture(siblings: list[Branch]) -> list[Branch]:
+    """Drop the branches that call themselves furniture, unless one wraps the page, as a form or a layout class may."""
+    plain = sum(branch.mass for branch in siblings if branch.role != FURNITURE)
+    return [b for b in siblings if b.role != FURNITURE or (b.has_headline and plain < _FAIR_SHARE * b.body)]
+
+
 def _weigh(branch: Branch, most_entropy: float) -> None:
     """Work out a branch's importance from its children's, as in Yi, Liu and Li (2003).
 
     A block of text that is spread over many pages has a high entropy and tells little. A node whose
     presentation changes from page to page has a high entropy of styles and is no part of a template.
     """
-    own_size = branch.chars / branch.pages
     novelty = max(1 - branch.text_repeats / max(branch.chars, 1) / most_entropy, _LEAST_NOVELTY)
-    own_mass = novelty * (branch.chars - branch.linked) / branch.pages
     presentation = (math.log(branch.pages) - branch.style_repeats / branch.pages) / most_entropy
+    own_mass, children = novelty * (branch.chars - branch.linked) / branch.pages, branch.children
 
-    children = branch.children
-    branch.size = own_size + sum(child.size for child in children)
+    branch.size = branch.chars / branch.pages + sum(child.size for child in children)
     branch.link_size = branch.linked / branch.pages + sum(child.link_size for child in children)
     branch.mass = own_mass + sum(child.mass for child in children)
+    branch.body = own_mass * (branch.blocks > branch.pages) + sum(child.body for child in children)
     content = (own_mass + sum(child.size * child.importance for child in children)) / (branch.size or 1)
     branch.importance = _ATTENUATION * content + (1 - _ATTENUATION) * presentation if children else content
     branch.peak = max([branch.importance, *[child.peak for child in children]])
-    if branch.role == FURNITURE:
-        branch.mass, branch.importance, branch.peak = branch.mass * _FURNITURE_DISCOUNT, 0.0, 0.0
-    else:
-        branch.has_headline = branch.role == HEADLINE or any(child.has_headline for child in children)
-        branch.has_article = branch.role == ARTICLE or any(child.has_article for child in children)
+    branch.has_headline = branch.role == HEADLINE or any(child.has_headline for child in children)
+    branch.has_article = branch.role == ARTICLE or any(child.has_article for child in children)
 
 
 def _way_to_article(branch: Branch) -> Branch | None:
     """Return the child that holds the article, or None if ``branch`` holds it itself."""
     containers = [child for child in branch.children if child.role not in (PROSE, HEADLINE)]
-    prose = branch.mass - sum(child.mass for child in branch.children if child.role != PROSE)
-    declared = [child for child in containers if child.has_article and 5 * child.mass >= _plain_mass(branch)]
+    fair = _FAIR_SHARE * branch.mass
+    declared = [c for c in containers if (c.has_article and c.mass >= fair) or (c.has_headline and c.body >= fair)]
     leader = max(declared or containers, key=lambda child: child.mass, default=None)
-    if leader is None or (leader.role == FURNITURE and not _wraps_page(leader)):
-        return None
-    total = sum(child.mass for child in containers)
-    return leader if declared or (leader.mass >= _DOMINANT_SHARE * total and leader.mass > 5 * prose) else None
-
-
-def _plain_mass(branch: Branch) -> float:
-    return sum(child.mass for child in branch.children if child.role != FURNITURE)
-
-
-def _wraps_page(furniture: Branch) -> bool:
-    return any(child.has_headline or child.has_article for child in furniture.children)
+    if declared or leader is None:
+        return leader
+    own_prose = branch.mass - sum(child.mass for child in branch.children if child.role != PROSE)
+    return leader if own_prose < fair and leader.mass >= _DOMINANT_SHARE * sum(c.mass for c in containers) else None
 
 
 def _accompanies(sibling: Branch, leader: Branch) -> bool:
-    """Whether a branch beside the way to the article is part of it: its headline, or another part of like style."""
-    if sibling.has_headline and not leader.has_headline:
-        return True
-    return sibling.style == leader.style and not leader.has_article
+    """Whether a branch beside the way to the article is part of it: its headline, or another part of the same make."""
+    if leader.has_headline:
+        return False
+    makes = [(branch.style, {child.style for child in branch.children}) for branch in (sibling, leader)]
+    return sibling.has_headline or (makes[0] == makes[1] and not leader.has_article)

@@ -68,6 +68,7 @@ def _site_trees(sightings: DataFrame) -> DataFrame:
     return features.groupBy("path").agg(
         F.sum(of_style).alias("pages"),
         F.sum(of_style * F.log("pages")).alias("style_repeats"),
+        F.sum(F.col("pages") - of_style).alias("blocks"),
         F.sum("chars").alias("chars"),
         F.sum("linked").alias("linked"),
         F.sum(F.col("chars") * F.log("pages")).alias("text_repeats"),
