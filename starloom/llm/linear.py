@@ -43,14 +43,15 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    sparse: SparseRows, dense: np.ndarray, positive: np.ndarray, weights: np.ndarray, penalty: float
+    sparse: SparseRows, dense: np.ndarray, positive: np.ndarray, weights: np.ndarray, penalty: float, power: int = 1
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the coefficients of the ``sparse`` and the ``dense`` columns. Rows of weight 0 take no part.
 
     Each sparse column is first scaled by the log ratio of its frequencies in the two classes (Wang
-    and Manning, 2012). The L2 ``penalty`` then spares a rare but telling feature and mutes the rest.
+    and Manning, 2012). The L2 ``penalty`` then spares a rare but telling feature and mutes the rest,
+    the more so the greater the ``power`` to which that ratio is raised.
     """
-    scale = _log_ratios(sparse, positive & (weights > 0), ~positive & (weights > 0))
+    scale = _log_ratios(sparse, positive & (weights > 0), ~positive & (weights > 0)) ** power
     signs = np.where(positive, 1.0, -1.0)
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:

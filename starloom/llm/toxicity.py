@@ -107,7 +107,8 @@ def _fit_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     if not weights[positive].any():
         return np.zeros(features.width), np.concatenate([[-np.inf], np.zeros(earlier.shape[1] - 1)])
-    return fit_logistic(features, earlier, positive, weights, _PENALTY)
+    # Abuse shows in a few words of a text, so the model should rest on few words.
+    return fit_logistic(features, earlier, positive, weights, _PENALTY, power=2)
 
 
 def _out_of_fold(
