@@ -73,7 +73,7 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     sections = _unmatched(changed.select("doc_id", "change", F.inline("all")), "first")
     leaves = sections.select("doc_id", "change", "first", F.posexplode("paragraphs").alias("place", "leaf"))
-    paragraphs = leaves.select("doc_id", "change", F.expr("first + place").alias("paragraph"), "leaf.*")
+    paragraphs = leaves.selectExpr("doc_id", "change", "first + place AS paragraph", "leaf.hash", "leaf.n_chars")
     return _unmatched(paragraphs, "paragraph").drop("hash")
 
 

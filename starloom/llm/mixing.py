@@ -29,7 +29,7 @@ SAMPLE = SampleSize(documents=4_000, characters=8_000_000)
 # Tokens are hashed into this many buckets, which bounds the classifier's table.
 BUCKETS = 1 << 15
 # A token is a word or a run of punctuation.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+_TOKEN = r"[^\s\p{Z}\p{Punct}]+|\p{Punct}+"
 _STEPS_PER_STAGE = 12
 
 
