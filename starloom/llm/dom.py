@@ -11,8 +11,9 @@ import xxhash
 
 from starloom.operators.html_tables import attributes_of, decode_references
 
-# What an element says about itself: that it is the article, that it is not, or that it is running text.
-ARTICLE, FURNITURE, PROSE, HEADLINE, CONTAINER = "article", "furniture", "prose", "headline", "container"
+# What an element says about itself: that it is the article, that it is not, or what part of a text it is.
+ARTICLE, FURNITURE, CONTAINER = "article", "furniture", "container"
+HEADLINE, PROSE, TABLE = "headline", "prose", "table"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # Each match is a piece of markup and the text after it. A construct that the page's end cuts off runs to that end.
@@ -32,6 +33,8 @@ _UNREAD_TAGS = {*"button select svg template object video audio canvas".split()}
 _CONTAINER_TAGS = {*"div section article main center details fieldset hgroup".split()}
 _BLOCK_TAGS = _PROSE_TAGS | _TABLE_TAGS | _FURNITURE_TAGS | _CONTAINER_TAGS | {"h1"}
 _VOID_TAGS = {*"html head body area base col embed img input link meta source track wbr".split()}
+_ROLES = dict.fromkeys(_PROSE_TAGS, PROSE) | dict.fromkeys(_FURNITURE_TAGS, FURNITURE)
+_ROLES |= {"article": ARTICLE, "h1": HEADLINE, "table": TABLE}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
@@ -163,13 +166,5 @@ def _element(tag: str, attributes: str) -> Element:
     names = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)]
     hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")) is not None
-
-    if tag in _FURNITURE_TAGS or _FURNITURE_WORDS.intersection(words):
-        role = FURNITURE
-    elif tag == "article":
-        role = ARTICLE
-    elif tag == "h1":
-        role = HEADLINE
-    else:
-        role = PROSE if tag in _PROSE_TAGS and not words else CONTAINER
+    role = FURNITURE if _FURNITURE_WORDS.intersection(words) else _ROLES.get(tag, CONTAINER)
     return Element(".".join([tag, *words]), role, tag in ("div", "td") and not words, hidden or tag in _UNREAD_TAGS)

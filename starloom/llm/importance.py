@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from starloom.llm.dom import ARTICLE, FURNITURE, HEADLINE, PROSE
+from starloom.llm.dom import ARTICLE, FURNITURE, HEADLINE, PROSE, TABLE
 
 # How much of a branch's importance comes from its content, and not from its own presentation.
 _ATTENUATION = 0.9
@@ -44,6 +44,7 @@ class Branch:
     peak: float = 0.0
     has_headline: bool = False
     has_article: bool = False
+    in_table: bool = False
     keep: bool = False
 
 
@@ -68,13 +69,23 @@ def choose_nodes(branches: Sequence[Branch], threshold: float) -> list[bool]:
     waiting = [*main.children, *[branch for branch in beside if branch.peak >= floor]] * main.keep
     while waiting:
         branch = waiting.pop()
-        list_of_links = branch.children and 2 * branch.link_size > branch.size
-        if branch.peak >= floor or (branch.role in (PROSE, HEADLINE) and not list_of_links):
+        if branch.peak >= floor or _is_running_text(branch):
             branch.keep = True
             waiting += branch.children
+    # A table that stays, stays whole: its header row is the same on every page.
+    for branch in branches[1:]:
+        parent = branches[branch.parent]
+        branch.in_table = parent.in_table or (parent.keep and parent.role == TABLE and parent is not main)
+        branch.keep |= branch.in_table and parent.keep and branch.role != FURNITURE
     return [branch.keep for branch in branches]
 
 
+def _is_running_text(branch: Branch) -> bool:
+    """Whether a branch is the headline, or prose without a class of its own that is no list of links."""
+    list_of_links = branch.children and 2 * branch.link_size > branch.size
+    return branch.role == HEADLINE or (branch.role == PROSE and "." not in branch.style and not list_of_links)
+
+
 def _without_furniture(siblings: list[Branch]) -> list[Branch]:
     """Drop the branches that call themselves furniture, unless one wraps the page, as a form or a layout class may."""
     plain = sum(branch.mass for branch in siblings if branch.role != FURNITURE)
@@ -115,8 +126,8 @@ def _way_to_article(branch: Branch) -> Branch | None:
 
 
 def _accompanies(sibling: Branch, leader: Branch) -> bool:
-    """Whether a branch beside the way to the article is part of it: its headline, or another part of the same make."""
-    if leader.has_headline:
+    """Whether a branch beside the way to the article is part of it: its headline, prose, or a part of like make."""
+    if leader.has_headline or (leader.has_article and not sibling.has_headline):
         return False
     makes = [(branch.style, {child.style for child in branch.children}) for branch in (sibling, leader)]
-    return sibling.has_headline or (makes[0] == makes[1] and not leader.has_article)
+    return sibling.has_headline or sibling.role == PROSE or makes[0] == makes[1]

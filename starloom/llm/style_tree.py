@@ -124,11 +124,12 @@ def _features(page: PageReader) -> dict[tuple[int, int], tuple[int, int]]:
     child_styles = [["<"] for _ in page.nodes]
     for node in page.nodes[1:]:
         child_styles[node.parent].append(node.style)
-    found = {(node.path, signed_hash("\n".join(styles))): (0, 0) for node, styles in zip(page.nodes, child_styles)}
-    for node, text, linked in page.blocks:
+    found = {(node.path, signed_hash("\n".join(child_styles[at]))): (0, 0) for at, node in enumerate(page.nodes)}
+    for number, text, linked in page.blocks:
+        node = page.nodes[number]
         # A short line of a template often differs from page to page in nothing but a date or a count.
-        feature = signed_hash(_NUMBER.sub("0", text) if len(text) <= _LONGEST_TEMPLATE_LINE else text)
-        found[page.nodes[node].path, feature] = len(text), linked
+        templated = len(text) <= _LONGEST_TEMPLATE_LINE and not node.style.startswith("td")
+        found[node.path, signed_hash(_NUMBER.sub("0", text) if templated else text)] = len(text), linked
     return found
 
 

@@ -24,6 +24,7 @@ UNNAMED = {
     "flat": '<div class="u">{fixed}</div><h1>{title}</h1>{body}<p class="v">Visitor number {n}</p>{menu}',
     "lines": '<div id="a">{menu}</div><div id="b"><h1>{title}</h1>{lines}</div><div id="c">{fixed}</div>',
     "talk": '<div class="a">{menu}</div><div class="b"><h1>{title}</h1>{body}</div><div class="c">{remarks}</div>',
+    "beside": '<div class="u">{fixed}</div><div class="w"><h2 class="h">{title}</h2><div>{body}</div></div>',
     "logo": '<div class="a"><h1>Our site</h1></div><div class="b"><h2>{title}</h2>{body}</div><div>{teaser}</div>',
 }
 # These say what their parts are, so a single page is enough.
@@ -86,10 +87,11 @@ def test_the_same_branch_is_template_on_one_host_and_article_on_another(spark):
     assert_articles_found(spark, {"left": left, "right": [(two_parts(99, n), prose(n)) for n in range(8)]})
 
 
-def test_paragraphs_that_articles_share_stay(spark):
-    shared = "<h2>Method</h2><p>Stir well.</p><ul><li>Salt</ul>"
+def test_paragraphs_and_table_headers_that_articles_share_stay(spark):
+    shared = "<h2>Method</h2><p>Stir well.</p><ul><li>Salt</ul><table><tr><th>Grams<tr><td>{n}</table>"
     made = [page(f"<div>{{fixed}}</div><div><h1>{{title}}</h1>{{body}}{shared}</div>", n) for n in range(9)]
-    assert_articles_found(spark, {"recipes": [(markup, f"{text}\nMethod\nStir well.\nSalt") for markup, text in made]})
+    recipes = [(markup, f"{text}\nMethod\nStir well.\nSalt\nGrams\n{n}") for n, (markup, text) in enumerate(made)]
+    assert_articles_found(spark, {"recipes": recipes})
 
 
 @pytest.mark.parametrize(
