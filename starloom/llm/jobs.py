@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import read_table
+from starloom.llm.fingerprints import fingerprint
 from starloom.llm.jaccard_join import JaccardJoin
 from starloom.llm.language import fit_language_model, identify_languages
 from starloom.llm.licenses import scan_licenses
@@ -45,6 +46,11 @@ def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     return JaccardJoin().classes(read_table(spark, source_dir, "documents"))
 
 
+def document_trees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Merkle tree of each document, with which a later version of the corpus can be compared."""
+    return fingerprint(read_table(spark, source_dir, "documents"))
+
+
 def license_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's closest licence with the passage that states it, or nulls, and a list of all its licences."""
     closest = F.get("licenses", 0)
@@ -102,3 +108,17 @@ def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
         listed(F.col("findings")).alias("spans"),
         *counted("verdict", "live", "shared", "example"),
     )
+
+
+JOBS = (
+    language_id,
+    mixing_rates,
+    near_duplicate_classes,
+    document_trees,
+    license_report,
+    nearest_embeddings,
+    toxicity_scores,
+    packed_pieces,
+    page_texts,
+    secret_report,
+)

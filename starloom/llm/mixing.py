@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starloom.llm.corpus import document_key, keyed_rows, spread_small
 from starloom.llm.expressions import stable_draw
 from starloom.llm.sampling import SampleSize, sample_examples
+from starloom.operators.ordering import repeat_rows
 from starloom.session import stage
 
 logger = logging.getLogger(__name__)
@@ -101,8 +102,7 @@ def fit_rates(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
         F.struct(F.lit(domain).alias("domain"), F.round(f"p{k}", 9).alias("probability"))
         for k, domain in enumerate(model.domains)
     ]
-    rows = _rates(docs, model, mix).withColumn("repeats", _each_of("repeats"))
-    return rows.select(
+    return repeat_rows(_rates(docs, model, mix), "repeats").select(
         "key.doc_id",
         "tokens",
         "domain",
@@ -115,7 +115,7 @@ def fit_rates(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
 def draw_mix(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
     """Return the mixed corpus: each row of ``docs``, with all its columns, as often as :func:`fit_rates` says."""
     copies = stage(_rates(docs, model, mix).where("copies > 0").select("key", "copies"))
-    return keyed_rows(docs).join(copies, "key").select("row", _each_of("copies")).select("row.*")
+    return keyed_rows(docs).join(copies, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def _tokens() -> Column:
@@ -126,10 +126,6 @@ def _bucket() -> Column:
     return F.xxhash64("token").bitwiseAND(BUCKETS - 1).alias("bucket")
 
 
-def _each_of(times: str) -> Column:
-    return F.explode(F.sequence(F.lit(1), times))
-
-
 def _posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     """Return ``(key, repeats, tokens, domain, p0, p1, ...)``. A document's tokens are summed before the shuffle."""
     numbers = range(len(model.domains))

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from starloom.llm.__main__ import main
 from starloom.llm.corpus import DOCUMENT_COLUMNS
 from starloom.session import stage
 from tests.compare import assert_same_rows, rows_of
@@ -61,3 +62,10 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, apply):
 def test_without_any_language_label_no_document_is_rejected(spark, corpus_dir):
     docs = documents(spark, [(1, "tari", None)])
     assert_same_rows(corpus_pipeline.keep_identified(spark, docs, corpus_dir), rows_of(docs))
+
+
+@pytest.mark.parametrize("job", ["document_trees", "secret_report"])
+def test_a_job_from_the_command_line_writes_its_result_and_nothing_else(spark, corpus_dir, tmp_path, new_scratch, job):
+    main([job, "--source", corpus_dir, "--output", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(CLEAN + PLANTED)
+    assert new_scratch() == []

@@ -20,7 +20,7 @@ def comments(numbers: range) -> list[tuple]:
         rng = random.Random(-number)
         insult = rng.random() < 0.2
         threat = insult and rng.random() < 0.5
-        parts = [prose(number, rng.randint(5, 200)), *[f"{rng.choice(INSULTS).upper()}!"] * insult]
+        parts = [prose(number, rng.randint(5, 200)), f"{rng.choice(INSULTS) if insult else prose(-number, 1)}!".upper()]
         return number, ",".join(parts + [rng.choice(THREATS)] * threat), int(insult), int(threat)
 
     return [comment(number) for number in numbers]
