@@ -16,7 +16,7 @@ from starloom.llm.language import UNDETERMINED, fit_language_model, identify_lan
 from starloom.llm.mixing import draw_mix
 from starloom.llm.packing import Packer
 from starloom.llm.secret_scan import SecretScan
-from starloom.session import get_session, stage
+from starloom.session import fresh_folder, get_session, scratch
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -65,10 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents`` in ``sf_dir``, writing each result to the shared folder."""
+    """Apply the stages to the table ``documents`` in ``sf_dir``.
+
+    Each result is written to the shared folder and read back, and the stage's working data is then removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        folder = fresh_folder(spark, name)
+        with scratch(spark):
+            apply(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
