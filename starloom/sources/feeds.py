@@ -140,4 +140,5 @@ class StreamingFeeds(Feeds):
         rows = self.spark.readStream.schema(schema).options(**self.options).parquet(pattern)
         fault = F.concat(F.coalesce(*faults), F.col("_metadata.file_path"))
         checked = rows.where(F.assert_true(fault.isNull(), fault).isNull())
+        # New metadata keeps the made-up defaults out of the schemas of stored tables.
         return checked.select(*[F.col(column).alias(column, metadata={"checked": True}) for column in schema.names])
