@@ -22,7 +22,8 @@ def document_key() -> Column:
 
     It is never null, and neither a popular text nor a popular id makes it a hot key.
     """
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    # This is the type of a stored key. A join would cast any other, and shuffle grouped texts a second time for that.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>").alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
