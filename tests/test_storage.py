@@ -40,7 +40,7 @@ def test_a_numbered_load_takes_effect_once_also_after_compaction(spark, tmp_path
     assert stored_ids(spark, tmp_path) == [0, 1, 2, 3]
     table = KEYED.at(spark, tmp_path).compact().append(spark.range(9, 10), batch=1)
     assert stored_ids(spark, tmp_path) == [0, 1, 2, 3]
-    assert len(table.unused_folders()) == 4
+    assert spark.read.parquet(*table.unused_folders()).count() == 4
 
 
 @pytest.mark.parametrize("key", ["1", "NULL"])
