@@ -88,9 +88,10 @@ def _hot_key_grids(left: DataFrame, right: DataFrame | None, keys: list[str]) ->
         .withColumn("_left_salts", F.expr("int(ceil(least(sqrt(_cells * _left / _right), _cells, _left)))"))
         .select(*keys, "_left_salts", F.expr("int(ceil(least(_cells / _left_salts, _right))) AS _right_salts"))
     )
-    found = grids.count()
-    logger.info("Join on %s has %d hot keys", ", ".join(keys), found)
-    return grids if found else None
+    if grids.isEmpty():
+        return None
+    logger.info("Join on %s has hot keys", ", ".join(keys))
+    return grids
 
 
 def _salt(rows: DataFrame, grids: DataFrame | None, keys: list[str], own: str, other: str) -> DataFrame:

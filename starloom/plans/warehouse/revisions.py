@@ -29,7 +29,7 @@ from starloom.plans.warehouse.ad_facts import (
     weekly_clicks,
 )
 from starloom.plans.warehouse.daily_fact import DAILY_KEY, daily_arrays, daily_counts, daily_payloads
-from starloom.plans.warehouse.dimensions import compact_user_dimension, screen_payloads
+from starloom.plans.warehouse.dimensions import compact_user_dimension, screen_payloads, user_ad_sources
 from starloom.plans.warehouse.inserts import next_key
 from starloom.plans.warehouse.user_fact import user_fact
 from starloom.session import side_by_side, stage
@@ -76,9 +76,9 @@ class Revision:
         table, (accounts, events, *others) = self.tables[schema.DIM_USER.name], self._about(users)
         content = F.struct(*table.schema.names[1:]).alias("row")
         old = stage(skew_join(table.read(), users, "user_id", "left_semi").select("id", content))
-        new = compact_user_dimension(accounts, screen_payloads(events).accepted, *others).select(content, "copies")
-        gains = new.union(old.select("row", F.lit(-1))).groupBy("row").agg(F.sum("copies").alias("gain"))
-        gains = stage(gains.where("gain != 0"))
+        new = compact_user_dimension(user_ad_sources(accounts, *others), screen_payloads(events).accepted)
+        counts = new.select(content, "copies").union(old.select("row", F.lit(-1)))
+        gains = stage(counts.groupBy("row").agg(F.sum("copies").alias("gain")).where("gain != 0"))
 
         shrinking = skew_join(old, gains.where("gain < 0"), "row").withColumn("one", F.lit(1))
         newest_first = over_earlier_rows(stage(shrinking), ["row"], [F.desc("id")], newer=(F.sum, "one"))
