@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Sequence
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +17,27 @@ logger = logging.getLogger(__name__)
 SLICES_PER_TASK = 4
 # Cells reach tasks by hash, so it takes many small ones for the collisions to even out.
 CELLS_PER_SLICE = 8
+# Keys are dealt by hash over this many sketches, so that no single task merges them all.
+SKETCHES = 64
+# With this many counters, a sketch's error stays near a third of a slice.
+COUNTERS_PER_SLICE = 8
 
+_SKETCHED_TYPES = ("int", "bigint", "string")
 _SIDES = ("_left", "_right")
 _GRID = ("_left_salts", "_right_salts")
 
 
+class HotKeys:
+    """The hot keys of a table, found when a join first needs them and then shared with later joins and threads."""
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._lock, self._find = Lock(), cache(partial(_hot_key_grids, rows, None, list(keys)))
+
+    def grids(self) -> DataFrame | None:
+        with self._lock:
+            return self._find()
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -27,6 +45,7 @@ def skew_join(
     how: str = "inner",
     right_repeats: bool = False,
     costly_left: bool = False,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Return ``left.join(right, on, how)`` for an ``inner``, ``left``, ``left_semi`` or ``left_anti`` join.
 
@@ -37,7 +56,8 @@ def skew_join(
     Set ``right_repeats`` for an inner or left join in which ``right`` can have many rows per key.
 
     Finding hot keys reads the key columns once more. With ``costly_left``, a ``left`` that would be
-    read twice is staged first.
+    read twice is staged first. Joins whose left sides hold the same keys can share their ``hot_keys``,
+    which decide only how the work is spread and never the result.
 
     Adaptive execution cannot take this over: it splits no partition whose partner comes straight
     from an aggregation, and it does not see a key whose rows multiply.
@@ -50,7 +70,7 @@ def skew_join(
         return (spread(left) if right_repeats else left).join(F.broadcast(right), keys, how)
 
     left = stage(left) if costly_left else left
-    grids = _hot_key_grids(left, right if right_repeats else None, keys)
+    grids = hot_keys.grids() if hot_keys else _hot_key_grids(left, right if right_repeats else None, keys)
     salted_left = _salt(left, grids, keys, *_SIDES)
     salted_right = _salt(right.where(not_null(*keys)), grids, keys, *reversed(_SIDES)).drop(*_GRID)
     joined = salted_left.join(salted_right.withColumn("_matched", F.lit(True)), [*keys, *_SIDES], how)
@@ -69,19 +89,12 @@ def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFr
 def _hot_key_grids(left: DataFrame, right: DataFrame | None, keys: list[str]) -> DataFrame | None:
     """Return the hot keys with the height and width of their grids, or None if there are none.
 
-    There are fewer hot keys than slices, whatever the size of the tables, so they can be
+    The number of slices bounds that of the hot keys, whatever the size of the tables, so they can be
     broadcast. A grid has the proportions of the key's two sides, which copies the fewest rows.
     """
-
-    def counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.where(not_null(*keys)).groupBy(*keys).agg(F.count("*").cast("double").alias(name))
-
-    if right is None:
-        sizes = counts(left, "_left").withColumn("_right", F.lit(1.0))
-    else:
-        sizes = counts(left, "_left").join(counts(right, "_right"), keys, "full").fillna(1.0, _SIDES)
-    work = F.expr("_left * _right")
-    slices = work / sizes.agg(F.sum(work)).scalar() * _slice_count(left)
+    sketchable = right is None and len(keys) == 1 and left.select(*keys).dtypes[0][1] in _SKETCHED_TYPES
+    sizes = _sketched_sizes(left, *keys) if sketchable else _counted_sizes(left, right, keys)
+    slices = F.expr("_left * _right / _work") * _slice_count(left)
     grids = stage(
         sizes.where(slices > 1)
         .withColumn("_cells", slices * CELLS_PER_SLICE)
@@ -94,6 +107,34 @@ def _hot_key_grids(left: DataFrame, right: DataFrame | None, keys: list[str]) ->
     return grids
 
 
+def _sketched_sizes(left: DataFrame, key: str) -> DataFrame:
+    """Like :func:`_counted_sizes`, from frequent-items sketches, whose size does not grow with the keys."""
+    counters = max(COUNTERS_PER_SLICE * _slice_count(left) // SKETCHES, 32)
+    values = left.where(not_null(key)).select(F.col(key).alias("value"))
+    sketches = values.groupBy(F.pmod(F.xxhash64("value"), F.lit(SKETCHES))).agg(
+        F.expr(f"approx_top_k(value, {counters}, {counters})").alias("frequent"), F.count("*").alias("rows")
+    )
+    merged = sketches.agg(F.flatten(F.collect_list("frequent")).alias("frequent"), F.sum("rows").alias("_work"))
+    sizes = merged.select(F.inline("frequent"), "_work").groupBy("item", "_work").agg(F.sum("count").alias("rows"))
+    return sizes.selectExpr(f"item AS `{key}`", "double(rows) AS _left", "1D AS _right", "_work")
+
+
+def _counted_sizes(left: DataFrame, right: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Return each key's rows on the ``_left`` and ``_right``, and the ``_work`` of the whole join.
+
+    A join whose rows multiply needs these exact counts: its hot key may be frequent on neither side.
+    """
+
+    def counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(not_null(*keys)).groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+
+    if right is None:
+        sizes = counts(left, "_left").withColumn("_right", F.lit(1.0))
+    else:
+        sizes = counts(left, "_left").join(counts(right, "_right"), keys, "full").fillna(1.0, _SIDES)
+    return sizes.withColumn("_work", sizes.agg(F.expr("sum(_left * _right)")).scalar())
+
+
 def _salt(rows: DataFrame, grids: DataFrame | None, keys: list[str], own: str, other: str) -> DataFrame:
     """Give each row one salt of its ``own`` side, and repeat it with every salt of the ``other``."""
     if grids is None:

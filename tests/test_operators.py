@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from starloom.operators.components import connected_components
 from starloom.operators.constraints import coerce_by_position, foreign_key_violations, primary_key_violations
 from starloom.operators.edit_distance import similar_texts
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import HotKeys, skew_join
 from starloom.operators.ordering import over_earlier_rows, repeat_with_serial, with_serial
 from starloom.operators.overlap import _meetings, overlapping_sets
 from starloom.operators.percentiles import exact_percentile
@@ -59,6 +59,21 @@ def test_skew_join_spreads_a_hot_key_of_the_right_side(spark):
     assert largest_share(skew_join(left, right, "key", "left", right_repeats=True)) < 0.4
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string", "decimal(10, 0)"])
+def test_hot_keys_are_found_among_far_more_keys_than_the_sketches_have_counters(spark, kind):
+    key = f"CAST(CASE WHEN id % 3 = 0 THEN -1 WHEN id % 12 = 1 THEN -2 ELSE id END AS {kind}) AS key"
+    grids = HotKeys(spark.range(300_000, numPartitions=8).selectExpr(key), "key").grids()
+    assert {int(key): salts for key, salts, _ in rows_of(grids)} == pytest.approx({-1: 43, -2: 11}, abs=1)
+
+
+def test_joins_share_hot_keys_and_stay_right_if_those_are_misjudged(spark):
+    left, right = keyed(spark, 600, "3", "x"), spark.range(50).selectExpr("id AS key", "-id AS y")
+    misjudged = HotKeys(keyed(spark, 600, "5", "x"), "key")
+    assert misjudged.grids() is misjudged.grids()
+    joined = skew_join(left, right, "key", "left", hot_keys=misjudged)
+    assert_same_rows(joined, rows_of(left.join(right, "key", "left")))
+
+
 def test_skew_join_refuses_join_types_that_salting_would_change(spark):
     with pytest.raises(ValueError):
         skew_join(spark.range(1), spark.range(1), "id", "full")
