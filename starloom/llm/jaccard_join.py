@@ -7,8 +7,9 @@
    each block in which it has a candidate, however many bands and partners lead there.
 4. A task takes two blocks, verifies their texts on full n-gram sets, and reports per text.
 
-Candidate pairs never become rows. A group of near copies needs quadratic arithmetic to count its
-links, but that is done by matrix products, and the larger the group, the more tasks share it.
+Candidate pairs never become rows. A group of near copies that overflows a block is first compared
+with one pivot, which settles all links within its *core* in linear work (see ``cores``). Only pairs
+with a text outside the core are left for the blocks, where matrix products compare them.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.cores import CoreSearch
 from starloom.llm.corpus import document_key, keyed_rows, spread_small
 from starloom.llm.minhash import Banding, jaccard_matrix, word_ngrams
 from starloom.llm.words import Lists, text_slices
@@ -56,7 +58,7 @@ class JaccardJoin:
         A class holds the documents that a chain of links connects, and is named by its smallest id.
         """
         class_id = F.col("leader.doc_id").alias("class_id")
-        return self._classify(docs).select("key.doc_id", class_id, "n_links", "class_size")
+        return self._classify(docs, count_links=True).select("key.doc_id", class_id, "n_links", "class_size")
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Return the links between different texts, and which documents hold each text.
@@ -65,7 +67,8 @@ class JaccardJoin:
         second ``(doc_id, text_id)``. A text goes by the smallest id among its exact copies.
         """
         signed, texts = self._distinct_texts(docs)
-        links = self._verify(docs, texts, _list_links, "a bigint, b bigint, jaccard double")
+        seated = self._seat(docs, texts, core_search=None)
+        links = self._verify(docs, seated, _list_links, "a bigint, b bigint, jaccard double")
         for end in "ab":
             links = links.join(texts.select(F.col("node").alias(end), F.col("key").alias(f"key_{end}")), end)
         left, right = F.least("key_a", "key_b").doc_id, F.greatest("key_a", "key_b").doc_id
@@ -80,7 +83,7 @@ class JaccardJoin:
 
         Of rows that repeat both id and text, blank or not, any one stays.
         """
-        followers = self._classify(docs).where("key != leader").select("key").distinct()
+        followers = self._classify(docs, count_links=False).where("key != leader").select("key").distinct()
         rows = keyed_rows(docs).groupBy("key").agg(F.first("row").alias("row"))
         return rows.join(followers, "key", "left_anti").select("row.*")
 
@@ -101,35 +104,36 @@ class JaccardJoin:
         )
         return signed.select("key", "digest"), stage(texts.withColumn("node", F.monotonically_increasing_id()))
 
-    def _seat(self, texts: DataFrame) -> DataFrame:
-        """Return ``(node, key, copies, block, buckets)`` for the texts that share a bucket, with just those buckets.
+    def _seat(self, docs: DataFrame, texts: DataFrame, core_search: CoreSearch | None) -> DataFrame:
+        """Return the texts that share a bucket, each in the block ``(home, core, slot)``.
 
-        A text's home is the first of its candidates in a pseudo-random order, which most members of a
-        group agree on. A crowded home is split into blocks.
+        The core of a crowded home and its other texts are each split into ``slots`` blocks. A core text
+        also has the ``root`` and the ``links`` that its core gives it.
         """
-        texts = texts.withColumn("place", F.xxhash64("digest"))
-        members = texts.select("node", "place", F.explode("buckets").alias("bucket"))
-        buckets = members.groupBy("bucket").agg(F.min("place").alias("home"), F.count("*").alias("size"))
-        shared = stage(buckets.where("size > 1").drop("size"))
-        homes = (
-            skew_join(members.drop("place"), shared, "bucket")
-            .groupBy("node")
-            .agg(F.min("home").alias("home"), F.collect_list("bucket").alias("buckets"))
-        )
-        housed = stage(homes.join(texts.drop("buckets", "digest"), "node"))
+        housed = _house(texts)
+        unknown = F.lit(None).cast("bigint")
+        seated = housed.withColumns({"root": unknown, "links": unknown, "core": F.lit(False)})
+        crowded = self._crowded(seated)
+        if core_search and not crowded.isEmpty():
+            crowds = skew_join(housed.drop("buckets"), crowded.drop("core"), "home")
+            crowds = stage(crowds.selectExpr("key", "home", "node", "copies", "pmod(place, slots) = 0 AS votes"))
+            crowds = stage(docs.select(document_key(), "text").join(crowds, "key").dropDuplicates(["key"]).drop("key"))
+            seated = housed.join(core_search.members(crowds), "node", "left")
+            seated = stage(seated.withColumn("core", F.col("root").isNotNull()))
+            crowded = self._crowded(seated)
+        split = skew_join(seated, crowded, ["home", "core"], "left").fillna(1, "slots")
+        return split.withColumn("slot", F.pmod("place", "slots"))
+
+    def _crowded(self, seated: DataFrame) -> DataFrame:
+        """Return ``(home, core, slots)`` for the groups that need more than one block."""
         load = F.greatest(F.col("ngrams"), F.lit(max(self.block_ngrams // self.block_texts, 1)))
-        blocks = housed.groupBy("home").agg(F.ceil(F.sum(load) / self.block_ngrams).alias("blocks"))
-        split = skew_join(housed, stage(blocks.where("blocks > 1")), "home", "left")
-        block = F.xxhash64("home", F.pmod("place", "blocks")).alias("block")
-        return split.select("node", "key", "copies", block, "buckets")
+        groups = seated.groupBy("home", "core").agg(F.ceil(F.sum(load) / self.block_ngrams).alias("slots"))
+        return stage(groups.where("slots > 1"))
 
-    def _verify(self, docs: DataFrame, texts: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
+    def _verify(self, docs: DataFrame, seated: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Bring candidates together block by block, and return what ``report`` makes of the links among them."""
-        seated = self._seat(texts)
-        seats = seated.select("node", "block", F.explode("buckets").alias("bucket"))
-        hosts = stage(seats.select("bucket", F.col("block").alias("host")).distinct())
-        visits = skew_join(seats, hosts, "bucket", right_repeats=True).select("node", "host").distinct()
-        itinerary = stage(visits.join(seated.drop("buckets"), "node"))
+        own_block = F.xxhash64("home", "core", "slot").alias("block")
+        itinerary = stage(_visits(seated).join(seated.select("node", "key", "copies", own_block), "node"))
         travellers = docs.select(document_key(), "text").dropDuplicates(["key"]).join(itinerary, "key").drop("key")
         length, threshold = self.ngram, self.threshold
 
@@ -139,10 +143,15 @@ class JaccardJoin:
         tiles = travellers.withColumns({"low": F.least("block", "host"), "high": F.greatest("block", "host")})
         return stage(tiles.groupBy("low", "high").applyInArrow(compare, schema))
 
-    def _classify(self, docs: DataFrame) -> DataFrame:
-        """Return ``(key, leader, n_links, class_size)`` per document, ``leader`` being the first key of its class."""
+    def _classify(self, docs: DataFrame, count_links: bool) -> DataFrame:
+        """Return ``(key, leader, n_links, class_size)`` per document, ``leader`` being the first key of its class.
+
+        Without ``count_links``, cores are wider and ``n_links`` is only an upper bound.
+        """
         signed, texts = self._distinct_texts(docs)
-        found = self._verify(docs, texts, _summarise_links, "node bigint, root bigint, links bigint")
+        seated = self._seat(docs, texts, CoreSearch(self.ngram, self.threshold, every_pair=count_links))
+        found = self._verify(docs, seated, _summarise_links, "node bigint, root bigint, links bigint")
+        found = found.union(seated.where("core AND links > 0").select(*found.columns))
         components = connected_components(found.where("node != root").select("node", "root"))
         linked = components.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
         related = stage(
@@ -160,6 +169,35 @@ class JaccardJoin:
         )
 
 
+def _house(texts: DataFrame) -> DataFrame:
+    """Return the texts that share a bucket, with just those ``buckets``, a pseudo-random ``place`` and a ``home``.
+
+    A text's home is the first place among its candidates, which most members of a group agree on.
+    """
+    texts = texts.withColumn("place", F.xxhash64("digest"))
+    members = texts.select("node", "place", F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.min("place").alias("home"), F.count("*").alias("size"))
+    shared = stage(buckets.where("size > 1").drop("size"))
+    homes = (
+        skew_join(members.drop("place"), shared, "bucket")
+        .groupBy("node")
+        .agg(F.min("home").alias("home"), F.collect_list("bucket").alias("buckets"))
+    )
+    return stage(homes.join(texts.drop("buckets", "digest"), "node"))
+
+
+def _visits(seated: DataFrame) -> DataFrame:
+    """Return ``(node, host)``: the blocks in which a text may have a link that its core does not settle."""
+    seats = seated.withColumn("bucket", F.explode("buckets"))
+    # A core enters the join as one row per bucket, or its texts would each meet all of its blocks there.
+    slots = F.expr("if(core, 0, slot) AS first"), F.expr("if(core, slots - 1, slot) AS last")
+    hosts = stage(seats.select("bucket", F.struct("home", "core", *slots).alias("host")).distinct())
+    meetings = skew_join(seats.select("node", "home", "core", "bucket"), hosts, "bucket", right_repeats=True)
+    unsettled = meetings.where("NOT (core AND host.core AND home = host.home)").select("node", "host.*").distinct()
+    blocks = unsettled.withColumn("slot", F.explode(F.sequence("first", "last")))
+    return blocks.select("node", F.xxhash64("home", "core", "slot").alias("host"))
+
+
 def _sign(length: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):

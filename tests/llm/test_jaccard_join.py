@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starloom.llm import jaccard_join
 from starloom.llm.jaccard_join import JaccardJoin
 from starloom.llm.jobs import near_duplicate_classes
 from starloom.llm.minhash import Banding, jaccard_matrix, word_ngrams
@@ -85,6 +86,42 @@ def test_classes_and_link_counts_are_exact_when_groups_span_many_blocks(spark):
     assert_same_rows(JaccardJoin(block_texts=16).classes(documents(spark, planted())), all_classes(planted()))
 
 
+def test_one_document_of_each_class_stays_when_groups_span_many_blocks(spark):
+    kept = JaccardJoin(block_texts=16).deduplicate(documents(spark, planted()))
+    assert_same_rows(kept.select("doc_id"), list({(class_id,) for _, class_id, *_ in all_classes(planted())}))
+
+
+@pytest.fixture
+def visit_counts(monkeypatch):
+    """For each join that the test runs, how often it sends a text to a block."""
+    counts, plan_visits = [], jaccard_join._visits
+
+    def counted(seated):
+        visits = plan_visits(seated)
+        counts.append(visits.count())
+        return visits
+
+    monkeypatch.setattr(jaccard_join, "_visits", counted)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_counted_in_linear_work(spark, visit_counts):
+    # Only the last text is too far from the others to be in their core, though it is linked to them all.
+    rows = [(n, f"{prose('form', 100)} number{n}") for n in range(3_000)]
+    rows += [(3_000, rows[0][1]), (3_001, f"{prose('form', 100)} {prose('tail', 20)}")]
+    classes = JaccardJoin(block_texts=50).classes(documents(spark, rows))
+    assert_same_rows(classes, [(doc_id, 0, 3_001, 3_002) for doc_id, _ in rows])
+    assert len(rows) < visit_counts[0] < 1.1 * len(rows)
+
+
+def test_a_loose_group_is_deduplicated_without_comparing_its_texts_in_pairs(spark, visit_counts):
+    # Each text lacks the first or the last part of the whole, so the two halves of the group are 0.83 alike.
+    words = prose("form", 140).split()
+    rows = [(n, " ".join([*(words[11:] if n % 2 else words[:-11]), f"number{n}"])) for n in range(1_000)]
+    assert rows_of(JaccardJoin(block_texts=50).deduplicate(documents(spark, rows)).select("doc_id")) == [(0,)]
+    assert visit_counts == [0]
+
+
 def test_pairs_and_membership_hold_every_link(spark):
     pairs, holders = JaccardJoin(block_texts=50).pairs(documents(spark, planted()))
     text_of = dict(rows_of(holders))
