@@ -146,7 +146,9 @@ def _salt(rows: DataFrame, grids: DataFrame | None, keys: list[str], own: str, o
     # The partition separates identical rows. Unlike a random salt, it is the same when a task is retried.
     choice = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), choices)
     dealt = sized.withColumn(own, F.when(choices > 1, choice).otherwise(0))
-    return dealt.withColumn(other, F.expr(f"explode(sequence(0, {other}_salts - 1))"))
+    # If a generator reads a column that folds to a constant, Catalyst can prune the wrong column after it.
+    every_salt = F.lit([0]) if grids is None else F.expr(f"sequence(0, {other}_salts - 1)")
+    return dealt.withColumn(other, F.explode(every_salt))
 
 
 def _slice_count(rows: DataFrame) -> int:

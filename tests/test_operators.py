@@ -18,6 +18,7 @@ from starloom.operators.ordering import over_earlier_rows, repeat_with_serial, w
 from starloom.operators.overlap import _meetings, overlapping_sets
 from starloom.operators.percentiles import exact_percentile
 from starloom.operators.temporal import merge_runs
+from starloom.session import stage
 from tests import by_hand
 from tests.compare import assert_same_rows, rows_of
 
@@ -200,3 +201,10 @@ def test_insert_goes_by_position_and_leaves_other_columns_null(spark):
     accepted, rejected = coerce_by_position(rows, schema, ["size", "label"])
     assert_same_rows(accepted, [("x", None, 3), (None, None, None)])
     assert_same_rows(rejected, [("300", "y", "size does not fit tinyint")])
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_on_a_computed_key_that_is_neither_null_nor_hot(spark, how):
+    hashed = stage(spark.range(500)).withColumn("key", F.xxhash64("id"))
+    joined = skew_join(hashed, stage(hashed.withColumnRenamed("id", "partner")), "key", how, right_repeats=True)
+    assert_same_rows(joined.select("id", "partner").distinct(), [(number, number) for number in range(500)])
