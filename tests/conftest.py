@@ -15,6 +15,10 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
+        # Jobs on small tables spend their time compiling, so compile lightly and reuse what has been compiled.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # A zone with daylight saving time shows up any arithmetic that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
