@@ -89,11 +89,14 @@ class SecretScan:
         gaps = F.sort_array(F.collect_list(gap)).alias("gaps")
         kept = hidden.groupBy("key").agg(gaps, F.max("value_end").alias("rest"))
 
-        text = F.col("row.text")
-        parts = F.transform("gaps", lambda gap: F.substr(text, gap["covered"] + 1, gap["value_start"] - gap["covered"]))
-        masked = F.array_join(F.array_append(parts, F.substr(text, F.col("rest") + 1)), mask)
+        # A string is searched from its start for every cut, whereas bytes are cut in place.
+        def masked(utf8: Column) -> Column:
+            parts = F.transform("gaps", lambda gap: F.substr(utf8, gap.covered + 1, gap.value_start - gap.covered))
+            return F.array_join(F.array_append(parts, F.substr(utf8, F.col("rest") + 1)).cast("array<string>"), mask)
+
+        text = F.when(F.col("gaps").isNull(), F.col("row.text")).otherwise(bind(F.encode("row.text", "UTF-8"), masked))
         rows = keyed_rows(docs).join(stage(kept), "key", "left")
-        return rows.select(F.col("row").withField("text", F.coalesce(masked, text)).alias("row")).select("row.*")
+        return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def _judged(self, docs: DataFrame) -> DataFrame:
         """Return the findings, once per document key."""
@@ -113,23 +116,24 @@ class SecretScan:
         verdict = F.when(widespread, "example").when(~F.col("random"), "weak").when(F.col("owners") > 1, "shared")
         judged = counted.withColumn("verdict", verdict.otherwise("live")).where("sure OR verdict = 'live'")
         earlier = Window.partitionBy("key").orderBy("start", "rule").rowsBetween(Window.unboundedPreceding, -1)
-        distinct = judged.repartition("key").distinct().withColumn("covered", F.max("end").over(earlier))
+        distinct = judged.distinct().withColumn("covered", F.max("end").over(earlier))
         return distinct.where("sure OR covered IS NULL OR end > covered").drop("covered")
 
 
 def _candidates(held: DataFrame) -> DataFrame:
-    """Return a row per match and holder, with its offsets and the hash of its value."""
+    """Return a row per match and holder: its offsets in code points, and its value's hash and offsets in bytes."""
     holder = ["key", "repository", "owner"]
     matches = held.select(*holder, F.inline(F.concat(*[_matches(number) for number in range(len(RULES))])))
     # Spark's patterns report no positions, so these are summed up from the lengths of matches and gaps.
-    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy(*holder, "rule").orderBy("place")).cast("int")
-    placed = matches.repartition(*holder).distinct().withColumn("end", end).where("long_enough")
-    return placed.select(
+    so_far = Window.partitionBy(*holder, "rule").orderBy("place")
+    ends = {"end": F.sum(F.col("gap") + F.col("length")), "end_byte": F.sum("bytes_with_gap")}
+    placed = matches.distinct().withColumns({name: total.over(so_far).cast("int") for name, total in ends.items()})
+    return placed.where("long_enough").select(
         *holder,
         *("rule", "kind", "sure", "value_sha256", "random", "end"),
         F.expr("end - length").alias("start"),
-        F.expr("end - after_value - value_length").alias("value_start"),
-        F.expr("end - after_value").alias("value_end"),
+        F.expr("end_byte - bytes_after_value - value_bytes").alias("value_start"),
+        F.expr("end_byte - bytes_after_value").alias("value_end"),
     )
 
 
@@ -147,8 +151,9 @@ def _matches(number: int) -> Column:
                 place.alias("place"),
                 F.length(gap).alias("gap"),
                 F.length(match).alias("length"),
-                F.length(value).alias("value_length"),
-                (F.instr(F.reverse(match), F.reverse(value)) - 1).alias("after_value"),
+                (F.octet_length(gap) + F.octet_length(match)).alias("bytes_with_gap"),
+                F.octet_length(value).alias("value_bytes"),
+                F.octet_length(F.call_function("substring_index", match, value, F.lit(-1))).alias("bytes_after_value"),
                 (F.length(value) >= rule.shortest).alias("long_enough"),
                 F.sha2(value, 256).alias("value_sha256"),
                 _looks_random(value).alias("random"),
