@@ -1,22 +1,27 @@
-"""The core of a crowd of near copies: the texts that need not be compared with each other.
+"""The texts of a crowd of candidates that need not be compared with each other: its core and its loners.
 
-Each text of a crowd is compared with one *pivot*, on full n-gram sets, which is linear work.
+Each text of a crowd is compared with one *pivot*, on full n-gram sets, which is linear work. The
+*core* is the texts close to the pivot.
 
 - To count links, the pivot is the set of n-grams that most of the crowd holds. Jaccard distance is
   a metric, so any two texts within half the allowed distance of that set are linked.
 - To find classes alone, the pivot is the text nearest to that set. All texts that are linked to it
   are in one class, so this core reaches twice as far.
 
-Either holds for any pivot. A poor one only leaves more texts to be compared with each other.
+A *loner* has so many n-grams that no other text of any crowd holds that it can be linked to none of
+them. Such texts crowd a bucket when they have just a disclaimer or a page template in common.
+
+All this holds for any pivot. A poor one only leaves more texts to be compared with each other.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.minhash import word_ngrams
@@ -24,23 +29,25 @@ from starloom.llm.words import text_slices
 from starloom.operators.joins import skew_join
 from starloom.session import stage
 
-# Keeps a pair out of a core if only rounding could decide whether it is linked.
+# A text's standing. The fringe is what a crowd holds besides its core and its loners.
+CORE, FRINGE, LONER, UNCROWDED = "core", "fringe", "loner", "uncrowded"
+# Leaves a text in the fringe if only rounding could decide its standing.
 _ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class CoreSearch:
-    """Finds cores in which ``every_pair`` is linked, or else cores that links merely connect."""
+    """Finds loners, and cores in which ``every_pair`` is linked or else cores that links merely connect."""
 
     ngram: int
     threshold: float
     every_pair: bool
 
-    def members(self, crowds: DataFrame) -> DataFrame:
-        """Return ``(node, root, links)`` for the core texts of ``crowds(home, node, copies, text, votes)``.
+    def standings(self, crowds: DataFrame) -> DataFrame:
+        """Return ``(node, standing, root, links)`` for every text of ``crowds(home, node, copies, text, votes)``.
 
-        The texts marked ``votes``, which must fit a task, choose their home's pivot. ``root`` is the
-        core's smallest node, and ``links`` counts the documents that hold its other texts.
+        The texts marked ``votes``, which must fit a task, choose their home's pivot. For a core text,
+        ``root`` is the core's smallest node and ``links`` counts the documents that hold its other texts.
         """
         length, every_pair = self.ngram, self.every_pair
 
@@ -50,18 +57,58 @@ class CoreSearch:
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                pivots = (pivot.values.to_numpy() for pivot in batch["pivot"])
-                likeness = pa.array(map(_jaccard, _ngram_sets(batch["text"], length), pivots), pa.float64())
-                yield batch.select(["home", "node", "copies"]).append_column("likeness", likeness)
+                yield from (_measure(batch[part], length) for part in text_slices(batch["text"]))
 
         voters = crowds.where("votes").select("home", "text")
         pivots = stage(voters.groupBy("home").applyInArrow(choose, "home bigint, pivot array<bigint>"))
-        schema = "home bigint, node bigint, copies bigint, likeness double"
-        measured = skew_join(crowds, pivots, "home").mapInArrow(measure, schema)
+        schema = "home bigint, node bigint, copies bigint, likeness double, size bigint, extra array<bigint>"
+        measured = stage(skew_join(crowds, pivots, "home").mapInArrow(measure, schema))
+
         least = (1 + self.threshold) / 2 + _ROUNDING if every_pair else self.threshold
-        inside = stage(measured.where(F.col("likeness") >= least))
-        cores = stage(inside.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("documents")))
-        return skew_join(inside, cores, "home").selectExpr("node", "root", "documents - copies AS links")
+        inside = F.col("likeness") >= least
+        alone = 1 - F.col("own") / F.col("size") < self.threshold - _ROUNDING
+        totals = F.min("node").alias("root"), F.sum("copies").alias("documents")
+        cores = stage(measured.where(inside).groupBy("home").agg(*totals))
+        texts = skew_join(measured.drop("extra"), cores, "home", "left")
+        return texts.join(_own_ngrams(measured, pivots), "node", "left").select(
+            "node",
+            F.when(inside, CORE).when(alone, LONER).otherwise(FRINGE).alias("standing"),
+            F.when(inside, F.col("root")).alias("root"),
+            F.when(inside, F.col("documents") - F.col("copies")).alias("links"),
+        )
+
+
+def settled(one: Column, other: Column) -> Column:
+    """Whether all links between two groups of texts, each a ``struct(home, standing)``, are known already."""
+    same_core = (one.standing == CORE) & (other.standing == CORE) & (one.home == other.home)
+    both_crowded = (one.standing != UNCROWDED) & (other.standing != UNCROWDED)
+    return same_core | (both_crowded & ((one.standing == LONER) | (other.standing == LONER)))
+
+
+def _own_ngrams(measured: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Return ``(node, own)``: how many of a text's n-grams are in no other text and no pivot, if any are.
+
+    A pivot stands in for all that its crowd has in common with it, so only the differences are shuffled.
+    """
+    held = measured.select("node", F.explode("extra").alias("ngram"))
+    held = held.unionByName(pivots.select(F.explode("pivot").alias("ngram")), allowMissingColumns=True)
+    ngrams = held.groupBy("ngram").agg(F.count("*").alias("holders"), F.max("node").alias("node"))
+    return ngrams.where("holders = 1 AND node IS NOT NULL").groupBy("node").agg(F.count("*").alias("own"))
+
+
+def _measure(texts: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Give each text its likeness to its pivot, its number of n-grams, and those of them that the pivot lacks."""
+    ngrams = list(_ngram_sets(texts["text"], length))
+    pivots = [pivot.values.to_numpy() for pivot in texts["pivot"]]
+    extra = map(partial(np.setdiff1d, assume_unique=True), ngrams, pivots)
+    return pa.record_batch(
+        {name: texts[name] for name in ("home", "node", "copies")}
+        | {
+            "likeness": pa.array(map(_jaccard, ngrams, pivots), pa.float64()),
+            "size": pa.array(map(len, ngrams), pa.int64()),
+            "extra": pa.array(extra, pa.list_(pa.int64())),
+        }
+    )
 
 
 def _ngram_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:

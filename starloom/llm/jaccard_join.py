@@ -7,9 +7,9 @@
    each block in which it has a candidate, however many bands and partners lead there.
 4. A task takes two blocks, verifies their texts on full n-gram sets, and reports per text.
 
-Candidate pairs never become rows. A group of near copies that overflows a block is first compared
-with one pivot, which settles all links within its *core* in linear work (see ``cores``). Only pairs
-with a text outside the core are left for the blocks, where matrix products compare them.
+Candidate pairs never become rows. A group that overflows a block is first sorted in linear work (see
+``cores``) into a *core* of near copies, *loners* that share no more than a passage, and a *fringe*.
+Only the pairs that this leaves open go to the blocks, where matrix products compare them.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.cores import CoreSearch
+from starloom.llm.cores import UNCROWDED, CoreSearch, settled
 from starloom.llm.corpus import document_key, keyed_rows, spread_small
 from starloom.llm.minhash import Banding, jaccard_matrix, word_ngrams
 from starloom.llm.words import Lists, text_slices
@@ -105,35 +105,33 @@ class JaccardJoin:
         return signed.select("key", "digest"), stage(texts.withColumn("node", F.monotonically_increasing_id()))
 
     def _seat(self, docs: DataFrame, texts: DataFrame, core_search: CoreSearch | None) -> DataFrame:
-        """Return the texts that share a bucket, each in the block ``(home, core, slot)``.
+        """Return the texts that share a bucket, each with its ``standing`` and its ``block``.
 
-        The core of a crowded home and its other texts are each split into ``slots`` blocks. A core text
-        also has the ``root`` and the ``links`` that its core gives it.
+        The texts of one home and standing are split into as many blocks as they fill. A core text also
+        has the ``root`` and the ``links`` that its core gives it.
         """
         housed = _house(texts)
         unknown = F.lit(None).cast("bigint")
-        seated = housed.withColumns({"root": unknown, "links": unknown, "core": F.lit(False)})
+        seated = housed.withColumns({"root": unknown, "links": unknown, "standing": F.lit(UNCROWDED)})
         crowded = self._crowded(seated)
         if core_search and not crowded.isEmpty():
-            crowds = skew_join(housed.drop("buckets"), crowded.drop("core"), "home")
+            crowds = skew_join(housed.drop("buckets"), crowded.drop("standing"), "home")
             crowds = stage(crowds.selectExpr("key", "home", "node", "copies", "pmod(place, slots) = 0 AS votes"))
             crowds = stage(docs.select(document_key(), "text").join(crowds, "key").dropDuplicates(["key"]).drop("key"))
-            seated = housed.join(core_search.members(crowds), "node", "left")
-            seated = stage(seated.withColumn("core", F.col("root").isNotNull()))
+            seated = stage(housed.join(core_search.standings(crowds), "node", "left").fillna(UNCROWDED, "standing"))
             crowded = self._crowded(seated)
-        split = skew_join(seated, crowded, ["home", "core"], "left").fillna(1, "slots")
-        return split.withColumn("slot", F.pmod("place", "slots"))
+        split = skew_join(seated, crowded, ["home", "standing"], "left").fillna(1, "slots")
+        return split.withColumn("block", F.xxhash64("home", "standing", F.pmod("place", "slots")))
 
     def _crowded(self, seated: DataFrame) -> DataFrame:
-        """Return ``(home, core, slots)`` for the groups that need more than one block."""
+        """Return ``(home, standing, slots)`` for the groups that need more than one block."""
         load = F.greatest(F.col("ngrams"), F.lit(max(self.block_ngrams // self.block_texts, 1)))
-        groups = seated.groupBy("home", "core").agg(F.ceil(F.sum(load) / self.block_ngrams).alias("slots"))
+        groups = seated.groupBy("home", "standing").agg(F.ceil(F.sum(load) / self.block_ngrams).alias("slots"))
         return stage(groups.where("slots > 1"))
 
     def _verify(self, docs: DataFrame, seated: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Bring candidates together block by block, and return what ``report`` makes of the links among them."""
-        own_block = F.xxhash64("home", "core", "slot").alias("block")
-        itinerary = stage(_visits(seated).join(seated.select("node", "key", "copies", own_block), "node"))
+        itinerary = stage(_visits(seated).join(seated.select("node", "key", "copies", "block"), "node"))
         travellers = docs.select(document_key(), "text").dropDuplicates(["key"]).join(itinerary, "key").drop("key")
         length, threshold = self.ngram, self.threshold
 
@@ -151,7 +149,7 @@ class JaccardJoin:
         signed, texts = self._distinct_texts(docs)
         seated = self._seat(docs, texts, CoreSearch(self.ngram, self.threshold, every_pair=count_links))
         found = self._verify(docs, seated, _summarise_links, "node bigint, root bigint, links bigint")
-        found = found.union(seated.where("core AND links > 0").select(*found.columns))
+        found = found.union(seated.where("links > 0").select(*found.columns))
         components = connected_components(found.where("node != root").select("node", "root"))
         linked = components.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
         related = stage(
@@ -187,15 +185,17 @@ def _house(texts: DataFrame) -> DataFrame:
 
 
 def _visits(seated: DataFrame) -> DataFrame:
-    """Return ``(node, host)``: the blocks in which a text may have a link that its core does not settle."""
-    seats = seated.withColumn("bucket", F.explode("buckets"))
-    # A core enters the join as one row per bucket, or its texts would each meet all of its blocks there.
-    slots = F.expr("if(core, 0, slot) AS first"), F.expr("if(core, slots - 1, slot) AS last")
-    hosts = stage(seats.select("bucket", F.struct("home", "core", *slots).alias("host")).distinct())
-    meetings = skew_join(seats.select("node", "home", "core", "bucket"), hosts, "bucket", right_repeats=True)
-    unsettled = meetings.where("NOT (core AND host.core AND home = host.home)").select("node", "host.*").distinct()
-    blocks = unsettled.withColumn("slot", F.explode(F.sequence("first", "last")))
-    return blocks.select("node", F.xxhash64("home", "core", "slot").alias("host"))
+    """Return ``(node, host)``: the blocks in which a text may have a link that is not settled yet."""
+    seats = seated.select("node", "block", F.struct("home", "standing").alias("party"), "buckets")
+    seats = seats.withColumn("bucket", F.explode("buckets"))
+    hosts = stage(seats.selectExpr("bucket", "party AS host_party", "block AS host").distinct())
+    # Whole parties are invited, so a text never meets the many blocks with which it has nothing to settle.
+    parties = hosts.selectExpr("bucket", "host_party AS party").distinct()
+    meetings = skew_join(parties, hosts, "bucket", right_repeats=True)
+    guests = F.xxhash64("bucket", "party").alias("guests")
+    invitations = stage(meetings.where(~settled(F.col("party"), F.col("host_party"))).select(guests, "host"))
+    visits = skew_join(seats.select("node", guests), invitations, "guests", right_repeats=True)
+    return visits.select("node", "host").distinct()
 
 
 def _sign(length: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -122,6 +122,16 @@ def test_a_loose_group_is_deduplicated_without_comparing_its_texts_in_pairs(spar
     assert visit_counts == [0]
 
 
+def test_texts_that_share_only_a_passage_are_told_apart_in_linear_work(spark, visit_counts):
+    # The passage brings some 370 texts into one bucket of each band. The first 20 also have a real near copy.
+    rows = [(n, f"{prose('disclaimer', 100)} {prose(n, 40)}") for n in range(3_000)]
+    rows += [(3_000 + n, f"{text} postscript") for n, text in rows[:20]]
+    classes = JaccardJoin(block_texts=20).classes(documents(spark, rows))
+    assert_same_rows(classes, [(n, n % 3_000, 1, 2) if n % 3_000 < 20 else (n, n, 0, 1) for n, _ in rows])
+    # Comparing them in pairs would send each text to nearly all of 150 blocks.
+    assert visit_counts[0] < 15 * len(rows)
+
+
 def test_pairs_and_membership_hold_every_link(spark):
     pairs, holders = JaccardJoin(block_texts=50).pairs(documents(spark, planted()))
     text_of = dict(rows_of(holders))
