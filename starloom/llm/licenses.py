@@ -5,6 +5,10 @@ A passage of ``p`` distinct bigrams can only reach a Dice coefficient of ``t`` w
 bounds prune twice, and lose nothing: a document keeps just the templates of which it holds enough
 bigrams, usually none, and each of its passages is then compared with just those of a fitting size.
 
+A passage is any run of lines and sentences. One sweep finds them all: with the distinct bigrams read
+so far listed latest first, those of every passage that ends here are a prefix of the list. No prefix
+beyond the size bounds is needed, so the work is linear in the text, however often it repeats itself.
+
 The scan is one column expression of built-in functions, without a shuffle.
 """
 
@@ -21,10 +25,12 @@ from starloom.llm.license_templates import TEMPLATES
 
 # A version number is one word, less any ".0" at its end, so that "3" and "3.0" agree but "2" and "2.1" do not.
 _WORD = r"(\p{L}+|\d+(?:\.[1-9]\d*)?)(?:\.0\b)?"
-_SENTENCE_BREAK = r"(?<=[.!?])\s+"
-# A line without a letter or digit, which may still hold comment marks.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\d\n]*+\n"
-_TEMPLATE_TYPE = "array<struct<license: string, bigrams: array<string>, fewest: int, most: int>>"
+# The end of a line or sentence. It takes up no character, so the pieces add up to the text.
+_PIECE_END = r"(?<=\n|[.!?]\s)"
+_TEMPLATE_TYPE = "array<struct<number: int, license: string, bigrams: array<string>, fewest: int, most: int>>"
+# The last word read and its piece, the latest bigrams and the piece where each last began, and the matches so far.
+_SWEEP_TYPE = """struct<word: string, piece: int, recent: array<struct<bigram: string, first: int>>,
+    best: array<struct<rank: double, license: string, first: int, brevity: int, templates: array<int>>>>"""
 
 
 def scan_licenses(
@@ -32,9 +38,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses``, an array of ``struct(license, dice, passage)``, replacing any column of that name.
 
-    ``templates`` pairs an identifier with a text of two words or more. Passages are the sentences, the
-    lines and the runs of paragraphs of ``text``, up to as many paragraphs as a template has. A passage
-    counts for its closest template only, so a licence is not also reported as its relatives.
+    ``templates`` pairs an identifier with a text of two words or more. A passage is any run of consecutive
+    lines or sentences of ``text``, and counts for its closest template only. It does not count if another
+    licence matches the text more closely, by a template with every bigram that the passage shares with
+    its own. So a part of a licence is not also reported as its relatives.
 
     Each licence is listed once, with its best passage: the closest first, and equally close ones by
     identifier. A null text, like one without a licence, gets an empty array.
@@ -43,7 +50,6 @@ def scan_licenses(
         raise ValueError("A scan needs templates, and a threshold in (0, 1].")
     prepared = _prepare(docs.sparkSession, templates, threshold)
     vocabulary = sorted({bigram for template in prepared for bigram in template["bigrams"]})
-    longest_run = max(template["paragraphs"] for template in prepared)
     all_templates = F.from_json(F.lit(json.dumps(prepared)), _TEMPLATE_TYPE)
     text = F.coalesce("text", F.lit(""))
 
@@ -51,9 +57,8 @@ def scan_licenses(
         return F.filter(all_templates, lambda t: (F.size(held) >= t["fewest"]) & (_overlap(held, t) >= t["fewest"]))
 
     def search(candidates: Column) -> Column:
-        passages = F.when(F.size(candidates) > 0, _passages(text, longest_run)).otherwise(F.array())
-        found = F.transform(passages, lambda passage: _closest(passage, candidates, threshold))
-        return _best_per_license(F.array_compact(found))
+        found = bind(F.split(text, _PIECE_END), lambda pieces: _report(pieces, _sweep(pieces, candidates, threshold)))
+        return F.when(F.size(candidates) > 0, found).otherwise(F.array())
 
     held = F.array_distinct(F.filter(_bigrams(text), lambda bigram: bigram.isin(vocabulary)))
     return spread_small(docs).withColumn("licenses", bind(bind(held, possible), search))
@@ -62,66 +67,136 @@ def scan_licenses(
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float) -> list[dict]:
     """Normalise the templates by the same expression as the documents, and work out their size bounds."""
     texts = F.from_json(F.lit(json.dumps([text for _, text in templates])), "array<string>")
-    shapes = F.transform(
-        texts, lambda text: F.struct(F.array_distinct(_bigrams(text)), F.size(F.split(text, _PARAGRAPH_BREAK)))
-    )
+    shapes = F.transform(texts, lambda text: F.array_distinct(_bigrams(text)))
     (measured,) = spark.sql("SELECT 1").select(shapes).first()
     ratio, prepared = threshold / (2 - threshold), []
-    for (name, _), (bigrams, paragraphs) in zip(templates, measured, strict=True):
+    for (name, _), bigrams in zip(templates, measured, strict=True):
         if not bigrams:
             raise ValueError(f"A template of {name} has fewer than two words.")
         bounds = {"fewest": math.ceil(len(bigrams) * ratio - 1e-9), "most": math.floor(len(bigrams) / ratio + 1e-9)}
-        prepared.append({"license": name, "bigrams": bigrams, "paragraphs": paragraphs} | bounds)
+        prepared.append({"number": len(prepared), "license": name, "bigrams": bigrams} | bounds)
     return prepared
 
 
+def _words(text: Column) -> Column:
+    """The words in lower case, without punctuation and in one spelling of "license"."""
+    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 1)
+
+
+def _pairs(words: Column) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, place: F.concat(words[place], F.lit(" "), word))
+
+
 def _bigrams(text: Column) -> Column:
-    """The pairs of neighbouring words, in lower case, without punctuation and in one spelling of "license"."""
-    normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return bind(_words(text), _pairs)
+
+
+def _overlap(bigrams: Column, template: Column) -> Column:
+    return F.size(F.array_intersect(bigrams, template["bigrams"]))
 
-    def pairs(words: Column) -> Column:
-        later = F.slice(words, 2, F.size(words))
-        return F.transform(later, lambda word, place: F.concat(words[place], F.lit(" "), word))
 
-    return bind(F.regexp_extract_all(normalised, F.lit(_WORD), 1), pairs)
+def _sweep(pieces: Column, candidates: Column, threshold: float) -> Column:
+    """Return the best match for each list of ``templates`` among all runs of ``pieces``, the closest first."""
+    # One bigram more than any template allows tells a passage that is too long from one that just fits.
+    room = F.array_max(candidates["most"]) + 1
 
+    def state_of(word: Column, piece: Column, recent: Column, best: Column) -> Column:
+        return F.struct(word.alias("word"), piece.alias("piece"), recent.alias("recent"), best.alias("best"))
 
-def _passages(text: Column, longest_run: int) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, first: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.lit(longest_run), F.size(paragraphs) - first))
-            return F.transform(lengths, lambda length: F.array_join(F.slice(paragraphs, first + 1, length), "\n\n"))
+    def read(state: Column, piece: Column) -> Column:
+        def advance(recent: Column) -> Column:
+            found = _ending_at(piece["place"], recent, candidates, threshold)
+            best = _best_per("templates", F.concat(state["best"], found))
+            return state_of(F.element_at(piece["words"], -1), piece["place"], recent, best)
 
-        return F.flatten(F.transform(paragraphs, starting_at))
+        return F.when(F.size(piece["words"]) > 0, bind(_recent_after(state, piece, room), advance)).otherwise(state)
 
-    cuts = [F.split(text, pattern) for pattern in ("\n", _SENTENCE_BREAK, f"\n|{_SENTENCE_BREAK}")]
-    return F.array_distinct(F.concat(*cuts, bind(F.split(text, _PARAGRAPH_BREAK), runs)))
+    numbered = F.transform(pieces, lambda piece, place: F.struct(_words(piece).alias("words"), place.alias("place")))
+    return F.aggregate(numbered, state_of(F.lit(None), F.lit(0), F.array(), F.array()).cast(_SWEEP_TYPE), read)["best"]
 
 
-def _overlap(bigrams: Column, template: Column) -> Column:
-    return F.size(F.array_intersect(bigrams, template["bigrams"]))
+def _recent_after(state: Column, piece: Column, room: Column) -> Column:
+    """Move the bigram that leads into a piece, and then the piece's own, to the front of the recent ones."""
+
+    def in_front(bigrams: Column, first: Column, recent: Column) -> Column:
+        def moved(new: Column) -> Column:
+            entries = F.transform(new, lambda bigram: F.struct(bigram.alias("bigram"), first.alias("first")))
+            return F.concat(entries, F.filter(recent, lambda entry: ~F.array_contains(new, entry["bigram"])))
+
+        return bind(bigrams, moved)
+
+    leading = F.array_compact(F.array(F.concat(state["word"], F.lit(" "), piece["words"][0])))
+    own = F.slice(F.array_distinct(_pairs(piece["words"])), 1, room)
+    return F.slice(in_front(own, piece["place"], in_front(leading, state["piece"], state["recent"])), 1, room)
 
 
-def _closest(passage: Column, candidates: Column, threshold: float) -> Column:
-    """Return ``struct(rank, license, passage)`` of the closest template, ``rank`` being minus its Dice, or null."""
+def _ending_at(last: Column, recent: Column, candidates: Column, threshold: float) -> Column:
+    """Return the matches of the passages that end with the piece ``last``."""
+
+    def in_reach(template: Column) -> Column:
+        return _overlap(F.slice(recent, 1, template["most"])["bigram"], template) >= template["fewest"]
+
+    def search(near: Column) -> Column:
+        def match(entry: Column, place: Column) -> Column:
+            whole_pieces = ~entry["first"].eqNullSafe(F.get(recent, place + 1)["first"])
+            bigrams = F.slice(recent, 1, place + 1)["bigram"]
+            return F.when(whole_pieces, _closest(bigrams, entry["first"], last, near, candidates, threshold))
+
+        return F.when(F.size(near) > 0, F.array_compact(F.transform(recent, match))).otherwise(F.array())
+
+    return bind(F.filter(candidates, in_reach), search)
+
+
+def _closest(
+    passage: Column, first: Column, last: Column, near: Column, candidates: Column, threshold: float
+) -> Column:
+    """Return ``struct(rank, license, first, brevity, templates)`` for the closest template of ``near``, or null.
+
+    ``rank`` is minus the Dice coefficient and ``brevity`` minus the number of pieces, so that the closest and
+    fullest passage sorts first. ``templates`` holds the template's number, and then those of the
+    ``candidates`` of other licences that have all the bigrams on which the match rests.
+    """
 
     def compare(bigrams: Column) -> Column:
-        def match(template: Column) -> Column:
+        def ranked(template: Column) -> Column:
             dice = 2 * _overlap(bigrams, template) / (F.size(bigrams) + F.size(template["bigrams"]))
-            return F.struct((-dice).alias("rank"), template["license"].alias("license"), passage.alias("passage"))
+            return F.struct((-dice).alias("rank"), template["license"].alias("license"), template.alias("template"))
+
+        def describe(found: Column) -> Column:
+            def holding(shared: Column) -> Column:
+                others = F.filter(candidates, lambda template: template["license"] != found["license"])
+                return F.filter(others, lambda template: _overlap(shared, template) == F.size(shared))["number"]
+
+            own = found["template"]
+            templates = F.array_prepend(bind(F.array_intersect(bigrams, own["bigrams"]), holding), own["number"])
+            fields = {"rank": found["rank"], "license": found["license"], "first": first, "brevity": first - last - 1}
+            match = F.struct(*[value.alias(name) for name, value in fields.items()], templates.alias("templates"))
+            return F.when(-found["rank"] >= threshold, match)
+
+        fitting = F.filter(near, lambda template: F.size(bigrams).between(template["fewest"], template["most"]))
+        return bind(F.array_min(F.transform(fitting, ranked)), describe)
+
+    return bind(passage, compare)
+
+
+def _best_per(field: str, matches: Column) -> Column:
+    def firsts(ranked: Column) -> Column:
+        def best(value: Column) -> Column:
+            return F.element_at(ranked, F.array_position(ranked[field], value).cast("int"))
 
-        fitting = F.filter(candidates, lambda template: F.size(bigrams).between(template["fewest"], template["most"]))
-        return F.array_min(F.filter(F.transform(fitting, match), lambda found: -found["rank"] >= threshold))
+        return F.transform(F.array_distinct(ranked[field]), best)
 
-    return bind(F.array_distinct(_bigrams(passage)), compare)
+    return bind(F.sort_array(matches), firsts)
 
 
-def _best_per_license(matches: Column) -> Column:
-    def report(ranked: Column) -> Column:
-        def best(name: Column) -> Column:
-            match = F.element_at(ranked, F.array_position(ranked["license"], name).cast("int"))
-            return F.struct(name.alias("license"), (-match["rank"]).alias("dice"), match["passage"].alias("passage"))
+def _report(pieces: Column, matches: Column) -> Column:
+    def describe(match: Column) -> Column:
+        run = F.slice(pieces, match["first"] + 1, -match["brevity"])
+        passage = F.btrim(F.array_join(run, ""), F.lit(" \t\r\n")).alias("passage")
+        return F.struct(match["license"].alias("license"), (-match["rank"]).alias("dice"), passage)
 
-        return F.transform(F.array_distinct(ranked["license"]), best)
+    def distinctive(match: Column) -> Column:
+        closer = F.filter(matches, lambda other: (other.rank < match.rank) & (other.license != match.license))
+        return ~F.exists(closer, lambda other: F.array_contains(match["templates"], other["templates"][0]))
 
-    return bind(F.sort_array(matches), report)
+    return F.transform(_best_per("license", F.filter(matches, distinctive)), describe)

@@ -24,17 +24,26 @@ def bigrams(text: str) -> frozenset:
 
 
 def scan_by_hand(text: str, threshold: float) -> list[tuple[str, float]]:
-    paragraphs = re.split(r"\n(?:[^\w\n]|_)*\n", text)
-    passages = {"\n\n".join(paragraphs[at : at + run]) for at in range(len(paragraphs)) for run in range(1, 6)}
-    passages.update(*[re.split(pattern, text) for pattern in (r"\n", r"(?<=[.!?])\s+", r"\n|(?<=[.!?])\s+")])
-    closest = [
-        min((-2 * len(own & bigrams(model)) / (len(own) + len(bigrams(model))), name) for name, model in TEMPLATES)
-        for own in map(bigrams, passages)
-    ]
+    pieces, passages = re.split(r"\n|(?<=[.!?])\s+", text), set()
+    known = frozenset().union(*[bigrams(model) for _, model in TEMPLATES]) & bigrams(text)
+    for first in range(len(pieces)):
+        for last in range(first, len(pieces)):
+            own = bigrams("\n".join(pieces[first : last + 1]))
+            # Even a template that held every known bigram of the text would be too far from this run and longer ones.
+            if 2 * len(known) < threshold * len(own):
+                break
+            passages.add(own)
+    models, matches = [(name, bigrams(model)) for name, model in TEMPLATES], []
+    for own in passages:
+        ranked = [(-2 * len(own & model) / (len(own) + len(model)), name, model) for name, model in models]
+        rank, name, model = min(ranked, key=lambda match: match[:2])
+        if -rank >= threshold:
+            matches.append((rank, name, model, own & model))
     best = {}
-    for rank, name in sorted(closest):
-        best.setdefault(name, -rank)
-    return [(name, dice) for name, dice in best.items() if dice >= threshold]
+    for rank, name, _, shared in sorted(matches, key=lambda match: match[:2]):
+        if not any(closer < rank and other != name and shared <= model for closer, other, model, _ in matches):
+            best.setdefault(name, -rank)
+    return list(best.items())
 
 
 def scan(spark, texts, **options) -> list[list[tuple[str, float]]]:
@@ -47,6 +56,31 @@ def test_every_template_is_told_from_its_relatives_inside_other_text(spark):
     assert [found[0] for found in scan(spark, texts)] == [(name, 1.0) for name, _ in TEMPLATES]
 
 
+@pytest.mark.parametrize(("width", "joint"), [(10_000, "\n"), (10_000, " "), (72, "\n"), (40, "\n")])
+def test_full_licences_are_found_inside_long_texts_without_blank_lines(spark, width, joint):
+    host = joint.join(f"{prose(line)}." for line in range(60))
+    written = {
+        name: joint.join(textwrap.fill(part, width, break_long_words=False) for part in text.split("\n\n"))
+        for name, text in FULL_TEXTS.items()
+    }
+    docs = documents(spark, enumerate(joint.join([host, text, host]) for text in written.values()))
+    found = [[tuple(match) for match in row.licenses] for row in sorted(scan_licenses(docs).collect())]
+    assert found == [[(name, 1.0, text)] for name, text in written.items()]
+
+
+def test_relatives_side_by_side_are_both_found(spark):
+    pairs = [("GPL-3.0", "GPL-2.0"), ("AGPL-3.0", "GPL-3.0"), ("BSD-3-Clause", "BSD-2-Clause")]
+    # The wording of each second licence is altered on purpose, so that it is the less close one.
+    texts = [f"{FULL_TEXTS[a]}\n{prose(1)}\n{FULL_TEXTS[b].replace('PURPOSE', 'AIM')}" for a, b in pairs]
+    found = scan(spark, [textwrap.fill(text, 40) for text in texts])
+    assert [tuple(name for name, _ in matches) for matches in found] == pairs
+
+
+def test_repeated_lines_do_not_put_the_ends_of_a_passage_out_of_reach(spark):
+    text = "other words\n" + "one two three\n" + "free\n" * 20_000 + "four five six\n" + "other words"
+    assert scan(spark, [text], templates=[("a", "one two three free free four five six")]) == [[("a", 1.0)]]
+
+
 def test_wrapping_comment_marks_case_and_spelling_do_not_matter(spark):
     header = "\n#\n".join(textwrap.indent(textwrap.fill(part, 50), "# ") for part in FULL_TEXTS["MIT"].split("\n\n"))
     cases = {
