@@ -21,13 +21,17 @@ from starloom.session import stage
 
 @dataclass(frozen=True)
 class Rule:
-    """A match counts if its group ``value`` has ``shortest`` characters. A ``sure`` one is always reported."""
+    """A match counts if its group ``value`` has ``shortest`` characters. A ``sure`` one is always reported.
+
+    A ``declared`` one is a credential by the syntax around it, however weak its value.
+    """
 
     kind: str
     pattern: str
     value: int = 0
     shortest: int = 1
     sure: bool = False
+    declared: bool = False
 
 
 RULES = (
@@ -40,8 +44,13 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}", sure=True),
     Rule("hex", r"[0-9a-f]{24,}", sure=True),
-    Rule("login", r"://[^\s:/@]{1,64}:([^\s:/@]{6,256})@", value=1),
-    Rule("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END [A-Z ]{1,40}-----", value=1),
+    Rule("login", r"://[^\s:/@]{1,64}:([^\s:/@]{6,256})@", value=1, declared=True),
+    Rule(
+        "pem",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END [A-Z ]{1,40}-----",
+        value=1,
+        declared=True,
+    ),
     Rule("opaque", r"[A-Za-z0-9+_-]{24,}={0,2}"),
 )
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|xxxx|123456|abcdef"
@@ -72,7 +81,7 @@ class SecretScan:
 
         Each is ``struct(kind, start, end, verdict, value_sha256, repositories, owners)``. Matches of one
         kind are the leftmost that do not overlap. A match of a rule that is not ``sure`` is reported only
-        if it is live and no earlier finding covers it.
+        if it is live or shared, or weak but ``declared``, and no earlier finding covers it.
         """
         fields = ("kind", "start", "end", "verdict", "value_sha256", "repositories", "owners")
         ordered = F.sort_array(F.collect_list(F.struct("start", "rule", F.struct(*fields).alias("finding"))))
@@ -114,10 +123,14 @@ class SecretScan:
         )
         widespread = (F.col("repositories") >= self.example_repositories) & (F.col("owners") >= self.example_owners)
         verdict = F.when(widespread, "example").when(~F.col("random"), "weak").when(F.col("owners") > 1, "shared")
-        judged = counted.withColumn("verdict", verdict.otherwise("live")).where("sure OR verdict = 'live'")
+        declared = F.col("kind").isin([rule.kind for rule in RULES if rule.declared])
+        reported = F.col("sure") | ((F.col("verdict") != "example") & (F.col("random") | declared))
+        judged = counted.withColumn("verdict", verdict.otherwise("live")).where(reported)
         earlier = Window.partitionBy("key").orderBy("start", "rule").rowsBetween(Window.unboundedPreceding, -1)
-        distinct = judged.distinct().withColumn("covered", F.max("end").over(earlier))
-        return distinct.where("sure OR covered IS NULL OR end > covered").drop("covered")
+        # A finding does not cover what stands before its value, such as a token in the place of a login's user name.
+        inside = F.col("end") <= F.max("end").over(earlier)
+        covered = inside & (F.col("value_end") > F.max("value_start").over(earlier))
+        return judged.distinct().withColumn("covered", covered).where("sure OR covered IS NOT TRUE").drop("covered")
 
 
 def _candidates(held: DataFrame) -> DataFrame:
