@@ -6,7 +6,7 @@ domains. A document of ``tokens`` tokens that is drawn at ``rate`` is expected t
 whose totals match the targets in the least-squares sense.
 
 All of it runs in Spark's built-in functions. A descent step is one aggregation over a table of a
-few numbers per document, and only its total per domain leaves the executors.
+few numbers per document, and only its totals per domain, or per pair of domains, leave the executors.
 """
 
 import logging
@@ -15,13 +15,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import document_key, keyed_rows, spread_small
 from starloom.llm.expressions import stable_draw
 from starloom.llm.sampling import SampleSize, sample_examples
-from starloom.operators.ordering import repeat_rows
+from starloom.operators.ordering import COPIES_PER_PIECE, repeat_rows, split_count
 from starloom.session import stage
 
 logger = logging.getLogger(__name__)
@@ -32,6 +33,7 @@ BUCKETS = 1 << 15
 # A token is a word or a run of punctuation.
 _TOKEN = r"[^\s\p{Z}\p{Punct}]+|\p{Punct}+"
 _STEPS_PER_STAGE = 12
+_LEAP_LENGTHS = (1.0, 0.5, 0.1, 0.01)
 
 
 @dataclass(frozen=True)
@@ -48,14 +50,14 @@ class Mix:
     """The mix to reach.
 
     ``weights`` are relative, and a domain that is not listed weighs ``other_weight``. The mix holds
-    ``size`` times the corpus's tokens and no document more than ``max_rate`` times. ``tolerance`` is
-    the share of the mix by which a domain's total may miss its target.
+    ``size`` times the corpus's tokens. Rates have no upper bound unless ``max_rate`` sets one.
+    ``tolerance`` is the share of the mix by which a domain's total may miss its target.
     """
 
     weights: Mapping[str, float] = field(default_factory=dict)
     other_weight: float = 1.0
     size: float = 1.0
-    max_rate: float = 8.0
+    max_rate: float = math.inf
     tolerance: float = 1e-4
     seed: int = 0
 
@@ -115,7 +117,9 @@ def fit_rates(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
 def draw_mix(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
     """Return the mixed corpus: each row of ``docs``, with all its columns, as often as :func:`fit_rates` says."""
     copies = stage(_rates(docs, model, mix).where("copies > 0").select("key", "copies"))
-    return keyed_rows(docs).join(copies, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    # A rate can be any size, so a large count is cut up before it becomes an array.
+    pieces = split_count(copies, "copies", F.lit(COPIES_PER_PIECE))
+    return keyed_rows(docs).join(pieces, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def _tokens() -> Column:
@@ -181,8 +185,13 @@ def _descend(rows: DataFrame, masses: Sequence[float], targets: Mapping[int, flo
     """Minimise the sum of ``(total - target) ** 2 / mass`` over the domains by accelerated projected gradient.
 
     With each document's step scaled by its tokens, the curvature is at most 1, so every step is a
-    full one (Beck and Teboulle, 2009). Momentum restarts whenever it overshoots.
+    full one (Beck and Teboulle, 2009). Momentum restarts whenever it overshoots. Such steps crawl when
+    a rare domain needs very high rates, so now and then a leap is tried (Moré and Toraldo, 1991).
     """
+
+    def loss_of(totals: Sequence[float]) -> float:
+        return sum((totals[k] - target) ** 2 / masses[k] for k, target in targets.items())
+
     allowed = mix.tolerance * sum(targets.values())
     totals = before = [min(mix.size, mix.max_rate) * mass for mass in masses]
     rows, run, loss = rows.withColumn("before", F.col("rate")), 0, math.inf
@@ -193,16 +202,40 @@ def _descend(rows: DataFrame, masses: Sequence[float], targets: Mapping[int, flo
             for k, target in targets.items()
         )
         moved = F.col("rate") + momentum * (F.col("rate") - F.col("before")) - gradient
-        projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(mix.max_rate)))
-        rows = rows.withColumns({"before": F.col("rate"), "rate": projected})
+        rows = rows.withColumns({"before": F.col("rate"), "rate": _within_bounds(moved, mix)})
         rows = rows if step % _STEPS_PER_STAGE else stage(rows)
         before, totals = totals, rows.agg(*_totals(len(masses), F.col("rate"))).first()
 
         miss = max(abs(totals[k] - target) for k, target in targets.items())
         if miss <= allowed:
             return rows
-        if max(abs(totals[k] - before[k]) for k in targets) <= allowed / 100:
-            logger.warning("The target weights are out of reach; a domain misses its target by %.0f tokens", miss)
-            return rows
-        last_loss, loss = loss, sum((totals[k] - target) ** 2 / masses[k] for k, target in targets.items())
+        last_loss, loss = loss, loss_of(totals)
         run = run + 1 if loss <= last_loss else 0
+        stalled = max(abs(totals[k] - before[k]) for k in targets) <= allowed / 100
+        if stalled or step % _STEPS_PER_STAGE == 0:
+            rate, reached = min(_leaps(rows, masses, totals, targets, mix), key=lambda leap: loss_of(leap[1]))
+            if loss_of(reached) < loss and max(abs(reached[k] - totals[k]) for k in targets) > allowed / 100:
+                rows, totals, loss, run = stage(rows.withColumn("rate", rate)), reached, loss_of(reached), 0
+            elif stalled:
+                logger.warning("The target weights are out of reach; a domain misses its target by %.0f tokens", miss)
+                return rows
+
+
+def _leaps(
+    rows: DataFrame, masses: Sequence[float], totals: Sequence[float], targets: Mapping[int, float], mix: Mix
+) -> list[tuple[Column, Sequence[float]]]:
+    """Return rates, with their totals, on the way to the best fit that moves only the rates not held by a bound."""
+    free, domains = (F.col("rate") > 0) & (F.col("rate") < mix.max_rate), list(targets)
+    shares = rows.where(free).select("*", F.posexplode(F.array(*[f"p{k}" for k in domains])).alias("place", "share"))
+    effects = np.zeros((len(masses), len(domains)))
+    for place, *sums in shares.groupBy("place").agg(*_totals(len(masses), F.col("share"))).collect():
+        effects[:, place] = sums
+    scale, misses = np.sqrt(masses)[domains], np.array([targets[k] - totals[k] for k in domains])
+    shifts = np.linalg.lstsq(effects[domains] / np.outer(scale, scale), misses / scale, rcond=1e-12)[0] / scale
+    move = F.when(free, sum(F.col(f"p{k}") * shift for k, shift in zip(domains, shifts.tolist(), strict=True)))
+    rates = [_within_bounds(F.col("rate") + length * move.otherwise(0.0), mix) for length in _LEAP_LENGTHS]
+    return list(zip(rates, rows.agg(*[F.array(*_totals(len(masses), rate)) for rate in rates]).first(), strict=True))
+
+
+def _within_bounds(rate: Column, mix: Mix) -> Column:
+    return F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(mix.max_rate)))

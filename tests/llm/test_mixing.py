@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starloom.llm.jobs import mixing_rates
+from starloom.llm.jobs import TRAINING_MIX, mixing_rates
 from starloom.llm.mixing import Mix, draw_mix, fit_domain_model, fit_rates
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose
@@ -51,6 +51,14 @@ def test_targets_out_of_reach_end_at_the_bounds_with_a_warning(spark, model, cap
     assert "out of reach" in caplog.text
 
 
+def test_a_rare_domain_is_brought_up_to_its_target_in_the_training_mix(spark, model, caplog):
+    docs = documents(spark, [(n, prose(n, 50, name), name) for n, name in enumerate(["aa"] * 198 + ["bb"] * 2)])
+    tokens, rates, _ = as_arrays(fit_rates(docs, model, TRAINING_MIX))
+    assert rates @ tokens == pytest.approx([5_000, 5_000, 0], abs=2)
+    assert draw_mix(docs, model, TRAINING_MIX).where("lang = 'bb'").count() == pytest.approx(100, abs=2)
+    assert "out of reach" not in caplog.text
+
+
 def test_a_domain_that_the_corpus_lacks_gives_its_weight_to_the_others(spark, model):
     docs = documents(spark, [(n, prose(n, 50, "aa" if n % 4 else "bb")) for n in range(100)])
     tokens, rates, _ = as_arrays(fit_rates(docs, model, Mix({"ee": 5})))
