@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import spread_small
-from starloom.llm.linear import SparseRows, fit_logistic
+from starloom.llm.linear import SparseProduct, SparseRows, fit_logistic
 from starloom.llm.sampling import SampleSize, sample_examples
 from starloom.llm.words import Lists, extend_hashes, split_words, text_slices
 
@@ -29,7 +29,9 @@ LONGEST_NGRAM = 4
 BUCKETS = 1 << 17
 
 # Classifiers learn from short runs of words, since short texts are the hard ones.
-_SNIPPETS_PER_LANGUAGE, _MAX_SNIPPETS, _LONGEST_SNIPPET = 2_000, 60_000, 8
+_LONGEST_SNIPPET = 8
+# A language with little text is cut up several times, to get about this many snippets, or its part of that many in all.
+_ENOUGH_PER_LANGUAGE, _ENOUGH_IN_ALL = 2_000, 60_000
 # A longer text counts as this many n-grams, so that a mix of two languages stays ambiguous at any length.
 _FULL_EVIDENCE = 400
 _PENALTY = 0.3
@@ -79,6 +81,9 @@ def codewords(languages: int) -> np.ndarray:
 def fit_language_model(docs: DataFrame, sample: SampleSize = SAMPLE) -> LanguageModel:
     """Learn the languages of ``docs(doc_id, text, lang)`` from a sample of at most ``sample``.
 
+    All the sampled text is cut into snippets. Seven in eight fit the classifiers, with equal weight for
+    each language, and the rest measure how reliable each bit is.
+
     Rows with a null in one of those columns, or without a letter, take no part. With no row left,
     the model knows no language.
     """
@@ -89,11 +94,13 @@ def fit_language_model(docs: DataFrame, sample: SampleSize = SAMPLE) -> Language
     bits = code.shape[1]
     coefficients, intercepts, hits = np.zeros((bits, BUCKETS), np.float32), np.zeros(bits), np.ones(code.shape)
     if bits:
-        language, snippets = _draw_snippets(examples["text"].combine_chunks(), text_counts)
-        in_use, snippets = snippets.compact()
+        language, words, ngrams = _cut_snippets(examples["text"].combine_chunks(), text_counts)
+        in_use, ngrams = ngrams.compact()
+        snippets = SparseProduct(words, ngrams)
         constant, held_out = np.ones((len(language), 1)), np.arange(len(language)) % 8 == 0
+        weights = ~held_out * len(language) / len(languages) / np.bincount(language)[language]
         for bit, positive in enumerate(code[language].T > 0):
-            fitted, (intercepts[bit],) = fit_logistic(snippets, constant, positive, 1.0 * ~held_out, _PENALTY)
+            fitted, (intercepts[bit],) = fit_logistic(snippets, constant, positive, weights, _PENALTY)
             coefficients[bit, in_use] = fitted
             right = (snippets.dot(fitted) + intercepts[bit] > 0) == positive
             hits[:, bit] += np.bincount(language, right & held_out)
@@ -154,14 +161,22 @@ def _ngram_weights(counts: np.ndarray) -> np.ndarray:
     return np.sqrt(np.minimum(counts, _FULL_EVIDENCE)) / np.maximum(counts, 1)
 
 
-def _draw_snippets(texts: pa.Array, text_counts: np.ndarray) -> tuple[np.ndarray, SparseRows]:
-    """Return the languages and features of equally many runs of words per language, from texts sorted by language."""
+def _cut_snippets(texts: pa.Array, text_counts: np.ndarray) -> tuple[np.ndarray, SparseRows, SparseRows]:
+    """Cut texts, sorted by language, into runs of words. Returns their languages and words, and each word's n-grams."""
     random = np.random.default_rng(0)
     vocabulary, words = split_words(texts)
-    language = np.repeat(np.arange(len(text_counts)), min(_SNIPPETS_PER_LANGUAGE, _MAX_SNIPPETS // len(text_counts)))
-    text = (np.cumsum(text_counts) - text_counts)[language] + random.integers(text_counts[language])
-    sizes = np.minimum(random.integers(1, _LONGEST_SNIPPET + 1, len(text)), words.sizes[text])
-    starts = words.offsets[text] + random.integers(words.sizes[text] - sizes + 1)
-    ngrams = Lists.cut(words.values, starts, sizes).expand(_ngrams(vocabulary))
-    values = np.repeat(_ngram_weights(ngrams.sizes).astype(np.float32), ngrams.sizes)
-    return language, SparseRows(ngrams, values, BUCKETS)
+    language = np.repeat(np.arange(len(text_counts)), text_counts)
+    enough_words = min(_ENOUGH_PER_LANGUAGE, _ENOUGH_IN_ALL // len(text_counts)) * (_LONGEST_SNIPPET + 1) / 2
+    passes = np.ceil(enough_words / np.bincount(language, words.sizes)).astype(np.intp)
+    text = np.repeat(np.arange(len(words)), passes[language])
+    words = Lists.cut(words.values, words.offsets[text], words.sizes[text])
+
+    cuts = np.cumsum(random.integers(1, _LONGEST_SNIPPET + 1, len(words.values)))
+    snippets = Lists(words.values, np.union1d(words.offsets, cuts[cuts < len(words.values)]))
+    ngrams = _ngrams(vocabulary)
+    values = np.repeat(_ngram_weights(snippets.look_up(ngrams.sizes).sums()).astype(np.float32), snippets.sizes)
+    return (
+        language[text][words.owners[snippets.offsets[:-1]]],
+        SparseRows(snippets, values, len(vocabulary)),
+        SparseRows(ngrams, np.float32(1), BUCKETS),
+    )

@@ -31,6 +31,10 @@ class SparseRows:
     def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns.values, np.repeat(row_weights, self.columns.sizes) * self.values, self.width)
 
+    def occurrences(self) -> "SparseRows":
+        """Return the matrix that counts how often each row names each column."""
+        return SparseRows(self.columns, np.float32(1), self.width)
+
     def compact(self) -> tuple[np.ndarray, "SparseRows"]:
         """Return the columns in use, and the matrix of just those."""
         in_use = np.bincount(self.columns.values, minlength=self.width) > 0
@@ -38,12 +42,36 @@ class SparseRows:
         return np.flatnonzero(in_use), SparseRows(renumbered, self.values, int(in_use.sum()))
 
 
+@dataclass(frozen=True)
+class SparseProduct:
+    """The matrix ``left @ right``, never multiplied out, so that a row of ``right`` is stored once for all its uses."""
+
+    left: SparseRows
+    right: SparseRows
+
+    @property
+    def width(self) -> int:
+        return self.right.width
+
+    def dot(self, coefficients: np.ndarray) -> np.ndarray:
+        return self.left.dot(self.right.dot(coefficients))
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        return self.right.column_sums(self.left.column_sums(row_weights))
+
+    def occurrences(self) -> "SparseProduct":
+        return SparseProduct(self.left.occurrences(), self.right.occurrences())
+
+
+Sparse = SparseRows | SparseProduct
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
 def fit_logistic(
-    sparse: SparseRows, dense: np.ndarray, positive: np.ndarray, weights: np.ndarray, penalty: float, power: int = 1
+    sparse: Sparse, dense: np.ndarray, positive: np.ndarray, weights: np.ndarray, penalty: float, power: int = 1
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the coefficients of the ``sparse`` and the ``dense`` columns. Rows of weight 0 take no part.
 
@@ -64,9 +92,9 @@ def fit_logistic(
     return best[: sparse.width] * scale, best[sparse.width :]
 
 
-def _log_ratios(sparse: SparseRows, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def _log_ratios(sparse: Sparse, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """How much more often each column occurs in the rows ``first`` than in ``second``, shrunk towards 0 if rare."""
-    occurrences = SparseRows(sparse.columns, np.float32(1), sparse.width)
+    occurrences = sparse.occurrences()
     counts = [occurrences.column_sums(rows) for rows in (first, second)]
     totals = [count.sum() + 1 for count in counts]
     smoothing = 2 / sum(totals)

@@ -1,5 +1,6 @@
 """Language identification: held-out accuracy, error correction and ambiguity."""
 
+import random
 from dataclasses import replace
 
 import numpy as np
@@ -67,6 +68,18 @@ def test_the_whole_text_counts(spark, model):
     assert predict(spark, model, [f"{prose(1, 20_000, 'aa')} {prose(2, 90_000, 'cc')}"])[0][0] == "cc"
 
 
+def test_all_of_the_sample_is_learned_from(spark):
+    # Each rare word is a letter of its own, which stands in one place of one text.
+    rare = [chr(0x4E00 + n) for n in range(200)]
+    rows = []
+    for n, text, language in labelled(0, len(rare), 1_500, ("aa", "bb")):
+        words = text.split()
+        words.insert(random.Random(n).randrange(len(words)), " ".join([rare[n]] * 16))
+        rows.append((n, " ".join(words), language))
+    found = predict(spark, fit_language_model(documents(spark, rows)), rare)
+    assert np.mean([guess[0] == row[2] for guess, row in zip(found, rows, strict=True)]) >= 0.98
+
+
 def test_odd_rows(spark, model):
     docs = odd_documents(spark)
     for fitted in (model, fit_language_model(docs)):
