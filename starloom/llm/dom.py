@@ -14,6 +14,8 @@ from starloom.operators.html_tables import attributes_of, decode_references
 # What an element says about itself: that it is the article, that it is not, or what part of a text it is.
 ARTICLE, FURNITURE, CONTAINER = "article", "furniture", "container"
 HEADLINE, PROSE, TABLE = "headline", "prose", "table"
+# The role of a run of containers that serve as paragraphs.
+PARAGRAPHS = "paragraphs"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # Each match is a piece of markup and the text after it. A construct that the page's end cuts off runs to that end.
@@ -46,8 +48,9 @@ _FURNITURE_WORDS = {
 }
 # Classes such as "has-sidebar" or "tag-social" describe a page, and do not name the element.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*")
-# Containers without a class or id are told apart by their position, up to this one.
-_LAST_POSITION = 8
+# Containers without a class or id are told apart by their position. From this one on, neighbours that each
+# hold nothing but one block of text are taken for paragraphs, and share a node.
+_PARAGRAPHS_FROM = 8
 
 
 class Element(NamedTuple):
@@ -84,6 +87,8 @@ class PageReader:
         self._numbers, self._known_tags = {}, known_tags
         # Each open element is its tag, its node, and how many children of each style it has had.
         self._open, self._open_tags = [("", 0, {})], Counter()
+        # By depth: an open container that may prove a paragraph, and the first and last position of the latest runs.
+        self._undecided, self._runs = {}, {}
         self._parts, self._linked, self._in_link, self._unread_depth = [], 0, False, 0
 
         for _, closing, tag, attributes, text in _MARKUP.findall(html):
@@ -116,7 +121,9 @@ class PageReader:
         if tag in _BLOCK_TAGS and not self._unread_depth:
             self._end_block()
             position = siblings[element.style] = siblings.get(element.style, 0) + element.positional
-            node = self._child(node, tag, element, min(position, _LAST_POSITION))
+            if position >= _PARAGRAPHS_FROM:
+                self._undecided[len(self._open)] = element, position, len(self.nodes), len(self.blocks)
+            node = self._child(node, tag, element, position)
         self._open.append((tag, node, {}))
         self._open_tags[tag] += 1
         if element.unread and not self._unread_depth:
@@ -146,10 +153,27 @@ class PageReader:
         elif not self._unread_depth:
             self._end_block()
             self._in_link = False
-        self._open.pop()
+        _, _, children = self._open.pop()
         self._open_tags[tag] -= 1
+        self._runs.pop(len(self._open) + 1, None)
+        if (undecided := self._undecided.pop(len(self._open), None)) and not children:
+            self._join_run(tag, *undecided)
         return tag
 
+    def _join_run(self, tag: str, element: Element, position: int, nodes_before: int, blocks_before: int) -> None:
+        """Move the text of the leaf container that just ended to the node of its run, if it is one paragraph."""
+        if len(self.blocks) > blocks_before + 1:
+            return
+        parent, runs = self._open[-1][1], self._runs.setdefault(len(self._open), {})
+        if len(self.nodes) > nodes_before:
+            del self.nodes[-1], self._numbers[parent, element.style, position]
+        first, last = runs.get(element.style, (0, 0))
+        first = first if last == position - 1 else position
+        runs[element.style] = first, position
+        # The sign keeps a run apart from a container that other pages have in its place.
+        node = self._child(parent, tag, element._replace(role=PARAGRAPHS), -first)
+        self.blocks[blocks_before:] = [block._replace(node=node) for block in self.blocks[blocks_before:]]
+
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):

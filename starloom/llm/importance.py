@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from starloom.llm.dom import ARTICLE, FURNITURE, HEADLINE, PROSE, TABLE
+from starloom.llm.dom import ARTICLE, FURNITURE, HEADLINE, PARAGRAPHS, PROSE, TABLE
 
 # How much of a branch's importance comes from its content, and not from its own presentation.
 _ATTENUATION = 0.9
@@ -122,7 +122,9 @@ def _way_to_article(branch: Branch) -> Branch | None:
     if declared or leader is None:
         return leader
     own_prose = branch.mass - sum(child.mass for child in branch.children if child.role != PROSE)
-    return leader if own_prose < fair and leader.mass >= _DOMINANT_SHARE * sum(c.mass for c in containers) else None
+    dominant = own_prose < fair and leader.mass >= _DOMINANT_SHARE * sum(c.mass for c in containers)
+    # Several paragraphs are the text of their parent, as are the lists and figures between them.
+    return leader if dominant and not (leader.role == PARAGRAPHS and leader.body) else None
 
 
 def _accompanies(sibling: Branch, leader: Branch) -> bool:

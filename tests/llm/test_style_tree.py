@@ -87,6 +87,25 @@ def test_the_same_branch_is_template_on_one_host_and_article_on_another(spark):
     assert_articles_found(spark, {"left": left, "right": [(two_parts(99, n), prose(n)) for n in range(8)]})
 
 
+def test_an_article_in_a_late_unnamed_container_is_told_from_those_after_it(spark):
+    forms = {}
+    for before in (7, 20):
+        menus, cells = "<div>{menu}</div>" * before, "<td>{menu}" * before
+        forms[f"div{before}"] = menus + "<div><h1>{title}</h1>{body}</div><div><p>{fixed}</div><div>Page {n}</div>"
+        forms[f"td{before}"] = "<table><tr>" + cells + "<td><h1>{title}</h1>{body}<td><p>{fixed}</table>"
+        forms[f"lines{before}"] = menus + "<div>{title}<br>{lines}</div><div>{fixed}</div>"
+    assert_articles_found(spark, {host: [page(form, n) for n in range(12)] for host, form in forms.items()})
+
+
+def test_a_long_article_of_unnamed_containers_stays_whole(spark):
+    def made(n: int, wrapper: str) -> tuple[str, str]:
+        lines = [prose(f"{n}/{line}", 25) for line in range(40 + n)]
+        parts = [f"<div><p>{line}</div>" if at == 9 + n else f"<div>{line}</div>" for at, line in enumerate(lines)]
+        return f"<{wrapper}><h1>{lines[0]}</h1>{''.join(parts[1:])}</{wrapper}><div>{MENU}</div>", "\n".join(lines)
+
+    assert_articles_found(spark, {wrapper: [made(n, wrapper) for n in range(12)] for wrapper in ("div", "form")})
+
+
 def test_paragraphs_and_table_headers_that_articles_share_stay(spark):
     shared = "<h2>Method</h2><p>Stir well.</p><ul><li>Salt</ul><table><tr><th>Grams<tr><td>{n}</table>"
     made = [page(f"<div>{{fixed}}</div><div><h1>{{title}}</h1>{{body}}{shared}</div>", n) for n in range(9)]
