@@ -21,6 +21,8 @@ CELLS_PER_SLICE = 8
 SKETCHES = 64
 # With this many counters, a sketch's error stays near a third of a slice.
 COUNTERS_PER_SLICE = 8
+# A Bloom filter has at most this many words of 64 bits. With two million keys, about 1% of other rows pass it.
+FILTER_WORDS = 1 << 19
 
 _SKETCHED_TYPES = ("int", "bigint", "string")
 _SIDES = ("_left", "_right")
@@ -81,9 +83,39 @@ def skew_join(
 
 
 def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Keep, or with ``left_anti`` drop, the rows that equal a row of ``keys`` in its columns. Null equals null."""
+    """Keep, or with ``left_anti`` drop, the rows that equal a row of ``keys`` in its columns. Null equals null.
+
+    If the keys are too many to broadcast, only the rows that pass their Bloom filter are shuffled.
+    """
     key = F.struct(*keys.columns).alias("_key")
-    return skew_join(rows.select("*", key), keys.select(key), "_key", how).drop("_key")
+
+    def joined(candidates: DataFrame) -> DataFrame:
+        return skew_join(candidates.select("*", key), keys.select(key), "_key", how).drop("_key")
+
+    if fits_broadcast(keys.select(key)):
+        return joined(rows)
+    candidates, others = _split_by_filter(rows, keys)
+    return others.union(joined(candidates)) if how == "left_anti" else joined(candidates)
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep all rows that are :func:`matching`, and perhaps some others, without shuffling any."""
+    if fits_broadcast(keys.select(F.struct(*keys.columns))):
+        return matching(rows, keys)
+    return _split_by_filter(rows, keys)[0]
+
+
+def _split_by_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the rows that may match ``keys``, and those that cannot. Each key sets three bits of one word."""
+    digest = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
+    word = F.expr(f"pmod({digest}, {FILTER_WORDS})").alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 46, 52)))
+    # Equal values of different types have different hashes.
+    typed = keys.select(*[F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in keys.columns])
+    words = typed.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
 
 
 def _hot_key_grids(left: DataFrame, right: DataFrame | None, keys: list[str]) -> DataFrame | None:

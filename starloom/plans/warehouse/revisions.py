@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions.nulls import not_null
 from starloom.functions.times import day_of
 from starloom.operators.constraints import require_foreign_key, require_primary_key
-from starloom.operators.joins import matching, skew_join
+from starloom.operators.joins import matching, possible_matches, skew_join
 from starloom.operators.ordering import over_earlier_rows, repeat_rows, with_serial
 from starloom.operators.stacking import stack
 from starloom.plans.warehouse import schema
@@ -63,13 +63,13 @@ class Revision:
         return changes | ad_facts | self._daily_fact(users, *inputs)
 
     def _owners(self, clients: DataFrame) -> DataFrame:
-        return skew_join(self.sources.users, stage(_distinct("client_id", clients)), "client_id", "left_semi")
+        return matching(self.sources.users.select("user_id", "client_id"), stage(_distinct("client_id", clients)))
 
     def _about(self, users: DataFrame) -> list[DataFrame]:
-        """The accounts, events, transactions and clicks of some users."""
-        accounts, *own = [skew_join(rows, users, "user_id", "left_semi") for rows in self.sources.user_tables[:3]]
-        clients = stage(_distinct("client_id", accounts))
-        return [accounts, *own, skew_join(self.sources.clicks, clients, "client_id", "left_semi")]
+        """The accounts of some users, and events, transactions and clicks among which are all of theirs."""
+        accounts = stage(matching(self.sources.users, users))
+        own = [possible_matches(rows, users) for rows in (self.sources.events, self.sources.transactions)]
+        return [accounts, *own, possible_matches(self.sources.clicks, stage(_distinct("client_id", accounts)))]
 
     def _user_dimension(self, users: DataFrame) -> Change:
         """The dimension has no key, so equal rows are counted before and after, and the difference is made up."""
@@ -100,9 +100,9 @@ class Revision:
     def _ad_facts(self) -> dict[str, Change]:
         """A click's weight follows its client's users and their events, so old clicks of such clients count too."""
         sources, changed = self.sources, self.changed
-        active = skew_join(sources.users, stage(_distinct("user_id", changed.events)), "user_id", "left_semi")
+        active = possible_matches(sources.users, stage(_distinct("user_id", changed.events)))
         clients = stage(_distinct("client_id", changed.users, active))
-        touched = changed.clicks.unionByName(skew_join(sources.clicks, clients, "client_id", "left_semi"))
+        touched = changed.clicks.unionByName(possible_matches(sources.clicks, clients))
         weeks = stage(weekly_clicks(touched).select(*WEEKLY_KEY).distinct())
         ads = stage(weeks.select("ads_id").distinct())
 
@@ -115,7 +115,7 @@ class Revision:
     def _daily_fact(self, users: DataFrame, dim_user: DataFrame, fact_user: DataFrame) -> dict[str, Change]:
         fact, children = (self.tables.get(spec.name) for spec in (schema.FACT_DAILY_EVENTS, schema.DAILY_PAYLOADS))
         day = day_of(F.col("timestamp")).alias("event_date")
-        events = self.changed.events.unionByName(skew_join(self.sources.events, users, "user_id", "left_semi"))
+        events = self.changed.events.unionByName(possible_matches(self.sources.events, users))
         days = stage(events.select(day, "event_type").distinct())
         payloads = stage(daily_payloads(matching(dim_user.select("*", day), days), fact_user))
         if children is None:
@@ -126,6 +126,20 @@ class Revision:
         }
 
 
+class Erasure(Revision):
+    """A revision after whole accounts have gone, along with rows that belong to no remaining account."""
+
+    def __init__(self, tables: Mapping[str, Table], sources: Feeds, changed: Feeds, user_ids: DataFrame):
+        super().__init__(tables, sources, changed)
+        self.user_ids = user_ids
+
+    def _user_dimension(self, users: DataFrame) -> Change:
+        """The erased users lose all their rows and nobody else loses any, so no rows need comparing."""
+        table = self.tables[schema.DIM_USER.name]
+        load = table.prepare_replacement(self.user_ids)
+        return Change(load, removed=table.read().count() - table.preview(load).count(), added=0)
+
+
 def _distinct(column: str, *tables: DataFrame) -> DataFrame:
     values = stack({str(number): rows.select(column) for number, rows in enumerate(tables)}, "origin")
     return values.select(column).where(not_null(column)).distinct()

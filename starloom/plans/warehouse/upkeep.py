@@ -17,7 +17,7 @@ from starloom.operators.stacking import stack
 from starloom.plans.warehouse.build import build_with_sources
 from starloom.plans.warehouse.dimensions import ad_dimension, screen_payloads
 from starloom.plans.warehouse.refresh import SECOND_BATCH_FROM
-from starloom.plans.warehouse.revisions import Change, Revision
+from starloom.plans.warehouse.revisions import Change, Erasure, Revision
 from starloom.plans.warehouse.schema import (
     DAILY_PAYLOADS,
     DIM_ADS,
@@ -91,7 +91,7 @@ def erase_users(user_ids: DataFrame, target: str) -> DataFrame:
         loads = {name: tables[name].prepare_replacement(erased) for name, erased in keys.items()}
         remaining = _sources_after(tables, loads)
         gone = GivenFeeds({name: stage(matching(tables[name].read(), keys[name])) for name in SOURCE_COPIES})
-        corrections = {name: change.load for name, change in Revision(tables, remaining, gone).prepare().items()}
+        corrections = {name: change.load for name, change in Erasure(tables, remaining, gone, ids).prepare().items()}
         if not gone.clicks.isEmpty():
             # The dimension holds no client id by which a row could be found.
             corrections[DIM_ADS.name] = tables[DIM_ADS.name].prepare(ad_dimension(remaining.clicks), replaced=None)

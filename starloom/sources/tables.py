@@ -30,7 +30,9 @@ Batch = int | None
 Audit = Callable[[DataFrame], None] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 # Parquet normally buffers at least 100 rows before it looks at their size, and Spark reads up to 4,096 at once.
+# A group's size is measured compressed, so these keep Snappy, whose ratio is bounded.
 _SMALL_ROW_GROUPS = {
     "parquet.block.size": 8 * 1024 * 1024,
     "parquet.page.size.row.check.min": 1,
@@ -90,7 +92,7 @@ class Table:
         self._log = VersionLog(spark, folder, spec.name)
         self.name = f"{database_of(folder)}.{spec.name}"
         self.path, self.state_path = f"{folder}/{self._own}", f"{folder}/{self._log.folder}"
-        self.write_options = _SMALL_ROW_GROUPS if spec.large_rows else {}
+        self.write_options = _SMALL_ROW_GROUPS if spec.large_rows else _COMPRESSION
 
     def exists(self) -> bool:
         return self._log.exists(self._own)

@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Keep the counters that tests read up to date after every task.
+        .config("spark.ui.liveUpdate.period", "0")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -78,3 +80,20 @@ def source_dir(request):
     if request.param == "awkward":
         request.getfixturevalue("cluster_plans")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def shuffled_bytes(spark):
+    """A function that runs a job and returns the number of bytes that it wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def measure(job) -> int:
+        before = so_far()
+        job()
+        return so_far() - before
+
+    return measure

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators import joins
 from starloom.operators.components import connected_components
 from starloom.operators.constraints import coerce_by_position, foreign_key_violations, primary_key_violations
 from starloom.operators.edit_distance import similar_texts
@@ -208,3 +209,20 @@ def test_a_join_on_a_computed_key_that_is_neither_null_nor_hot(spark, how):
     hashed = stage(spark.range(500)).withColumn("key", F.xxhash64("id"))
     joined = skew_join(hashed, stage(hashed.withColumnRenamed("id", "partner")), "key", how, right_repeats=True)
     assert_same_rows(joined.select("id", "partner").distinct(), [(number, number) for number in range(500)])
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_matching_leaves_rows_that_cannot_match_out_of_the_shuffle(spark, shuffled_bytes, how):
+    rows = spark.range(50_000).selectExpr("id", "sha2(string(id), 512) AS text")
+    assert shuffled_bytes(lambda: stage(joins.matching(rows, spark.range(100), how))) < 50_000 * 128 / 20
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_matching_is_exact_however_full_its_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    values, wanted = [None, -3, -3, *range(300)], [None, -3, -3, *range(0, 300, 4)]
+    rows = spark.createDataFrame([("x", value) for value in values], "text string, id bigint")
+    keys = spark.createDataFrame([(value,) for value in wanted], "id int")
+    assert_same_rows(joins.matching(rows, keys), [("x", value) for value in values if value in wanted])
+    assert_same_rows(joins.matching(rows, keys, "left_anti"), [("x", value) for value in values if value not in wanted])
+    assert {value for _, value in rows_of(joins.possible_matches(rows, keys))} >= set(wanted)
