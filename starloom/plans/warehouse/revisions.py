@@ -17,7 +17,7 @@ from starloom.functions.nulls import not_null
 from starloom.functions.times import day_of
 from starloom.operators.constraints import require_foreign_key, require_primary_key
 from starloom.operators.joins import matching, possible_matches, skew_join
-from starloom.operators.ordering import over_earlier_rows, repeat_rows, with_serial
+from starloom.operators.ordering import over_earlier_rows, repeat_with_serial, with_serial
 from starloom.operators.stacking import stack
 from starloom.plans.warehouse import schema
 from starloom.plans.warehouse.ad_facts import (
@@ -28,12 +28,12 @@ from starloom.plans.warehouse.ad_facts import (
     weekly_ad_fact,
     weekly_clicks,
 )
-from starloom.plans.warehouse.daily_fact import DAILY_KEY, daily_arrays, daily_counts, daily_payloads
+from starloom.plans.warehouse.daily_fact import DAILY_KEY, daily_counts, daily_payloads, sized_counts, with_arrays
 from starloom.plans.warehouse.dimensions import compact_user_dimension, screen_payloads, user_ad_sources
 from starloom.plans.warehouse.inserts import next_key
 from starloom.plans.warehouse.user_fact import user_fact
 from starloom.session import side_by_side, stage
-from starloom.sources.feeds import Feeds
+from starloom.sources.feeds import Feeds, GivenFeeds
 from starloom.sources.tables import Load, Table
 
 
@@ -65,17 +65,20 @@ class Revision:
     def _owners(self, clients: DataFrame) -> DataFrame:
         return matching(self.sources.users.select("user_id", "client_id"), stage(_distinct("client_id", clients)))
 
-    def _about(self, users: DataFrame) -> list[DataFrame]:
-        """The accounts of some users, and events, transactions and clicks among which are all of theirs."""
-        accounts = stage(matching(self.sources.users, users))
-        own = [possible_matches(rows, users) for rows in (self.sources.events, self.sources.transactions)]
-        return [accounts, *own, possible_matches(self.sources.clicks, stage(_distinct("client_id", accounts)))]
-
     def _user_dimension(self, users: DataFrame) -> Change:
-        """The dimension has no key, so equal rows are counted before and after, and the difference is made up."""
-        table, (accounts, events, *others) = self.tables[schema.DIM_USER.name], self._about(users)
+        table, (removed, gained) = self.tables[schema.DIM_USER.name], self._dimension_difference(users)
+        load = table.prepare_replacement(removed, repeat_with_serial(gained, "copies", "id", next_key(table)))
+        lost = removed.count()
+        return Change(load, lost, added=table.preview(load).count() - table.read().count() + lost)
+
+    def _dimension_difference(self, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return the ids that the dimension loses, and the rows that it gains with their ``copies``.
+
+        The dimension has no key, so equal rows are counted before and after, and the difference is made up.
+        """
+        table, (accounts, events, *others) = self.tables[schema.DIM_USER.name], _about(self.sources, users)
         content = F.struct(*table.schema.names[1:]).alias("row")
-        old = stage(skew_join(table.read(), users, "user_id", "left_semi").select("id", content))
+        old = stage(matching(table.read(), users).select("id", content))
         new = compact_user_dimension(user_ad_sources(accounts, *others), screen_payloads(events).accepted)
         counts = new.select(content, "copies").union(old.select("row", F.lit(-1)))
         gains = stage(counts.groupBy("row").agg(F.sum("copies").alias("gain")).where("gain != 0"))
@@ -83,16 +86,14 @@ class Revision:
         shrinking = skew_join(old, gains.where("gain < 0"), "row").withColumn("one", F.lit(1))
         newest_first = over_earlier_rows(stage(shrinking), ["row"], [F.desc("id")], newer=(F.sum, "one"))
         removed = stage(newest_first.where("coalesce(newer, 0) < -gain").select("id"))
-        added = repeat_rows(gains.where("gain > 0").select("row.*", "gain"), "gain")
-        added = with_serial(added, "id", start=next_key(table))
-        return Change(table.prepare_replacement(removed, added), removed.count(), added.count())
+        return removed, gains.where("gain > 0").select("row.*", F.col("gain").alias("copies"))
 
     def _user_fact(self, users: DataFrame) -> Change:
         """A user's totals also draw on the user whose id equals their client id, so both directions are followed."""
         table = self.tables[schema.FACT_USER.name]
         affected = stage(_distinct("user_id", users, self._owners(users.toDF("client_id"))))
         lenders = skew_join(self.sources.users, affected, "user_id", "left_semi").select("client_id").toDF("user_id")
-        computed = user_fact(*self._about(stage(_distinct("user_id", affected, lenders))))
+        computed = user_fact(*_about(self.sources, stage(_distinct("user_id", affected, lenders))))
         change = _replace_keys(table, affected, computed.join(affected, "user_id", "left_semi"))
         require_foreign_key(table.preview(change.load), "user_id", self.sources.users, "user_id")
         return change
@@ -119,13 +120,57 @@ class Revision:
         days = stage(events.select(day, "event_type").distinct())
         payloads = stage(daily_payloads(matching(dim_user.select("*", day), days), fact_user))
         if children is None:
-            return {fact.spec.name: _replace_keys(fact, days, daily_arrays(payloads).drop("id"))}
+            return {fact.spec.name: _replace_arrays(fact, days, payloads)}
         return {
             children.spec.name: _replace_keys(children, days, payloads, [*DAILY_KEY, "event_data"]),
             fact.spec.name: _replace_keys(fact, days, daily_counts(payloads).drop("id")),
         }
 
 
+class Addition(Revision):
+    """A revision after a batch has come of which neither the source copies nor the user dimension hold anything.
+
+    A user's rows in the dimension are the product of their ad sources and their events. What a product
+    gains follows from its factors, so stored rows are compared only for the users who can lose some.
+    """
+
+    def _dimension_difference(self, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+        earlier = GivenFeeds({name: self.tables[name].read() for name in schema.SOURCE_COPIES})
+        factors = self._ad_source_counts(earlier, users)
+        # A first event or click takes the place of the nulls that stood for it.
+        newly_active = _distinct("user_id", self.changed.events).subtract(_distinct("user_id", earlier.events))
+        idle_before = factors.where("before > 0").join(newly_active, "user_id", "left_semi")
+        losing = stage(_distinct("user_id", factors.where("gain < 0"), idle_before))
+        growing = stage(matching(factors, losing, "left_anti"))
+
+        def products() -> DataFrame:
+            new_sources = growing.where("gain > 0").drop("before").withColumnRenamed("gain", "copies")
+            old_sources = growing.where("before > 0").drop("gain").withColumnRenamed("before", "copies")
+            events = possible_matches(self.sources.events, stage(_distinct("user_id", new_sources)))
+            return compact_user_dimension(new_sources, screen_payloads(events).accepted).unionByName(
+                skew_join(old_sources, screen_payloads(self.changed.events).accepted, "user_id", right_repeats=True)
+            )
+
+        compare = partial(super()._dimension_difference, losing)
+        (removed, replacements), additions = side_by_side(users.sparkSession, compare, products)
+        return removed, replacements.unionByName(additions)
+
+    def _ad_source_counts(self, earlier: Feeds, users: DataFrame) -> DataFrame:
+        """The users' ad sources, each with its copies ``before`` the batch and its ``gain`` by it."""
+
+        def ad_sources(feeds: Feeds) -> DataFrame:
+            accounts, _, *others = _about(feeds, users)
+            return user_ad_sources(accounts, *others)
+
+        old, new = side_by_side(users.sparkSession, partial(ad_sources, earlier), partial(ad_sources, self.sources))
+        copies = F.col("copies")
+        signed = old.withColumns({"before": copies, "gain": -copies}).unionByName(
+            new.withColumns({"before": F.lit(0), "gain": copies})
+        )
+        sums = [F.sum(name).alias(name) for name in ("before", "gain")]
+        return stage(signed.groupBy(*new.drop("copies").columns).agg(*sums))
+
+
 class Erasure(Revision):
     """A revision after whole accounts have gone, along with rows that belong to no remaining account."""
 
@@ -140,11 +185,40 @@ class Erasure(Revision):
         return Change(load, removed=table.read().count() - table.preview(load).count(), added=0)
 
 
+def _about(sources: Feeds, users: DataFrame) -> list[DataFrame]:
+    """The accounts of some users, and events, transactions and clicks among which are all of theirs."""
+    accounts = stage(matching(sources.users, users))
+    own = [possible_matches(rows, users) for rows in (sources.events, sources.transactions)]
+    return [accounts, *own, possible_matches(sources.clicks, stage(_distinct("client_id", accounts)))]
+
+
 def _distinct(column: str, *tables: DataFrame) -> DataFrame:
     values = stack({str(number): rows.select(column) for number, rows in enumerate(tables)}, "origin")
     return values.select(column).where(not_null(column)).distinct()
 
 
+def _replace_arrays(table: Table, days: DataFrame, payloads: DataFrame) -> Change:
+    """Make the arrays of ``payloads`` the daily fact's rows for ``days``.
+
+    Counts and ids are settled first, so that an array is built in the task that stores it. Arrays are
+    compared only where the count has stayed the same.
+    """
+    key = F.struct(*DAILY_KEY).alias("key")
+    old = stage(matching(table.read().drop("event_data"), days))
+    counts = sized_counts(payloads).select(*old.columns)
+    doubtful = stage(counts.drop("id").intersect(old.drop("id")).select(*DAILY_KEY))
+    stored = matching(table.read(), doubtful).select(key, F.col("event_data").alias("stored"))
+    computed = with_arrays(counts, matching(payloads, doubtful)).select(key, "event_data")
+    # Arrays compress so well that Spark would take them for small enough to broadcast.
+    same = stage(computed.join(stored.hint("merge"), "key").where("stored = event_data").select("key.*"))
+
+    removed, due = (stage(matching(rows, same, "left_anti")) for rows in (old, counts.drop("id")))
+    known = due.select("*", key).join(removed.select(key, "id"), "key", "left").drop("key")
+    numbered = with_serial(known.where("id IS NULL").drop("id"), "id", DAILY_KEY, next_key(table))
+    rows = with_arrays(known.where(not_null("id")).unionByName(numbered), payloads)
+    return Change(table.prepare_replacement(removed.select("id"), rows), removed.count(), due.count())
+
+
 def _replace_keys(table: Table, scope: DataFrame, computed: DataFrame, key: Sequence[str] = ()) -> Change:
     """Make ``computed`` the rows that match ``scope``. ``key`` tells them apart, by default the scope's columns."""
     key = key or scope.columns

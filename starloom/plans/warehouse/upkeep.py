@@ -17,10 +17,11 @@ from starloom.operators.stacking import stack
 from starloom.plans.warehouse.build import build_with_sources
 from starloom.plans.warehouse.dimensions import ad_dimension, screen_payloads
 from starloom.plans.warehouse.refresh import SECOND_BATCH_FROM
-from starloom.plans.warehouse.revisions import Change, Erasure, Revision
+from starloom.plans.warehouse.revisions import Addition, Change, Erasure, Revision
 from starloom.plans.warehouse.schema import (
     DAILY_PAYLOADS,
     DIM_ADS,
+    DIM_USER,
     REJECTED_PAYLOADS,
     SOURCE_COPIES,
     STAR_SCHEMA,
@@ -50,7 +51,9 @@ def refresh_warehouse(batch: Feeds, target: str, load_number: int) -> DataFrame:
         arrivals |= {name: batch.read(name) for name in SOURCE_COPIES}
         due = [name for name in arrivals if not tables[name].holds(load_number)]
         appends = {name: tables[name].prepare(arrivals[name], replaced=[]) for name in due}
-        changes = Revision(tables, _sources_after(tables, appends), batch).prepare()
+        # After a stop, the dimension can be ahead of the source copies, and only its own rows tell what it lacks.
+        untouched = all(name in due and tables[name].in_step_with(tables[DIM_USER.name]) for name in SOURCE_COPIES)
+        changes = (Addition if untouched else Revision)(tables, _sources_after(tables, appends), batch).prepare()
         changes |= {name: Change(load, removed=0, added=arrivals[name].count()) for name, load in appends.items()}
         for name, change in changes.items():
             tables[name].publish(change.load, load_number)

@@ -1,7 +1,7 @@
 """A refreshed or erased warehouse equals one that is built anew, and its rows keep their ids."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -116,3 +116,50 @@ def test_a_stopped_erasure_finishes_and_leaves_its_users_only_in_the_listed_fold
 def test_a_warehouse_without_source_copies_cannot_be_revised(spark, tmp_path):
     with pytest.raises(ValueError, match="source copies"):
         erase_users(spark.sql("SELECT 1 AS user_id"), tmp_path)
+
+
+def account(user: int) -> tuple:
+    return user, 100 + user, None, None, None, None, None, None
+
+
+def event(user: int, day: int = 1, payload: str = "1") -> tuple:
+    return user, "login", datetime(2025, 1, day), payload, datetime(2025, 1, day)
+
+
+def click(user: int, ad: str | None) -> tuple:
+    return 100 + user, ad, None, None, datetime(2025, 1, 1), datetime(2025, 1, 1)
+
+
+def test_a_new_event_does_not_shuffle_the_stored_rows_of_its_user(spark, tmp_path, shuffled_bytes):
+    history = {"user_events": [event(1, payload=str(n)) for n in range(1_000)], "users": [account(1)]}
+    early_dir = datasets.write(tmp_path / "early", **history, facebook_ads=[click(1, str(n)) for n in range(300)])
+    build_from(spark, early_dir, tmp_path)
+    batch = Feeds(spark, datasets.write(tmp_path / "late", user_events=[event(1, day=2)]))
+    assert shuffled_bytes(lambda: refresh_warehouse(batch, tmp_path, 1)) < 1_000_000
+    assert schema.DIM_USER.at(spark, tmp_path).read().count() == 1_001 * 300
+
+
+def test_a_refresh_follows_products_that_grow_shrink_or_stay(spark, tmp_path):
+    early = {
+        "users": [account(user) for user in range(1, 6)],
+        "user_events": [event(1), event(1), event(2, day=2), event(4, day=4), event(6, day=6)],
+        "user_transactions": [(1, None), (5, None)],
+        "facebook_ads": [click(1, "A")],
+        "instagram_ads": [click(2, "A")] * 3 + [click(2, None)],
+    }
+    late = {
+        "users": [account(6)],
+        "user_events": [event(1), event(1, payload="{"), event(3, day=3)],
+        "user_transactions": [(1, None), (4, None), (5, None)],
+        "facebook_ads": [click(1, "A"), click(1, "B"), click(2, "A")],
+        "instagram_ads": [],
+    }
+    build_from(spark, datasets.write(tmp_path / "early", **early), tmp_path)
+    before = stored_rows(spark, tmp_path)
+    report = rows_of(refresh_warehouse(Feeds(spark, datasets.write(tmp_path / "late", **late)), tmp_path, 1))
+    after = stored_rows(spark, tmp_path)
+    assert_built_from(after, datasets.write(tmp_path / "all", **{name: early[name] + late[name] for name in early}))
+    assert_ids_kept(before, after)
+    for name, *counts in report:
+        old, new = before[name], after[name]
+        assert counts == [(old & new).total(), (old - new).total(), (new - old).total()], name
