@@ -26,7 +26,9 @@ PLACES_PER_PIECE = 256
 # Each taste starts from this many imagined clicks, shared by overall popularity, so no ad has chance zero.
 PRIOR_CLICKS = 10.0
 # Terms are summed as whole millionths. The order of a sum of doubles could tip a tie from one run to the next.
-_STABLE_SUM = "sum(floor({} * 1e6)) / 1e6"
+_MILLIONTHS = "floor({} * 1e6)"
+_TOTAL = "sum({}) / 1e6"
+_STABLE_SUM = _TOTAL.format(_MILLIONTHS)
 
 
 def fit_tastes(history: DataFrame, tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
@@ -35,13 +37,19 @@ def fit_tastes(history: DataFrame, tolerance: float = TOLERANCE) -> tuple[DataFr
     seed = F.min_by(F.pmod(F.xxhash64("ads_id"), F.lit(len(TASTES))), F.xxhash64("client_id", "ads_id"))
     seeded = history.groupBy("client_id").agg(seed.alias("seed"))
     clients = seeded.selectExpr("client_id", *[f"double(seed = {n}) AS {taste}" for n, taste in enumerate(TASTES)])
+    # Between passes, shares are kept in the millionths in which they are summed. Most of them are then zero.
+    millionths = _per_taste(f"int({_MILLIONTHS})")
+    shares = clients.select("client_id", *millionths)
+    blocks = history.withColumn("block", F.pmod(F.hash("client_id"), F.lit(task_count(history.sparkSession))))
+    routes = stage(blocks.select("block", "ads_id").distinct())
     gain, likelihood = math.inf, -math.inf
     while gain > tolerance:
-        ads = _ad_chances(history, clients)
-        clients = stage(_client_shares(history, ads))
-        (reached,) = clients.agg(F.expr(f"coalesce({_STABLE_SUM.format('likelihood')} / sum(ads_clicked), 0)")).first()
+        ads = _ad_chances(history, shares)
+        clients = _client_shares(blocks, routes, ads)
+        shares = stage(clients.select("client_id", "ads_clicked", "likelihood", *millionths))
+        (reached,) = shares.agg(F.expr(f"coalesce({_STABLE_SUM.format('likelihood')} / sum(ads_clicked), 0)")).first()
         gain, likelihood = reached - likelihood, reached
-    return clients, ads
+    return stage(clients), ads
 
 
 def recommend(history: DataFrame, clients: DataFrame, ads: DataFrame, top: int = 5) -> DataFrame:
@@ -79,20 +87,27 @@ def _wanted_places(stretches: DataFrame) -> DataFrame:
     return dealt.select("client_id", F.explode(F.sequence(start, start + F.col("places") - 1)).alias("place"))
 
 
-def _ad_chances(history: DataFrame, clients: DataFrame) -> DataFrame:
-    shared = skew_join(history, clients.select("client_id", *TASTES), "client_id")
-    clicks = stage(shared.groupBy("ads_id").agg(F.count("*").alias("reach"), *_per_taste(_STABLE_SUM)))
+def _ad_chances(history: DataFrame, shares: DataFrame) -> DataFrame:
+    shared = skew_join(history, shares.select("client_id", *TASTES), "client_id")
+    clicks = stage(shared.groupBy("ads_id").agg(F.count("*").alias("reach"), *_per_taste(_TOTAL)))
     all_reach, *totals = clicks.agg(F.sum("reach"), *_per_taste(_STABLE_SUM)).fillna(1).first()
     primed = clicks.withColumn("prior", F.col("reach") * (PRIOR_CLICKS / all_reach))
     chances = [f"({t} + prior) / {total + PRIOR_CLICKS}D AS {t}" for t, total in zip(TASTES, totals, strict=True)]
     return primed.selectExpr("ads_id", *chances)
 
 
-def _client_shares(history: DataFrame, ads: DataFrame) -> DataFrame:
+def _client_shares(blocks: DataFrame, routes: DataFrame, ads: DataFrame) -> DataFrame:
+    """An ad's chances travel once to each block of clients that ``routes`` names, instead of once per click."""
+    logs = F.array(*[F.expr(_MILLIONTHS.format(f"ln({taste})")).cast("int") for taste in TASTES])
+    sent = skew_join(routes, ads.select("ads_id", logs.alias("logs")), "ads_id")
+    sums = [F.expr(_TOTAL.format(f"logs[{n}]")).alias(taste) for n, taste in enumerate(TASTES)]
     return (
-        skew_join(history, ads, "ads_id")
-        .groupBy("client_id")
-        .agg(F.count("*").alias("ads_clicked"), *_per_taste(_STABLE_SUM.format("ln({})")))
+        blocks.unionByName(sent, allowMissingColumns=True)
+        .repartitionById(task_count(blocks.sparkSession), "block")
+        .withColumn("logs", F.first("logs", ignorenulls=True).over(Window.partitionBy("block", "ads_id")))
+        .where(not_null("client_id"))
+        .groupBy("block", "client_id")
+        .agg(F.count("*").alias("ads_clicked"), *sums)
         .withColumn("best", F.greatest(*TASTES))
         .select("client_id", "ads_clicked", "best", *_per_taste("exp({} - best)"))
         .withColumn("total", F.expr(" + ".join(TASTES)))

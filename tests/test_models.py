@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from starloom.plans.models import DEFAULT_CUTOFF
 from starloom.plans.models.event_volume import daily_event_forecast, flag_unusual_days, forecast_volumes
 from starloom.plans.models.propensity import FEATURES, conversion_propensity, fit_propensity, snapshot
-from starloom.plans.models.recommendations import _wanted_places, ad_recommendations
+from starloom.plans.models.recommendations import _wanted_places, ad_recommendations, fit_tastes
 from starloom.plans.models.segments import COUNTS, segment_users, user_segments
+from starloom.session import stage
 from starloom.sources.feeds import Feeds
 from tests import datasets
 from tests.compare import assert_same_rows, rows_of
@@ -148,6 +149,13 @@ def test_clients_who_clicked_thousands_of_ads_get_the_rest_from_several_tasks(sp
     assert max(Counter(task for _, task in rows).values()) < 4_500
 
 
+@pytest.mark.usefixtures("cluster_plans")
+def test_fitting_tastes_shuffles_no_vector_per_click(spark, shuffled_bytes):
+    clicks = spark.range(40_000).selectExpr("id DIV 4 AS client_id", "string(pmod(hash(id), 200)) AS ads_id")
+    history = stage(clicks.distinct())
+    assert shuffled_bytes(lambda: fit_tastes(history, tolerance=1e9)) < 40_000 * 125
+
+
 def test_old_days_shape_the_weekdays_of_the_forecast(spark):
     def volume(day: date) -> int:
         return 9_000 if day.weekday() == 6 and day < date(2024, 9, 1) else 3_000
