@@ -147,8 +147,9 @@ class Addition(Revision):
             new_sources = growing.where("gain > 0").drop("before").withColumnRenamed("gain", "copies")
             old_sources = growing.where("before > 0").drop("gain").withColumnRenamed("before", "copies")
             events = possible_matches(self.sources.events, stage(_distinct("user_id", new_sources)))
+            arrived = screen_payloads(self.changed.events).accepted
             return compact_user_dimension(new_sources, screen_payloads(events).accepted).unionByName(
-                skew_join(old_sources, screen_payloads(self.changed.events).accepted, "user_id", right_repeats=True)
+                skew_join(old_sources, arrived, "user_id", right_repeats=True, costly_result=True)
             )
 
         compare = partial(super()._dimension_difference, losing)

@@ -5,13 +5,15 @@ from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import ConstraintViolation
 from starloom.plans.quality.reconciliation import predict_fanout
-from starloom.plans.warehouse import build, daily_fact, inserts, refresh, schema
+from starloom.plans.warehouse import build, daily_fact, dimensions, inserts, refresh, schema
 from starloom.plans.warehouse.user_fact import user_fact
+from starloom.session import task_count
 from starloom.sources.feeds import Feeds, SchemaMismatch
 from starloom.sources.tables import TableExists
 from tests import by_hand, datasets
@@ -240,3 +242,20 @@ def test_typed_insert_rounds_and_rejects_like_decimal_arithmetic(spark, source_d
     assert inserts.REJECTED_CONVERSIONS.at(spark, tmp_path).read().count() == overflows > 0
     with pytest.raises(TableExists):
         inserts.typed_insert(spark, source_dir, tmp_path)
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_the_user_dimension_is_multiplied_in_all_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    sources = spark.range(200).selectExpr("id AS user_id", "20L AS copies")
+    events = spark.range(1_000).selectExpr("id % 200 AS user_id", "string(id) AS event_data")
+    tasks = Counter(rows_of(dimensions.user_dimension(sources, events).select(F.spark_partition_id())))
+    assert tasks.total() == 20_000 and len(tasks) == task_count(spark)
+
+
+def test_the_user_dimension_is_stored_without_dictionaries_or_text_statistics(spark, example_dir, tmp_path):
+    build.dim_user(spark, example_dir, tmp_path)
+    files = map(pq.read_metadata, (tmp_path / "dim_user").glob("*.parquet"))
+    columns = [column for file in files for group in file.to_dict()["row_groups"] for column in group["columns"]]
+    assert columns and not any(column["has_dictionary_page"] for column in columns)
+    assert all(column["is_stats_set"] == (column["physical_type"] != "BYTE_ARRAY") for column in columns)
