@@ -79,8 +79,7 @@ def skew_join(
     salted_right = _salt(right.where(not_null(*keys)), grids, keys, *reversed(_SIDES)).drop(*_GRID)
     cell = [*keys, *_SIDES]
     if costly_result:
-        tasks = task_count(left.sparkSession)
-        salted_left, salted_right = salted_left.repartition(tasks, *cell), salted_right.repartition(tasks, *cell)
+        salted_left, salted_right = _over_all_tasks(salted_left, cell), _over_all_tasks(salted_right, cell)
     joined = salted_left.join(salted_right.withColumn("_matched", F.lit(True)), cell, how)
     if right_repeats:
         # A copied row has partners somewhere, so a copy that met none must not come out as unmatched.
@@ -189,5 +188,11 @@ def _salt(rows: DataFrame, grids: DataFrame | None, keys: list[str], own: str, o
     return dealt.withColumn(other, F.explode(every_salt))
 
 
+def _over_all_tasks(salted: DataFrame, cell: list[str]) -> DataFrame:
+    # A salt that folds to a constant would drop out of the join's keys, and Spark would shuffle the rows again.
+    opaque = salted.withColumns({side: F.when(F.spark_partition_id() >= 0, F.col(side)) for side in _SIDES})
+    return opaque.repartition(task_count(salted.sparkSession), *cell)
+
+
 def _slice_count(rows: DataFrame) -> int:
     return SLICES_PER_TASK * task_count(rows.sparkSession)
